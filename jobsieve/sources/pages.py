@@ -1,0 +1,18 @@
+"""The landing folder in which a crawler leaves captured pages as JSON lines."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jobsieve.schemas import BOARD_PAGES
+
+
+def write_captures(pages: DataFrame, folder: str) -> None:
+    """Add pages to a landing folder, keeping the microseconds that identify a capture."""
+    writer = pages.select(*BOARD_PAGES.columns).write.mode("append")
+    writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(folder)
+
+
+def read_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a landing folder. A line that is not a capture fails the read rather than vanish."""
+    return spark.read.schema(BOARD_PAGES.ddl).json(folder, mode="FAILFAST")
