@@ -34,14 +34,14 @@ def words(text: ColumnOrName) -> Column:
     return bind(runs, "runs -> transform(runs, run -> lower(run))")
 
 
-def phrases(tokens: ColumnOrName, length: int) -> Column:
-    """Every run of ``length`` consecutive tokens, joined by spaces."""
+def phrase_hashes(tokens: ColumnOrName, length: int) -> Column:
+    """A 64-bit hash of each distinct run of ``length`` consecutive tokens."""
     run = ", ".join(f"tokens[at + {offset}]" for offset in range(length))
     return bind(
         tokens,
         f"""tokens -> if(
             size(tokens) >= {length},
-            transform(sequence(0, size(tokens) - {length}), at -> concat_ws(' ', {run})),
+            array_distinct(transform(sequence(0, size(tokens) - {length}), at -> xxhash64({run}))),
             array())""",
     )
 

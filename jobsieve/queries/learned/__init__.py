@@ -1,11 +1,13 @@
-"""Queries that infer what postings do not state."""
+"""Queries that infer what postings do not state: labels, likenesses and groupings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobsieve.functions.postings import seniority_by_words
-from jobsieve.schemas import POSITIONS
+from jobsieve.learning import keywords, near_duplicates, predictions, recommend, segments, vacancies
+from jobsieve.operators.layers import build_silver
+from jobsieve.schemas import ASSESSMENTS, COMPANIES, POSITIONS, TRANSLATION_RULES
 from jobsieve.sources.store import read_tables
 
 
@@ -14,3 +16,45 @@ def infer_seniority(spark: SparkSession, data_dir: str) -> DataFrame:
     (positions,) = read_tables(spark, data_dir, POSITIONS)
     seniority = seniority_by_words("title", "description")
     return positions.select("position_id", seniority.alias("seniority"))
+
+
+def classify_seniority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every silver posting's seniority, learned from the boards that state it."""
+    silver = build_silver(*read_tables(spark, data_dir, POSITIONS, TRANSLATION_RULES))
+    return predictions.classify_seniority(silver).predictions
+
+
+def predict_review_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A score for every posting, learned from the scores given so far."""
+    tables = read_tables(spark, data_dir, POSITIONS, ASSESSMENTS)
+    return predictions.predict_scores(*tables).predictions
+
+
+def estimate_missing_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A starting pay for every posting, learned from those that state one."""
+    return predictions.estimate_pay(*read_tables(spark, data_dir, POSITIONS)).predictions
+
+
+def posting_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten job segments learned from skills."""
+    return segments.posting_segments(*read_tables(spark, data_dir, POSITIONS))
+
+
+def near_duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lightly edited reposts that exact deduplication misses."""
+    return near_duplicates.near_duplicates(*read_tables(spark, data_dir, POSITIONS))
+
+
+def similar_to_liked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each current, unscored posting, the liked posting with the most similar skills."""
+    return recommend.similar_to_liked(*read_tables(spark, data_dir, POSITIONS, ASSESSMENTS))
+
+
+def match_vacancies_across_boards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vacancy behind each posting, whatever its title, language, wording or employer name."""
+    return vacancies.match_vacancies(*read_tables(spark, data_dir, POSITIONS, COMPANIES))
+
+
+def discover_skill_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skill and requirement phrases from descriptions, with their synonyms grouped."""
+    return keywords.discover_keywords(*read_tables(spark, data_dir, POSITIONS))
