@@ -59,8 +59,8 @@ def _bands(tokens: str, threshold: float) -> Column:
     count = math.ceil(math.log(MISS_CHANCE, band_misses))
     factors = np.random.default_rng(0).integers(2**64, size=(count, HASHES_PER_BAND), dtype="u8") | 1
 
-    @F.arrow_udf("array<bigint>", F.ArrowUDFType.SCALAR)
-    def band_keys(sets):
+    @F.arrow_udf("array<bigint>")
+    def band_keys(sets: pa.Array) -> pa.Array:
         hashes = sets.flatten().to_numpy().view("u8")
         offsets = sets.offsets.to_numpy()
         starts = offsets[:-1] - offsets[0]

@@ -7,7 +7,7 @@ and any number of boards share the same two scans and one join.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -128,6 +128,11 @@ def conform_offers(offers: DataFrame, default: str | None = "") -> DataFrame:
     return conformed if default is None else conformed.fillna(default, CONTENT_FIELDS)
 
 
+def union_sources(*offers: DataFrame) -> DataFrame:
+    """One table of the offers from several extractions, whichever fields each of them fills."""
+    return reduce(DataFrame.union, map(conform_offers, offers))
+
+
 def by_board(boards: Sequence[Board], value: Callable[[Board], Column]) -> Column:
     """``value`` of the board that the row's ``source_name`` names; null for any other."""
     source = F.col("source_name")

@@ -67,10 +67,11 @@ class OrderedGroups:
         for name, value, looks_back in wanted:
             pick = F.max_by if looks_back else F.min_by
             position = F.when(value.isNotNull(), F.struct(*self.order))
+            edge = f"_edge_{name}"
             local[name] = _nearest(value, in_slice, self.order, looks_back)
-            edges.append(pick(value, position).alias(f"_{name}"))
-            carried[f"_{name}"] = _nearest(F.col(f"_{name}"), in_key, ["_slice"], looks_back)
-            completed[name] = F.coalesce(name, f"_{name}")
+            edges.append(pick(value, position).alias(edge))
+            carried[edge] = _nearest(F.col(edge), in_key, ["_slice"], looks_back)
+            completed[name] = F.coalesce(name, edge)
 
         # A slice shares at most its first and its last key with others, which bounds the broadcast.
         crossing = (

@@ -77,6 +77,12 @@ def run_in_duckdb(folder, sql):
         return list(result.columns), [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+def evaluate(spark, expression, inputs, sql_type="string"):
+    """An expression over the column ``x`` for each of the inputs, in order."""
+    rows = spark.createDataFrame([(value,) for value in inputs], f"x {sql_type}")
+    return [row[0] for row in rows.select(expression).collect()]
+
+
 def values(rows, *columns):
     """Some columns of a DataFrame as a sorted list: of tuples, or of plain values for one column."""
     found = [row[0] if len(columns) == 1 else tuple(row) for row in rows.select(*columns).collect()]
