@@ -75,7 +75,7 @@ def match_suggestions(positions: DataFrame, companies: DataFrame) -> DataFrame:
     unknown = materialize(employer_counts(positions).join(assessed, "name_key", "left_anti"))
     unknown = unknown.withColumn("handle", F.xxhash64("name_key"))
 
-    indexed = _remainders(assessed).groupBy("remainder", "one", "two")
+    indexed = _remainders(assessed).repartition("remainder").groupBy("remainder", "one", "two")
     candidates = (
         _remainders(unknown)
         .join(indexed.agg(F.min("company_id").alias("company_id")).hint("shuffle_hash"), "remainder")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobsieve.functions.binding import once
 from jobsieve.functions.postings import skill_set, starting_pay
 from jobsieve.functions.text import or_blank
 from jobsieve.operators import extraction
@@ -71,4 +72,4 @@ def pay_bands(positions: DataFrame) -> DataFrame:
 
 
 def _with_pay(postings: DataFrame) -> DataFrame:
-    return postings.withColumn("pay", F.explode(F.array_compact(F.array(starting_pay("salary")))))
+    return postings.withColumn("pay", once(starting_pay("salary"))).where("pay IS NOT NULL")

@@ -8,7 +8,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsieve.functions.binding import bind
+from jobsieve.functions.binding import bind, once
 from jobsieve.functions.lists import list_text
 from jobsieve.functions.postings import listed_skills, skill_set
 from jobsieve.operators.skew import lookup_join
@@ -31,9 +31,7 @@ def posting_skills(positions: DataFrame) -> DataFrame:
 
 def with_skills(postings: DataFrame) -> DataFrame:
     """The postings that list any skill, with the sorted set in ``skills``."""
-    # A filter on the new column would parse every list a second time.
-    if_any = F.filter(F.array(skill_set("key_words")), lambda skills: F.size(skills) > 0)
-    return postings.withColumn("skills", F.explode(if_any))
+    return postings.withColumn("skills", once(skill_set("key_words"))).where("size(skills) > 0")
 
 
 def weekly_demand(offers: DataFrame) -> DataFrame:

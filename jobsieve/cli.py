@@ -114,9 +114,9 @@ def _list_queries(_: argparse.Namespace) -> None:
         print(f"{name}: {_summary(query)}")
 
 
-def _list_superseded(args: argparse.Namespace) -> None:
-    """List the store's folders that the newest commit no longer uses."""
-    for folder in open_tables(build_session(), args.store).superseded_folders():
+def _list_unused(args: argparse.Namespace) -> None:
+    """List the store's folders that the newest commit does not use."""
+    for folder in open_tables(build_session(), args.store).unused_folders():
         print(folder)
 
 
@@ -161,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--columns", nargs="+", default=(), help="new names, by position")
     command(_query, report).add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     command(_list_queries)
-    command(_list_superseded, stored)
+    command(_list_unused, stored)
     return parser
 
 

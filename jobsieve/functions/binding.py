@@ -22,6 +22,14 @@ def bind(value: ColumnOrName, body: Callable[[Column], Column] | str) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def once(value: Column) -> Column:
+    """A costly column for ``withColumn`` that is going to be filtered on.
+
+    Spark would push the filter down and compute the value a second time, but not past a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def sql_let(name: str, value: str, body: str) -> str:
     """SQL text in which ``name`` stands for ``value`` within ``body``."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -21,9 +21,13 @@ _IS_VALID = """from_json(
 def embedded_json(html: ColumnOrName, script: markup.Selector) -> Column:
     """The JSON text of a page's first matching script; null if it is absent or not valid.
 
-    Numbers come back in quotes, so that ``from_json`` hands over ``100.50`` as it was written.
+    If it holds fractions, its numbers are put in quotes, so that ``from_json`` hands over
+    ``100.50`` as it was written.
     """
-    quoted = f"""regexp_replace(document, {sql_text(_NEXT_NUMBER)}, '$1"$2"')"""
+    quoted = f"""if(
+        document RLIKE '[0-9][.eE][0-9+-]',
+        regexp_replace(document, {sql_text(_NEXT_NUMBER)}, '$1"$2"'),
+        document)"""
     return bind(markup.script_text(html, script), f"document -> if({_IS_VALID}, {quoted}, NULL)")
 
 
@@ -43,9 +47,11 @@ def last_member_with(document: ColumnOrName, child: str, key: str) -> Column:
 
     The result is a struct of the member's name (``key``) and its JSON text (``value``).
     """
+    # Spark writes the members' text without spaces, which allows a cheap test before parsing.
+    likely = f"""contains(member.value, {sql_text(f'"{child}":{{')})"""
     child_object = f"from_json(member.value, '`{child}` map<string,string>').`{child}`"
+    has_key = f"{likely} AND map_contains_key({child_object}, {sql_text(key)})"
     return bind(
         F.map_entries(F.from_json(document, "map<string,string>")),
-        f"""members -> try_element_at(
-            filter(members, member -> map_contains_key({child_object}, {sql_text(key)})), -1)""",
+        f"members -> try_element_at(filter(members, member -> {has_key}), -1)",
     )

@@ -19,30 +19,32 @@ from jobsieve.functions.binding import ColumnOrName, bind, sql_let, sql_text
 
 _NAME_END = r"(?=[\s/>])"
 _QUOTED = r""""[^"]*+"|'[^']*+'"""
-_TAG_REST = rf"(?:[^>=]++|=\s*+(?:{_QUOTED})?+)*+(?:>|\z)"
+_TAG_REST = rf"[^>=]*+(?:=\s*+(?:{_QUOTED})?+[^>=]*+)*+>?+"
 
 
 def _raw_content(tag: str) -> str:
-    return rf"(?:[^<]++|<(?!/{tag}{_NAME_END}))*+"
+    return rf"[^<]*+(?:<(?!/{tag}{_NAME_END})[^<]*+)*+"
 
 
 def _raw_element(tag: str) -> str:
-    return rf"<{tag}{_NAME_END}{_TAG_REST}{_raw_content(tag)}[^>]*+>?+"
+    return rf"{tag}{_NAME_END}{_TAG_REST}{_raw_content(tag)}[^>]*+>?+"
 
 
+# What can follow a '<' that opens markup. Any other '<' is text.
 _MARKUP = "|".join(
     [
-        r"<!--.*?(?:-->|\z)",
+        r"/[a-z][^>]*+>?+",
         _raw_element("script"),
         _raw_element("style"),
-        rf"</?[a-z]{_TAG_REST}",
-        r"<[!?][^>]*+>?+",
+        f"[a-z]{_TAG_REST}",
+        r"!--.*?(?:-->|\z)",
+        r"[!?][^>]*+>?+",
     ]
 )
 
 
 def _anything_before(pattern: str) -> str:
-    return rf"(?:[^<]++|(?!{pattern})(?:{_MARKUP}|<))*+"
+    return rf"[^<]*+(?:(?!{pattern})<(?:{_MARKUP}|)[^<]*+)*+"
 
 
 def _up_to_attribute(name: str) -> str:
@@ -63,6 +65,11 @@ class Selector:
     attribute: str | None = None
     value: str = ""
 
+    @property
+    def boundary(self) -> str:
+        """A pattern for the beginning of any start or end tag of this name."""
+        return f"</?{re.escape(self.tag)}{_NAME_END}"
+
     @property
     def start(self) -> str:
         """A pattern for the beginning of a matching start tag."""
@@ -86,39 +93,18 @@ def elements(html: ColumnOrName, selector: Selector, *, outermost: bool = False)
     An element that is never closed runs to the end. With ``outermost``, matches that lie inside
     another match are left out.
     """
-    boundary = f"</?{re.escape(selector.tag)}{_NAME_END}"
-    piece = rf"(?is)(?:{boundary}{_TAG_REST}|\A){_anything_before(boundary)}"
-    start = sql_text(rf"(?is)\A{selector.start}")
-    wanted = f"pieces[at - 1] RLIKE {start}"
-    if outermost:
-        wanted += " AND forall(seen.open, head -> head = 0)"
-    # `open` is the stack of unclosed tags: the number of the piece for a match, 0 for the others.
-    spans = f"""
-        aggregate(
-            sequence(1, size(pieces)),
-            named_struct(
-                'open', CAST(array() AS array<int>), 'spans', CAST(array() AS array<array<int>>)),
-            (seen, at) -> if(
-                startswith(pieces[at - 1], '</'),
-                named_struct(
-                    'open', slice(seen.open, 2, size(seen.open)),
-                    'spans', if(
-                        get(seen.open, 0) > 0,
-                        concat(seen.spans, array(array(seen.open[0], at))),
-                        seen.spans)),
-                named_struct(
-                    'open', concat(array(if({wanted}, at, 0)), seen.open), 'spans', seen.spans)),
-            seen -> sort_array(concat(
-                seen.spans,
-                transform(array_remove(seen.open, 0), head -> array(head, size(pieces) + 1)))))"""
-    joined = f"transform({spans}, s -> array_join(slice(pieces, s[0], s[1] - s[0]), ''))"
-    return bind(_matches(html, piece, 0), f"pieces -> if(pieces IS NULL, NULL, {joined})")
+    return bind(html, f"html -> if(html IS NULL, NULL, {_paired_elements(selector, outermost)})")
 
 
 def first(html: ColumnOrName, *path: Selector) -> Column:
     """The first match of each selector within the first match of the one before; else null."""
     for selector in path:
-        html = F.get(elements(html, selector), 0)
+        # Tags need pairing only if the element holds another of its name; the group is then empty.
+        plain = rf"{selector.start}{_TAG_REST}{_anything_before(selector.boundary)}(?!<[a-z])"
+        pattern = sql_text(rf"(?is)\A{_anything_before(selector.start)}(?=<)({plain}|)")
+        found = f"get(regexp_extract_all(html, {pattern}), 0)"
+        paired = f"get({_paired_elements(selector, outermost=False)}, 0)"
+        html = bind(html, "html -> " + sql_let("found", found, f"if(found = '', {paired}, found)"))
     return html
 
 
@@ -136,7 +122,7 @@ def attribute(element: ColumnOrName, name: str) -> Column:
 
 def text(html: ColumnOrName) -> Column:
     """The text without tags, comments, scripts and styles. Nothing is added or trimmed."""
-    return decode_entities(F.regexp_replace(html, f"(?is)(?=<)(?:{_MARKUP})", ""))
+    return decode_entities(F.regexp_replace(html, f"(?is)<(?:{_MARKUP})(?:<(?:{_MARKUP}))*+", ""))
 
 
 def has_script(html: ColumnOrName, selector: Selector) -> Column:
@@ -155,6 +141,36 @@ def decode_entities(escaped: ColumnOrName) -> Column:
     return bind(escaped, _DECODE_ENTITIES)
 
 
+def _paired_elements(selector: Selector, outermost: bool) -> str:
+    """SQL for the matching elements of the non-null ``html``."""
+    piece = rf"(?is)(?:{selector.boundary}{_TAG_REST}|\A){_anything_before(selector.boundary)}"
+    start = sql_text(rf"(?is)\A{selector.start}")
+    wanted = f"pieces[at - 1] RLIKE {start}"
+    if outermost:
+        wanted += " AND forall(seen.open, head -> head = 0)"
+    # `open` is the stack of unclosed tags: the number of the piece for a match, 0 for the others.
+    spans = f"""
+        aggregate(
+            sequence(1, size(pieces)),
+            named_struct(
+                'open', CAST(array() AS array<int>), 'spans', CAST(array() AS array<array<int>>)),
+            (seen, at) -> if(
+                startswith(pieces[at - 1], '</'),
+                named_struct(
+                    'open', slice(seen.open, 2, size(seen.open)),
+                    'spans', if(
+                        get(seen.open, 0) > 0,
+                        concat(seen.spans, array(array(seen.open[0], at))),
+                        seen.spans)),
+                named_struct(
+                    'open', concat(array(if({wanted}, at, 0)), seen.open), 'spans', seen.spans)),
+            seen -> sort_array(concat(
+                seen.spans,
+                transform(array_remove(seen.open, 0), head -> array(head, size(pieces) + 1)))))"""
+    joined = f"transform({spans}, s -> array_join(slice(pieces, s[0], s[1] - s[0]), ''))"
+    return sql_let("pieces", f"regexp_extract_all(html, {sql_text(piece)}, 0)", joined)
+
+
 def _up_to_script(selector: Selector) -> str:
     return rf"(?is)\A{_anything_before(selector.start)}{selector.start}{_TAG_REST}"
 

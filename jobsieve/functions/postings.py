@@ -66,9 +66,10 @@ def skill_set(key_words: ColumnOrName) -> Column:
 
 def starting_pay(salary: ColumnOrName) -> Column:
     """The first amount in a salary text if it is a plausible monthly pay; else null."""
-    digits = F.regexp_extract(F.translate(salary, "  ", ""), "[0-9]+", 0)
-    amount = digits.try_cast("bigint")
-    return F.when(amount.between(LOWEST_PAY, HIGHEST_PAY), amount)
+    first_run = F.regexp_extract(salary, r"[0-9][0-9 \xA0]*+", 0)
+    # The leading zero spares the many texts without digits a failing, and slow, cast.
+    amount = F.concat(F.lit("0"), F.regexp_replace(first_run, "[^0-9]", "")).try_cast("bigint")
+    return bind(amount, f"pay -> if(pay >= {LOWEST_PAY} AND pay <= {HIGHEST_PAY}, pay, NULL)")
 
 
 def salary_text(lows: Column, highs: Column, separator: str = "") -> Column:

@@ -12,50 +12,51 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsieve.operators.skew import lookup_join, salted_join
+from jobsieve.operators.skew import lookup_join
 from jobsieve.sources.scratch import materialize
 
-FIRST_WAVE = 8
 WAVE_GROWTH = 16
 # When no more comparisons than this are left, they are all made in one wave.
-FEW_COMPARISONS = 2_000_000
+FEW_COMPARISONS = 1_000_000
+# Blocks count as crowded when this many comparisons are left for each member that they have.
+CROWDED = 64
 
-# Takes pairs (id, match_id) and returns those that match, with a `similarity`.
-Verify = Callable[[DataFrame], DataFrame]
+# Takes pairs (id, match_id) and adds their `similarity`.
+Compare = Callable[[DataFrame], DataFrame]
 
 
 def earlier_matches(
-    blocks: DataFrame, verify: Verify, reblock: Callable[[DataFrame], DataFrame] | None = None
+    blocks: DataFrame,
+    compare: Compare,
+    threshold: float,
+    reblock: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """One verified ``match_id`` for each ``id`` that shares a ``block`` with a smaller matching id.
+    """A ``match_id`` for each ``id`` that shares a ``block`` with a smaller id similar enough.
 
-    Crowded blocks whose members mostly do not match would still cost their square. If much is
-    left after the first wave, ``reblock`` is handed the ids in those blocks to make finer ones.
+    Crowded blocks whose members mostly do not match would still cost their square. If that shows
+    after a wave, ``reblock`` is handed the ids in those blocks to make finer ones.
     """
     members, met, matches = _members(blocks), 0, None
     while True:
         waiting = members.where(f"size > {met} AND id > first")
         if matches is not None:
             waiting = waiting.join(matches, "id", "left_anti")
-        left, largest = waiting.agg(F.sum(F.expr(f"double(size - {met})")), F.max("size")).first()
-        is_much = (left or 0) > FEW_COMPARISONS
-        if not left and matches is not None:
-            return matches
-        if is_much and met and reblock:
+        left, largest = waiting.selectExpr(
+            f"coalesce(sum(double(size - {met})), 0)", "coalesce(max(size), 0)"
+        ).first()
+        is_much = left > FEW_COMPARISONS
+        if is_much and met and reblock and left > CROWDED * members.count():
             crowd = members.where(f"size > {met}").select("id").distinct()
-            members, met, reblock = _members(reblock(crowd)), 0, None
+            members, met, reblock = _members(materialize(reblock(crowd))), 0, None
             continue
 
-        reach = (met * WAVE_GROWTH or FIRST_WAVE) if is_much else largest or 0
+        reach = max(met * WAVE_GROWTH, 1) if is_much else largest
         wave = members.where(f"turn >= {met} AND turn < {reach}").selectExpr("block", "id AS match_id")
-        waiting = waiting.select("block", "id")
-        if met:
-            pairs = salted_join(wave, waiting, "block", spread_by="match_id")
-        else:
-            pairs = lookup_join(waiting, wave, "block", "inner")
-        found = materialize(best_matches(verify(pairs.where("match_id < id").drop("block").distinct())))
+        pairs = lookup_join(waiting.select("block", "id"), wave, "block", "inner")
+        compared = compare(pairs.where("match_id < id").drop("block").distinct())
+        found = materialize(best_matches(compared).where(F.col("similarity") >= threshold))
         matches = found if matches is None else matches.union(found)
-        if reach >= (largest or 0):
+        if reach >= largest:
             return matches
         met = reach
 
@@ -91,8 +92,12 @@ def rarest_tokens(sets: DataFrame, threshold: float, shared: int = 1) -> DataFra
 
 
 def _members(blocks: DataFrame) -> DataFrame:
-    """The members of shared blocks. Each has its ``turn`` to be met; the smallest id goes first."""
+    """The members of shared blocks, each with its ``turn`` to be met.
+
+    The smallest id goes first. The others follow in an order that is the same in every block, so
+    an item's blocks mostly propose the same partners in a wave.
+    """
     sizes = blocks.groupBy("block").agg(F.count("*").alias("size"), F.min("id").alias("first"))
     shared = lookup_join(blocks, sizes.where("size > 1"), "block", "inner")
-    turn = F.expr("if(id = first, 0, pmod(xxhash64(id, block), size))")
+    turn = F.expr("if(id = first, 0, 1 + floor(pmod(hash(id), 1e9) / 1e9 * (size - 1)))")
     return materialize(shared.withColumn("turn", turn))

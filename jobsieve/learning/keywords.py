@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from jobsieve.functions.binding import bind, sql_text
 from jobsieve.functions.postings import NO_TAGS, keyword_tags, skill_set
 from jobsieve.functions.text import name_key
-from jobsieve.operators.skew import lookup_join, spread
+from jobsieve.operators.skew import fill_cores, lookup_join
 from jobsieve.sources.scratch import materialize
 
 # A phrase has to be used by this many employers, or it is one employer's boilerplate.
@@ -86,7 +86,7 @@ def _sentences(positions: DataFrame) -> DataFrame:
         f"struct(size(array_intersect(split({sql_text(common)}, ' '), words)) AS n, '{code}' AS code)"
         for code, common in FUNCTION_WORDS.items()
     )
-    postings = spread(positions.where("description <> ''")).select(
+    postings = fill_cores(positions.where("description <> ''")).select(
         "position_id",
         "description",
         name_key("company_name").alias("employer"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions.text import jaccard, phrase_hashes, words
 from jobsieve.learning.blocking import earlier_matches, rarest_tokens, with_both_sides
-from jobsieve.operators.skew import lookup_join, spread
+from jobsieve.operators.skew import fill_cores, lookup_join
 from jobsieve.sources.scratch import materialize
 
 PHRASE_LENGTH = 3
@@ -27,9 +27,8 @@ def near_duplicates(positions: DataFrame, threshold: float = THRESHOLD) -> DataF
     Postings with the same phrases are matched to the first of them, which alone goes on. MinHash
     bands then propose partners, and every reported similarity is computed on the whole texts.
     """
-    phrased = spread(positions.select(F.col("position_id").alias("id"), "description")).select(
-        "id", F.sort_array(phrase_hashes(words("description"), PHRASE_LENGTH)).alias("tokens")
-    )
+    tokens = F.sort_array(phrase_hashes(words("description"), PHRASE_LENGTH))
+    phrased = fill_cores(positions).select(F.col("position_id").alias("id"), tokens.alias("tokens"))
     texts = materialize(phrased.withColumn("digest", F.struct(F.xxhash64("tokens"), F.hash("tokens"))))
     texts = texts.where("size(tokens) > 0")
 
@@ -38,10 +37,9 @@ def near_duplicates(positions: DataFrame, threshold: float = THRESHOLD) -> DataF
     copies = materialize(copies.select("id", "match_id", F.lit(1.0).alias("similarity")))
     originals = texts.join(copies, "id", "left_anti")
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        compared = with_both_sides(pairs, texts, "tokens")
-        scored = compared.withColumn("similarity", jaccard("own", "other"))
-        return scored.where(F.col("similarity") >= threshold)
+    def compare(pairs: DataFrame) -> DataFrame:
+        paired = with_both_sides(pairs, texts, "tokens")
+        return paired.withColumn("similarity", jaccard("own", "other"))
 
     # Texts written from one template crowd the bands, but differ in their rarest phrases.
     def by_rarest_phrases(crowd: DataFrame) -> DataFrame:
@@ -49,7 +47,7 @@ def near_duplicates(positions: DataFrame, threshold: float = THRESHOLD) -> DataF
         return rarest.select("id", F.explode("tokens").alias("block"))
 
     bands = materialize(originals.select("id", F.explode(_bands("tokens", threshold)).alias("block")))
-    edited = earlier_matches(bands, verify, by_rarest_phrases)
+    edited = earlier_matches(bands, compare, threshold, by_rarest_phrases)
     return copies.unionByName(edited).withColumnRenamed("id", "position_id")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions.postings import seniority_by_words, starting_pay
 from jobsieve.learning.features import field_words, fit_vectorizer
-from jobsieve.operators.skew import spread
+from jobsieve.operators.skew import fill_cores
 from jobsieve.schemas import CONTENT_FIELDS
 from jobsieve.session import side_by_side
 from jobsieve.sources.scratch import materialize
@@ -49,7 +49,7 @@ class Fitted(NamedTuple):
 def predict_scores(positions: DataFrame, assessments: DataFrame) -> Fitted:
     """Predict the score that each posting would be given."""
     scores = assessments.selectExpr("position_id", "value AS label")
-    postings = with_split(positions.join(scores, "position_id", "left"))
+    postings = with_split(fill_cores(positions).join(scores, "position_id", "left"))
     fitted, summary = _regress(postings, CONTENT_FIELDS, {"score": F.col("label")})
     prediction = F.coalesce("score", F.lit(UNINFORMED_SCORE))
     measures = {
@@ -64,7 +64,7 @@ def predict_scores(positions: DataFrame, assessments: DataFrame) -> Fitted:
 
 def estimate_pay(positions: DataFrame) -> Fitted:
     """Estimate each posting's starting pay from all of its text but the salary."""
-    postings = with_split(positions.withColumn("label", starting_pay("salary")))
+    postings = with_split(fill_cores(positions).withColumn("label", starting_pay("salary")))
     fields = [field for field in CONTENT_FIELDS if field != "salary"]
     fitted, _ = _regress(postings, fields, {"log_pay": F.log("label")})
     prediction = F.coalesce(F.exp("log_pay"), F.lit(UNINFORMED_PAY))
@@ -79,7 +79,7 @@ def estimate_pay(positions: DataFrame) -> Fitted:
 def classify_seniority(silver: DataFrame) -> Fitted:
     """Tell each posting's seniority from its title and description, one level against the rest."""
     stated = F.when(F.col("experience").isin(*LEVELS), F.col("experience"))
-    postings = with_split(silver.withColumn("label", stated))
+    postings = with_split(fill_cores(silver).withColumn("label", stated))
     targets = {level: F.col("label") == level for level in LEVELS}
     fitted, summary = _regress(postings, ["title", "description"], targets)
     ranked = (F.struct(F.col(level).alias("fit"), F.lit(level).alias("level")) for level in LEVELS)
@@ -119,7 +119,7 @@ def _regress(postings: DataFrame, fields: Sequence[str], targets: Mapping[str, C
     Predictions stay within the range seen in training, and are null if there was none. The second
     result holds each target's ``mean`` there.
     """
-    worded = spread(postings).withColumn("words", field_words(fields))
+    worded = postings.withColumn("words", field_words(fields))
     train = materialize(
         worded.where("split = 'train'").select(
             "words", *(targets[name].cast("double").alias(f"true_{name}") for name in targets)
@@ -148,10 +148,16 @@ def _regress(postings: DataFrame, fields: Sequence[str], targets: Mapping[str, C
             solver="normal",
             standardization=False,
             regParam=SHRINKAGE * seen.deviation / seen.rows,
-        ).fit(vectorizer.transform(train))
+        ).fit(vectors)
+
+    vectors = vectorizer.transform(train).drop("words").persist()
+    try:
+        models = side_by_side(spark, *(partial(fit, name) for name in targets))
+    finally:
+        vectors.unpersist()
 
     fitted = vectorizer.transform(worded)
-    for name, model in zip(targets, side_by_side(spark, *(partial(fit, name) for name in targets))):
+    for name, model in zip(targets, models):
         low, high = (F.lit(end).cast("double") for end in (summary[name].low, summary[name].high))
         fitted = model.transform(fitted) if model else fitted.withColumn(name, low)
         fitted = fitted.withColumn(name, F.least(F.greatest(name, low), high))

@@ -38,7 +38,8 @@ def similar_to_liked(positions: DataFrame, assessments: DataFrame) -> DataFrame:
     matches = _through_subsets(sets.where(f"size(tokens) <= {SHORT_LIST}"))
     if not sets.where(f"size(tokens) > {SHORT_LIST}").isEmpty():
         matches = matches.unionByName(_through_rarest_skills(sets))
-    answers = sets.join(best_matches(matches), "id").select("tokens", "match_id", "similarity")
+    best = best_matches(matches).where(F.col("similarity") >= THRESHOLD)
+    answers = sets.join(best, "id").select("tokens", "match_id", "similarity")
     answered = lookup_join(postings.where("NOT liked"), answers, "tokens")
     return answered.selectExpr("position_id", "match_id AS liked_id", "similarity")
 
@@ -57,7 +58,7 @@ def _through_subsets(sets: DataFrame) -> DataFrame:
     smallest = subsets.where("liked").groupBy("subset").agg(F.expr("min(struct(size, id)) AS other"))
     met = lookup_join(subsets.where("NOT liked"), smallest, "subset", "inner")
     similarity = "bit_count(mask) / (size + other.size - bit_count(mask)) AS similarity"
-    return met.selectExpr("id", "other.id AS match_id", similarity).where(f"similarity >= {THRESHOLD}")
+    return met.selectExpr("id", "other.id AS match_id", similarity)
 
 
 def _through_rarest_skills(sets: DataFrame) -> DataFrame:
@@ -79,5 +80,4 @@ def _through_rarest_skills(sets: DataFrame) -> DataFrame:
         .distinct()
     )
     compared = with_both_sides(pairs, sizable, "tokens")
-    scored = compared.select("id", "match_id", jaccard("own", "other").alias("similarity"))
-    return scored.where(f"similarity >= {THRESHOLD}")
+    return compared.select("id", "match_id", jaccard("own", "other").alias("similarity"))

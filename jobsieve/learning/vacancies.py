@@ -20,7 +20,7 @@ from jobsieve.functions.text import or_null, words
 from jobsieve.learning.blocking import earlier_matches, with_both_sides
 from jobsieve.operators.companies import with_name_key
 from jobsieve.operators.graph import connected_components, with_component
-from jobsieve.operators.skew import lookup_join, spread
+from jobsieve.operators.skew import fill_cores, lookup_join
 from jobsieve.session import side_by_side
 from jobsieve.sources.scratch import materialize
 
@@ -52,15 +52,15 @@ def match_vacancies(positions: DataFrame, companies: DataFrame) -> DataFrame:
         )
     )
 
-    def verify(pairs: DataFrame) -> DataFrame:
+    def compare(pairs: DataFrame) -> DataFrame:
         evidence = """aggregate(
             map_values(map_zip_with(own, other, (trait, a, b) ->
                 CASE WHEN a.value = b.value THEN a.bits WHEN a.value <> b.value THEN -a.cost END)),
             double(0), (total, bits) -> total + coalesce(bits, 0))"""
-        scored = with_both_sides(pairs, profiles, "traits").withColumn("similarity", F.expr(evidence))
-        return scored.where(F.col("similarity") >= needed)
+        return with_both_sides(pairs, profiles, "traits").withColumn("similarity", F.expr(evidence))
 
-    matches = earlier_matches(_convincing_combinations(profiles, needed), verify).selectExpr(
+    blocks = materialize(_convincing_combinations(profiles, needed))
+    matches = earlier_matches(blocks, compare, needed).selectExpr(
         "id AS position_id", "match_id AS matched_id", "round(similarity, 1) AS evidence_bits"
     )
     components = connected_components(matches.selectExpr("position_id AS a", "matched_id AS b"))
@@ -82,7 +82,7 @@ def _traits(positions: DataFrame, companies: DataFrame) -> DataFrame:
         lambda: materialize(_corrected_names(positions, companies)),
         lambda: materialize(_landmarks(positions, companies)),
     )
-    postings = spread(with_name_key(positions.drop("description")))
+    postings = with_name_key(fill_cores(positions))
     postings = lookup_join(postings, corrections, "name_key").join(landmarks, "position_id", "left")
     values = {
         "employer": words(F.regexp_replace(F.coalesce("corrected", "name_key"), _LEGAL_FORM, "")),
@@ -117,7 +117,7 @@ def _landmarks(positions: DataFrame, companies: DataFrame) -> DataFrame:
     """
     names = F.regexp_extract_all("description", F.lit(_NAME_WITHIN_SENTENCE), 0)
     mentions = materialize(
-        spread(positions.select("position_id", "description")).select(
+        fill_cores(positions).select(
             "position_id", F.explode(F.array_distinct(F.transform(names, F.lower))).alias("word")
         )
     )

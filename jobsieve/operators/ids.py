@@ -20,7 +20,7 @@ def assign_ids(
     id_column: str,
     key: Sequence[str],
     start: int,
-    above: int = 0,
+    above: int | None = None,
 ) -> DataFrame:
     """Number ``new`` on from the highest id in ``existing``, or from ``start`` if it has none.
 
@@ -40,7 +40,9 @@ def assign_ids(
         bucketed.groupBy("_bucket").count().collect,
     )
     sizes = dict(counted)
-    last_taken = max(above, start - 1 if highest is None else highest)
+    last_taken = start - 1 if highest is None else highest
+    if above is not None:
+        last_taken = max(last_taken, above)
     offsets = accumulate((sizes.get(number, 0) for number in range(_BUCKETS)), initial=last_taken)
     offset = F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<bigint>")
 

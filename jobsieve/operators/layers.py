@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobsieve.functions.binding import once
 from jobsieve.functions.postings import TAG_RULES, TagRules, keyword_tags
 from jobsieve.operators.companies import link_companies, require_unambiguous
 from jobsieve.operators.dedupe import SMALLEST_URL, drop_duplicates
@@ -54,8 +55,9 @@ def tag_keywords(positions: DataFrame, rules: TagRules = TAG_RULES) -> DataFrame
 
 def outdated_tags(positions: DataFrame, rules: TagRules = TAG_RULES) -> DataFrame:
     """The tagged postings to which the rules would now give other tags, as ``new_tags``."""
-    tagged = positions.withColumn("new_tags", keyword_tags("description", rules))
-    return tagged.where("k_words_desc <> new_tags")
+    tagged = positions.where("k_words_desc IS NOT NULL")
+    retagged = tagged.withColumn("new_tags", once(keyword_tags("description", rules)))
+    return retagged.where("k_words_desc <> new_tags")
 
 
 def normalize_attributes(

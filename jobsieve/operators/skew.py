@@ -1,4 +1,4 @@
-"""Joins that stay spread over the cluster when one key holds a large share of the rows."""
+"""Keeping work spread over the cluster, even when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# By default Spark does not cut files into smaller parts than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -44,3 +47,10 @@ def spread(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_tasks))
+
+
+def fill_cores(rows: DataFrame) -> DataFrame:
+    """Spread an input that is too small to give every core a task; leave a larger one alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(cores) if estimated_bytes < cores * _SMALLEST_SPLIT_BYTES else rows

@@ -63,18 +63,29 @@ def changed_postings(
     been the first gives way to the earlier offer and loses its tags. That makes the outcome
     independent of the order of delivery. Rows that remember none keep their content.
     """
-    revised = ["first_sighting", *CONTENT_FIELDS] if revise else []
-    earlier = "seen.first_sighting < first_sighting" if revise else "false"
-    updates = {
-        "date_registered": "greatest(date_registered, seen.date_registered)",
-        "k_words_desc": f"if({earlier}, NULL, k_words_desc)",
-        **{name: f"if({earlier}, seen.{name}, {name})" for name in revised},
-    }
-    incoming = seen.select("url", F.struct("date_registered", *revised).alias("seen"))
-    updated = (
-        positions.join(incoming, "url")
-        .where(f"date_registered IS NULL OR date_registered < seen.date_registered OR {earlier}")
-        .selectExpr(*(f"{updates.get(name, name)} AS {name}" for name in positions.columns))
+    if not revise:
+        seen = seen.drop("first_sighting")
+    changes = new_postings(positions, seen, ids_above)
+    # Each join takes only a few columns from its other side, which Spark can then broadcast.
+    when = F.struct(*(name for name in ("date_registered", "first_sighting") if name in seen.columns))
+    redated = (
+        positions.join(seen.select("url", when.alias("seen")), "url")
+        .where("date_registered IS NULL OR date_registered < seen.date_registered")
+        .withColumn("date_registered", F.col("seen.date_registered"))
+    )
+    if revise:
+        redated = redated.where("first_sighting IS NULL OR first_sighting <= seen.first_sighting")
+        changes = changes.unionByName(_revised(positions, seen), allowMissingColumns=True)
+    return redated.select(*positions.columns).unionByName(changes, allowMissingColumns=True)
+
+
+def _revised(positions: DataFrame, seen: DataFrame) -> DataFrame:
+    stored = positions.selectExpr(
+        "url", "position_id", "company_id", "struct(date_registered, first_sighting) AS stored"
+    )
+    return (
+        seen.join(stored, "url")
+        .where("first_sighting < stored.first_sighting")
+        .withColumn("date_registered", F.greatest("date_registered", "stored.date_registered"))
+        .drop("stored")
     )
-    added = new_postings(positions, seen if revise else seen.drop("first_sighting"), ids_above)
-    return updated.unionByName(added, allowMissingColumns=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.operators import extraction
 from jobsieve.operators.boards import ACTIVE_BOARDS, Board
-from jobsieve.operators.skew import lookup_join
+from jobsieve.operators.skew import fill_cores, lookup_join
 from jobsieve.operators.upsert import changed_postings, summarize_sightings
 from jobsieve.operators.validation import split_invalid
 from jobsieve.schemas import POSITIONS, QUARANTINE, SIGHTING
@@ -26,11 +26,12 @@ HIGHEST_RETIRED_ID = "highest_retired_position_id"
 
 def ingest_pages(store: Store, pages: DataFrame, boards: Sequence[Board] = ACTIVE_BOARDS) -> None:
     """Extract the boards' offers from captured pages and load them."""
-    load_offers(store, offers_of(pages, boards))
+    load_offers(store, materialize(offers_of(pages, boards)))
 
 
 def offers_of(pages: DataFrame, boards: Sequence[Board]) -> DataFrame:
     """Extract offers, warning of the listings that have no cards."""
+    pages = fill_cores(pages)
     details = extraction.latest_per_url(extraction.parse_details(pages, boards))
     return extraction.attach_details(checked_cards(pages, boards), details, boards)
 

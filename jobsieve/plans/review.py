@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.operators import reviews
+from jobsieve.operators.skew import fill_cores
 from jobsieve.plans.refresh import published_gold
 from jobsieve.schemas import ASSESSMENTS, POSITIONS, REFUSED_SHEETS
 from jobsieve.session import side_by_side
@@ -18,6 +19,8 @@ from jobsieve.sources.store import Snapshot, Store, Transaction
 
 log = logging.getLogger(__name__)
 
+_REFUSALS_LOGGED = 100
+
 
 def export_sheet(store: Store, run_date: date, shortlist: DataFrame | None = None) -> str:
     """Write a shortlist, by default the published one, as the day's sheet; return its folder.
@@ -29,21 +32,22 @@ def export_sheet(store: Store, run_date: date, shortlist: DataFrame | None = Non
     with store.transaction() as transaction:
         if shortlist is None:
             shortlist = published_gold(transaction)
-        folder = f"{transaction.new_folder('sheets')}/{name}"
+        transaction.notes[name] = f"{transaction.new_folder('sheets')}/{name}"
+        folder = sheet_folder(transaction, run_date)
         write_sheet(reviews.review_sheet(shortlist, transaction.read(ASSESSMENTS)), folder)
-        transaction.notes.setdefault("sheets", {})[name] = folder
     return folder
 
 
 def sheet_folder(snapshot: Snapshot, run_date: date) -> str | None:
     """Where a day's sheet lies, if one was exported."""
-    return snapshot.notes.get("sheets", {}).get(sheet_name(run_date))
+    folder = snapshot.notes.get(sheet_name(run_date))
+    return folder and snapshot.locate(folder)
 
 
 def import_files(store: Store, files: DataFrame) -> None:
     """Import returned CSV files into the stored scores, each file all or nothing."""
     with store.transaction() as transaction:
-        merge_sheets(transaction, reviews.parse_sheets(files))
+        merge_sheets(transaction, reviews.parse_sheets(fill_cores(files)))
 
 
 def merge_sheets(transaction: Transaction, records: DataFrame) -> None:
@@ -67,7 +71,9 @@ def merge_sheets(transaction: Transaction, records: DataFrame) -> None:
 
 
 def log_refusals(refused: DataFrame) -> None:
-    """Log one line per kind of fault."""
-    per_fault = refused.groupBy("verdict").agg(F.count("*"), F.min("sheet_name"))
-    for verdict, count, example in per_fault.collect():
-        log.warning("%d sheets are refused for %s, for example %s", count, verdict, example)
+    """Log the first refused sheets with their reasons."""
+    first = refused.orderBy("sheet_name").take(_REFUSALS_LOGGED + 1)
+    for name, verdict, record in first[:_REFUSALS_LOGGED]:
+        log.warning("Sheet %s is refused for %s (record %s)", name, verdict, record)
+    if len(first) > _REFUSALS_LOGGED:
+        log.warning("%d sheets are refused in all", refused.count())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobsieve.operators import reviews
+from jobsieve.operators.skew import fill_cores
 from jobsieve.plans import catalog, daily, review
 from jobsieve.schemas import ASSESSMENTS, POSITIONS, REVIEW_FILES, REVIEW_ROWS, SHEET_RECORD
 from jobsieve.sources.scratch import materialize
@@ -29,7 +30,8 @@ def review_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the readable returned files as typed staging rows."""
-    records = materialize(reviews.parse_sheets(*read_tables(spark, data_dir, REVIEW_FILES)))
+    (files,) = read_tables(spark, data_dir, REVIEW_FILES)
+    records = materialize(reviews.parse_sheets(fill_cores(files)))
     unreadable = reviews.verdicts(records)
     review.log_refusals(unreadable)
     staged = reviews.without_sheets(records, unreadable)
@@ -39,7 +41,7 @@ def review_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every returned file, whether it can be imported and, if not, why."""
     files, positions = read_tables(spark, data_dir, REVIEW_FILES, POSITIONS)
-    scores = materialize(reviews.sheet_scores(reviews.parse_sheets(files)))
+    scores = materialize(reviews.sheet_scores(reviews.parse_sheets(fill_cores(files))))
     refused = reviews.refused_sheets(scores, positions).withColumnRenamed("sheet_name", "file_name")
     return files.select("file_name").join(refused, "file_name", "left").fillna("ok", "verdict")
 

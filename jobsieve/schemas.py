@@ -28,6 +28,14 @@ class Table:
     def ddl(self) -> str:
         return to_ddl(self.types)
 
+    @property
+    def stored_types(self) -> dict[str, str]:
+        return {**self.types, **self.bookkeeping}
+
+    @property
+    def stored_ddl(self) -> str:
+        return to_ddl(self.stored_types)
+
 
 def to_ddl(types: Mapping[str, str]) -> str:
     """Spell column types as a schema string."""

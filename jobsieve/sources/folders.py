@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file. Elsewhere this keeps one application's jobs apart.
+_renaming = threading.Lock()
+
 
 class Folder:
     """A folder on HDFS, an object store or the local disk. Names may be relative or absolute."""
@@ -27,17 +33,19 @@ class Folder:
         finally:
             stream.close()
 
-    def write_new(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all, unless its name is taken."""
+    def create(self, name: str, text: str) -> bool:
+        """Create a small file that appears whole or not at all; false if its name is taken."""
         target, draft = self._child(name), self._child(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        with _renaming:
+            created = not self._fs.exists(target) and self._fs.rename(draft, target)
+        if not created:
             self._fs.delete(draft, False)
-            raise FileExistsError(target.toString())
+        return created
 
     def size(self) -> int:
         """The bytes held in the folder and below."""
@@ -47,12 +55,22 @@ class Folder:
         found = self._fs.globStatus(self._child(pattern)) or []
         return sorted(status.getPath().toString() for status in found)
 
-    def make_temporary(self, prefix: str) -> str:
+    def until_exit(self, prefix: str) -> str:
         """Make a subfolder with a new name, to be removed when this application ends."""
         made = self._child(f"{prefix}-{uuid.uuid4().hex}")
         self._fs.mkdirs(made)
         self._fs.deleteOnExit(made)
         return made.toString()
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Make a subfolder with a new name, and remove it when the block ends."""
+        made = self._child(f"{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(made)
+        try:
+            yield made.toString()
+        finally:
+            self._fs.delete(made, True)
+
     def _child(self, name: str):
         return self._new_path(self._root, name)

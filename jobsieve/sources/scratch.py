@@ -5,6 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,7 @@ from jobsieve.sources.folders import Folder
 
 _lock = threading.Lock()
 _folder_by_application: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,13 +30,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's own part of the shared folder."""
-    shared = shared_folder(spark)
-    owner = (spark.sparkContext.applicationId, shared)
-    with _lock:
-        if owner not in _folder_by_application:
-            _folder_by_application[owner] = Folder(spark, shared).make_temporary("jobsieve")
-    return f"{_folder_by_application[owner]}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path in the shared folder, which lasts as long as the application or the scope."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space taken within a block when it ends, as a long-running job has to."""
+    with Folder(spark, _application_folder(spark)).temporary("scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,3 +55,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    with _lock:
+        if owner not in _folder_by_application:
+            _folder_by_application[owner] = Folder(spark, shared).until_exit("jobsieve")
+        return _folder_by_application[owner]

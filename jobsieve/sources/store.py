@@ -8,6 +8,7 @@ store without commits.
 
 from __future__ import annotations
 
+import copy
 import json
 import logging
 import uuid
@@ -15,47 +16,52 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsieve.schemas import Table, to_ddl
+from jobsieve.schemas import Table
 from jobsieve.sources.folders import Folder
 from jobsieve.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
-# An upsert writes only the changed rows, and readers lay them over the older ones. The table is
-# rewritten when the changes outweigh it or lie in this many folders.
-MAX_CHANGE_FOLDERS = 8
-MAX_APPENDED_FOLDERS = 256
+# An upsert writes only the changed rows, and readers lay them over the older ones. Past this many
+# folders the changes, or the appended rows, are merged with each other. The whole table is only
+# rewritten once they outweigh it, so small batches never pay for a large table.
+MAX_FOLDERS = 8
 
 
 class CommitConflict(RuntimeError):
-    """Another job committed first. Nothing of this one is visible, so it can be run again."""
+    """Another job changed the same table first. Nothing of this one is visible; run it again."""
 
 
 class Store:
     """The tables under ``root``.
 
-    A table that was never written here is read from ``inputs`` where it lies, so that folder has
-    to stay in place. The store remembers it for later readers.
+    A table that was never written here is read from ``inputs``, which the store remembers for
+    later readers. The first change to such a table copies it, unless the store is an ``overlay``,
+    which holds only the changes and needs ``inputs`` to stay as it is.
     """
 
-    def __init__(self, spark: SparkSession, root: str, inputs: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, inputs: str | None = None, *, overlay: bool = False
+    ):
         self.spark = spark
         self.folder = Folder(spark, root)
         self.inputs = inputs and Folder(spark, inputs).path
+        self.overlay = overlay
 
     @classmethod
     def scratch(cls, spark: SparkSession, inputs: str) -> Store:
         """A short-lived store that starts out as ``inputs`` and leaves that folder untouched."""
-        return cls(spark, scratch_path(spark, "store"), inputs)
+        return cls(spark, scratch_path(spark, "store"), inputs, overlay=True)
 
     def snapshot(self) -> Snapshot:
         """All tables as of the newest commit."""
         return Snapshot(self)
 
     def read(self, table: Table) -> DataFrame:
+        """One table as of the newest commit."""
         return self.snapshot().read(table)
 
     @contextmanager
@@ -66,6 +72,7 @@ class Store:
         transaction.commit()
 
     def checkpoint_location(self, stream_name: str) -> str:
+        """Where a stream that writes to this store keeps its progress."""
         return f"{self.folder.path}/_checkpoints/{stream_name}"
 
     def newest_version(self) -> int:
@@ -85,11 +92,11 @@ class Snapshot:
     def __init__(self, store: Store):
         self.spark = store.spark
         self.version = store.newest_version()
-        self._folder = store.folder
+        self._store = store
         self._state = {"inputs": None, "tables": {}, "notes": {}}
         if self.version:
-            self._state = json.loads(self._folder.read_text(_commit_file(self.version)))
-        if store.inputs not in (None, self._folder.path):
+            self._state = json.loads(store.folder.read_text(_commit_file(self.version)))
+        if store.inputs not in (None, store.folder.path):
             self._state["inputs"] = store.inputs
 
     @property
@@ -100,73 +107,84 @@ class Snapshot:
     def read(self, table: Table, *, bookkeeping: bool = False) -> DataFrame:
         """A table with its declared schema; empty if nothing was stored under its name."""
         folders = self.folders(table)
-        if not (table.derived or self.holds(table)):
-            log.warning("%s has no table %s; reading it as empty", self._folder.path, table.name)
-        types = {**table.types, **table.bookkeeping} if bookkeeping else table.types
-        rows = self._scan(folders["base"], to_ddl(types))
+        if not (table.derived or folders["base"]):
+            log.warning("%s has no table %s; it is read as empty", self.locate(""), table.name)
+        ddl = table.stored_ddl if bookkeeping else table.ddl
         if not folders["changes"]:
-            return rows
-        layers = [
-            self._scan([folder], f"{to_ddl(types)}, _removed boolean").withColumn("_age", F.lit(age))
-            for age, folder in enumerate(reversed(folders["changes"]))
-        ]
-        newest = changes = reduce(DataFrame.union, layers)
-        if len(layers) > 1:
-            place = F.row_number().over(Window.partitionBy(*table.key).orderBy("_age"))
-            newest = changes.withColumn("_age", place).where("_age = 1")
-        unchanged = rows.join(changes, list(table.key), "left_anti")
-        return newest.where("NOT _removed").drop("_age", "_removed").unionByName(unchanged)
+            return self._scan(folders["base"], ddl)
+        return self._newest_versions(table, ddl, **folders).where("NOT _removed").drop("_removed")
 
     def holds(self, table: Table) -> bool:
-        return any(self.folders(table).values())
+        """Whether anything, even an empty file, was stored under a table's name."""
+        return bool(self.folders(table)["base"])
 
     def folders(self, table: Table) -> dict[str, list[str]]:
         """Where a table's ``base`` rows and, oldest first, its later ``changes`` lie."""
-        if table.name in self._state["tables"]:
-            return self._state["tables"][table.name]
-        if self._state["inputs"]:
+        listed = self._state["tables"].get(table.name)
+        if listed is None and self._state["inputs"]:
             return self._inputs.folders(table)
-        if self._folder.exists(f"{table.name}.parquet"):
-            return {"base": [f"{self._folder.path}/{table.name}.parquet"], "changes": []}
-        return {"base": [], "changes": []}
-
-    def superseded_folders(self) -> list[str]:
-        """The folders of earlier or failed commits that this state no longer uses."""
-        state = json.dumps(self._state, ensure_ascii=False)
-        return [
-            folder
-            for folder in self._folder.glob("*/v[0-9]*-*")
-            if folder not in state and _version_of(folder) <= self.version
-        ]
+        if listed is None:
+            plain = f"{table.name}.parquet"
+            listed = {"base": [plain] if self._store.folder.exists(plain) else [], "changes": []}
+        return {part: [self.locate(folder) for folder in listed[part]] for part in listed}
+
+    def locate(self, folder: str) -> str:
+        """The full path of a folder. Commits name the store's own ones relative to its root."""
+        return folder if ":/" in folder else f"{self._store.folder.path}/{folder}"
+
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier, failed or still running jobs that this state does not use."""
+        state, root = json.dumps(self._state), self.locate("")
+        written = self._store.folder.glob("*/v[0-9]*-*")
+        return [folder for folder in written if folder.removeprefix(root) not in state]
 
     @cached_property
     def _inputs(self) -> Snapshot:
         return open_tables(self.spark, self._state["inputs"])
 
+    def _newest_versions(
+        self, table: Table, ddl: str, base: list[str], changes: list[str]
+    ) -> DataFrame:
+        """The rows, or marks of removal, whose key no later folder of changes has."""
+        layers = [
+            self._scan([folder], f"{ddl}, _removed boolean").withColumn("_layer", F.lit(number))
+            for number, folder in enumerate(changes, start=1)
+        ]
+        changed = reduce(DataFrame.union, layers)
+        versions = changed.union(self._scan(base, ddl).selectExpr("*", "false", "0"))
+        later = changed.selectExpr(*(f"{name} AS _{name}" for name in table.key), "_layer AS _later")
+        same_key = " AND ".join(f"{name} = _{name}" for name in table.key)
+        superseded = F.expr(f"{same_key} AND _layer < _later")
+        return versions.join(later, superseded, "left_anti").drop("_layer")
+
     def _scan(self, folders: list[str], ddl: str) -> DataFrame:
-        reader = self.spark.read.schema(ddl).option("recursiveFileLookup", True)
-        return reader.parquet(*folders) if folders else reader.parquet().limit(0)
+        if not folders:
+            return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{ddl}>>)) LIMIT 0")
+        return self.spark.read.schema(ddl).parquet(*folders, recursiveFileLookup=True)
 
 
 class Transaction(Snapshot):
     """A snapshot that can be written to. It reads its own writes; nobody else does until commit."""
 
+    def __init__(self, store: Store):
+        super().__init__(store)
+        self._start = copy.deepcopy(self._state)
+
     def replace(self, table: Table, rows: DataFrame, **subfolders: Column) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written.
 
         Each of ``subfolders`` spreads the files over folders named after its values.
         """
         folder = self._write(table, _conform(rows, table), subfolders)
-        self._state["tables"][table.name] = {"base": [folder], "changes": []}
+        self._list(table, base=[folder], changes=[])
         return self._scan([folder], table.ddl)
 
     def append(self, table: Table, rows: DataFrame, **subfolders: Column) -> DataFrame:
         """Add rows that the table does not have yet, and return them as written."""
-        if len(self.folders(table)["base"]) >= MAX_APPENDED_FOLDERS:
-            self.replace(table, self.read(table, bookkeeping=True), **subfolders)
-        folders = self.folders(table)
         folder = self._write(table, _conform(rows, table), subfolders)
-        self._state["tables"][table.name] = {**folders, "base": [*folders["base"], folder]}
+        folders = self.folders(table)
+        self._list(table, base=[*folders["base"], folder], changes=folders["changes"])
+        self._compact(table, subfolders)
         return self._scan([folder], table.ddl)
 
     def upsert(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
@@ -178,33 +196,58 @@ class Transaction(Snapshot):
         if removed is not None:
             gone = removed.select(*table.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
+        folder = self._write(table, changes, {})
         folders = self.folders(table)
-        folders = {**folders, "changes": [*folders["changes"], self._write(table, changes, {})]}
-        self._state["tables"][table.name] = folders
-        if self._needs_rewrite(**folders):
-            self.replace(table, self.read(table, bookkeeping=True))
+        self._list(table, base=folders["base"], changes=[*folders["changes"], folder])
+        self._compact(table, {})
 
     def new_folder(self, name: str) -> str:
-        """A path below ``name`` that no other commit or attempt uses."""
-        return f"{self._folder.path}/{name}/v{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        """A relative path below ``name`` that no other commit or attempt uses."""
+        return f"{name}/v{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
 
     def commit(self) -> None:
-        name = _commit_file(self.version + 1)
-        try:
-            self._folder.write_new(name, json.dumps(self._state, indent=1))
-        except FileExistsError as taken:
-            raise CommitConflict(f"{taken} was committed by another job") from None
+        """Publish the writes, on top of whatever other jobs have done to other tables meanwhile."""
+        version, state = self.version, self._state
+        while not self._store.folder.create(_commit_file(version + 1), json.dumps(state, indent=1)):
+            newest = self._store.snapshot()
+            version, state = newest.version, newest._state
+            for part in ("tables", "notes"):
+                for name, value in self._state[part].items():
+                    at_start = self._start[part].get(name)
+                    if value == at_start:
+                        continue
+                    if state[part].get(name) != at_start:
+                        raise CommitConflict(f"another job has changed {name}")
+                    state[part][name] = value
 
     def _write(self, table: Table, rows: DataFrame, subfolders: dict[str, Column]) -> str:
-        folder = self.new_folder(table.name)
+        folder = self.locate(self.new_folder(table.name))
         rows.withColumns(subfolders).write.parquet(folder, partitionBy=list(subfolders))
         return folder
 
-    def _needs_rewrite(self, base: list[str], changes: list[str]) -> bool:
-        def size(folders: list[str]) -> int:
+    def _list(self, table: Table, **parts: list[str]) -> None:
+        root = self.locate("")
+        self._state["tables"][table.name] = {
+            part: [folder.removeprefix(root) for folder in parts[part]] for part in parts
+        }
+
+    def _compact(self, table: Table, subfolders: dict[str, Column]) -> None:
+        def size(*folders: str) -> int:
             return sum(Folder(self.spark, folder).size() for folder in folders)
 
-        return len(changes) >= MAX_CHANGE_FOLDERS or size(changes[:-1]) > size(base)
+        folders = self.folders(table)
+        (oldest, *appended), changes = folders["base"], folders["changes"]
+        borrowed = not (self._store.overlay or oldest.startswith(self.locate("")))
+        if not borrowed and max(len(appended), len(changes)) <= MAX_FOLDERS:
+            return
+        if borrowed or size(*appended, *changes) > size(oldest):
+            self.replace(table, self.read(table, bookkeeping=True), **subfolders)
+        elif len(changes) > MAX_FOLDERS:
+            merged = self._newest_versions(table, table.stored_ddl, [], changes)
+            self._list(table, base=folders["base"], changes=[self._write(table, merged, {})])
+        else:
+            merged = self._scan(appended, table.stored_ddl)
+            self._list(table, base=[oldest, self._write(table, merged, subfolders)], changes=changes)
 
 
 def open_tables(spark: SparkSession, folder: str) -> Snapshot:
@@ -226,14 +269,10 @@ def _conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(
         *(
             f"CAST({'NULL' if name in absent else name} AS {sql_type}) AS {name}"
-            for name, sql_type in {**table.types, **table.bookkeeping}.items()
+            for name, sql_type in table.stored_types.items()
         )
     )
 
 
 def _commit_file(version: int) -> str:
     return f"_commits/{version:08d}.json"
-
-
-def _version_of(folder: str) -> int:
-    return int(folder.rpartition("/v")[2].partition("-")[0])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from jobsieve.functions.binding import once
 from jobsieve.functions.postings import NO_TAGS, keyword_tags
 from jobsieve.operators import layers
 from jobsieve.operators.dedupe import HAS_JOB, keepers
@@ -81,8 +82,9 @@ def merge_into_shortlist(transaction: Transaction, offers: DataFrame) -> None:
 
 def merge_alerts(transaction: Transaction, offers: DataFrame) -> None:
     """Log one qualifying offer of each address that neither bronze nor the log has."""
-    tagged = valid_offers(offers).withColumn("k_words_desc", keyword_tags("description"))
-    wanted = _not_excluded(transaction, tagged).where(F.col("k_words_desc") != NO_TAGS)
+    allowed = _not_excluded(transaction, valid_offers(offers))
+    tagged = allowed.withColumn("k_words_desc", once(keyword_tags("description")))
+    wanted = tagged.where(F.col("k_words_desc") != NO_TAGS)
     earliest = F.min(F.struct("fetched_at", "title", "k_words_desc")).alias("offer")
     known = transaction.read(POSITIONS).select("url").union(transaction.read(ALERTS).select("url"))
     fresh = wanted.groupBy("url").agg(earliest).join(known, "url", "left_anti")

@@ -31,7 +31,7 @@ from jobsieve.sources.scratch import materialize
 from jobsieve.sources.store import Store, Transaction
 from jobsieve.streaming import runner
 
-_HOUR = "timestampdiff(HOUR, TIMESTAMP_NTZ '0001-01-01', fetched_at)"
+_HOUR = "(24 * unix_date(date(fetched_at)) + hour(fetched_at))"
 
 
 def ingest_continuously(

@@ -7,6 +7,7 @@ changes nothing.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable
 
@@ -14,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from jobsieve.schemas import Table
-from jobsieve.sources.scratch import scratch_path
-from jobsieve.sources.store import Snapshot, Store, Transaction
+from jobsieve.sources.scratch import scratch_path, scratch_scope
+from jobsieve.sources.store import CommitConflict, Snapshot, Store, Transaction
+
+log = logging.getLogger(__name__)
 
 
 def read_deliveries(
@@ -56,8 +59,13 @@ def start(
     """
 
     def commit_batch(batch: DataFrame, _batch_id: int) -> None:
-        with store.transaction() as transaction:
-            merge(transaction, batch)
+        while True:
+            try:
+                with scratch_scope(store.spark), store.transaction() as transaction:
+                    merge(transaction, batch)
+                return
+            except CommitConflict as conflict:
+                log.warning("Stream %s merges its batch again: %s", name, conflict)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

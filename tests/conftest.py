@@ -68,10 +68,11 @@ def sample_dir():
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request, tmp_path):
-    """The sample tables, awkward ones run over many tasks, and tables without rows."""
+    """The sample tables, awkward ones over many tasks in a far time zone, and tables without rows."""
     if request.param == "sample":
         return request.getfixturevalue("sample_dir")
     if request.param == "awkward":
         request.getfixturevalue("many_tasks")
+        request.getfixturevalue("settings")({"spark.sql.session.timeZone": "Pacific/Chatham"})
         return write_tables(tmp_path / "tables", **awkward_tables(seed=1))
     return write_tables(tmp_path / "tables")

@@ -56,13 +56,13 @@ def test_a_block_of_matches_costs_one_wave_and_a_needle_is_still_found(spark, mo
     monkeypatch.setattr(blocking, "FEW_COMPARISONS", 0)
     compared = []
 
-    def verify(pairs):
+    def compare(pairs):
         compared.append(pairs.count())
-        return pairs.where("id < 2999 OR match_id = 2500").withColumn("similarity", F.lit(1.0))
+        return pairs.withColumn("similarity", F.expr("double(id < 2999 OR match_id = 2500)"))
 
-    matches = blocking.earlier_matches(spark.range(3000).withColumn("block", F.lit(7)), verify)
+    matches = blocking.earlier_matches(spark.range(3000).withColumn("block", F.lit(7)), compare, 1.0)
     assert values(matches, "id") == list(range(1, 3000))
-    assert sum(compared) < 20 * 3000
+    assert sum(compared) < 2 * 3000
 
 
 def check_recommendations(spark, folder):

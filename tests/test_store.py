@@ -1,11 +1,13 @@
 """Commits, snapshots and scratch space."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from jobsieve.schemas import ASSESSMENTS, EXCLUDED
+from jobsieve.session import side_by_side
 from jobsieve.sources import scratch
 from jobsieve.sources import store as store_module
 from jobsieve.sources.store import CommitConflict, Store, open_tables
@@ -58,26 +60,57 @@ def test_the_second_of_two_rival_writers_is_turned_away(spark, store):
     assert stored(store) == [(1, 0), (2, 2)]
 
 
-def test_upserts_and_removals_survive_being_folded_into_the_table(spark, store):
+def test_writers_of_different_tables_both_succeed(spark, store):
+    with store.transaction() as slow:
+        slow.upsert(ASSESSMENTS, scores(spark, (1, 1)))
+        with store.transaction() as fast:
+            fast.replace(EXCLUDED, scores(spark, (2, 0)))
+    assert stored(store) == [(1, 1), (2, 0)]
+    assert values(store.read(EXCLUDED), "position_id") == [2]
+
+
+def test_a_written_table_needs_neither_the_inputs_nor_the_same_root(spark, store, tmp_path):
+    with store.transaction() as transaction:
+        transaction.upsert(ASSESSMENTS, scores(spark, (1, 1)))
+    moved = shutil.copytree(tmp_path / "store", tmp_path / "moved")
+    table = open_tables(spark, str(moved)).read(ASSESSMENTS)
+    assert table.count() == 4
+    assert all("/moved/" in file for file in table.inputFiles())
+
+
+@pytest.mark.parametrize("other_rows", [0, 50_000])
+def test_changes_are_merged_and_a_large_table_is_not_rewritten_for_them(
+    spark, store, monkeypatch, other_rows
+):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    with store.transaction() as transaction:
+        ballast = spark.range(other_rows).selectExpr("NULL AS position_id", "id AS value")
+        transaction.replace(ASSESSMENTS, transaction.read(ASSESSMENTS).union(ballast).coalesce(1))
+        base = transaction.folders(ASSESSMENTS)["base"]
+
     expected = {1: 0, 2: 0}
-    for step in range(1, 12):
-        changed, gone = step % 4, (step + 2) % 4
+    for step in range(1, 8):
+        changed, gone = step + 1, step - 1
         with store.transaction() as transaction:
-            transaction.upsert(ASSESSMENTS, scores(spark, (changed, step)), scores(spark, (gone, 0)))
-        expected[changed] = step
+            rows, removed = scores(spark, (changed, step), (0, step)), scores(spark, (gone or 9, 0))
+            transaction.upsert(ASSESSMENTS, rows, removed)
         expected.pop(gone, None)
-        assert store.newest_version() == step
+        expected |= {changed: step, 0: step}
+        assert store.newest_version() == step + 1
         assert stored(store) == sorted(expected.items())
-        assert len(store.snapshot().folders(ASSESSMENTS)["changes"]) < store_module.MAX_CHANGE_FOLDERS
-    assert store.read(ASSESSMENTS).where("position_id IS NULL").count() == 2
+        assert len(store.snapshot().folders(ASSESSMENTS)["changes"]) <= 2
+    assert store.read(ASSESSMENTS).where("position_id IS NULL").count() == 2 + other_rows
+    assert (store.snapshot().folders(ASSESSMENTS)["base"] == base) == bool(other_rows)
 
 
-def test_appends_do_not_pile_up_folders(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_APPENDED_FOLDERS", 3)
-    for number in range(7):
+@pytest.mark.parametrize("first_rows", [1, 50_000])
+def test_appends_do_not_pile_up_folders(spark, store, monkeypatch, first_rows):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    ends = [0, *range(first_rows, first_rows + 7)]
+    for start, end in zip(ends, ends[1:]):
         with store.transaction() as transaction:
-            transaction.append(EXCLUDED, scores(spark, (number, 0)))
-    assert values(store.read(EXCLUDED), "position_id") == list(range(7))
+            transaction.append(EXCLUDED, spark.range(start, end, 1, 1).toDF("position_id"))
+    assert values(store.read(EXCLUDED), "position_id") == list(range(ends[-1]))
     assert len(store.snapshot().folders(EXCLUDED)["base"]) <= 3
 
 
@@ -87,7 +120,7 @@ def test_replaced_folders_are_listed_but_left_in_place(spark, store):
         with store.transaction() as transaction:
             transaction.replace(EXCLUDED, scores(spark, (number, 0)))
             written += transaction.folders(EXCLUDED)["base"]
-    assert store.snapshot().superseded_folders() == written[:1]
+    assert store.snapshot().unused_folders() == written[:1]
     assert all(store.folder.exists(folder) for folder in written)
 
 
@@ -103,6 +136,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark, settings, tmp_path)
     assert list(Path(tmp_path).glob("jobsieve-*/step-*/*.parquet"))
 
 
+def test_a_scope_frees_its_own_scratch_space_only(spark):
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        (passing,) = side_by_side(spark, lambda: scratch.materialize(lasting))
+        files = [Path(file.removeprefix("file://")) for file in passing.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert lasting.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster.example", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -126,6 +126,17 @@ def test_fetch_times(spark, rough_ride, inputs):
     assert_same_rows(result.read(schemas.CARD_DETAILS), streams.stream_card_details(spark, inputs))
 
 
+def test_several_streams_share_one_store(spark, inputs, tmp_path):
+    store = Store(spark, str(tmp_path / "store"), inputs)
+    jobs = (offers.keep_bronze_current, offers.keep_shortlist_current, monitors.watch_board_health)
+    backlog = runner.replay(store.snapshot(), OFFERS, batches=2)
+    for running in [job(store, backlog) for job in jobs]:
+        running.awaitTermination()
+    assert_as_stated(store.read(POSITIONS), inputs, "stream_offers_upsert")
+    assert_as_stated(store.read(LIVE_SHORTLIST), inputs, "stream_shortlist")
+    assert_as_stated(store.read(schemas.BOARD_HEALTH), inputs, "stream_board_health")
+
+
 def test_a_backlog_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
     backlog = frame(spark, OFFERS, [offer(f"u/{n}", moment(1)) for n in range(12)])
     backlog.repartition(6).write.parquet(str(tmp_path / "offers.parquet"))
