@@ -14,6 +14,7 @@ from jobsieve.functions.text import or_blank
 from jobsieve.operators import extraction
 from jobsieve.operators.boards import ALL_BOARDS, Board, CedarBoard
 from jobsieve.operators.ordered import OrderedGroups
+from jobsieve.operators.validation import split_invalid
 from jobsieve.schemas import OFFER_FIELDS, SIGHTING
 
 _DAYS_COMPARED = 7
@@ -132,3 +133,28 @@ def fill_rates(offers: DataFrame) -> DataFrame:
             "prior_rate"
         ),
     )
+
+
+def quarantine_losses(offers: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per board and reason, the refused sightings and how many postings they cost bronze.
+
+    An address is lost if bronze does not hold it and none of its offers is valid.
+    """
+    valid, invalid = split_invalid(offers)
+    refused = (
+        invalid.select(or_blank("source_name").alias("source_name"), "url", "reasons", *SIGHTING)
+        .distinct()
+        .withColumn("reason", F.explode(F.split("reasons", ",")))
+        .groupBy("source_name", "reason", "url")
+        .count()
+    )
+    saved = valid.select("url").union(positions.select("url")).distinct()
+    return (
+        refused.join(saved.withColumn("saved", F.lit(True)), "url", "left")
+        .groupBy("source_name", "reason")
+        .agg(
+            F.sum("count").alias("sightings"),
+            F.count("url").alias("urls"),
+            F.expr("count(url) - count(saved) AS lost_urls"),
+        )
+    )

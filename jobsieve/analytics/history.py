@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsieve.functions.text import name_key, or_null
+from jobsieve.functions.text import name_key, or_blank, or_null
 from jobsieve.operators.graph import connected_components, with_component
 from jobsieve.operators.ordered import OrderedGroups
 from jobsieve.operators.skew import lookup_join
@@ -38,6 +38,31 @@ def spells(offers: DataFrame) -> DataFrame:
     )
 
 
+def lifetimes(offers: DataFrame) -> DataFrame:
+    """Per board, the share of postings that are still online after each number of days.
+
+    A posting that is shown on its board's last crawl day has not been withdrawn yet, so it only
+    counts while it is observed (Kaplan and Meier, 1958). The calendar bounds the windows' groups.
+    """
+    observed = (
+        offers.where("url <> ''")
+        .groupBy(or_blank("source_name").alias("source_name"), "url")
+        .agg(F.expr("date(min(fetched_at)) AS first_day"), F.expr("date(max(fetched_at)) AS day"))
+        .groupBy("source_name", "day", F.expr("datediff(day, first_day) + 1 AS days_online"))
+        .count()
+    )
+    board = Window.partitionBy("source_name")
+    at_risk = F.sum("ending").over(board.orderBy(F.desc("days_online")))
+    still_online = F.product(F.expr("1 - withdrawn / at_risk")).over(board.orderBy("days_online"))
+    return (
+        observed.withColumn("is_gone", F.col("day") < F.max("day").over(board))
+        .groupBy("source_name", "days_online")
+        .agg(F.expr("sum(count) AS ending"), F.expr("sum(if(is_gone, count, 0)) AS withdrawn"))
+        .select("source_name", "days_online", at_risk.alias("at_risk"), "withdrawn")
+        .withColumn("still_online", still_online)
+    )
+
+
 def versions(offers: DataFrame) -> DataFrame:
     """Each run of sightings of an address with the same content, and the time it held.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.binding import once
-from jobsieve.functions.postings import skill_set, starting_pay
+from jobsieve.functions.postings import pay_ranges, skill_set, starting_pay
 from jobsieve.functions.text import or_blank
 from jobsieve.operators import extraction
 from jobsieve.operators.boards import ALDER, CEDAR, AlderBoard, CedarBoard
@@ -16,6 +16,8 @@ from jobsieve.operators.boards import ALDER, CEDAR, AlderBoard, CedarBoard
 # The rank of an estimated quantile is off by at most one in this many postings.
 QUANTILE_ACCURACY = 10_000
 
+_PER_HOUR = r"(?i)(?:/|per|pro) ?(?:godz|h\b|hour|std|stunde)"
+
 
 def contract_salaries(
     pages: DataFrame, boards: Sequence[AlderBoard | CedarBoard] = (ALDER, CEDAR)
@@ -39,6 +41,19 @@ def contract_salaries(
     )
 
 
+def salary_ranges(positions: DataFrame) -> DataFrame:
+    """The numeric ranges in each stored salary text, for postings whose pages were not kept."""
+    return (
+        positions.select(
+            "position_id",
+            F.col("salary").rlike(_PER_HOUR).alias("hourly"),
+            F.posexplode(pay_ranges("salary")).alias("range_pos", "ends"),
+        )
+        .where("coalesce(ends[0], ends[1]) IS NOT NULL")
+        .selectExpr("position_id", "range_pos", "ends[0] pay_from", "ends[1] pay_to", "hourly")
+    )
+
+
 def pay_by_skill(silver: DataFrame) -> DataFrame:
     """The starting pay of each skill at each seniority.
 

@@ -76,3 +76,31 @@ def salary_text(lows: Column, highs: Column, separator: str = "") -> Column:
     """'low - high' for each contract type. Bronze keeps the ranges with nothing between them."""
     ranges = F.zip_with(lows, highs, lambda low, high: F.array_join(F.array(low, high), " - ", ""))
     return F.array_join(ranges, separator)
+
+
+def pay_ranges(salary: ColumnOrName) -> Column:
+    """The ``[low, high]`` amounts in a salary text of any board, null where one is not stated.
+
+    Where ranges run together, as in '9000 - 1200011000 - 14000', the upper amount is taken to be
+    the shortest run of digits that reaches the lower one and leaves a number, or nothing, behind.
+    """
+    high_digits = """if(run.low = '', 0, coalesce(get(filter(sequence(1, length(piece) + 1), n ->
+        try_cast(concat('0', left(piece, n)) AS double) >= try_cast(run.low AS double)
+        AND substr(piece, n, 2) NOT RLIKE '[.]|.0'), 0), length(piece)))"""
+    step = """named_struct(
+        'low', substr(piece, cut + 1),
+        'found', concat(run.found, array(array(run.low, left(piece, cut)))))"""
+    run_together = f"""aggregate(
+        slice(split(text, '-'), 2, length(text)),
+        named_struct('low', split(text, '-')[0], 'found', CAST(array() AS array<array<string>>)),
+        (run, piece) -> {sql_let("cut", high_digits, step)},
+        run -> run.found)"""
+    apart = """transform(
+        split(text, '[}],'), part -> regexp_extract_all(part, '[0-9]+(?:[.][0-9]+)?', 0))"""
+    return bind(
+        F.regexp_replace(salary, r"[ \xA0]", ""),
+        f"""text -> transform(
+            if(text RLIKE '^[0-9.]*-[0-9.-]*$', {run_together}, {apart}),
+            ends -> transform(array(0, 1), n ->
+                if(get(ends, n) <> '', try_cast(get(ends, n) AS double), NULL)))""",
+    )

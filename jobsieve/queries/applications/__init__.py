@@ -44,6 +44,11 @@ def already_applied_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
     return applications.already_applied(*read_tables(spark, data_dir, POSITIONS, APPLICATIONS))
 
 
+def overdue_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The applications that have waited unusually long and need a follow-up or a rejection."""
+    return applications.overdue(*read_tables(spark, data_dir, APPLICATIONS, POSITIONS))
+
+
 def application_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per board, how many applications reach an interview, an offer or a rejection."""
     return applications.funnel(*read_tables(spark, data_dir, APPLICATIONS, POSITIONS))

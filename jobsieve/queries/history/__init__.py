@@ -14,6 +14,11 @@ def posting_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.spells(*read_tables(spark, data_dir, OFFERS))
 
 
+def posting_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long postings stay online on each board, and so how soon one has to apply."""
+    return history.lifetimes(*read_tables(spark, data_dir, OFFERS))
+
+
 def offer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edits to each posting, which bronze discards by keeping the first content."""
     return history.versions(*read_tables(spark, data_dir, OFFERS))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobsieve.analytics import crawl
 from jobsieve.operators.constraints import CONSTRAINTS, check_constraints
 from jobsieve.operators.validation import split_invalid
 from jobsieve.plans import daily, ingest
 from jobsieve.schemas import BOARD_PAGES, OFFERS, POSITIONS, QUARANTINE, TABLES
 from jobsieve.sources.scratch import scratch_path
 from jobsieve.sources.sheets import read_sheet
-from jobsieve.sources.store import Store, open_tables
+from jobsieve.sources.store import Store, open_tables, read_tables
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,11 @@ def offers_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantine_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which faults keep postings out of bronze altogether, per board."""
+    return crawl.quarantine_losses(*read_tables(spark, data_dir, OFFERS, POSITIONS))
+
+
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows break each not-null, unique and foreign key."""
     snapshot = open_tables(spark, data_dir)

@@ -45,6 +45,11 @@ def skill_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return skills.bundles(*read_tables(spark, data_dir, POSITIONS))
 
 
+def salary_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored salary texts of all boards as numeric ranges."""
+    return pay.salary_ranges(*read_tables(spark, data_dir, POSITIONS))
+
+
 def salary_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advertised starting pay of each skill at each seniority."""
     return pay.pay_by_skill(_silver(spark, data_dir))

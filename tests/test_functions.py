@@ -106,6 +106,21 @@ def test_salary_ranges_run_together_unless_a_separator_is_given(spark):
         assert evaluate(spark, salary, bounds, "array<array<string>>") == [expected]
 
 
+def test_pay_ranges_of_every_form(spark):
+    cases = {
+        "9000 - 1200011000 - 14000": [[9000, 12000], [11000, 14000]],
+        "8000 - 88009400.5 - 12800": [[8000, 8800], [9400.5, 12800]],
+        "100 - 1000200 - 300": [[100, 1000], [200, 300]],
+        " - 5000 - 6000 - ": [[None, None], [5000, 6000], [None, None]],
+        "{{9000,12000},{5300}}": [[9000, 12000], [5300, None]],
+        "9\u00a0000–12 000 zł / mies.": [[9000, 12000]],
+        "1.2.3 - ...": [[None, None]],
+        "": [[None, None]],
+        None: None,
+    }
+    assert evaluate(spark, postings.pay_ranges("x"), list(cases)) == list(cases.values())
+
+
 def test_name_keys_lose_spaces_but_no_other_padding(spark):
     names = ["  ŁOŚ ", "\tAcme\u00a0", None]
     assert evaluate(spark, text.name_key("x"), names) == ["łoś", "\tacme\u00a0", None]

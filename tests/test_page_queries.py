@@ -4,11 +4,22 @@ from datetime import timedelta
 
 import pytest
 
+from jobsieve.analytics.pay import salary_ranges
+from jobsieve.operators.boards import ALDER, CEDAR
+from jobsieve.operators.extraction import extract_offers
 from jobsieve.queries import all_queries, loading, statement, streams
 from jobsieve.queries import pages as queries
 from jobsieve.schemas import BOARD_PAGES, POSITIONS
+from jobsieve.sources.store import read_tables
 from tests import plain_pages as plain
-from tests.support import INPUT_TABLES, assert_same_rows, read_rows, run_in_duckdb, write_tables
+from tests.support import (
+    INPUT_TABLES,
+    assert_same_rows,
+    read_rows,
+    run_in_duckdb,
+    values,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -103,6 +114,16 @@ def test_contract_salaries(spark, data_dir, pages):
     assert_same_rows(queries.contract_salaries(spark, data_dir), expected)
 
 
+def test_salary_ranges_recover_from_the_text_what_the_pages_state(spark, sample_dir):
+    offers = extract_offers(*read_tables(spark, sample_dir, BOARD_PAGES), [ALDER, CEDAR])
+    texts = offers.selectExpr("url AS position_id", "salary").distinct()
+    read = set(values(salary_ranges(texts), "position_id", "range_pos", "pay_from", "pay_to"))
+    contracts = queries.contract_salaries(spark, sample_dir).join(offers, "url", "left_semi")
+    with_pay = contracts.dropna("all", subset=["pay_from", "pay_to"])
+    stated = set(values(with_pay, "url", "contract_pos", "pay_from", "pay_to"))
+    assert len(read & stated) >= 0.95 * max(len(read), len(stated)) > 0
+
+
 def test_streamed_detail_fetch_times(spark, data_dir, pages):
     fetched = [page for page in plain.captures(pages, "detail") if page["html"] is not None]
     expected = []
