@@ -35,15 +35,10 @@ def capture_summary(pages: DataFrame) -> DataFrame:
     )
 
 
-def listing_cards(pages: DataFrame, boards: Sequence[Board] = ALL_BOARDS) -> DataFrame:
-    """Every card of every distinct listing capture, with the address it links to."""
-    return extraction.explode_cards(extraction.parse_listings(pages, boards, links_only=True))
-
-
 def missing_detail_pages(pages: DataFrame, boards: Sequence[Board] = ALL_BOARDS) -> DataFrame:
     """The linked addresses for which no fetch has returned a page yet."""
     linked = (
-        listing_cards(pages, boards)
+        extraction.listing_cards(pages, boards)
         .where("url IS NOT NULL")
         .groupBy("url")
         .agg(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from jobsieve.operators.companies import employer_counts, with_name_key
@@ -19,7 +19,7 @@ def name_conflicts(companies: DataFrame, positions: DataFrame, offers: DataFrame
     keyed = with_name_key(companies)
     shared = keyed.groupBy("name_key").agg(F.count("*").alias("namesakes")).where("namesakes > 1")
 
-    def using_them(rows: DataFrame):
+    def using_them(rows: DataFrame) -> GroupedData:
         return lookup_join(with_name_key(rows), shared, "name_key", "left_semi").groupBy("name_key")
 
     stored = using_them(positions).agg(F.count("*").alias("stored_postings"))
@@ -75,13 +75,14 @@ def match_suggestions(positions: DataFrame, companies: DataFrame) -> DataFrame:
     unknown = materialize(employer_counts(positions).join(assessed, "name_key", "left_anti"))
     unknown = unknown.withColumn("handle", F.xxhash64("name_key"))
 
-    indexed = _remainders(assessed).repartition("remainder").groupBy("remainder", "one", "two")
-    candidates = (
-        _remainders(unknown)
-        .join(indexed.agg(F.min("company_id").alias("company_id")).hint("shuffle_hash"), "remainder")
-        .select("handle", "company_id")
-        .distinct()
+    indexed = (
+        _remainders(assessed)
+        .repartition("remainder")
+        .groupBy("remainder", "one", "two")
+        .agg(F.min("company_id").alias("company_id"))
     )
+    met = _remainders(unknown).join(indexed, "remainder")
+    candidates = met.select("handle", "company_id").distinct()
     named = lookup_join(
         candidates, assessed.selectExpr("company_id", "name_key AS company"), "company_id", "inner"
     )

@@ -103,16 +103,14 @@ def reach(offers: DataFrame, days: int = REACH_DAYS) -> DataFrame:
 
     Offers are read once into one theta sketch per board and day, and only sketches are merged.
     """
-    counted = {"urls": F.col("url"), "employers": name_key("company_name")}
-    daily = offers.groupBy(
-        or_blank("source_name").alias("source_name"), F.to_date("fetched_at").alias("crawled")
-    ).agg(
-        *(F.theta_sketch_agg(or_null(counted[name]), _SKETCH_LOG_SIZE).alias(name) for name in counted)
-    )
-    estimates = (
-        F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_LOG_SIZE)).alias(name)
-        for name in counted
-    )
+    counted = {"urls": or_null("url"), "employers": or_null(name_key("company_name"))}
+    sketches, estimates = [], []
+    for name, value in counted.items():
+        sketches.append(F.theta_sketch_agg(value, _SKETCH_LOG_SIZE).alias(name))
+        merged = F.theta_union_agg(name, _SKETCH_LOG_SIZE)
+        estimates.append(F.theta_sketch_estimate(merged).alias(name))
+    board, crawled = or_blank("source_name"), F.to_date("fetched_at")
+    daily = offers.groupBy(board.alias("source_name"), crawled.alias("crawled")).agg(*sketches)
     return (
         daily.withColumn("day", F.explode(F.sequence("crawled", F.date_add("crawled", days - 1))))
         .groupBy("source_name", "day")

@@ -20,13 +20,9 @@ def filter_rule_impact(silver: DataFrame, filters: DataFrame) -> DataFrame:
     """Per filter rule, the current postings that it matches and those that it alone matches."""
     matched = rules.match_filters(latest_snapshot(silver), filters)
     counts = (
-        matched.groupBy("matched_rules")
-        .count()
-        .selectExpr("explode_outer(matched_rules) AS id_", "size(matched_rules) = 1 AS sole", "count")
+        matched.selectExpr("explode_outer(matched_rules) AS id_", "size(matched_rules) = 1 AS sole")
         .groupBy("id_")
-        .agg(
-            F.expr("sum(count) AS matches"), F.expr("sum(count) FILTER (WHERE sole) AS sole_matches")
-        )
+        .agg(F.count("*").alias("matches"), F.count_if("sole").alias("sole_matches"))
     )
     listed = filters.select("id_", rules.is_active_filter().alias("active"))
     return listed.join(counts, "id_", "left").fillna(0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobsieve.functions.text import or_blank
 from jobsieve.operators import layers
 from jobsieve.operators.dedupe import HAS_JOB, JOB, SMALLEST_URL, by_job, keepers
-from jobsieve.operators.rules import FILTER_TARGETS, flag_excluded
+from jobsieve.operators.rules import FILTER_TARGETS
 from jobsieve.operators.skew import lookup_join
 from jobsieve.operators.upsert import redate, summarize_sightings
 from jobsieve.operators.validation import valid_offers
@@ -29,7 +29,7 @@ def funnel(positions: DataFrame, translations: DataFrame, filters: DataFrame) ->
     )
     silver = keepers(positions, ["source_name", "date_registered", *_JUDGED])
     daily = materialize(
-        _flag_excluded(silver, translations, filters)
+        layers.screen(silver, translations, filters)
         .groupBy(board, "date_registered", "excluded")
         .count()
     )
@@ -81,7 +81,7 @@ def changes(
         .unionByName(layers.flag_current(after).withColumn("is_after", F.lit(True)))
     )
     compared = (
-        _flag_excluded(both, translations, filters)
+        layers.screen(both, translations, filters)
         .withColumn("listed", F.expr("is_current AND NOT excluded"))
         .groupBy("url", *JOB)
         .agg(
@@ -114,7 +114,7 @@ def backfill(
     sighted, reigns = side_by_side(
         positions.sparkSession,
         lambda: materialize(sighted),
-        lambda: materialize(_flag_excluded(_reigns(positions, valid), translations, filters)),
+        lambda: materialize(layers.screen(_reigns(positions, valid), translations, filters)),
     )
     dates = reigns.join(sighted, "url").unionByName(reigns.withColumn("day", F.col("stored_on")))
 
@@ -157,10 +157,6 @@ def review_queue(
     )
 
 
-def _flag_excluded(postings: DataFrame, translations: DataFrame, filters: DataFrame) -> DataFrame:
-    return flag_excluded(layers.normalize_attributes(postings, translations, ["experience"]), filters)
-
-
 def _reigns(positions: DataFrame, valid: DataFrame) -> DataFrame:
     """The postings that win deduplication when loaded, with the day they are ``displaced_on``."""
     stored = positions.selectExpr("position_id", "url", "date_registered AS stored_on", *_JUDGED)

@@ -24,7 +24,8 @@ def posting_skills(positions: DataFrame) -> DataFrame:
         listed_skills("key_words"),
         """skills -> transform(
             array_distinct(array_remove(skills, '')),
-            skill -> struct(skill AS skill, int(array_position(skills, skill)) - 1 AS first_pos))""",
+            skill -> struct(
+                skill AS skill, int(array_position(skills, skill)) - 1 AS first_pos))""",
     )
     return positions.select("position_id", F.inline(placed))
 
@@ -46,7 +47,8 @@ def weekly_demand(offers: DataFrame) -> DataFrame:
         .agg(F.count_distinct("url").alias("postings"))
     )
     totals = counts.where("skill = ''").selectExpr("week_start", "postings AS all_postings")
-    week_before = Window.partitionBy("skill").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    by_week = Window.partitionBy("skill").orderBy(F.unix_date("week_start"))
+    week_before = by_week.rangeBetween(-7, -7)
     return lookup_join(counts.where("skill <> ''"), totals, "week_start").select(
         "week_start",
         "skill",

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from jobsieve import schemas
+from jobsieve.operators import dedupe
 from jobsieve.plans import catalog, daily, ingest, refresh, rejections, review
 from jobsieve.queries import all_queries
 from jobsieve.session import build_session
@@ -58,7 +59,8 @@ def _load_offers(args: argparse.Namespace) -> None:
 
 def _refresh(args: argparse.Namespace) -> int:
     """Tag bronze and rebuild silver and gold; the status is 1 if that is refused."""
-    return 0 if refresh.try_refresh(_store(args)) else 1
+    prefer = dedupe.NEWEST if args.keep_newest else dedupe.SMALLEST_URL
+    return 0 if refresh.try_refresh(_store(args), prefer) else 1
 
 
 def _retag(args: argparse.Namespace) -> None:
@@ -146,8 +148,11 @@ def _parser() -> argparse.ArgumentParser:
         command(run, dated)
     for run in (_load_pages, _load_offers, _import_sheets):
         command(run, fed)
-    for run in (_refresh, _retag, _register_companies):
+    for run in (_retag, _register_companies):
         command(run, job)
+    command(_refresh, job).add_argument(
+        "--keep-newest", action="store_true", help="of duplicates, keep the one seen last"
+    )
     command(_reject, fed).add_argument(
         "--only-newly-closed", action="store_true", help="reject only the statuses still open"
     )

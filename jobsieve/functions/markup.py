@@ -199,7 +199,7 @@ def _entity_decoder() -> str:
             WHEN code BETWEEN 128 AND 159 THEN substr({windows}, code - 127, 1)
             WHEN code BETWEEN 1 AND {0xD7FF} OR code BETWEEN {0xE000} AND {0x10FFFF}
                 THEN decode(unhex(concat('0000FEFF', lpad(hex(code), 8, '0'))), 'UTF-32')
-            ELSE '�' END""",
+            ELSE '\ufffd' END""",
     )
     parts = "(?i)[^&]++|&#[0-9]++;?|&#x[0-9a-f]++;?|&[a-z0-9]++[;=]?|&"
     return f"""escaped -> if(

@@ -51,8 +51,9 @@ def earlier_matches(
             continue
 
         reach = max(met * WAVE_GROWTH, 1) if is_much else largest
-        wave = members.where(f"turn >= {met} AND turn < {reach}").selectExpr("block", "id AS match_id")
-        pairs = lookup_join(waiting.select("block", "id"), wave, "block", "inner")
+        wave = members.where(f"turn >= {met} AND turn < {reach}")
+        partners = wave.selectExpr("block", "id AS match_id")
+        pairs = lookup_join(waiting.select("block", "id"), partners, "block", "inner")
         compared = compare(pairs.where("match_id < id").drop("block").distinct())
         found = materialize(best_matches(compared).where(F.col("similarity") >= threshold))
         matches = found if matches is None else matches.union(found)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsieve.functions.binding import bind, sql_text
+from jobsieve.functions.binding import bind
 from jobsieve.functions.postings import NO_TAGS, keyword_tags, skill_set
 from jobsieve.functions.text import name_key
 from jobsieve.operators.skew import fill_cores, lookup_join
@@ -43,7 +43,8 @@ GLOSSARY = {
 
 _SENTENCE_END = r"[.!?;](?=\s|$|'|\p{Lu}\p{Ll})|[\n•]|\['|', '|'\]"
 _ITEM_SEPARATOR = r"\s*,\s*(?:(?:and|or)\s+)?|\s+(?:and|or|i|oraz|lub|und|oder|sowie)\s+"
-_VENDOR_OR_VERSION = r"^(?:apache|microsoft|ms|google|amazon) (?=\S)| v?\d+(?:\.\d+)*$|(?<=\w)\.?js$"
+_VENDOR = r"^(?:apache|microsoft|ms|google|amazon) (?=\S)"
+_SUFFIX = r" v?\d+(?:\.\d+)*$|(?<=\w)\.?js$"
 
 
 def discover_keywords(positions: DataFrame) -> DataFrame:
@@ -82,17 +83,13 @@ def discover_keywords(positions: DataFrame) -> DataFrame:
 
 
 def _sentences(positions: DataFrame) -> DataFrame:
-    votes = ", ".join(
-        f"struct(size(array_intersect(split({sql_text(common)}, ' '), words)) AS n, '{code}' AS code)"
-        for code, common in FUNCTION_WORDS.items()
-    )
     postings = fill_cores(positions.where("description <> ''")).select(
         "position_id",
         "description",
         name_key("company_name").alias("employer"),
         name_key("category").alias("category"),
         skill_set("key_words").alias("listed"),
-        bind(F.split(F.lower("description"), " "), f"words -> greatest({votes}).code").alias("language"),
+        _language("description").alias("language"),
     )
     return (
         postings.withColumn("sentence", F.explode(F.split("description", _SENTENCE_END)))
@@ -102,6 +99,16 @@ def _sentences(positions: DataFrame) -> DataFrame:
     )
 
 
+def _language(text: str) -> Column:
+    """The language with the most of its function words in a text."""
+    votes = []
+    for code, common in FUNCTION_WORDS.items():
+        found = " + ".join(f"int(contains(padded, ' {word} '))" for word in common.split())
+        votes.append(f"struct({found} AS found, '{code}' AS code)")
+    padded = F.concat(F.lit(" "), F.lower(text))
+    return bind(padded, f"padded -> greatest({', '.join(votes)}).code")
+
+
 def _skill_mentions(sentences: DataFrame) -> DataFrame:
     """The items of the enumerations that follow a learned cue of two words."""
     readings = (
@@ -163,8 +170,9 @@ def _topic(phrase: Column) -> Column:
 
 
 def _spelling(phrase: Column) -> Column:
-    """A phrase without vendor, version, punctuation and, past its fourth letter, doubled letters."""
-    bare = F.regexp_replace(F.regexp_replace(phrase, _VENDOR_OR_VERSION, ""), r"(?U)[^\w+#]", "")
+    """A phrase without vendor, version, punctuation and, after four letters, doubled letters."""
+    core = F.regexp_replace(phrase, f"{_VENDOR}|{_SUFFIX}", "")
+    bare = F.regexp_replace(core, r"(?U)[^\w+#]", "")
     return F.regexp_replace(bare, r"(?<=.{4})(\p{L})\1", "$1")
 
 

@@ -29,8 +29,8 @@ def near_duplicates(positions: DataFrame, threshold: float = THRESHOLD) -> DataF
     """
     tokens = F.sort_array(phrase_hashes(words("description"), PHRASE_LENGTH))
     phrased = fill_cores(positions).select(F.col("position_id").alias("id"), tokens.alias("tokens"))
-    texts = materialize(phrased.withColumn("digest", F.struct(F.xxhash64("tokens"), F.hash("tokens"))))
-    texts = texts.where("size(tokens) > 0")
+    digest = F.struct(F.xxhash64("tokens"), F.hash("tokens"))
+    texts = materialize(phrased.withColumn("digest", digest)).where("size(tokens) > 0")
 
     firsts = texts.groupBy("digest").agg(F.min("id").alias("match_id"), F.count("*").alias("n"))
     copies = lookup_join(texts, firsts.where("n > 1"), "digest", "inner").where("id > match_id")
@@ -46,8 +46,8 @@ def near_duplicates(positions: DataFrame, threshold: float = THRESHOLD) -> DataF
         rarest = rarest_tokens(texts.join(crowd, "id", "left_semi"), threshold)
         return rarest.select("id", F.explode("tokens").alias("block"))
 
-    bands = materialize(originals.select("id", F.explode(_bands("tokens", threshold)).alias("block")))
-    edited = earlier_matches(bands, compare, threshold, by_rarest_phrases)
+    bands = originals.select("id", F.explode(_bands("tokens", threshold)).alias("block"))
+    edited = earlier_matches(materialize(bands), compare, threshold, by_rarest_phrases)
     return copies.unionByName(edited).withColumnRenamed("id", "position_id")
 
 
@@ -55,7 +55,9 @@ def _bands(tokens: str, threshold: float) -> Column:
     """The keys of a non-empty set's MinHash bands, as many as ``MISS_CHANCE`` calls for."""
     band_misses = max(1 - threshold**HASHES_PER_BAND, MISS_CHANCE)
     count = math.ceil(math.log(MISS_CHANCE, band_misses))
-    factors = np.random.default_rng(0).integers(2**64, size=(count, HASHES_PER_BAND), dtype="u8") | 1
+    # Multiplying by an odd number permutes the 64-bit hashes.
+    shape = (count, HASHES_PER_BAND)
+    factors = np.random.default_rng(0).integers(2**64, size=shape, dtype="u8") | 1
 
     @F.arrow_udf("array<bigint>")
     def band_keys(sets: pa.Array) -> pa.Array:

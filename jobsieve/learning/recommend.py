@@ -55,7 +55,8 @@ def _through_subsets(sets: DataFrame) -> DataFrame:
         .where(f"bit_count(mask) >= {THRESHOLD} * size(tokens)")
         .selectExpr("id", "liked", "size(tokens) AS size", "mask", f"{picked} AS subset")
     )
-    smallest = subsets.where("liked").groupBy("subset").agg(F.expr("min(struct(size, id)) AS other"))
+    liked = subsets.where("liked")
+    smallest = liked.groupBy("subset").agg(F.min(F.struct("size", "id")).alias("other"))
     met = lookup_join(subsets.where("NOT liked"), smallest, "subset", "inner")
     similarity = "bit_count(mask) / (size + other.size - bit_count(mask)) AS similarity"
     return met.selectExpr("id", "other.id AS match_id", similarity)

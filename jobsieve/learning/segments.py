@@ -31,7 +31,9 @@ def posting_segments(positions: DataFrame, segments: int = SEGMENTS) -> DataFram
         vectorizer = fit_vectorizer(postings, "skills", DIMENSIONS)
         arranged = skill_sets.repartition(tasks, "skills").sortWithinPartitions("skills")
         # The block solver fails when there are fewer distinct sets than segments.
-        learner = KMeans(k=segments, weightCol="count", predictionCol="segment", solver="row", seed=0)
+        learner = KMeans(
+            k=segments, weightCol="count", predictionCol="segment", solver="row", seed=0
+        )
         model = learner.fit(vectorizer.transform(arranged))
         assigned = model.transform(vectorizer.transform(postings))
     else:

@@ -46,11 +46,8 @@ def match_vacancies(positions: DataFrame, companies: DataFrame) -> DataFrame:
 
     counted = lookup_join(traits, traits.groupBy("value").count(), "value")
     weighed = F.expr(f"struct(cost, value, log2({total} / count) AS bits)")
-    profiles = materialize(
-        counted.groupBy("id").agg(
-            F.map_from_entries(F.sort_array(F.collect_list(F.struct("trait", weighed)))).alias("traits")
-        )
-    )
+    by_trait = F.map_from_entries(F.sort_array(F.collect_list(F.struct("trait", weighed))))
+    profiles = materialize(counted.groupBy("id").agg(by_trait.alias("traits")))
 
     def compare(pairs: DataFrame) -> DataFrame:
         evidence = """aggregate(

@@ -75,6 +75,7 @@ class AlderBoard(Board):
 
     scripts = {"detail": PAGE_DATA}
 
+    # The board's markup, and the parts of its JSON that are read.
     CARD = Selector("div", "item", "[object Object]")
     OFFER = """struct<
         title string, companyName string, body string,
@@ -118,6 +119,7 @@ class AlderBoard(Board):
 class BirchBoard(Board):
     """Plain HTML. Only cards with the work-from-home badge are followed to their detail page."""
 
+    # The board's markup: on a listing, then on a detail page.
     CARD = Selector("div", "class", "res-urswt")
     COMPANY = Selector("span", "class", "res-btchsq")
     PLACE = Selector("span", "class", "res-1qh7elo")
@@ -159,6 +161,7 @@ class CedarBoard(Board):
     STATE = Selector("script", "id", "serverApp-state")
     scripts = {"detail": STATE}
 
+    # The board's markup, and the parts of its JSON that are read.
     LIST = Selector("div", "class", "list-container ng-star-inserted")
     LINKED_DATA = Selector("script", "type", "application/ld+json")
     OFFER = """struct<
@@ -229,6 +232,7 @@ class DogwoodBoard(Board):
 
     scripts = {"listing": PAGE_DATA, "detail": PAGE_DATA}
 
+    # The parts of the board's JSON that are read.
     GROUPS = "props.pageProps.data.jobOffers.groupedOffers"
     GROUP = """struct<
         jobTitle string, companyName string, salaryDisplayText string, technologies array<string>,
@@ -291,6 +295,7 @@ class DogwoodBoard(Board):
 class ElmBoard(Board):
     """Plain HTML that never states a seniority, so it is inferred from the text."""
 
+    # The board's markup: on a listing, then on a detail page.
     CARD = Selector("div", "class", "job_seen_beacon")
     COMPANY = Selector("span", "data-testid", "company-name")
     TYPE_OF_WORK = Selector("div", "data-testid", "jobsearch-OtherJobDetailsContainer")

@@ -63,6 +63,7 @@ def unregistered_companies(postings: DataFrame, companies: DataFrame) -> DataFra
     employers = spellings.groupBy("name_key").agg(
         commonest.alias("company_name"), F.sum("count").alias("postings")
     )
-    new = materialize(employers.join(with_name_key(companies), "name_key", "left_anti"))
+    known = with_name_key(companies).select("name_key").distinct()
+    new = materialize(employers.join(known, "name_key", "left_anti"))
     numbered = assign_ids(new, companies, "company_id", ["name_key"], FIRST_COMPANY_ID)
     return numbered.select("company_id", "name_key", "company_name", "postings")

@@ -62,6 +62,11 @@ def explode_cards(listings: DataFrame) -> DataFrame:
     return numbered.select(*capture, "card_pos", "card.*")
 
 
+def listing_cards(pages: DataFrame, boards: Sequence[Board]) -> DataFrame:
+    """Every card of every distinct listing capture, with just the address that it links to."""
+    return explode_cards(parse_listings(pages, boards, links_only=True))
+
+
 def fetched_details(pages: DataFrame) -> DataFrame:
     """The detail captures whose fetch returned a page."""
     return pages.where("kind = 'detail' AND html IS NOT NULL")

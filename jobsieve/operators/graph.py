@@ -42,7 +42,8 @@ def with_component(
 ) -> DataFrame:
     """Set column ``into`` to the component of each row's ``node``. A lone node is its own."""
     found = components.selectExpr(f"node AS {node}", "component AS _found")
-    return lookup_join(rows, found, node).withColumn(into, F.coalesce("_found", node)).drop("_found")
+    joined = lookup_join(rows, found, node)
+    return joined.withColumn(into, F.coalesce("_found", node)).drop("_found")
 
 
 def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:

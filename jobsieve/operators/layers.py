@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from jobsieve.functions.binding import once
 from jobsieve.functions.postings import TAG_RULES, TagRules, keyword_tags
 from jobsieve.operators.companies import link_companies, require_unambiguous
-from jobsieve.operators.dedupe import SMALLEST_URL, drop_duplicates
+from jobsieve.operators.dedupe import SMALLEST_URL, drop_duplicates, keepers
 from jobsieve.operators.rules import flag_excluded, translate_values, trim_attributes
 from jobsieve.schemas import ATTRIBUTES
 
@@ -30,16 +30,16 @@ class Layers(NamedTuple):
 def build_layers(
     positions: DataFrame, translations: DataFrame, companies: DataFrame, filters: DataFrame
 ) -> Layers:
-    """All layers as lazy plans over bronze. Raises ``AmbiguousCompany`` rather than guess a link."""
+    """All layers as lazy plans over bronze; raises ``AmbiguousCompany`` rather than guess a link.
+
+    Gold is linked after it is filtered, so reading it never touches the text of older postings.
+    """
     require_unambiguous(positions, companies)
     bronze = tag_keywords(positions)
     unlinked = build_silver(bronze, translations)
     excluded = excluded_ids(unlinked, filters)
-    silver, shortlist = (
-        link_companies(rows, companies).drop("linked")
-        for rows in (unlinked, gold(unlinked, excluded))
-    )
-    return Layers(bronze, silver, excluded, shortlist)
+    shortlist = link_companies(gold(unlinked, excluded), companies).drop("linked")
+    return Layers(bronze, build_linked_silver(bronze, translations, companies), excluded, shortlist)
 
 
 def pending_tags(positions: DataFrame) -> DataFrame:
@@ -78,6 +78,24 @@ def build_silver(
     return normalize_attributes(drop_duplicates(positions, prefer), translations)
 
 
+def build_linked_silver(
+    positions: DataFrame,
+    translations: DataFrame,
+    companies: DataFrame,
+    prefer: Sequence[str] = SMALLEST_URL,
+) -> DataFrame:
+    """Silver with its company ids. Both are decided on narrow rows, so the text moves only once."""
+    kept = keepers(positions, ["position_id", "company_name", "company_id"], prefer)
+    links = link_companies(kept, companies).select("position_id", "company_id")
+    linked = positions.drop("company_id").join(links, "position_id").select(*positions.columns)
+    return normalize_attributes(linked, translations)
+
+
+def screen(postings: DataFrame, translations: DataFrame, filters: DataFrame) -> DataFrame:
+    """Add ``excluded`` to rows that are not silver yet. Rules see the translated experience."""
+    return flag_excluded(normalize_attributes(postings, translations, ["experience"]), filters)
+
+
 def latest_date(postings: DataFrame) -> Column:
     """The greatest ``date_registered`` over all boards, as a subquery."""
     return postings.agg(F.max("date_registered")).scalar()

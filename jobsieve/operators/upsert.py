@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,20 +64,20 @@ def changed_postings(
     been the first gives way to the earlier offer and loses its tags. That makes the outcome
     independent of the order of delivery. Rows that remember none keep their content.
     """
-    if not revise:
-        seen = seen.drop("first_sighting")
-    changes = new_postings(positions, seen, ids_above)
+    added = new_postings(positions, seen, ids_above)
     # Each join takes only a few columns from its other side, which Spark can then broadcast.
-    when = F.struct(*(name for name in ("date_registered", "first_sighting") if name in seen.columns))
+    timing = seen.select("url", F.struct("date_registered", "first_sighting").alias("seen"))
     redated = (
-        positions.join(seen.select("url", when.alias("seen")), "url")
+        positions.join(timing, "url")
         .where("date_registered IS NULL OR date_registered < seen.date_registered")
         .withColumn("date_registered", F.col("seen.date_registered"))
     )
     if revise:
-        redated = redated.where("first_sighting IS NULL OR first_sighting <= seen.first_sighting")
-        changes = changes.unionByName(_revised(positions, seen), allowMissingColumns=True)
-    return redated.select(*positions.columns).unionByName(changes, allowMissingColumns=True)
+        unrevised = "first_sighting IS NULL OR first_sighting <= seen.first_sighting"
+        parts = [redated.where(unrevised).drop("seen"), _revised(positions, seen), added]
+    else:
+        parts = [redated.drop("seen"), added.drop("first_sighting")]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def _revised(positions: DataFrame, seen: DataFrame) -> DataFrame:

@@ -52,9 +52,9 @@ def load_offers(store: Store, offers: DataFrame) -> None:
 
 
 def merge_offers(transaction: Transaction, offers: DataFrame, *, revise: bool = False) -> DataFrame:
-    """Write quarantine and bronze within a transaction, and return the addresses seen.
+    """Write quarantine and bronze within a transaction, and return the new and changed rows.
 
-    Only new and changed bronze rows are written. See ``changed_postings`` for ``revise``.
+    Only those rows are written. See ``changed_postings`` for ``revise``.
     """
     valid, invalid = split_invalid(offers)
 
@@ -63,8 +63,7 @@ def merge_offers(transaction: Transaction, offers: DataFrame, *, revise: bool =
         bronze = transaction.read(POSITIONS, bookkeeping=True)
         retired = transaction.notes.get(HIGHEST_RETIRED_ID, 0)
         changes = changed_postings(bronze, seen, revise=revise, ids_above=retired)
-        transaction.upsert(POSITIONS, changes)
-        return seen.select("url")
+        return transaction.upsert(POSITIONS, changes)
 
     return side_by_side(offers.sparkSession, upsert, lambda: quarantine(transaction, invalid))[0]
 

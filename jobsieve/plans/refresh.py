@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.operators import companies, layers
+from jobsieve.operators.dedupe import SMALLEST_URL
 from jobsieve.schemas import (
     COMPANIES,
     EXCLUDED,
@@ -23,29 +25,29 @@ from jobsieve.sources.store import Snapshot, Store, Transaction
 log = logging.getLogger(__name__)
 
 
-def refresh(store: Store) -> None:
+def refresh(store: Store, prefer: Sequence[str] = SMALLEST_URL) -> None:
     """Tag bronze, rebuild silver with its company links and rebuild the excluded ids.
 
     The three tables are published in one commit. If a posting matches two companies,
-    ``AmbiguousCompany`` is raised before anything is written.
+    ``AmbiguousCompany`` is raised before anything is written. ``prefer`` picks among duplicates.
     """
     with store.transaction() as transaction:
         bronze, assessed = transaction.read(POSITIONS), transaction.read(COMPANIES)
         companies.require_unambiguous(bronze, assessed)
 
         def rebuild() -> None:
-            translations = transaction.read(TRANSLATION_RULES)
-            silver = layers.build_silver(layers.tag_keywords(bronze), translations)
-            replace_silver(transaction, companies.link_companies(silver, assessed))
+            tagged, translations = layers.tag_keywords(bronze), transaction.read(TRANSLATION_RULES)
+            silver = layers.build_linked_silver(tagged, translations, assessed, prefer)
+            replace_silver(transaction, silver)
             rebuild_excluded(transaction)
 
         side_by_side(store.spark, rebuild, lambda: tag_pending(transaction))
 
 
-def try_refresh(store: Store) -> bool:
+def try_refresh(store: Store, prefer: Sequence[str] = SMALLEST_URL) -> bool:
     """Refresh, or log why that is refused and leave readers on the last good layers."""
     try:
-        refresh(store)
+        refresh(store, prefer)
     except companies.AmbiguousCompany as reason:
         log.error("The refresh is refused: %s", reason)
         return False

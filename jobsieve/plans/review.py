@@ -6,7 +6,6 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from jobsieve.operators import reviews
 from jobsieve.operators.skew import fill_cores

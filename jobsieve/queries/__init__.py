@@ -30,7 +30,7 @@ def all_queries() -> dict[str, Query]:
 
 
 def statement(name: str) -> str:
-    """The SQL in ``<name>.sql``, with each ``${other}`` replaced by that statement as a subquery."""
+    """The SQL in ``<name>.sql``, with each ``${other}`` spelt out as a subquery."""
     return re.sub(r"\$\{(\w+)\}", lambda other: f"(\n{statement(other[1])})", statements()[name])
 
 

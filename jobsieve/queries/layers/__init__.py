@@ -65,14 +65,17 @@ def link_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver with its company ids and list the links; no rows if a name is ambiguous."""
     store = Store.scratch(spark, data_dir)
     with store.transaction() as transaction:
-        assessed = transaction.read(COMPANIES)
+        bronze, translations, assessed = map(
+            transaction.read, (POSITIONS, TRANSLATION_RULES, COMPANIES)
+        )
         try:
-            companies.require_unambiguous(transaction.read(POSITIONS), assessed)
+            companies.require_unambiguous(bronze, assessed)
         except companies.AmbiguousCompany as reason:
             log.error("Nothing is linked: %s", reason)
         else:
-            linked = companies.link_companies(_silver(transaction), assessed)
-            refresh.replace_silver(transaction, linked)
+            silver = layers.build_linked_silver(bronze, translations, assessed)
+            refresh.replace_silver(transaction, silver)
+    # Silver does not keep which of its ids were found by name, so that is looked up again.
     stored = store.read(SILVER).select("position_id", "company_name", "company_id")
     return companies.link_companies(stored, assessed)
 

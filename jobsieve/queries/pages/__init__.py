@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobsieve.analytics import crawl, pay
-from jobsieve.operators import boards
+from jobsieve.operators import boards, extraction
+from jobsieve.operators.skew import fill_cores
 from jobsieve.plans.ingest import offers_of
 from jobsieve.schemas import BOARD_PAGES, OFFERS
 from jobsieve.sources.pages import read_captures, write_captures
@@ -47,27 +48,27 @@ def read_page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link of every card on every board's listings."""
-    return crawl.listing_cards(_pages(spark, data_dir))
+    return extraction.listing_cards(fill_cores(_pages(spark, data_dir)), boards.ALL_BOARDS)
 
 
 def missing_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linked postings whose detail page still has to be fetched."""
-    return crawl.missing_detail_pages(_pages(spark, data_dir))
+    return crawl.missing_detail_pages(fill_cores(_pages(spark, data_dir)))
 
 
 def empty_listing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings without cards, the sign that a board changed its layout."""
-    return crawl.empty_listings(_pages(spark, data_dir))
+    return crawl.empty_listings(fill_cores(_pages(spark, data_dir)))
 
 
 def embedded_json_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the JSON in each captured page can be read."""
-    return crawl.embedded_json_status(_pages(spark, data_dir))
+    return crawl.embedded_json_status(fill_cores(_pages(spark, data_dir)))
 
 
 def contract_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric pay ranges per contract type, which the stored salary text runs together."""
-    return pay.contract_salaries(_pages(spark, data_dir))
+    return pay.contract_salaries(fill_cores(_pages(spark, data_dir)))
 
 
 def extraction_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,12 +19,12 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``. Only on one machine may it be unset."""
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master == "local" or context.master.startswith("local["):
+    if context.master.startswith("local"):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
 

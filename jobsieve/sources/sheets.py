@@ -25,7 +25,8 @@ def sheet_name(run_date: date) -> str:
 
 def write_sheet(sheet: DataFrame, folder: str) -> None:
     """Write a sheet to a new folder. Each file in it has the header and can be scored alone."""
-    sheet.select(*REVIEW_SHEET.columns).write.options(**_DIALECT, emptyValue="").csv(folder)
+    evenly_sized = sheet.select(*REVIEW_SHEET.columns).hint("rebalance", "position_id")
+    evenly_sized.write.options(**_DIALECT, emptyValue="").csv(folder)
 
 
 def read_sheet(spark: SparkSession, folder: str) -> DataFrame:

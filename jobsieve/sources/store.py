@@ -152,7 +152,8 @@ class Snapshot:
         ]
         changed = reduce(DataFrame.union, layers)
         versions = changed.union(self._scan(base, ddl).selectExpr("*", "false", "0"))
-        later = changed.selectExpr(*(f"{name} AS _{name}" for name in table.key), "_layer AS _later")
+        renamed_key = (f"{name} AS _{name}" for name in table.key)
+        later = changed.selectExpr(*renamed_key, "_layer AS _later")
         same_key = " AND ".join(f"{name} = _{name}" for name in table.key)
         superseded = F.expr(f"{same_key} AND _layer < _later")
         return versions.join(later, superseded, "left_anti").drop("_layer")
@@ -187,19 +188,24 @@ class Transaction(Snapshot):
         self._compact(table, subfolders)
         return self._scan([folder], table.ddl)
 
-    def upsert(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Insert or replace ``rows`` by the table's key, and take out the keys of ``removed``."""
+    def upsert(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+        """Insert or replace ``rows`` by the table's key, and return them as written.
+
+        The keys of ``removed`` are taken out of the table.
+        """
         if not self.holds(table):
-            self.replace(table, rows)
-            return
+            return self.replace(table, rows)
         changes = _conform(rows, table).withColumn("_removed", F.lit(False))
         if removed is not None:
             gone = removed.select(*table.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        folder = self._write(table, changes, {})
+        # Changes come from every task that scans the table; unshuffled, each would leave a file.
+        folder = self._write(table, changes.hint("rebalance", *table.key), {})
         folders = self.folders(table)
         self._list(table, base=folders["base"], changes=[*folders["changes"], folder])
         self._compact(table, {})
+        written = self._scan([folder], f"{table.ddl}, _removed boolean")
+        return written.where("NOT _removed").drop("_removed")
 
     def new_folder(self, name: str) -> str:
         """A relative path below ``name`` that no other commit or attempt uses."""
@@ -222,7 +228,10 @@ class Transaction(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame, subfolders: dict[str, Column]) -> str:
         folder = self.locate(self.new_folder(table.name))
-        rows.withColumns(subfolders).write.parquet(folder, partitionBy=list(subfolders))
+        if subfolders:
+            # Without this every task would leave a small file in every subfolder.
+            rows = rows.withColumns(subfolders).hint("rebalance", *subfolders)
+        rows.write.parquet(folder, partitionBy=list(subfolders))
         return folder
 
     def _list(self, table: Table, **parts: list[str]) -> None:
@@ -232,6 +241,8 @@ class Transaction(Snapshot):
         }
 
     def _compact(self, table: Table, subfolders: dict[str, Column]) -> None:
+        """Copy a table that still lies in the inputs, and merge folders that have piled up."""
+
         def size(*folders: str) -> int:
             return sum(Folder(self.spark, folder).size() for folder in folders)
 
@@ -246,8 +257,8 @@ class Transaction(Snapshot):
             merged = self._newest_versions(table, table.stored_ddl, [], changes)
             self._list(table, base=folders["base"], changes=[self._write(table, merged, {})])
         else:
-            merged = self._scan(appended, table.stored_ddl)
-            self._list(table, base=[oldest, self._write(table, merged, subfolders)], changes=changes)
+            folder = self._write(table, self._scan(appended, table.stored_ddl), subfolders)
+            self._list(table, base=[oldest, folder], changes=changes)
 
 
 def open_tables(spark: SparkSession, folder: str) -> Snapshot:

@@ -12,7 +12,6 @@ from jobsieve.functions.binding import once
 from jobsieve.functions.postings import NO_TAGS, keyword_tags
 from jobsieve.operators import layers
 from jobsieve.operators.dedupe import HAS_JOB, keepers
-from jobsieve.operators.rules import flag_excluded
 from jobsieve.operators.skew import lookup_join
 from jobsieve.operators.validation import valid_offers
 from jobsieve.plans.ingest import merge_offers
@@ -24,6 +23,8 @@ from jobsieve.schemas import (
     POSITIONS,
     TRANSLATION_RULES,
 )
+from jobsieve.session import side_by_side
+from jobsieve.sources.scratch import materialize
 from jobsieve.sources.store import Snapshot, Store, Transaction
 from jobsieve.streaming import runner
 
@@ -31,7 +32,9 @@ from jobsieve.streaming import runner
 _BASIS, _DAY = "current_postings_basis", "current_postings_day"
 
 
-def keep_bronze_current(store: Store, offers: DataFrame, every: str | None = None) -> StreamingQuery:
+def keep_bronze_current(
+    store: Store, offers: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Upsert offers into bronze as they arrive. Ids never change once given."""
     return runner.start(store, "bronze", offers, partial(merge_offers, revise=True), every)
 
@@ -51,33 +54,31 @@ def alert_on_new_postings(
 
 
 def merge_into_shortlist(transaction: Transaction, offers: DataFrame) -> None:
-    """Load a batch and deduplicate again only the jobs that it touches.
+    """Load a batch and deduplicate again only the jobs that it changes.
 
     All of bronze is deduplicated only at the start, after another job has written to it, or when
     every current posting is displaced and an older date takes over.
     """
-    notes, before = transaction.notes, _with_job(transaction.read(POSITIONS))
+    notes, before = transaction.notes, transaction.read(POSITIONS)
     in_step = notes.get(_BASIS) == transaction.folders(POSITIONS)
-    seen = merge_offers(transaction, offers, revise=True)
+    changed = merge_offers(transaction, offers, revise=True)
     bronze = _with_job(transaction.read(POSITIONS))
 
-    def store_current(kept: DataFrame) -> str:
-        current = transaction.replace(CURRENT_POSTINGS, layers.latest_snapshot(kept))
-        any_row = current.first()
-        return any_row.date_registered.isoformat() if any_row else ""
-
-    day = None
     if in_step:
-        touched = before.union(bronze).join(seen, "url", "left_semi").select("job").distinct()
+        old_and_new = before.join(changed, "position_id", "left_semi").union(changed)
+        touched = materialize(_with_job(old_and_new).select("job").distinct())
         unaffected = transaction.read(CURRENT_POSTINGS).join(touched, "job", "left_anti")
-        kept = keepers(lookup_join(bronze, touched, "job", "left_semi"), CURRENT_POSTINGS.columns)
-        day = store_current(kept.drop("copies").unionByName(unaffected))
-    if day is None or day < notes[_DAY]:
-        day = store_current(keepers(bronze, CURRENT_POSTINGS.columns))
+        affected = lookup_join(bronze, touched, "job", "left_semi")
+        current, day = _latest(_survivors(affected).unionByName(unaffected))
+    if not in_step or day < notes[_DAY]:
+        current, day = _latest(_survivors(bronze))
     notes[_BASIS], notes[_DAY] = transaction.folders(POSITIONS), day
 
-    current = bronze.join(transaction.read(CURRENT_POSTINGS), "position_id", "left_semi")
-    transaction.replace(LIVE_SHORTLIST, layers.tag_keywords(_not_excluded(transaction, current)))
+    def publish() -> None:
+        listed = _not_excluded(transaction, bronze.join(current, "position_id", "left_semi"))
+        transaction.replace(LIVE_SHORTLIST, layers.tag_keywords(listed))
+
+    side_by_side(transaction.spark, publish, lambda: transaction.replace(CURRENT_POSTINGS, current))
 
 
 def merge_alerts(transaction: Transaction, offers: DataFrame) -> None:
@@ -93,8 +94,18 @@ def merge_alerts(transaction: Transaction, offers: DataFrame) -> None:
 
 def _not_excluded(snapshot: Snapshot, postings: DataFrame) -> DataFrame:
     translations, filters = snapshot.read(TRANSLATION_RULES), snapshot.read(FILTER_RULES)
-    normalized = layers.normalize_attributes(postings, translations, ["experience"])
-    return flag_excluded(normalized, filters).where("NOT excluded")
+    return layers.screen(postings, translations, filters).where("NOT excluded")
+
+
+def _survivors(postings: DataFrame) -> DataFrame:
+    return keepers(postings, CURRENT_POSTINGS.columns).drop("copies")
+
+
+def _latest(survivors: DataFrame) -> tuple[DataFrame, str]:
+    """The rows of the greatest date, and that date as text; '' if there is none."""
+    survivors = materialize(survivors)
+    (day,) = survivors.agg(F.max("date_registered")).first()
+    return survivors.where(F.col("date_registered") == day), str(day or "")
 
 
 def _with_job(postings: DataFrame) -> DataFrame:

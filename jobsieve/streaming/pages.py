@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from jobsieve.operators import extraction
 from jobsieve.operators.boards import ACTIVE_BOARDS, ALL_BOARDS, Board
 from jobsieve.operators.ordered import OrderedGroups
-from jobsieve.operators.skew import lookup_join
+from jobsieve.operators.skew import fill_cores, lookup_join
 from jobsieve.operators.upsert import new_postings, summarize_sightings
 from jobsieve.operators.validation import split_invalid
 from jobsieve.plans.ingest import HIGHEST_RETIRED_ID, checked_cards, quarantine
@@ -35,7 +35,10 @@ _HOUR = "(24 * unix_date(date(fetched_at)) + hour(fetched_at))"
 
 
 def ingest_continuously(
-    store: Store, pages: DataFrame, every: str | None = None, boards: Sequence[Board] = ACTIVE_BOARDS
+    store: Store,
+    pages: DataFrame,
+    every: str | None = None,
+    boards: Sequence[Board] = ACTIVE_BOARDS,
 ) -> StreamingQuery:
     """Keep bronze equal to what one load of all pages so far would give."""
     return runner.start(store, "pages", pages, partial(merge_pages, boards=boards), every)
@@ -55,7 +58,7 @@ def merge_pages(
 
     Each page is parsed once. Only the addresses in the batch are joined and written again.
     """
-    spark = pages.sparkSession
+    spark, pages = pages.sparkSession, fill_cores(pages)
     parsed = extraction.latest_per_url(extraction.parse_details(pages, boards))
     cards, details = side_by_side(
         spark,
@@ -91,7 +94,7 @@ def merge_fetch_times(
     in_reach = captures.selectExpr("url", f"explode(array({_HOUR} - 1, {_HOUR})) AS hour")
     stored = transaction.read(CARD_DETAILS).withColumn("hour", F.expr(_HOUR))
     reached = lookup_join(stored, in_reach.distinct(), ["url", "hour"], "left_semi")
-    listed = extraction.explode_cards(extraction.parse_listings(pages, boards, links_only=True))
+    listed = extraction.listing_cards(fill_cores(pages), boards)
     card = ["url", *SIGHTING]
     cards = materialize(
         listed.where("url IS NOT NULL").select(*card).union(reached.select(*card)).distinct()
@@ -108,7 +111,8 @@ def merge_fetch_times(
         "url",
         ["fetched_at", "captured_at", "listing_url", "card_pos"],
     )
-    served = timeline.scan(after={"next_at": F.col("captured_at")}).rows.where("captured_at IS NULL")
+    looked_ahead = timeline.scan(after={"next_at": F.col("captured_at")})
+    served = looked_ahead.rows.where("captured_at IS NULL")
     in_time = F.expr("if(next_at <= fetched_at + INTERVAL 1 HOUR, next_at, NULL)")
     transaction.upsert(CARD_DETAILS, served.withColumn("detail_fetched_at", in_time))
 
@@ -116,7 +120,8 @@ def merge_fetch_times(
 def _append_unseen(
     transaction: Transaction, table: Table, rows: DataFrame, identity: Sequence[str]
 ) -> DataFrame:
-    return transaction.append(table, rows.join(transaction.read(table), list(identity), "left_anti"))
+    unseen = rows.join(transaction.read(table), list(identity), "left_anti")
+    return transaction.append(table, unseen)
 
 
 def _rebuild_postings(transaction: Transaction, offers: DataFrame, valid: DataFrame) -> None:
@@ -129,24 +134,7 @@ def _rebuild_postings(transaction: Transaction, offers: DataFrame, valid: DataFr
     listed = offers.groupBy("url").agg(F.max("fetched_at").cast("date").alias("last_listed"))
     summary = materialize(listed.join(summarize_sightings(valid), "url", "left"))
     bronze = transaction.read(POSITIONS, bookkeeping=True)
-
-    seen = F.struct("date_registered", *CONTENT_FIELDS).alias("seen")
-    # A date beyond every listing was set by another job and has to survive.
-    before = """named_struct(
-        'stored', coalesce(before_listing.stored, true),
-        'day', if(before_listing IS NULL OR date_registered > last_listed,
-                  date_registered, before_listing.day))"""
-    known = bronze.join(summary.select("url", "last_listed", seen), "url")
-    known = known.withColumn("before_listing", F.expr(before))
-    stays = "before_listing.stored OR coalesce(seen.date_registered, before_listing.day) IS NOT NULL"
-    same_text = "before_listing.stored OR description = seen.description"
-    updates = {
-        **{name: f"if(before_listing.stored, {name}, seen.{name})" for name in CONTENT_FIELDS},
-        "k_words_desc": f"if({same_text}, k_words_desc, NULL)",
-        "date_registered": "greatest(before_listing.day, seen.date_registered)",
-    }
-    updated = known.where(stays).selectExpr(*(f"{updates.get(c, c)} AS {c}" for c in bronze.columns))
-    removed = known.where(f"NOT ({stays})")
+    updated, removed = _rebuild_known(bronze, summary)
 
     retired = transaction.notes.get(HIGHEST_RETIRED_ID, 0)
     loadable = summary.where("date_registered IS NOT NULL").drop("first_sighting", "last_listed")
@@ -158,3 +146,27 @@ def _rebuild_postings(transaction: Transaction, offers: DataFrame, valid: DataFr
     added = added.withColumn("before_listing", F.expr("struct(false AS stored, date(NULL) AS day)"))
     transaction.upsert(POSITIONS, updated.unionByName(added, allowMissingColumns=True), removed)
     transaction.notes[HIGHEST_RETIRED_ID] = max(retired, highest_removed or 0)
+
+
+def _rebuild_known(bronze: DataFrame, summary: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows as their sightings now make them, and those that nothing supports."""
+    # A date beyond every listing was set by another job and has to survive.
+    before = """named_struct(
+        'stored', coalesce(before_listing.stored, true),
+        'day', if(before_listing IS NULL OR date_registered > last_listed,
+                  date_registered, before_listing.day))"""
+    seen = F.struct("date_registered", *CONTENT_FIELDS).alias("seen")
+    known = bronze.join(summary.select("url", "last_listed", seen), "url")
+    known = known.withColumn("before_listing", F.expr(before))
+
+    new_date = "greatest(before_listing.day, seen.date_registered)"
+    keeps_content = "before_listing.stored OR seen.date_registered IS NULL"
+    keeps_tags = f"{keeps_content} OR description = seen.description"
+    updates = {
+        **{name: f"if({keeps_content}, {name}, seen.{name})" for name in CONTENT_FIELDS},
+        "k_words_desc": f"if({keeps_tags}, k_words_desc, NULL)",
+        "date_registered": new_date,
+    }
+    rebuilt = [f"{updates.get(name, name)} AS {name}" for name in bronze.columns]
+    stays = F.expr(f"before_listing.stored OR {new_date} IS NOT NULL")
+    return known.where(stays).selectExpr(*rebuilt), known.where(~stays)

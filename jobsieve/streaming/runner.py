@@ -22,7 +22,11 @@ log = logging.getLogger(__name__)
 
 
 def read_deliveries(
-    spark: SparkSession, folder: str, table: Table, files_per_batch: int, file_format: str = "parquet"
+    spark: SparkSession,
+    folder: str,
+    table: Table,
+    files_per_batch: int,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Stream the files that land in a folder, with a table's declared schema."""
     reader = spark.readStream.schema(table.ddl).format(file_format)

@@ -1,35 +1,32 @@
 """Small random tables that are dense in nulls, blanks, ties, repeats and look-alikes.
 
-Everything here is made up for the tests, including the deliberately broken pages and sheets.
+Everything here is made up for the tests, including the deliberately broken sheets.
 """
 
-import json
 import random
 from decimal import Decimal
 
 from jobsieve import schemas
+from tests.awkward_pages import PageMaker
 from tests.support import day, moment
 
 TITLES = [None, "", " ", "Dev", "Dev", "dev ", "Senior Dev", "junior 100% dev", "Sales\nLead", "Ż"]
-EMPLOYERS = [None, "", " ", "Acme", "Acme", " ACME ", "Acne", "Acmee", "Łoś", "Łos", "B", "Beta\t", "🐕o"]
+LOOK_ALIKES = ["Acme", "Acme", " ACME ", "Acne", "Acmee", "Łoś", "Łos"]
+EMPLOYERS = [None, "", " ", *LOOK_ALIKES, "B", "Beta\t", "🐕o"]
 ATTRIBUTES = [None, "", " ", "a", " a ", "b", "c", "d", "\ta", "junior", "senior", "middle"]
 SKILLS = [
     *(None, "", "{}", "{a,}", "{{1,2}}", "SQL", '{"a"b}', "{ ,NULL}", "{SQL}\n"),
     *("{SQL,sql ,Go}", '{NULL,"NULL",Go}', r'{"a\\b","c, \"d\"",SQL}', "{Go,Łuk,SQL}") * 3,
 ]
-DESCRIPTIONS = [None, "", "SQL", "PySpark in Bradford", "WYKSZTAŁCENIE, a SENIOR", 'say "hi",\r\n\\']
+DESCRIPTIONS = [
+    *(None, "", "SQL", "PySpark in Bradford"),
+    *("WYKSZTAŁCENIE, a SENIOR", 'say "hi",\r\n\\'),
+]
 SALARIES = [None, "", " - ", "999", "1 000", "{{5000,6000}}", "7 000–8 000 zł", "9" * 30, "999999"]
 BOARDS = [None, "", "alder", "alder", "birch", "cedar"]
-STATUSES = [None, "", "applied", "applied", " Applied", "interview", "offer", "rejected", "Rejected"]
-FRAGMENTS = [
-    "plain",
-    "&amp;lt; &#x17C;&#322;&nbsp;R&D &lstrok; &apos;",
-    '<img alt="a > b <div>">',
-    "<!-- <div>hidden senior</div> -->",
-    "<script>let tag = '</div>';</script><STYLE>p > b {}</STYLE>",
-    "<div><div>junior</div> nested</div>",
-    "<span>1 < 2</span><br/>\n",
-]
+STATUSES = [None, "", *["applied"] * 2, " Applied", "interview", "offer", "rejected", "Rejected"]
+FILTER_KEYS = [None, "", "SALES_l", "0\\%", "\\go", "ł%k", "v\\", "ne", "_o", "\\\\"]
+FILTER_COLUMNS = [None, "company_name", "key_words", "title", "company", "experience"]
 
 
 def awkward_tables(seed):
@@ -37,8 +34,12 @@ def awkward_tables(seed):
     rng = random.Random(seed)
     pick = rng.choice
     ids = rng.sample(range(1, 200), 90)
-    some_id = lambda: pick([None, 999, *ids[:12], *[ids[0]] * 6])
-    some_day = lambda: pick([None, *map(day, range(-6, 1))])
+
+    def some_id():
+        return pick([None, 999, *ids[:12], *[ids[0]] * 6])
+
+    def some_day():
+        return pick([None, *map(day, range(-6, 1))])
 
     def content():
         return {
@@ -56,7 +57,8 @@ def awkward_tables(seed):
         rows = rows + rng.choices(rows, k=len(rows) // 5)
         return rng.sample(rows, len(rows))
 
-    urls = ["", "https://alder.example/1", "https://cedar.example/2", *(f"u/{n}" for n in range(150))]
+    urls = ["", "https://alder.example/1", "https://cedar.example/2"]
+    urls += [f"u/{number}" for number in range(150)]
     positions = [
         content()
         | {"position_id": number, "url": url, "company_id": pick([None, None, 3, 77])}
@@ -79,7 +81,7 @@ def awkward_tables(seed):
     scores = ["", '""', "3", " 4 ", "2.5", "-2.5", '"+1.0"'] * 4 + ["x", " ", "2147483647.5"]
 
     def sheet():
-        lines = [pick(["value,id", '﻿"my, score"'])]
+        lines = [pick(["value,id", '\ufeff"my, score"'])]
         for _ in range(rng.randrange(4)):
             number = pick([*ids[:15], f"{ids[0] - 1}.5", "", 999, "9" * 28])
             text = pick(["", "a\\", '"a ""b"",\r\nc"', " ż "])
@@ -90,7 +92,7 @@ def awkward_tables(seed):
     return {
         "positions": positions,
         "offers": with_repeats(offers),
-        "board_pages": with_repeats(_pages(rng)),
+        "board_pages": with_repeats(PageMaker(rng).captures()),
         "candidates": [
             pick(positions)
             | {"position_id": some_id(), "url": pick([None, "a", "b"])}
@@ -108,9 +110,9 @@ def awkward_tables(seed):
         "filter_rules": [
             {
                 "id_": number,
-                "pkey": pick([None, "", "SALES_l", "0\\%", "\\go", "ł%k", "v\\", "ne", "_o", "\\\\"]),
+                "pkey": pick(FILTER_KEYS),
                 "plogic": pick([None, "include", "exclude", "exclude", "exclude"]),
-                "pcolumn": pick([None, "company_name", "key_words", "title", "company", "experience"]),
+                "pcolumn": pick(FILTER_COLUMNS),
             }
             for number in range(12)
         ],
@@ -127,8 +129,8 @@ def awkward_tables(seed):
         ],
         "rejection_requests": with_repeats(
             [
-                {"request_id": number, "position_id": some_id(), "comment": pick([None, f"c{number}"])}
-                | {"requested_at": moment(rng.randrange(4))}
+                {"request_id": number, "position_id": some_id()}
+                | {"comment": pick([None, f"c{number}"]), "requested_at": moment(rng.randrange(4))}
                 for number in range(15)
             ]
         ),
@@ -143,126 +145,3 @@ def awkward_tables(seed):
             for _ in range(40)
         ],
     }
-
-
-def _pages(rng):
-    pick = rng.choice
-    prose = lambda: "".join(rng.choices(FRAGMENTS, k=2))
-    word = lambda: pick(["SQL", "a b", "", "null", 'q"\\', "{ż}", "x", "y", "z", "w" * 201])
-    several = lambda make: [make() for _ in range(rng.randrange(3))]
-    named = lambda: several(lambda: {"name": word()})
-    pay = lambda: pick([None, 100, 250.5, 12345678.5])
-
-    def patchy(**members):
-        kept = {name: value for name, value in members.items() if rng.random() > 0.08}
-        return {name: value if rng.random() > 0.08 else None for name, value in kept.items()}
-
-    def script(attribute, document):
-        text = json.dumps(document, indent=pick([None, 1]), ensure_ascii=pick([True, False]))
-        text = text.replace("</", "<\\/").replace("<!", "\\u003c!").replace("250.5", "250.50")
-        text = pick([text] * 12 + [text[:-1], text + "x", text.replace('"', "'")])
-        name, value = attribute.split("=")
-        start = pick([f'<script {name}="{value}">', f"<SCRIPT n='>' {name} = '{value}' async>"])
-        return f'<!-- {start}{{}}</script> --><script data-{name}="{value}"></script>{start}{text}</script>'
-
-    def anchor():
-        href = pick(["/1", "/2", "/3", "/4?a=1&amp;b=2", "/5"])
-        return f"<a {pick([f'href="{href}"'] * 4 + [f"id=x HREF='{href}'", 'data-href=/1'])}>t</a>"
-
-    def span(attribute):
-        return pick(["", *[f"<span {attribute}>{prose()}</span>"] * 3])
-
-    def group():
-        board = pick(["dogwood"] * 5 + ["alder"])
-        link = {"offerAbsoluteUri": f"https://{board}.example/{rng.randrange(1, 6)}"}
-        return patchy(
-            jobTitle=word(),
-            companyName=word(),
-            salaryDisplayText=word(),
-            technologies=several(lambda: pick([None, word()])),
-            offers=pick([[], [link], [link, {"offerAbsoluteUri": "second"}]]),
-        )
-
-    def page_data(**properties):
-        return script("id=__NEXT_DATA__", {"props": {"pageProps": properties}})
-
-    def cards(make):
-        return "".join(make() for _ in range(rng.randrange(5))) + f"<!--{anchor()}-->"
-
-    contract = '<li class="job-ad-display-ve6qfw at-listing__list-icons_contract-type">'
-    container = '<div class="list-container ng-star-inserted">'
-    listings = {
-        "alder": lambda: cards(lambda: f"<div item='[object Object]'>{prose()}{anchor()}</div>"),
-        "birch": lambda: cards(
-            lambda: f'<div class="{pick(["res-urswt", "x res-urswt y", "res-urswt-ad"])}">{anchor()}'
-            f"<h2>{anchor()}{prose()}</h2>{span('class=res-btchsq')}{span('class=res-1qh7elo')}"
-            f"{span('data-at=job-item-work-from-home')}</div>"
-        ),
-        "cedar": lambda: f"{anchor()}{container}{cards(anchor)}{container}{cards(anchor)}</div></div>",
-        "dogwood": lambda: page_data(data={"jobOffers": {"groupedOffers": several(group) * 2}}),
-        "elm": lambda: cards(
-            lambda: f"<div class=job_seen_beacon>{pick(['', f'<h2>{prose()}{anchor()}</h2>'])}"
-            f"{span('data-testid=company-name')}</div>"
-        ),
-    }
-    bullets = lambda: {"model": patchy(bullets=several(word), paragraphs=several(word))}
-    cedar_offer = lambda: patchy(
-        title=word(),
-        company={"name": word()},
-        location={"places": several(lambda: {"city": word()})},
-        essentials={"originalSalary": {"types": {k: {"range": several(pay)} for k in several(word)}}},
-        specs={"dailyTasks": several(word)},
-        requirements=patchy(description=prose(), musts=several(lambda: {"value": word()})),
-        basics=patchy(seniority=pick(["Mid", several(word)]), category=word()),
-    )
-    dogwood_offer = lambda: patchy(
-        sections=[{}, bullets(), bullets(), {"subSections": several(bullets)}][: pick([2, 4, 4])],
-        attributes=patchy(
-            categories=named(),
-            employment=patchy(
-                workModes=several(lambda: {"code": word()}),
-                typesOfContracts=named(),
-                positionLevels=named(),
-            ),
-        ),
-    )
-    details = {
-        "alder": lambda: page_data(
-            offer=patchy(
-                title=word(),
-                companyName=word(),
-                body=prose(),
-                workplaceType=pick([{"value": word()}, "remote"]),
-                workingTime={"label": word()},
-                experienceLevel={"value": word()},
-                category=pick([{"name": word()}, []]),
-                employmentTypes=several(lambda: {"type": word(), "fromPln": pay(), "toPln": pay()}),
-                requiredSkills=named(),
-            )
-        ),
-        "birch": lambda: cards(lambda: f"{contract}{span('class=job-ad-display-1whr5zf')}</li>")
-        + cards(lambda: f'<div data-at="job-ad-content">{prose()}</div>'),
-        "cedar": lambda: script(
-            "id=serverApp-state",
-            {"z": {"b": {"title": "Decoy"}}, "a": {"b": cedar_offer()}, "n": 5, "q": {"b": ["title"]}},
-        )
-        + script("type=application/ld+json", {"@graph": [1, {}, patchy(jobLocationType=word())]}),
-        "dogwood": lambda: page_data(dehydratedState={"queries": [{"state": {"data": dogwood_offer()}}]}),
-        "elm": lambda: f"<div data-testid=jobsearch-OtherJobDetailsContainer>{prose()}</div>"
-        f"<div id='jobDescriptionText'>{prose()}{pick(['</div>after', ''])}",
-    }
-
-    pages = {}
-    for board in listings:
-        for kind, make, count in (("listing", listings[board], 8), ("detail", details[board], 10)):
-            for _ in range(count):
-                path = pick(["l1", "l2"] if kind == "listing" else ["1", "2", "3", "4?a=1&b=2"])
-                page = {
-                    "url": f"https://{board}.example/{path}",
-                    "fetched_at": moment(pick([1, 1, 2]), pick([0, 0.5, 1, 1.5, 2.75])),
-                    "source_name": pick([board] * 12 + ["other"]),
-                    "kind": kind,
-                    "html": pick([make()] * 10 + [None, ""]),
-                }
-                pages[page["url"], page["fetched_at"]] = page
-    return list(pages.values())

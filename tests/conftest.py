@@ -15,6 +15,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Tiny inputs end before the JVM's optimizing compiler or a detailed plan text pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.ui.explainMode": "simple",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
@@ -68,7 +71,7 @@ def sample_dir():
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request, tmp_path):
-    """The sample tables, awkward ones over many tasks in a far time zone, and tables without rows."""
+    """The sample tables, awkward ones over many tasks in a far time zone, and empty ones."""
     if request.param == "sample":
         return request.getfixturevalue("sample_dir")
     if request.param == "awkward":

@@ -19,7 +19,9 @@ class Node:
         for child in self.children:
             if isinstance(child, Node):
                 actual = child.attributes.get(name) or ""
-                fits = name is None or value == actual or (name == "class" and value in actual.split())
+                fits = name is None or value == actual or (
+                    name == "class" and value in actual.split()
+                )
                 found += [child] * (child.tag == tag and fits) + child.find_all(tag, name, value)
         return found
 
@@ -118,9 +120,13 @@ def cards(board, html):
         inside = [anchor for container in lists for anchor in container.find_all("a")]
         linked = [(anchor, anchor) for anchor in page.find_all("a") if anchor in inside]
     elif board == "alder":
-        linked = [(card, card.find("a")) for card in page.find_all("div", "item", "[object Object]")]
+        linked = [
+            (card, card.find("a")) for card in page.find_all("div", "item", "[object Object]")
+        ]
     else:
-        found = page.find_all("div", "class", {"birch": "res-urswt", "elm": "job_seen_beacon"}[board])
+        found = page.find_all(
+            "div", "class", {"birch": "res-urswt", "elm": "job_seen_beacon"}[board]
+        )
         linked = [(card, card.find("h2").find("a")) for card in found]
     hrefs = [(card, anchor.attributes.get("href")) for card, anchor in linked]
     return [(card, None if to is None else f"https://{board}.example{to}") for card, to in hrefs]

@@ -32,7 +32,11 @@ def moment(number, hours=0.0):
 
 
 def posting(position_id, **fields):
-    return {"position_id": position_id, "url": f"u/{position_id}", "date_registered": day(1)} | fields
+    return {
+        "position_id": position_id,
+        "url": f"u/{position_id}",
+        "date_registered": day(1),
+    } | fields
 
 
 def offer(url, fetched_at, **fields):
@@ -84,7 +88,7 @@ def evaluate(spark, expression, inputs, sql_type="string"):
 
 
 def values(rows, *columns):
-    """Some columns of a DataFrame as a sorted list: of tuples, or of plain values for one column."""
+    """Some columns as a sorted list: of tuples, or of plain values for one column."""
     found = [row[0] if len(columns) == 1 else tuple(row) for row in rows.select(*columns).collect()]
     return sorted(found, key=_nulls_first)
 

@@ -17,7 +17,11 @@ INTERVAL = ("status", "status_start_date", "status_end_date")
 HISTORY = [
     {"sendout_id": number, "position_id": 1, **dict(zip(INTERVAL, interval))}
     for number, interval in enumerate(
-        [("applied", day(1), day(10)), ("interview", day(10), None), (None, day(1), None)], start=1000
+        [
+            ("applied", day(1), day(10)),
+            ("interview", day(10), None),
+            (None, day(1), None),
+        ], start=1000
     )
 ]
 
@@ -47,7 +51,9 @@ def test_rejections_can_be_limited_to_the_statuses_just_ended(spark):
 
 
 def test_requests_apply_once_and_an_earlier_one_moves_the_dates_back(spark, tmp_path):
-    store = Store(spark, str(tmp_path / "store"), write_tables(tmp_path / "in", applications=HISTORY))
+    store = Store(
+        spark, str(tmp_path / "store"), write_tables(tmp_path / "in", applications=HISTORY)
+    )
     at_once = reject_applications(store.read(APPLICATIONS), requests(spark, 5, 25))
     for days in ([25], [5, 25], [5]):
         record_rejections(store, requests(spark, *days))

@@ -81,7 +81,9 @@ def test_ids_are_consecutive_whatever_the_partitioning(spark):
 def test_components_of_chains_stars_and_rings(spark, links_per_task):
     ids = random.Random(0).sample(range(-1000, 1000), 500)
     chain, star, ring = ids[:300], ids[300:490], ids[490:]
-    links = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), *zip(ring, ring[1:] + ring)]
+    links = [
+        *zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), *zip(ring, ring[1:] + ring)
+    ]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), links_per_task)
     members = dict(found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect())
     assert sorted(members.values()) == sorted(map(sorted, (chain, star, ring)))

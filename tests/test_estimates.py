@@ -17,7 +17,9 @@ def test_reach_is_exact_while_the_sketches_have_room(spark, data_dir):
         by_day[offer["source_name"] or "", offer["fetched_at"].date()].append(offer)
     expected = []
     for board, day in by_day:
-        week = [o for (b, d) in by_day if b == board and 0 <= (day - d).days < 7 for o in by_day[b, d]]
+        week = [
+            o for (b, d) in by_day if b == board and 0 <= (day - d).days < 7 for o in by_day[b, d]
+        ]
         urls = {offer["url"] for offer in week} - {None, ""}
         employers = {(offer["company_name"] or "").lower().strip(" ") for offer in week} - {""}
         expected.append(

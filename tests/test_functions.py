@@ -32,13 +32,27 @@ def test_nested_and_bulleted_lists(spark):
 
 
 def test_text_that_is_no_flat_list_has_no_elements(spark):
-    malformed = [None, "", "a,b", "{a,}", "{,a}", "{{a}}", '{"a}', '{"a"b}', "{a}\n", " {a}", "{a\\b}"]
+    malformed = [
+        None,
+        "",
+        "a,b",
+        "{a,}",
+        "{,a}",
+        "{{a}}",
+        '{"a}',
+        '{"a"b}',
+        "{a}\n",
+        " {a}",
+        "{a\\b}",
+    ]
     assert evaluate(spark, lists.parse_list("x"), malformed) == [[]] * len(malformed)
 
 
 @few_batches
 @given(
-    st.lists(st.lists(st.lists(_CELLS, min_size=2, max_size=4), max_size=3), min_size=15, max_size=15),
+    st.lists(
+        st.lists(st.lists(_CELLS, min_size=2, max_size=4), max_size=3), min_size=15, max_size=15
+    ),
     st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
 )
 def test_csv_is_split_as_the_standard_library_wrote_it(spark, files, quoting):
@@ -52,7 +66,9 @@ def test_csv_is_split_as_the_standard_library_wrote_it(spark, files, quoting):
 
 
 def test_an_open_quote_spoils_the_rest_of_the_text(spark):
-    read = evaluate(spark, F.transform(csv_text.records("x"), csv_text.fields), ['a,b\n\nc,"d\ne,f\n'])
+    read = evaluate(
+        spark, F.transform(csv_text.records("x"), csv_text.fields), ['a,b\n\nc,"d\ne,f\n']
+    )
     assert read == [[["a", "b"], [None], None]]
 
 

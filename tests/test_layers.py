@@ -58,7 +58,9 @@ def store(spark, tmp_path):
     ]
     inputs = write_tables(
         tmp_path / "in",
-        positions=[posting(n, **dict(zip(columns, row))) for n, row in enumerate(postings, start=1)],
+        positions=[
+            posting(n, **dict(zip(columns, row))) for n, row in enumerate(postings, start=1)
+        ],
         companies=[
             {"company_id": n, "company_name": name}
             for n, name in enumerate(["Acme", "Gamma", "Twin", "twin "], start=1000)
@@ -81,7 +83,8 @@ def test_the_refresh_step_by_step_and_again(store):
     for _ in range(2):
         refresh.refresh(store)
         judged = layers.with_outcome(store.read(SILVER), store.read(EXCLUDED))
-        assert values(judged, "position_id", "company_id", "k_words_desc", "experience", "outcome") == [
+        shown = ("position_id", "company_id", "k_words_desc", "experience", "outcome")
+        assert values(judged, *shown) == [
             (1, 1000, "sql", "middle", "stale"),
             (3, 1000, "sql,ADF,spark", "middle", "gold"),
             (4, None, "none", None, "gold"),
@@ -97,6 +100,11 @@ def test_the_refresh_step_by_step_and_again(store):
         assert bronze.where("k_words_desc IS NOT NULL AND company_id IS NULL").count() == 10
 
 
+def test_keeping_the_newest_copy_brings_a_hidden_repost_onto_the_shortlist(store):
+    refresh.refresh(store, prefer=dedupe.NEWEST)
+    assert values(refresh.published_gold(store.snapshot()), "position_id") == [2, 3, 4, 5]
+
+
 def test_a_refused_refresh_keeps_the_last_good_layers_until_the_cause_is_gone(spark, store):
     refresh.refresh(store)
     ambiguous = offer("new", moment(22), title="Dev", company_name="TWIN")
@@ -125,7 +133,15 @@ def test_a_refresh_stopped_halfway_shows_nothing(store, monkeypatch):
 
 @pytest.mark.parametrize(
     "name",
-    "refresh_layers link_companies gold_shortlist review_export review_queue adhoc_sql_read daily_run".split(),
+    [
+        "refresh_layers",
+        "link_companies",
+        "gold_shortlist",
+        "review_export",
+        "review_queue",
+        "adhoc_sql_read",
+        "daily_run",
+    ],
 )
 def test_an_ambiguous_company_leaves_no_rows_and_is_reported(spark, tmp_path, caplog, name):
     tables = awkward_tables(1)
@@ -145,7 +161,9 @@ def test_retagging_and_registering_are_done_after_one_run(spark, store):
 
 
 def test_no_older_day_steps_in_when_all_current_postings_are_excluded(spark):
-    silver = frame(spark, POSITIONS, [posting(1, title="a"), posting(2, title="", date_registered=day(2))])
+    silver = frame(
+        spark, POSITIONS, [posting(1, title="a"), posting(2, title="", date_registered=day(2))]
+    )
     excluded = layers.excluded_ids(silver, frame(spark, FILTER_RULES, exclusions(("title", ""))))
     assert values(excluded, "position_id") == [2]
     assert layers.gold(silver, excluded).isEmpty()
@@ -165,7 +183,9 @@ def test_candidates_count_by_their_run_together_key(spark):
     bronze = [posting(n, company_name="ab", title="c") for n in (1, 2)]
     candidates = [posting(n, company_name="a", title="bc") for n in (3, 4)]
     candidates += [posting(n, company_name="only", title="here") for n in (5, 6)]
-    found = dedupe.find_duplicates(frame(spark, POSITIONS, candidates), frame(spark, POSITIONS, bronze))
+    found = dedupe.find_duplicates(
+        frame(spark, POSITIONS, candidates), frame(spark, POSITIONS, bronze)
+    )
     assert values(found, "pos_id") == [4]
 
 
@@ -203,7 +223,9 @@ def test_patterns_behave_as_like(spark, keys, texts):
 
 
 def test_many_wildcards_do_not_stall(spark):
-    assert evaluate(spark, rules.contains_pattern(F.col("x"), "a%" * 24 + "b"), ["a" * 2000]) == [False]
+    assert evaluate(
+        spark, rules.contains_pattern(F.col("x"), "a%" * 24 + "b"), ["a" * 2000]
+    ) == [False]
 
 
 def test_filter_rules_beyond_one_page_all_apply(spark, monkeypatch):

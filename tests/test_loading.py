@@ -24,7 +24,10 @@ def test_limits_count_code_points_and_every_fault_is_named(spark):
     ]
     valid, invalid = split_invalid(frame(spark, OFFERS, offers))
     assert values(valid, "url") == [""]
-    assert values(invalid, "reasons") == ["category_too_long,salary_too_long,url_null", "title_too_long"]
+    assert values(invalid, "reasons") == [
+        "category_too_long,salary_too_long,url_null",
+        "title_too_long",
+    ]
 
 
 def test_the_first_content_wins_and_dates_never_move_back(spark):
@@ -51,7 +54,9 @@ def test_a_run_date_stands_in_for_the_fetch_days(spark):
 
 
 def test_loading_again_changes_neither_bronze_nor_the_quarantine(spark, tmp_path):
-    store = Store(spark, str(tmp_path / "store"), write_tables(tmp_path / "in", **awkward_tables(2)))
+    store = Store(
+        spark, str(tmp_path / "store"), write_tables(tmp_path / "in", **awkward_tables(2))
+    )
     offers = store.read(OFFERS)
     expected = upsert_positions(store.read(POSITIONS), offers)
     for _ in range(2):
@@ -73,7 +78,10 @@ def test_the_quarantine_has_a_folder_per_board(spark, tmp_path):
 def test_a_board_can_be_given_another_name_and_address(spark, caplog):
     card = "<div class=job_seen_beacon><h2><a href=/1>junior dev</a></h2></div>"
     listing = {"source_name": "oak", "kind": "listing", "fetched_at": moment(1)}
-    pages = [listing | {"url": "good", "html": card}, listing | {"url": "redesigned", "html": "<p>"}]
+    pages = [
+        listing | {"url": "good", "html": card},
+        listing | {"url": "redesigned", "html": "<p>"},
+    ]
     with caplog.at_level(logging.WARNING):
         oak = boards.ElmBoard("oak", "https://oak.example")
         offers = ingest.offers_of(frame(spark, BOARD_PAGES, pages), [oak])

@@ -1,6 +1,7 @@
 """HTML and embedded JSON. The broken markup here is made up for the tests."""
 
 import html
+import json
 
 import pytest
 from hypothesis import given, settings
@@ -39,7 +40,9 @@ _TREES = st.recursive(
 def test_element_texts_agree_with_a_tree_parser(spark, pages):
     found = evaluate(spark, F.transform(markup.elements("x", CARD), markup.text), pages)
     trees = map(plain_pages.parse, pages)
-    assert found == [[card.text for card in tree.find_all("div", "class", "card")] for tree in trees]
+    assert found == [
+        [card.text for card in tree.find_all("div", "class", "card")] for tree in trees
+    ]
 
 
 def test_unclosed_elements_run_to_the_end_and_stray_end_tags_are_ignored(spark):
@@ -55,7 +58,9 @@ def test_outermost_leaves_out_nested_matches(spark):
 
 def test_a_class_with_a_space_has_to_be_the_whole_attribute(spark):
     page = '<p class="a b">1</p><p class="b a">2</p><p class="a b c">3</p><p class="A b">4</p>'
-    assert evaluate(spark, markup.text(markup.last("x", Selector("p", "class", "a b"))), [page]) == ["1"]
+    assert evaluate(
+        spark, markup.text(markup.last("x", Selector("p", "class", "a b"))), [page]
+    ) == ["1"]
 
 
 def test_attributes(spark):
@@ -71,13 +76,24 @@ def test_attributes(spark):
 
 def test_every_entity_decodes_as_in_the_standard_library(spark):
     named = [f"a&{name} b" for name in html.entities.html5]
-    numeric = ["&#322;", "&#X17c", "&#0000065;", "&#128021;", "&#150;", "&#0;", "&#xD800;", "&#65279;"]
+    numeric = [
+        "&#322;",
+        "&#X17c",
+        "&#0000065;",
+        "&#128021;",
+        "&#150;",
+        "&#0;",
+        "&#xD800;",
+        "&#65279;",
+    ]
     others = ["&#99999999999999999999;", "&amp;amp;", "R&D", "&", "&;", "&#;", "&nosuch;"]
     cases = named + numeric + others
     assert evaluate(spark, markup.decode_entities("x"), cases) == list(map(html.unescape, cases))
 
 
-@pytest.mark.parametrize("noise", ["<a ", '<a b="', "<!--", "<script>", "<p>text</p>", "<div></div>"])
+@pytest.mark.parametrize(
+    "noise", ["<a ", '<a b="', "<!--", "<script>", "<p>text</p>", "<div></div>"]
+)
 def test_a_huge_page_neither_overflows_the_stack_nor_stalls(spark, noise):
     page = "<div class=card>found</div>" + noise * 200_000
     assert evaluate(spark, markup.text(markup.first("x", CARD)), [page]) == ["found"]
@@ -91,11 +107,16 @@ def test_only_valid_json_in_a_closed_script_is_read(spark):
 
 
 def test_numbers_stay_as_written(spark):
-    page = r'<script id=data>{"s": "1 \" 2", "a": {"b": [100.50, -1e4, 12345678.5, "7", null]}}</script>'
+    document = r'{"s": "1 \" 2", "a": {"b": [100.50, -1e4, 12345678.5, "7", null]}}'
+    page = f"<script id=data>{document}</script>"
     numbers = at_path(embedded_json("x", DATA), "a.b", "array<string>")
     assert evaluate(spark, numbers, [page]) == [["100.50", "-1e4", "12345678.5", "7", None]]
 
 
 def test_the_last_written_member_wins_even_with_a_null_title(spark):
-    document = '{"z": {"b": {"title": 1}}, "a": {"b": {"title": null}}, "m": {"b": ["title"]}, "n": 5}'
-    assert evaluate(spark, last_member_with("x", "b", "title")["key"], [document, "[]"]) == ["a", None]
+    document = json.dumps(
+        {"z": {"b": {"title": 1}}, "a": {"b": {"title": None}}, "m": {"b": ["title"]}, "n": 5}
+    )
+    assert evaluate(
+        spark, last_member_with("x", "b", "title")["key"], [document, "[]"]
+    ) == ["a", None]

@@ -31,7 +31,9 @@ def pages(data_dir):
 def loaded_bronze(data_dir, pages, tmp_path):
     """Bronze after the active boards' offers are extracted in Python and upserted in SQL."""
     offers = plain.offers(pages, ["alder", "cedar", "dogwood"])
-    folder = write_tables(tmp_path / "loaded", positions=read_rows(data_dir, POSITIONS), offers=offers)
+    folder = write_tables(
+        tmp_path / "loaded", positions=read_rows(data_dir, POSITIONS), offers=offers
+    )
     return run_in_duckdb(folder, statement("offers_upsert"))[1]
 
 
@@ -130,7 +132,9 @@ def test_streamed_detail_fetch_times(spark, data_dir, pages):
     for card in plain.offers(pages):
         if card["url"] is not None:
             times = [page["fetched_at"] for page in fetched if page["url"] == card["url"]]
-            soon = [t for t in times if timedelta(0) <= t - card["fetched_at"] <= timedelta(hours=1)]
+            soon = [
+                t for t in times if timedelta(0) <= t - card["fetched_at"] <= timedelta(hours=1)
+            ]
             shown = pick(card, "listing_url", "fetched_at", "card_pos", "url")
             expected.append(shown | {"detail_fetched_at": min(soon, default=None)})
     assert_same_rows(streams.stream_card_details(spark, data_dir), expected)
@@ -151,7 +155,9 @@ def test_streamed_ingest_equals_one_load(spark, data_dir, loaded_bronze):
     assert_same_rows(without_new_ids(streamed), without_new_ids(loaded_bronze))
 
 
-def test_daily_run_exports_the_shortlist_of_the_loaded_pages(spark, data_dir, loaded_bronze, tmp_path):
+def test_daily_run_exports_the_shortlist_of_the_loaded_pages(
+    spark, data_dir, loaded_bronze, tmp_path
+):
     tables = {table.name: read_rows(data_dir, table) for table in INPUT_TABLES}
     folder = write_tables(tmp_path / "refreshed", **tables | {"positions": loaded_bronze})
     _, expected = run_in_duckdb(folder, statement("review_export"))

@@ -82,7 +82,9 @@ def test_equal_skill_sets_share_a_segment(spark, data_dir):
         skills[row["position_id"]] = skills.get(row["position_id"], frozenset()) | {row["skill"]}
     rows = learned.posting_segments(spark, data_dir).collect()
     assert {row.position_id: row.skill_count for row in rows} == {n: len(skills[n]) for n in skills}
-    assert len({(skills[row.position_id], row.segment) for row in rows}) == len(set(skills.values()))
+    assert len({(skills[row.position_id], row.segment) for row in rows}) == len(
+        set(skills.values())
+    )
     assert {row.segment for row in rows} <= set(range(10))
 
 

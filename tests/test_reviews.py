@@ -11,7 +11,21 @@ from jobsieve.sources.sheets import read_returned_files, read_sheet
 from jobsieve.sources.store import Store
 from tests.support import day, frame, moment, posting, sheet_text, values, write_tables
 
-TEXTS = ["a\r\nb", "a\rb", "\n", " padded ", '"', '""', '",\n"', "\\", 'a\\"b', "#", "\x00", "NULL", "🐕"]
+TEXTS = [
+    "a\r\nb",
+    "a\rb",
+    "\n",
+    " padded ",
+    '"',
+    '""',
+    '",\n"',
+    "\\",
+    'a\\"b',
+    "#",
+    "\x00",
+    "NULL",
+    "🐕",
+]
 
 
 @pytest.fixture
@@ -28,7 +42,9 @@ def store(spark, tmp_path):
 
 
 def hand_in(store, returned_at=moment(1), **texts):
-    files = [{"file_name": name, "returned_at": returned_at, "csv_text": texts[name]} for name in texts]
+    files = [
+        {"file_name": name, "returned_at": returned_at, "csv_text": texts[name]} for name in texts
+    ]
     review.import_files(store, frame(store.spark, REVIEW_FILES, files))
     return values(store.read(ASSESSMENTS), "position_id", "value")
 

@@ -48,7 +48,9 @@ def test_near_duplicates_among_a_crowd_written_from_one_template(spark, tmp_path
     template = " ".join(f"w{n}" for n in range(60))
     texts = [f"{template} " + " ".join(f"own{n}x{k}" for k in range(9)) for n in range(300)]
     texts += [f"{text.upper()}, edited" for text in texts[100:140]]
-    folder = write_tables(tmp_path, positions=[posting(n, description=t) for n, t in enumerate(texts)])
+    folder = write_tables(
+        tmp_path, positions=[posting(n, description=t) for n, t in enumerate(texts)]
+    )
     assert check_near_duplicates(spark, folder) == set(range(300, 340))
 
 
@@ -60,7 +62,9 @@ def test_a_block_of_matches_costs_one_wave_and_a_needle_is_still_found(spark, mo
         compared.append(pairs.count())
         return pairs.withColumn("similarity", F.expr("double(id < 2999 OR match_id = 2500)"))
 
-    matches = blocking.earlier_matches(spark.range(3000).withColumn("block", F.lit(7)), compare, 1.0)
+    matches = blocking.earlier_matches(
+        spark.range(3000).withColumn("block", F.lit(7)), compare, 1.0
+    )
     assert values(matches, "id") == list(range(1, 3000))
     assert sum(compared) < 2 * 3000
 
@@ -108,7 +112,7 @@ def test_every_posting_belongs_to_one_vacancy(spark, data_dir):
     for row in rows:
         together = members[row.vacancy_id]
         assert (row.vacancy_id, row.vacancy_postings) == (min(together), len(together))
-        assert row.matched_id in together if row.position_id != row.vacancy_id else not row.matched_id
+        assert row.matched_id in ([None] if row.position_id == row.vacancy_id else together)
 
 
 def test_vacancies_are_matched_across_languages_and_agencies_but_not_by_boilerplate(spark):
@@ -129,7 +133,10 @@ def test_vacancies_are_matched_across_languages_and_agencies_but_not_by_boilerpl
             "salary": f"{pay} - 50000",
         }
         if number % 3 == 0:
-            add(number, **original | {"company_name": "Agency", "description": "Work on Stock in Big."})
+            add(
+                number,
+                **original | {"company_name": "Agency", "description": "Work on Stock in Big."},
+            )
             continue
         add(number, **original)
         if number % 10 == 1:
@@ -142,7 +149,9 @@ def test_vacancies_are_matched_across_languages_and_agencies_but_not_by_boilerpl
 
     matched = match_vacancies(frame(spark, POSITIONS, postings), frame(spark, COMPANIES, []))
     found = {(n, first) for n, first in values(matched, "position_id", "vacancy_id") if n != first}
-    reposts = {(n, truth.index(vacancy)) for n, vacancy in enumerate(truth) if truth.index(vacancy) != n}
+    reposts = {
+        (n, truth.index(vacancy)) for n, vacancy in enumerate(truth) if truth.index(vacancy) != n
+    }
     assert len(found & reposts) >= 0.95 * max(len(found), len(reposts))
 
 
@@ -158,7 +167,13 @@ def test_keywords_are_learned_from_listed_skills_and_grouped(spark):
     ]
     texts = listed + [(text, None) for text in unlisted]
     postings = [
-        posting(10 * n + firm, description=text, key_words=skills, company_name=f"F{firm}", category="IT")
+        posting(
+            10 * n + firm,
+            description=text,
+            key_words=skills,
+            company_name=f"F{firm}",
+            category="IT",
+        )
         for n, (text, skills) in enumerate(texts)
         for firm in range(3)
     ]
@@ -183,7 +198,9 @@ def test_keywords_are_learned_from_listed_skills_and_grouped(spark):
     assert (by_phrase["spark"].tagged_as, by_phrase["quuxdb"].tagged_as) == ("spark", None)
 
 
-def test_mined_skills_are_real_even_on_postings_whose_lists_are_held_out(spark, sample_dir, tmp_path):
+def test_mined_skills_are_real_even_on_postings_whose_lists_are_held_out(
+    spark, sample_dir, tmp_path
+):
     rows = read_rows(sample_dir, POSITIONS)
     hidden = [row if number < 300 else row | {"key_words": None} for number, row in enumerate(rows)]
     mined = learned.discover_skill_keywords(spark, write_tables(tmp_path, positions=hidden))

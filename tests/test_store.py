@@ -146,7 +146,7 @@ def test_a_scope_frees_its_own_scratch_space_only(spark):
     assert lasting.count() == 3
 
 
-@pytest.mark.parametrize("master", ["yarn", "k8s://cluster.example", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "k8s://cluster.example", "spark://cluster.example"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -163,7 +163,11 @@ def test_the_shortlist_follows_late_offers_and_other_writers(spark, tmp_path):
     assert shortlist_after("u/4", 0, "Dev") == [("u/1", "Old")]
     # An even earlier offer shows that it never was a duplicate.
     assert shortlist_after("u/4", -1, "Other") == [("u/5", "Dev")]
-    assert values(store.read(POSITIONS), "position_id", "url") == [(1, "u/1"), (2, "u/5"), (3, "u/4")]
+    assert values(store.read(POSITIONS), "position_id", "url") == [
+        (1, "u/1"),
+        (2, "u/5"),
+        (3, "u/4"),
+    ]
     ingest.load_offers(store, sighting("u/6", 9, "Loaded"))
     assert shortlist_after("u/7", 2, "Stale") == [("u/5", "Dev"), ("u/6", "Loaded")]
 
@@ -176,14 +180,20 @@ def test_a_later_detail_page_completes_or_withdraws_what_its_cards_loaded(spark,
     def bronze_after(kind, number, html, urls):
         page = {"source_name": "alder", "kind": kind, "fetched_at": moment(number), "html": html}
         with store.transaction() as transaction:
-            pages.merge_pages(transaction, frame(spark, BOARD_PAGES, [page | {"url": u} for u in urls]))
+            pages.merge_pages(
+                transaction, frame(spark, BOARD_PAGES, [page | {"url": u} for u in urls])
+            )
         return values(store.read(POSITIONS), "position_id", "title", "date_registered")
 
     def after_details(number, title):
         document = '{"props": {"pageProps": {"offer": {"title": "' + title + '"}}}}'
-        return bronze_after("detail", number, f"<script id=__NEXT_DATA__>{document}</script>", [new, known])
+        return bronze_after(
+            "detail", number, f"<script id=__NEXT_DATA__>{document}</script>", [new, known]
+        )
 
-    cards = "".join(f'<div item="[object Object]"><a href=/{to}></a></div>' for to in ("new", "known"))
+    cards = "".join(
+        f'<div item="[object Object]"><a href=/{to}></a></div>' for to in ("new", "known")
+    )
     assert bronze_after("listing", 5, cards, ["l"]) == [(1, "Stored", day(5)), (2, "", day(5))]
     assert after_details(6, "Dev") == [(1, "Stored", day(5)), (2, "Dev", day(5))]
     assert after_details(7, "x" * 501) == [(1, "Stored", day(1))]
