@@ -1,12 +1,34 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
 
+from jobsieve.queries import all_queries
 from jobsieve.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+# Plan small inputs as large ones would be: nothing broadcast by size, no partitions merged.
+MANY_TASKS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+}
+
+# The tables that every query is run on, and the settings that it is run with.
+DATASETS = {
+    "sample": {},
+    "awkward": {**MANY_TASKS, "spark.sql.session.timeZone": "Pacific/Chatham"},
+    "empty": {},
+}
+
+
+class Result(NamedTuple):
+    columns: list[str]
+    rows: list
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -49,14 +71,7 @@ def settings(spark):
 
 @pytest.fixture
 def many_tasks(settings):
-    """Plan small inputs as large ones would be: nothing broadcast by size, no partitions merged."""
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "5",
-        }
-    )
+    settings(MANY_TASKS)
 
 
 @pytest.fixture(scope="session")
@@ -69,13 +84,44 @@ def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request, tmp_path):
-    """The sample tables, awkward ones over many tasks in a far time zone, and empty ones."""
-    if request.param == "sample":
-        return request.getfixturevalue("sample_dir")
-    if request.param == "awkward":
-        request.getfixturevalue("many_tasks")
-        request.getfixturevalue("settings")({"spark.sql.session.timeZone": "Pacific/Chatham"})
-        return write_tables(tmp_path / "tables", **awkward_tables(seed=1))
-    return write_tables(tmp_path / "tables")
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir, tmp_path_factory):
+    return {
+        "sample": sample_dir,
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture(params=list(DATASETS))
+def dataset(request):
+    return request.param
+
+
+@pytest.fixture
+def data_dir(data_dirs, dataset):
+    return data_dirs[dataset]
+
+
+@pytest.fixture(scope="session")
+def finished_queries(request, spark, data_dirs):
+    """Run the queries that the selected tests check, several at once in their own sessions."""
+
+    def run(dataset, name):
+        session = spark.newSession()
+        for key, value in DATASETS[dataset].items():
+            session.conf.set(key, value)
+        rows = all_queries()[name](session, data_dirs[dataset])
+        return Result(rows.columns, rows.collect())
+
+    tests = request.session.items
+    cases = [test.callspec.params for test in tests if "result" in test.fixturenames]
+    wanted = sorted({(case["dataset"], case["name"]) for case in cases}, reverse=True)
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(run, *case) for case in wanted}
+
+
+@pytest.fixture
+def result(finished_queries, dataset, name):
+    """What the query named with ``@checks`` returned on the dataset."""
+    return finished_queries[dataset, name].result()

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from jobsieve import schemas
 
@@ -22,6 +23,11 @@ _ARROW_TYPES = {
 }
 
 
+def checks(*names):
+    """Run a test once for each named query and dataset, with the ``result`` fixture."""
+    return pytest.mark.parametrize("name", names)
+
+
 def day(number):
     """A day counted from the start of July 2024."""
     return date(2024, 6, 30) + timedelta(days=number)
@@ -94,14 +100,14 @@ def values(rows, *columns):
 
 
 def assert_same_rows(actual, expected):
-    """Compare two DataFrames or lists of dictionaries, in any order and with repeats."""
+    """Compare two DataFrames or lists of rows, in any order and with repeats."""
     actual, expected = _counted(actual), _counted(expected)
     assert list(actual - expected)[:3] == list(expected - actual)[:3] == []
 
 
 def _counted(rows):
-    if not isinstance(rows, list):
-        rows = [row.asDict() for row in rows.collect()]
+    rows = rows if isinstance(rows, list) else rows.collect()
+    rows = [row if isinstance(row, dict) else row.asDict() for row in rows]
     return Counter(tuple((name, _comparable(row[name])) for name in sorted(row)) for row in rows)
 
 

@@ -8,10 +8,9 @@ from jobsieve.analytics.applications import offer_odds
 from jobsieve.operators.applications import reject_applications
 from jobsieve.plans.rejections import record_rejections
 from jobsieve.queries import statement
-from jobsieve.queries.applications import application_offer_odds
 from jobsieve.schemas import APPLICATIONS, REJECTION_REQUESTS
 from jobsieve.sources.store import Store
-from tests.support import day, frame, moment, run_in_duckdb, values, write_tables
+from tests.support import checks, day, frame, moment, run_in_duckdb, values, write_tables
 
 INTERVAL = ("status", "status_start_date", "status_end_date")
 HISTORY = [
@@ -80,7 +79,8 @@ def test_offer_odds_follow_loops_and_dead_ends(spark, direct_limit):
     )
 
 
-def test_offer_odds_agree_with_playing_the_moves_out(spark, data_dir):
+@checks("application_offer_odds")
+def test_offer_odds_agree_with_playing_the_moves_out(result, data_dir):
     _, moves = run_in_duckdb(data_dir, statement("application_transitions"))
     odds = {m[end]: float(m[end] == "offer") for m in moves for end in ("from_status", "to_status")}
     onward = [m for m in moves if m["from_status"] not in ("offer", "rejected", "withdrawn")]
@@ -90,4 +90,4 @@ def test_offer_odds_agree_with_playing_the_moves_out(spark, data_dir):
             won[move["from_status"]] += move["moves"] * odds[move["to_status"]]
             made[move["from_status"]] += move["moves"]
         odds |= {status: won[status] / made[status] for status in made}
-    assert dict(application_offer_odds(spark, data_dir).collect()) == pytest.approx(odds)
+    assert dict(result.rows) == pytest.approx(odds)

@@ -6,12 +6,12 @@ from collections import defaultdict
 import pytest
 
 from jobsieve.analytics.market import reach
-from jobsieve.queries.market import approx_market_reach, approx_salary_quantiles
 from jobsieve.schemas import OFFERS, POSITIONS
-from tests.support import assert_same_rows, read_rows
+from tests.support import assert_same_rows, checks, read_rows
 
 
-def test_reach_is_exact_while_the_sketches_have_room(spark, data_dir):
+@checks("approx_market_reach")
+def test_reach_is_exact_while_the_sketches_have_room(result, data_dir):
     by_day = defaultdict(list)
     for offer in read_rows(data_dir, OFFERS):
         by_day[offer["source_name"] or "", offer["fetched_at"].date()].append(offer)
@@ -25,7 +25,7 @@ def test_reach_is_exact_while_the_sketches_have_room(spark, data_dir):
         expected.append(
             {"source_name": board, "day": day, "urls": len(urls), "employers": len(employers)}
         )
-    assert_same_rows(approx_market_reach(spark, data_dir), expected)
+    assert_same_rows(result.rows, expected)
 
 
 def test_reach_beyond_that_is_close_and_ignores_repeats_and_order(spark):
@@ -42,13 +42,14 @@ def test_reach_beyond_that_is_close_and_ignores_repeats_and_order(spark):
     assert_same_rows(reach(offers.union(offers).repartition(7)), estimates)
 
 
-def test_pay_bands_are_within_one_percent_of_their_rank(spark, data_dir):
+@checks("approx_salary_quantiles")
+def test_pay_bands_are_within_one_percent_of_their_rank(result, data_dir):
     pays = defaultdict(list)
     for posting in read_rows(data_dir, POSITIONS):
         digits = re.search("[0-9]+", re.sub("[ \u00a0]", "", posting["salary"] or ""))
         if digits and 1000 <= int(digits[0]) <= 999_999:
             pays[posting["category"] or ""].append(int(digits[0]))
-    bands = approx_salary_quantiles(spark, data_dir).collect()
+    bands = result.rows
     assert {band.category: band.postings for band in bands} == {c: len(pays[c]) for c in pays}
     for band in bands:
         amounts = pays[band.category]

@@ -7,14 +7,15 @@ import pytest
 from jobsieve.analytics.pay import salary_ranges
 from jobsieve.operators.boards import ALDER, CEDAR
 from jobsieve.operators.extraction import extract_offers
-from jobsieve.queries import all_queries, loading, statement, streams
-from jobsieve.queries import pages as queries
+from jobsieve.queries import statement
+from jobsieve.queries.pages import contract_salaries
 from jobsieve.schemas import BOARD_PAGES, POSITIONS
 from jobsieve.sources.store import read_tables
 from tests import plain_pages as plain
 from tests.support import (
     INPUT_TABLES,
     assert_same_rows,
+    checks,
     read_rows,
     run_in_duckdb,
     values,
@@ -41,19 +42,20 @@ def pick(row, *names):
     return {name: row[name] for name in names}
 
 
-@pytest.mark.parametrize("board", plain.BOARDS)
-def test_offers_of_each_board(spark, data_dir, pages, board):
-    extracted = all_queries()[f"extract_{board}_offers"](spark, data_dir)
-    assert_same_rows(extracted, plain.offers(pages, [board]))
+@checks(*(f"extract_{board}_offers" for board in plain.BOARDS))
+def test_offers_of_each_board(result, pages, name):
+    assert_same_rows(result.rows, plain.offers(pages, [name.split("_")[1]]))
 
 
-def test_listing_cards(spark, data_dir, pages):
+@checks("listing_cards")
+def test_listing_cards(result, pages):
     shown = ("source_name", "listing_url", "fetched_at", "card_pos", "url")
     expected = [pick(offer, *shown) for offer in plain.offers(pages)]
-    assert_same_rows(queries.listing_cards(spark, data_dir), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_missing_detail_pages(spark, data_dir, pages):
+@checks("missing_detail_pages")
+def test_missing_detail_pages(result, pages):
     offers, tried = plain.offers(pages), [page["url"] for page in plain.captures(pages, "detail")]
     expected = []
     for url in {offer["url"] for offer in offers} - {None, *plain.latest_details(pages)}:
@@ -62,10 +64,11 @@ def test_missing_detail_pages(spark, data_dir, pages):
             {"url": url, "cards": len(times), "failed_fetches": tried.count(url)}
             | {"first_listed_at": min(times), "last_listed_at": max(times)}
         )
-    assert_same_rows(queries.missing_detail_pages(spark, data_dir), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_empty_listing_alerts(spark, data_dir, pages):
+@checks("empty_listing_alerts")
+def test_empty_listing_alerts(result, pages):
     listings = plain.captures(pages, "listing", plain.BOARDS)
     good = [page for page in listings if plain.cards(page["source_name"], page["html"])]
     expected = []
@@ -78,10 +81,11 @@ def test_empty_listing_alerts(spark, data_dir, pages):
                 | {"reason": "no_html" if page["html"] is None else "no_cards"}
                 | {"last_good_at": max((t for t in times if t < page["fetched_at"]), default=None)}
             )
-    assert_same_rows(queries.empty_listing_alerts(spark, data_dir), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_embedded_json_status(spark, data_dir, pages):
+@checks("embedded_json_status")
+def test_embedded_json_status(result, pages):
     expected = []
     details = plain.captures(pages, "detail", ["alder", "cedar", "dogwood"])
     for page in details + plain.captures(pages, "listing", ["dogwood"]):
@@ -92,10 +96,11 @@ def test_embedded_json_status(spark, data_dir, pages):
             | {"status": plain.script_json(page["html"], "id", script)[0]}
             | {"payload_key": plain.cedar_offer(page["html"])[0] if keyed else None}
         )
-    assert_same_rows(queries.embedded_json_status(spark, data_dir), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_contract_salaries(spark, data_dir, pages):
+@checks("contract_salaries")
+def test_contract_salaries(result, pages):
     expected = []
     for page in plain.latest_details(pages).values():
         contracts = []
@@ -113,20 +118,21 @@ def test_contract_salaries(spark, data_dir, pages):
                 | {"contract_pos": place, "contract_type": name}
                 | {"pay_from": low and float(low), "pay_to": high and float(high)}
             )
-    assert_same_rows(queries.contract_salaries(spark, data_dir), expected)
+    assert_same_rows(result.rows, expected)
 
 
 def test_salary_ranges_recover_from_the_text_what_the_pages_state(spark, sample_dir):
     offers = extract_offers(*read_tables(spark, sample_dir, BOARD_PAGES), [ALDER, CEDAR])
     texts = offers.selectExpr("url AS position_id", "salary").distinct()
     read = set(values(salary_ranges(texts), "position_id", "range_pos", "pay_from", "pay_to"))
-    contracts = queries.contract_salaries(spark, sample_dir).join(offers, "url", "left_semi")
+    contracts = contract_salaries(spark, sample_dir).join(offers, "url", "left_semi")
     with_pay = contracts.dropna("all", subset=["pay_from", "pay_to"])
     stated = set(values(with_pay, "url", "contract_pos", "pay_from", "pay_to"))
     assert len(read & stated) >= 0.95 * max(len(read), len(stated)) > 0
 
 
-def test_streamed_detail_fetch_times(spark, data_dir, pages):
+@checks("stream_card_details")
+def test_streamed_detail_fetch_times(result, pages):
     fetched = [page for page in plain.captures(pages, "detail") if page["html"] is not None]
     expected = []
     for card in plain.offers(pages):
@@ -137,28 +143,31 @@ def test_streamed_detail_fetch_times(spark, data_dir, pages):
             ]
             shown = pick(card, "listing_url", "fetched_at", "card_pos", "url")
             expected.append(shown | {"detail_fetched_at": min(soon, default=None)})
-    assert_same_rows(streams.stream_card_details(spark, data_dir), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_board_ingest(spark, data_dir, loaded_bronze):
-    assert_same_rows(loading.board_ingest(spark, data_dir), loaded_bronze)
+@checks("board_ingest")
+def test_board_ingest(result, loaded_bronze):
+    assert_same_rows(result.rows, loaded_bronze)
 
 
-def test_streamed_ingest_equals_one_load(spark, data_dir, loaded_bronze):
+@checks("stream_board_ingest")
+def test_streamed_ingest_equals_one_load(result, data_dir, loaded_bronze):
     highest = max((row["position_id"] for row in read_rows(data_dir, POSITIONS)), default=0)
 
     def without_new_ids(rows):
         return [row | {"position_id": min(row["position_id"], highest + 1)} for row in rows]
 
-    streamed = [row.asDict() for row in streams.stream_board_ingest(spark, data_dir).collect()]
+    streamed = [row.asDict() for row in result.rows]
     assert len({row["position_id"] for row in streamed}) == len(streamed)
     assert_same_rows(without_new_ids(streamed), without_new_ids(loaded_bronze))
 
 
+@checks("daily_run")
 def test_daily_run_exports_the_shortlist_of_the_loaded_pages(
-    spark, data_dir, loaded_bronze, tmp_path
+    result, data_dir, loaded_bronze, tmp_path
 ):
     tables = {table.name: read_rows(data_dir, table) for table in INPUT_TABLES}
     folder = write_tables(tmp_path / "refreshed", **tables | {"positions": loaded_bronze})
     _, expected = run_in_duckdb(folder, statement("review_export"))
-    assert_same_rows(loading.daily_run(spark, data_dir), expected)
+    assert_same_rows(result.rows, expected)

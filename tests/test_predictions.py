@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobsieve.learning import predictions, segments
-from jobsieve.queries import all_queries, learned, statement
+from jobsieve.queries import learned, statement
 from jobsieve.schemas import ASSESSMENTS, POSITIONS
 from jobsieve.sources.store import read_tables
-from tests.support import assert_same_rows, frame, posting, run_in_duckdb, values
+from tests.support import assert_same_rows, checks, frame, posting, run_in_duckdb, values
 
 
 def train_and_test(rows):
@@ -28,8 +28,8 @@ def train_and_test(rows):
         ("classify_seniority", "silver_rebuild"),
     ],
 )
-def test_every_posting_gets_a_prediction(spark, data_dir, name, covered):
-    rows = all_queries()[name](spark, data_dir).collect()
+def test_every_posting_gets_a_prediction(result, data_dir, covered):
+    rows = result.rows
     _, postings = run_in_duckdb(data_dir, statement(covered))
     assert sorted(row.position_id for row in rows) == sorted(row["position_id"] for row in postings)
     assert all(row.prediction is not None for row in rows)
@@ -76,11 +76,12 @@ def test_postings_without_any_text_get_the_mean_score(spark):
     assert values(fitted, "prediction") == pytest.approx([mean] * 20, abs=1e-3)
 
 
-def test_equal_skill_sets_share_a_segment(spark, data_dir):
+@checks("posting_segments")
+def test_equal_skill_sets_share_a_segment(result, data_dir):
     skills = {}
     for row in run_in_duckdb(data_dir, statement("posting_skills"))[1]:
         skills[row["position_id"]] = skills.get(row["position_id"], frozenset()) | {row["skill"]}
-    rows = learned.posting_segments(spark, data_dir).collect()
+    rows = result.rows
     assert {row.position_id: row.skill_count for row in rows} == {n: len(skills[n]) for n in skills}
     assert len({(skills[row.position_id], row.segment) for row in rows}) == len(
         set(skills.values())

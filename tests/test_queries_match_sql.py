@@ -1,29 +1,31 @@
 """Every query that has a statement beside it returns what DuckDB makes of that statement."""
 
-import pytest
-
 from jobsieve.queries import all_queries, statement, statements
-from jobsieve.queries.applications import active_applications
-from jobsieve.queries.streams import stream_new_posting_alerts
-from tests.support import assert_same_rows, run_in_duckdb
+from tests.support import assert_same_rows, checks, run_in_duckdb
 
 
-@pytest.mark.parametrize("name", sorted(all_queries().keys() & statements().keys()))
-def test_query_matches_its_statement(spark, data_dir, name):
+@checks(*sorted(all_queries().keys() & statements().keys()))
+def test_query_matches_its_statement(result, data_dir, name):
     columns, expected = run_in_duckdb(data_dir, statement(name))
-    result = all_queries()[name](spark, data_dir)
     assert set(result.columns) - set(columns) <= {"position_id", "sendout_id"}
     assert [column for column in result.columns if column in columns] == columns
-    assert_same_rows(result.select(*columns), expected)
+    assert_same_rows([{column: row[column] for column in columns} for row in result.rows], expected)
 
 
-def test_active_applications_arrive_in_order(spark, data_dir):
+@checks("active_applications")
+def test_active_applications_arrive_in_order(result, data_dir):
     _, expected = run_in_duckdb(data_dir, statement("active_applications"))
-    assert [row.asDict() for row in active_applications(spark, data_dir).collect()] == expected
+    assert [row.asDict() for row in result.rows] == expected
+
+
+@checks("stream_offers_upsert", "stream_rejections")
+def test_streams_give_distinct_ids(result):
+    assert len({row[0] for row in result.rows} - {None}) == len(result.rows)
 
 
-def test_each_alert_is_one_qualifying_offer_of_its_address(spark, data_dir):
+@checks("stream_new_posting_alerts")
+def test_each_alert_is_one_qualifying_offer_of_its_address(result, data_dir):
     _, qualifying = run_in_duckdb(data_dir, statement("alert_worthy_offers"))
-    alerts = [row.asDict() for row in stream_new_posting_alerts(spark, data_dir).collect()]
+    alerts = [row.asDict() for row in result.rows]
     assert sorted(alert["url"] for alert in alerts) == sorted({row["url"] for row in qualifying})
     assert all(alert in qualifying for alert in alerts)

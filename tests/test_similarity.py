@@ -12,14 +12,14 @@ from jobsieve.learning.keywords import discover_keywords
 from jobsieve.learning.vacancies import match_vacancies
 from jobsieve.queries import learned, statement
 from jobsieve.schemas import ASSESSMENTS, COMPANIES, POSITIONS
-from tests.support import frame, posting, read_rows, run_in_duckdb, values, write_tables
+from tests.support import checks, frame, posting, read_rows, run_in_duckdb, values, write_tables
 
 
 def jaccard(one, other):
     return len(one & other) / len(one | other)
 
 
-def check_near_duplicates(spark, folder):
+def check_near_duplicates(rows, folder):
     phrases = {}
     for row in read_rows(folder, POSITIONS):
         words = [word.lower() for word in re.findall(r"[^\W_]+", row["description"] or "")]
@@ -29,7 +29,6 @@ def check_near_duplicates(spark, folder):
         number: max((jaccard(own, phrases[n]) for n in phrases if n < number), default=0)
         for number, own in phrases.items()
     }
-    rows = learned.near_duplicate_postings(spark, folder).collect()
     for number, match, similarity in rows:
         assert match < number
         assert 0.8 <= similarity == pytest.approx(jaccard(phrases[number], phrases[match]))
@@ -39,8 +38,9 @@ def check_near_duplicates(spark, folder):
     return found
 
 
-def test_near_duplicates(spark, data_dir):
-    check_near_duplicates(spark, data_dir)
+@checks("near_duplicate_postings")
+def test_near_duplicates(result, data_dir):
+    check_near_duplicates(result.rows, data_dir)
 
 
 def test_near_duplicates_among_a_crowd_written_from_one_template(spark, tmp_path, monkeypatch):
@@ -51,7 +51,8 @@ def test_near_duplicates_among_a_crowd_written_from_one_template(spark, tmp_path
     folder = write_tables(
         tmp_path, positions=[posting(n, description=t) for n, t in enumerate(texts)]
     )
-    assert check_near_duplicates(spark, folder) == set(range(300, 340))
+    rows = learned.near_duplicate_postings(spark, folder).collect()
+    assert check_near_duplicates(rows, folder) == set(range(300, 340))
 
 
 def test_a_block_of_matches_costs_one_wave_and_a_needle_is_still_found(spark, monkeypatch):
@@ -69,7 +70,7 @@ def test_a_block_of_matches_costs_one_wave_and_a_needle_is_still_found(spark, mo
     assert sum(compared) < 2 * 3000
 
 
-def check_recommendations(spark, folder):
+def check_recommendations(rows, folder):
     skills = defaultdict(set)
     for row in run_in_duckdb(folder, statement("posting_skills"))[1]:
         skills[row["position_id"]].add(row["skill"])
@@ -79,7 +80,6 @@ def check_recommendations(spark, folder):
     liked = [number for number in skills if (score.get(number) or 0) >= 4]
     targets = [number for number in skills if seen[number] == latest and score.get(number) is None]
 
-    rows = learned.similar_to_liked(spark, folder).collect()
     assert sorted(row.position_id for row in rows) == sorted(targets)
     for number, liked_id, similarity in rows:
         best = max((jaccard(skills[number], skills[other]) for other in liked), default=0)
@@ -90,8 +90,9 @@ def check_recommendations(spark, folder):
             assert similarity == best == jaccard(skills[number], skills[liked_id])
 
 
-def test_recommendations_are_the_best_possible(spark, data_dir):
-    check_recommendations(spark, data_dir)
+@checks("similar_to_liked")
+def test_recommendations_are_the_best_possible(result, data_dir):
+    check_recommendations(result.rows, data_dir)
 
 
 def test_recommendations_with_long_skill_lists(spark, tmp_path):
@@ -99,11 +100,13 @@ def test_recommendations_with_long_skill_lists(spark, tmp_path):
     lists = ["{" + ",".join(rng.sample(skills, rng.randint(1, 22))) + "}" for _ in range(400)]
     positions = [posting(number, key_words=listed) for number, listed in enumerate(lists)]
     scores = [{"position_id": number, "value": 5} for number in range(120)]
-    check_recommendations(spark, write_tables(tmp_path, positions=positions, assessments=scores))
+    folder = write_tables(tmp_path, positions=positions, assessments=scores)
+    check_recommendations(learned.similar_to_liked(spark, folder).collect(), folder)
 
 
-def test_every_posting_belongs_to_one_vacancy(spark, data_dir):
-    rows = learned.match_vacancies_across_boards(spark, data_dir).collect()
+@checks("match_vacancies_across_boards")
+def test_every_posting_belongs_to_one_vacancy(result, data_dir):
+    rows = result.rows
     stored = [row["position_id"] for row in read_rows(data_dir, POSITIONS)]
     assert sorted(row.position_id for row in rows) == sorted(stored)
     members = defaultdict(list)
@@ -212,6 +215,7 @@ def test_mined_skills_are_real_even_on_postings_whose_lists_are_held_out(
     assert len(found & common) >= 0.9 * len(common)
 
 
-def test_keywords_cope_with_any_table(spark, data_dir):
-    rows = learned.discover_skill_keywords(spark, data_dir).collect()
+@checks("discover_skill_keywords")
+def test_keywords_cope_with_any_table(result):
+    rows = result.rows
     assert len({(row.phrase, row.kind) for row in rows}) == len(rows)

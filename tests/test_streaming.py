@@ -1,18 +1,21 @@
 """Streams give the batch result despite shuffled and repeated deliveries, crashes and restarts."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from jobsieve import schemas
+from jobsieve.cli import STREAMS
 from jobsieve.operators.applications import with_origin
 from jobsieve.plans import ingest
 from jobsieve.queries import loading, statement, streams
 from jobsieve.schemas import BOARD_PAGES, LIVE_SHORTLIST, OFFERS, POSITIONS, QUARANTINE
-from jobsieve.sources.store import Store, Transaction
-from jobsieve.streaming import feedback, monitors, offers, pages, runner
+from jobsieve.sources.store import Store
+from jobsieve.streaming import monitors, offers, pages, runner
 from tests.awkward import awkward_tables
 from tests.support import (
     arrow_table,
@@ -29,44 +32,54 @@ from tests.support import (
 )
 
 
-@pytest.fixture
-def inputs(tmp_path):
-    return write_tables(tmp_path / "in", **awkward_tables(seed=6))
+class CrashingStore(Store):
+    """A store whose next transaction can be made to stop 'before' or 'after' its commit."""
 
+    crash = None
 
-@pytest.fixture
-def rough_ride(spark, inputs, tmp_path, monkeypatch):
-    """Stream a table in overlapping deliveries, crashing once before and once after a commit."""
+    @contextmanager
+    def transaction(self):
+        crash, self.crash = self.crash, None
+        with super().transaction() as transaction:
+            yield transaction
+            if crash == "before":
+                raise InterruptedError
+        if crash == "after":
+            raise InterruptedError
+
+
+@pytest.fixture(scope="module")
+def inputs(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("inputs"), **awkward_tables(seed=6))
+
+
+@pytest.fixture(scope="module")
+def after_crashes(spark, inputs, tmp_path_factory):
+    """Each job's tables after overlapping deliveries and a crash on either side of a commit."""
 
-    def run(job, table):
+    def run(job, table, folder):
         rows = read_rows(inputs, table)
         random.Random(0).shuffle(rows)
-        landing = tmp_path / "landing"
+        landing = folder / "landing"
         landing.mkdir()
-        store, commit = Store(spark, str(tmp_path / "store"), inputs), Transaction.commit
-
-        def crash_before(_transaction):
-            raise InterruptedError
-
-        def crash_after(transaction):
-            commit(transaction)
-            raise InterruptedError
+        store = CrashingStore(spark, str(folder / "store"), inputs)
 
         def catch_up():
             job(store, runner.read_deliveries(spark, str(landing), table, 1)).awaitTermination()
 
-        for number, crash in enumerate([crash_before, crash_after, None]):
+        for number, crash in enumerate(["before", "after", None]):
             delivery = arrow_table(table, rows[number::3] + rows[:5])
             pq.write_table(delivery, landing / f"{number}.parquet")
             if crash:
-                with monkeypatch.context() as patch:
-                    patch.setattr(Transaction, "commit", crash)
-                    with pytest.raises(StreamingQueryException, match="InterruptedError"):
-                        catch_up()
+                store.crash = crash
+                with pytest.raises(StreamingQueryException, match="InterruptedError"):
+                    catch_up()
             catch_up()
         return store.snapshot()
 
-    return run
+    with ThreadPoolExecutor(len(STREAMS)) as pool:
+        runs = {n: pool.submit(run, *STREAMS[n], tmp_path_factory.mktemp(n)) for n in STREAMS}
+    return lambda name: runs[name].result()
 
 
 def assert_as_stated(result, inputs, name):
@@ -75,54 +88,54 @@ def assert_as_stated(result, inputs, name):
     assert_same_rows(result.select(*columns), expected)
 
 
-def test_bronze(rough_ride, inputs):
-    result = rough_ride(offers.keep_bronze_current, OFFERS)
+def test_bronze(after_crashes, inputs):
+    result = after_crashes("bronze")
     assert_as_stated(result.read(POSITIONS), inputs, "stream_offers_upsert")
     _, invalid = run_in_duckdb(inputs, statement("offers_quarantine"))
     assert set(values(result.read(QUARANTINE), "card_pos")) == {row["card_pos"] for row in invalid}
 
 
-def test_shortlist(rough_ride, inputs):
-    result = rough_ride(offers.keep_shortlist_current, OFFERS)
+def test_shortlist(after_crashes, inputs):
+    result = after_crashes("shortlist")
     assert_as_stated(result.read(LIVE_SHORTLIST), inputs, "stream_shortlist")
 
 
-def test_alerts(rough_ride, inputs):
-    result = rough_ride(offers.alert_on_new_postings, OFFERS)
+def test_alerts(after_crashes, inputs):
+    result = after_crashes("alerts")
     _, qualifying = run_in_duckdb(inputs, statement("alert_worthy_offers"))
     assert values(result.read(schemas.ALERTS), "url") == sorted({row["url"] for row in qualifying})
 
 
-def test_board_health(rough_ride, inputs):
-    result = rough_ride(monitors.watch_board_health, OFFERS)
+def test_board_health(after_crashes, inputs):
+    result = after_crashes("health")
     assert_as_stated(result.read(schemas.BOARD_HEALTH), inputs, "stream_board_health")
 
 
-def test_expiries(rough_ride, inputs):
-    result = rough_ride(monitors.track_sightings, OFFERS)
+def test_expiries(after_crashes, inputs):
+    result = after_crashes("sightings")
     assert_as_stated(monitors.expiries(result), inputs, "stream_posting_expiry")
 
 
-def test_reviews(rough_ride, inputs):
-    result = rough_ride(feedback.import_reviews, schemas.REVIEW_FILES)
+def test_reviews(after_crashes, inputs):
+    result = after_crashes("reviews")
     scores = result.read(schemas.ASSESSMENTS).where("position_id IS NOT NULL")
     assert_as_stated(scores, inputs, "review_import")
 
 
-def test_rejections(rough_ride, inputs):
-    result = rough_ride(feedback.apply_rejections, schemas.REJECTION_REQUESTS)
+def test_rejections(after_crashes, inputs):
+    result = after_crashes("rejections")
     history = with_origin(result.read(schemas.APPLICATIONS, bookkeeping=True))
     assert_as_stated(history, inputs, "stream_rejections")
 
 
-def test_pages(spark, rough_ride, inputs):
-    bronze = rough_ride(pages.ingest_continuously, BOARD_PAGES).read(POSITIONS)
+def test_pages(spark, after_crashes, inputs):
+    bronze = after_crashes("pages").read(POSITIONS)
     at_once = loading.board_ingest(spark, inputs)
     assert_same_rows(bronze.drop("position_id"), at_once.drop("position_id"))
 
 
-def test_fetch_times(spark, rough_ride, inputs):
-    result = rough_ride(pages.watch_detail_fetches, BOARD_PAGES)
+def test_fetch_times(spark, after_crashes, inputs):
+    result = after_crashes("fetches")
     assert_same_rows(result.read(schemas.CARD_DETAILS), streams.stream_card_details(spark, inputs))
 
 
