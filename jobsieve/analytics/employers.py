@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from jobsieve.operators.companies import employer_counts, with_name_key
@@ -81,7 +81,8 @@ def match_suggestions(positions: DataFrame, companies: DataFrame) -> DataFrame:
         .groupBy("remainder", "one", "two")
         .agg(F.min("company_id").alias("company_id"))
     )
-    met = _remainders(unknown).join(indexed, "remainder")
+    # Spark takes exploded rows to be no larger than their source, and would broadcast them.
+    met = _remainders(unknown).join(indexed.hint("merge"), "remainder")
     candidates = met.select("handle", "company_id").distinct()
     named = lookup_join(
         candidates, assessed.selectExpr("company_id", "name_key AS company"), "company_id", "inner"
@@ -111,16 +112,13 @@ def alias_groups(positions: DataFrame) -> DataFrame:
     )
     patterns = (
         spread(names)
-        .selectExpr("a", "name_key", "explode(sequence(0, length(name_key))) AS kept")
-        .selectExpr(
-            "a",
-            """explode(array(
-                array(left(name_key, kept), substr(name_key, kept + 1)),
-                array(left(name_key, kept), substr(name_key, kept + 2)))) AS pattern""",
-        )
+        .withColumn("kept", F.expr("explode(sequence(0, length(name_key)))"))
+        .withColumn("skipped", F.expr("explode(array(0, 1))"))
+        .selectExpr("a", "left(name_key, kept) head", "substr(name_key, kept + skipped + 1) tail")
     )
-    shared = patterns.groupBy("pattern").agg(F.min("a").alias("b"), F.max("a").alias("other"))
-    links = patterns.join(shared.where("b < other"), "pattern")
+    # The alphabet bounds the names that fit one pattern. Its hash only makes the sort fast.
+    same_pattern = Window.partitionBy(F.xxhash64("head", "tail"), "head", "tail")
+    links = patterns.withColumn("b", F.min("a").over(same_pattern))
 
     grouped = with_component(names, "a", connected_components(links))
     groups = grouped.groupBy("component").agg(

@@ -57,7 +57,8 @@ def _through_subsets(sets: DataFrame) -> DataFrame:
     )
     liked = subsets.where("liked")
     smallest = liked.groupBy("subset").agg(F.min(F.struct("size", "id")).alias("other"))
-    met = lookup_join(subsets.where("NOT liked"), smallest, "subset", "inner")
+    # Spark takes exploded rows to be no larger than their source, and would broadcast them.
+    met = lookup_join(subsets.where("NOT liked"), smallest.hint("merge"), "subset", "inner")
     similarity = "bit_count(mask) / (size + other.size - bit_count(mask)) AS similarity"
     return met.selectExpr("id", "other.id AS match_id", similarity)
 

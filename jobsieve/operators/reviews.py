@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions import csv_text
 from jobsieve.functions.binding import sql_text
-from jobsieve.operators.skew import lookup_join
+from jobsieve.operators.skew import lookup_join, rows_for
 from jobsieve.schemas import NUMBER, SHEET_RECORD
 
 # Why a sheet is refused. When several apply, the first is reported.
@@ -84,7 +84,8 @@ def refused_sheets(scores: DataFrame, positions: DataFrame) -> DataFrame:
     """The sheets that cannot be imported, with ``verdict`` and ``first_bad_record``."""
     where = ("sheet_name", "record_no")
     sound = scores.where("fault IS NULL")
-    unknown = lookup_join(sound, positions.select("position_id"), "position_id", "left_anti")
+    known = rows_for(sound, positions.select("position_id"), "position_id")
+    unknown = lookup_join(sound, known, "position_id", "left_anti")
     # Spark keeps two rows per group ahead of the shuffle, however often an id is repeated.
     mention = F.row_number().over(
         Window.partitionBy("sheet_name", "position_id").orderBy("record_no")

@@ -26,6 +26,15 @@ def lookup_join(
     return rows.join(lookup.withColumns(restated), keys, how).withColumns(restated)
 
 
+def rows_for(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows of a large ``table`` whose ``key`` occurs in ``batch``.
+
+    Joining a batch to these instead of to the table matters for outer and anti joins, in which
+    Spark cannot broadcast the batch and would shuffle the whole table for it.
+    """
+    return lookup_join(table, batch.select(key).distinct(), key, "left_semi").select(*table.columns)
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, on: str, spread_by: str, salts: int = 32
 ) -> DataFrame:
@@ -34,19 +43,20 @@ def salted_join(
     Spark judges skew by the input and would miss it. Each key is spread over ``salts`` tasks by
     the left column ``spread_by``; ``right``, the smaller side, is copied to all of them.
     """
-    spread = left.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    salted = left.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return lookup_join(spread, copied, [on, "_salt"], "inner").drop("_salt")
+    keys = [on, "_salt"]
+    return spread(salted, *keys).join(copied.hint("merge"), keys).drop("_salt")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out over all cores before a step that costs far more than reading them.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out over all cores, by ``keys`` if given, before a step that multiplies them.
 
-    Spark sizes tasks by their input, which says little about a step that multiplies its rows.
+    Spark sizes tasks by their input, and would otherwise merge them into too few.
     """
     spark = rows.sparkSession
     shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_tasks))
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_tasks), *keys)
 
 
 def fill_cores(rows: DataFrame) -> DataFrame:

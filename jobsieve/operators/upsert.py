@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +24,8 @@ def upsert_positions(
     seen = materialize(summarize_sightings(valid_offers(offers)).drop("first_sighting"))
     if run_date is not None:
         seen = seen.withColumn("date_registered", F.lit(run_date))
-    return redate(positions, seen).unionByName(
-        new_postings(positions, seen), allowMissingColumns=True
-    )
+    added = with_new_ids(seen.join(positions, "url", "left_anti"), positions)
+    return redate(positions, seen).unionByName(added, allowMissingColumns=True)
 
 
 def summarize_sightings(offers: DataFrame, fields: Sequence[str] = CONTENT_FIELDS) -> DataFrame:
@@ -49,12 +47,17 @@ def redate(positions: DataFrame, seen: DataFrame) -> DataFrame:
     return moved.select(*positions.columns)
 
 
-def new_postings(positions: DataFrame, seen: DataFrame, ids_above: int = 0) -> DataFrame:
-    """The addresses that bronze lacks, each with a fresh id."""
-    unknown = seen.join(positions, "url", "left_anti")
+def with_new_ids(unknown: DataFrame, positions: DataFrame, ids_above: int = 0) -> DataFrame:
+    """Give the addresses that bronze lacks a ``position_id`` each."""
     return assign_ids(unknown, positions, "position_id", ["url"], FIRST_POSITION_ID, ids_above)
 
 
+def stored_postings(positions: DataFrame, seen: DataFrame) -> DataFrame:
+    """Fetch the bronze rows of the addresses seen in one scan; later steps cost only their size."""
+    # They come from every task of the scan, and each would otherwise leave a small file.
+    return materialize(positions.join(seen, "url", "left_semi").hint("rebalance", "url"))
+
+
 def changed_postings(
     positions: DataFrame, seen: DataFrame, *, revise: bool = False, ids_above: int = 0
 ) -> DataFrame:
@@ -64,29 +67,20 @@ def changed_postings(
     been the first gives way to the earlier offer and loses its tags. That makes the outcome
     independent of the order of delivery. Rows that remember none keep their content.
     """
-    added = new_postings(positions, seen, ids_above)
-    # Each join takes only a few columns from its other side, which Spark can then broadcast.
-    timing = seen.select("url", F.struct("date_registered", "first_sighting").alias("seen"))
-    redated = (
-        positions.join(timing, "url")
-        .where("date_registered IS NULL OR date_registered < seen.date_registered")
-        .withColumn("date_registered", F.col("seen.date_registered"))
-    )
-    if revise:
-        unrevised = "first_sighting IS NULL OR first_sighting <= seen.first_sighting"
-        parts = [redated.where(unrevised).drop("seen"), _revised(positions, seen), added]
-    else:
-        parts = [redated.drop("seen"), added.drop("first_sighting")]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-
-
-def _revised(positions: DataFrame, seen: DataFrame) -> DataFrame:
-    stored = positions.selectExpr(
-        "url", "position_id", "company_id", "struct(date_registered, first_sighting) AS stored"
-    )
-    return (
-        seen.join(stored, "url")
-        .where("first_sighting < stored.first_sighting")
-        .withColumn("date_registered", F.greatest("date_registered", "stored.date_registered"))
-        .drop("stored")
+    known = stored_postings(positions, seen)
+    added = with_new_ids(seen.join(known, "url", "left_anti"), positions, ids_above)
+
+    revised = ["first_sighting", *CONTENT_FIELDS] if revise else []
+    earlier = "seen.first_sighting < first_sighting" if revise else "false"
+    updates = {
+        "date_registered": "greatest(date_registered, seen.date_registered)",
+        "k_words_desc": f"if({earlier}, NULL, k_words_desc)",
+        **{name: f"if({earlier}, seen.{name}, {name})" for name in revised},
+    }
+    updated = (
+        known.join(seen.select("url", F.struct("date_registered", *revised).alias("seen")), "url")
+        .where(f"date_registered IS NULL OR date_registered < seen.date_registered OR {earlier}")
+        .selectExpr(*(f"{updates.get(name, name)} AS {name}" for name in positions.columns))
     )
+    remembered = added if revise else added.drop("first_sighting")
+    return updated.unionByName(remembered, allowMissingColumns=True)

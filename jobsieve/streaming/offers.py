@@ -12,7 +12,7 @@ from jobsieve.functions.binding import once
 from jobsieve.functions.postings import NO_TAGS, keyword_tags
 from jobsieve.operators import layers
 from jobsieve.operators.dedupe import HAS_JOB, keepers
-from jobsieve.operators.skew import lookup_join
+from jobsieve.operators.skew import lookup_join, rows_for
 from jobsieve.operators.validation import valid_offers
 from jobsieve.plans.ingest import merge_offers
 from jobsieve.schemas import (
@@ -87,7 +87,8 @@ def merge_alerts(transaction: Transaction, offers: DataFrame) -> None:
     tagged = allowed.withColumn("k_words_desc", once(keyword_tags("description")))
     wanted = tagged.where(F.col("k_words_desc") != NO_TAGS)
     earliest = F.min(F.struct("fetched_at", "title", "k_words_desc")).alias("offer")
-    known = transaction.read(POSITIONS).select("url").union(transaction.read(ALERTS).select("url"))
+    stored, alerted = (transaction.read(table).select("url") for table in (POSITIONS, ALERTS))
+    known = rows_for(offers, stored.union(alerted), "url")
     fresh = wanted.groupBy("url").agg(earliest).join(known, "url", "left_anti")
     transaction.append(ALERTS, fresh.select("url", "offer.*"))
 

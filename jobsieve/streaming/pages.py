@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from jobsieve.operators import extraction
 from jobsieve.operators.boards import ACTIVE_BOARDS, ALL_BOARDS, Board
 from jobsieve.operators.ordered import OrderedGroups
-from jobsieve.operators.skew import fill_cores, lookup_join
-from jobsieve.operators.upsert import new_postings, summarize_sightings
+from jobsieve.operators.skew import fill_cores, lookup_join, rows_for
+from jobsieve.operators.upsert import stored_postings, summarize_sightings, with_new_ids
 from jobsieve.operators.validation import split_invalid
 from jobsieve.plans.ingest import HIGHEST_RETIRED_ID, checked_cards, quarantine
 from jobsieve.schemas import (
@@ -24,7 +24,6 @@ from jobsieve.schemas import (
     LISTED_CARDS,
     POSITIONS,
     SIGHTING,
-    Table,
 )
 from jobsieve.session import side_by_side
 from jobsieve.sources.scratch import materialize
@@ -58,18 +57,15 @@ def merge_pages(
 
     Each page is parsed once. Only the addresses in the batch are joined and written again.
     """
-    spark, pages = pages.sparkSession, fill_cores(pages)
-    parsed = extraction.latest_per_url(extraction.parse_details(pages, boards))
+    spark = pages.sparkSession
     cards, details = side_by_side(
         spark,
-        lambda: _append_unseen(transaction, LISTED_CARDS, checked_cards(pages, boards), SIGHTING),
-        lambda: _append_unseen(transaction, DETAIL_FIELDS, parsed, ("url", "captured_at")),
-    )
-    touched = cards.select("url").union(details.select("url")).distinct()
-    their_cards, their_details = (
-        lookup_join(transaction.read(table), touched, "url", "left_semi")
-        for table in (LISTED_CARDS, DETAIL_FIELDS)
+        lambda: _keep_new_cards(transaction, pages, boards),
+        lambda: _keep_new_details(transaction, pages, boards),
     )
+    touched = cards.select("url").union(details.select("url"))
+    their_cards = rows_for(touched, transaction.read(LISTED_CARDS), "url")
+    their_details = rows_for(touched, transaction.read(DETAIL_FIELDS), "url")
     offers = materialize(
         extraction.attach_details(
             their_cards.unionByName(cards.where("url IS NULL")),
@@ -89,8 +85,11 @@ def merge_fetch_times(
     transaction: Transaction, pages: DataFrame, boards: Sequence[Board] = ALL_BOARDS
 ) -> None:
     """Find the next detail capture for the batch's cards and for the cards its captures reach."""
-    fetched = extraction.fetched_details(pages).select(*DETAIL_CAPTURES.columns).distinct()
-    captures = _append_unseen(transaction, DETAIL_CAPTURES, fetched, DETAIL_CAPTURES.columns)
+    fetched = extraction.fetched_details(pages).select(*DETAIL_CAPTURES.columns)
+    known = rows_for(pages, transaction.read(DETAIL_CAPTURES), "fetched_at")
+    unseen = fetched.distinct().join(known, DETAIL_CAPTURES.columns, "left_anti")
+    captures = transaction.append(DETAIL_CAPTURES, unseen)
+
     in_reach = captures.selectExpr("url", f"explode(array({_HOUR} - 1, {_HOUR})) AS hour")
     stored = transaction.read(CARD_DETAILS).withColumn("hour", F.expr(_HOUR))
     reached = lookup_join(stored, in_reach.distinct(), ["url", "hour"], "left_semi")
@@ -100,9 +99,7 @@ def merge_fetch_times(
         listed.where("url IS NOT NULL").select(*card).union(reached.select(*card)).distinct()
     )
 
-    their_captures = lookup_join(
-        transaction.read(DETAIL_CAPTURES), cards.select("url").distinct(), "url", "left_semi"
-    )
+    their_captures = rows_for(cards, transaction.read(DETAIL_CAPTURES), "url")
     # At equal times a card, whose `captured_at` is null, sorts before the capture that serves it.
     timeline = OrderedGroups.of(
         cards.unionByName(
@@ -117,11 +114,21 @@ def merge_fetch_times(
     transaction.upsert(CARD_DETAILS, served.withColumn("detail_fetched_at", in_time))
 
 
-def _append_unseen(
-    transaction: Transaction, table: Table, rows: DataFrame, identity: Sequence[str]
+def _keep_new_cards(
+    transaction: Transaction, pages: DataFrame, boards: Sequence[Board]
+) -> DataFrame:
+    cards = checked_cards(fill_cores(pages), boards)
+    known = rows_for(pages, transaction.read(LISTED_CARDS), "fetched_at")
+    return transaction.append(LISTED_CARDS, cards.join(known, list(SIGHTING), "left_anti"))
+
+
+def _keep_new_details(
+    transaction: Transaction, pages: DataFrame, boards: Sequence[Board]
 ) -> DataFrame:
-    unseen = rows.join(transaction.read(table), list(identity), "left_anti")
-    return transaction.append(table, unseen)
+    details = extraction.latest_per_url(extraction.parse_details(fill_cores(pages), boards))
+    known = rows_for(pages, transaction.read(DETAIL_FIELDS), "url")
+    unseen = details.join(known, ["url", "captured_at"], "left_anti")
+    return transaction.append(DETAIL_FIELDS, unseen)
 
 
 def _rebuild_postings(transaction: Transaction, offers: DataFrame, valid: DataFrame) -> None:
@@ -134,13 +141,14 @@ def _rebuild_postings(transaction: Transaction, offers: DataFrame, valid: DataFr
     listed = offers.groupBy("url").agg(F.max("fetched_at").cast("date").alias("last_listed"))
     summary = materialize(listed.join(summarize_sightings(valid), "url", "left"))
     bronze = transaction.read(POSITIONS, bookkeeping=True)
-    updated, removed = _rebuild_known(bronze, summary)
+    known = stored_postings(bronze, summary)
+    updated, removed = _rebuild_known(known, summary)
 
     retired = transaction.notes.get(HIGHEST_RETIRED_ID, 0)
     loadable = summary.where("date_registered IS NOT NULL").drop("first_sighting", "last_listed")
     added, (highest_removed,) = side_by_side(
         offers.sparkSession,
-        lambda: new_postings(bronze, loadable, retired),
+        lambda: with_new_ids(loadable.join(known, "url", "left_anti"), bronze, retired),
         removed.agg(F.max("position_id")).first,
     )
     added = added.withColumn("before_listing", F.expr("struct(false AS stored, date(NULL) AS day)"))

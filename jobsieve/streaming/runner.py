@@ -20,6 +20,8 @@ from jobsieve.sources.store import CommitConflict, Snapshot, Store, Transaction
 
 log = logging.getLogger(__name__)
 
+_ROWS_WORTH_A_TASK = 10_000
+
 
 def read_deliveries(
     spark: SparkSession,
@@ -43,8 +45,11 @@ def replay(snapshot: Snapshot, table: Table, batches: int = 3) -> DataFrame:
     if len(folders["base"]) == 1 and not folders["changes"] and len(rows.inputFiles()) >= batches:
         folder = folders["base"][0]
     else:
+        per_batch = math.ceil(rows.count() / batches)
+        per_core = math.ceil(per_batch / spark.sparkContext.defaultParallelism)
+        per_file = min(per_batch, max(per_core, _ROWS_WORTH_A_TASK))
         folder = scratch_path(spark, "deliveries")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        rows.write.option("maxRecordsPerFile", per_file).parquet(folder)
         rows = spark.read.schema(table.ddl).parquet(folder)
     return read_deliveries(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
 

@@ -40,7 +40,7 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(lopsided, settings)
     assert largest_share(split.where("id <= total"), F.spark_partition_id()) < 0.1
 
 
-def test_a_salted_join_spreads_the_output_of_one_key(spark, many_tasks):
+def test_a_salted_join_spreads_the_output_of_one_key(spark):
     left = spark.range(200).selectExpr("id", "0 AS key")
     right = spark.range(20).selectExpr("id AS other", "id % 2 AS key")
     joined = salted_join(left, right, "key", spread_by="id")

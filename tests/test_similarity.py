@@ -3,6 +3,7 @@
 import random
 import re
 from collections import defaultdict
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,7 +77,7 @@ def check_recommendations(rows, folder):
         skills[row["position_id"]].add(row["skill"])
     score = {row["position_id"]: row["value"] for row in read_rows(folder, ASSESSMENTS)}
     seen = {row["position_id"]: row["date_registered"] for row in read_rows(folder, POSITIONS)}
-    latest = max(filter(None, seen.values()), default=None)
+    latest = max(filter(None, seen.values()), default=date.min)
     liked = [number for number in skills if (score.get(number) or 0) >= 4]
     targets = [number for number in skills if seen[number] == latest and score.get(number) is None]
 
