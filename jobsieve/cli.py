@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from jobsieve import schemas
 from jobsieve.operators import dedupe
+from jobsieve.operators.constraints import require_key
 from jobsieve.plans import catalog, daily, ingest, refresh, rejections, review
 from jobsieve.queries import all_queries
 from jobsieve.session import build_session
@@ -32,6 +33,11 @@ STREAMS = {
     "rejections": (feedback.apply_rejections, schemas.REJECTION_REQUESTS),
 }
 
+HAND_KEPT = {
+    name: schemas.TABLES[name]
+    for name in ("companies", "applications", "translation_rules", "filter_rules")
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -85,16 +91,34 @@ def _import_sheets(args: argparse.Namespace) -> None:
 
 
 def _reject(args: argparse.Namespace) -> None:
+    """Record that the application for one posting was rejected today."""
+    rejections.reject_posting(
+        _store(args), args.position_id, args.comment, only_newly_closed=args.only_newly_closed
+    )
+
+
+def _load_rejections(args: argparse.Namespace) -> None:
     """Apply Parquet files of rejection requests to the application history."""
     requests = _parquet(args.path, schemas.REJECTION_REQUESTS)
     rejections.record_rejections(_store(args), requests, only_newly_closed=args.only_newly_closed)
 
 
+def _put(args: argparse.Namespace) -> None:
+    """Insert or change rows of a hand-kept table from Parquet files, by their id."""
+    table = HAND_KEPT[args.table]
+    with _store(args).transaction() as transaction:
+        write = transaction.replace if args.replace else transaction.upsert
+        require_key(write(table, _parquet(args.path, table)), table.key)
+
+
 def _stream(args: argparse.Namespace) -> None:
     """Feed a streaming job the files that land in a folder."""
     job, table = STREAMS[args.job]
-    store = _store(args)
-    rows = runner.read_deliveries(store.spark, args.path, table, args.files_per_batch, args.format)
+    store, batch_size = _store(args), args.files_per_batch
+    if table is schemas.REVIEW_FILES:
+        rows = read_returned_files(store.spark, args.path, batch_size)
+    else:
+        rows = runner.read_deliveries(store.spark, args.path, table, batch_size, args.format)
     job(store, rows, args.every).awaitTermination()
 
 
@@ -134,6 +158,10 @@ def _parser() -> argparse.ArgumentParser:
     dated.add_argument("--date", type=date.fromisoformat, help="the day that names the sheet")
     fed = argparse.ArgumentParser(add_help=False, parents=[job])
     fed.add_argument("--from", dest="path", required=True, help="where the incoming files lie")
+    rejecting = argparse.ArgumentParser(add_help=False)
+    rejecting.add_argument(
+        "--only-newly-closed", action="store_true", help="reject only the statuses still open"
+    )
     report = argparse.ArgumentParser(add_help=False, parents=[stored])
     report.add_argument("--output", help="a new folder to write the result to, as Parquet")
     report.add_argument("--show", type=int, default=20, help="rows to print without --output")
@@ -153,12 +181,18 @@ def _parser() -> argparse.ArgumentParser:
     command(_refresh, job).add_argument(
         "--keep-newest", action="store_true", help="of duplicates, keep the one seen last"
     )
-    command(_reject, fed).add_argument(
-        "--only-newly-closed", action="store_true", help="reject only the statuses still open"
-    )
+    command(_load_rejections, fed, rejecting)
+    reject = command(_reject, job, rejecting)
+    reject.add_argument("position_id", type=int)
+    reject.add_argument("comment", nargs="?")
+    put = command(_put, fed)
+    put.add_argument("table", choices=HAND_KEPT)
+    put.add_argument("--replace", action="store_true", help="drop the rows that are not given")
     stream = command(_stream, fed)
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--format", choices=("parquet", "json"), default="parquet")
+    stream.add_argument(
+        "--format", choices=("parquet", "json"), default="parquet", help="reviews are always CSV"
+    )
     stream.add_argument("--files-per-batch", type=int, default=1000)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     sql = command(_sql, report)

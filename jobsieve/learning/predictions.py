@@ -13,8 +13,8 @@ from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from jobsieve.functions.postings import seniority_by_words, starting_pay
@@ -50,15 +50,9 @@ def predict_scores(positions: DataFrame, assessments: DataFrame) -> Fitted:
     """Predict the score that each posting would be given."""
     scores = assessments.selectExpr("position_id", "value AS label")
     postings = with_split(fill_cores(positions).join(scores, "position_id", "left"))
-    fitted, summary = _regress(postings, CONTENT_FIELDS, {"score": F.col("label")})
+    fitted, means = _regress(postings, CONTENT_FIELDS, {"score": F.col("label")})
     prediction = F.coalesce("score", F.lit(UNINFORMED_SCORE))
-    measures = {
-        name: F.sqrt(F.avg((guess - F.col("label")) ** 2))
-        for name, guess in (
-            ("rmse", F.col("prediction")),
-            ("rmse_of_train_mean", F.lit(summary["score"].mean)),
-        )
-    }
+    measures = {"rmse": _rmse(F.col("prediction")), "rmse_of_train_mean": _rmse(means["score"])}
     return _evaluate("Scores", fitted.withColumn("prediction", F.round(prediction, 4)), measures)
 
 
@@ -69,10 +63,7 @@ def estimate_pay(positions: DataFrame) -> Fitted:
     fitted, _ = _regress(postings, fields, {"log_pay": F.log("label")})
     prediction = F.coalesce(F.exp("log_pay"), F.lit(UNINFORMED_PAY))
     (median,) = postings.where("split = 'train'").agg(F.median("label")).first()
-    measures = {
-        name: F.avg(F.abs(guess - F.col("label")))
-        for name, guess in (("mae", F.col("prediction")), ("mae_of_train_median", F.lit(median)))
-    }
+    measures = {"mae": _mae(F.col("prediction")), "mae_of_train_median": _mae(median)}
     return _evaluate("Pay", fitted.withColumn("prediction", F.round(prediction)), measures)
 
 
@@ -81,20 +72,17 @@ def classify_seniority(silver: DataFrame) -> Fitted:
     stated = F.when(F.col("experience").isin(*LEVELS), F.col("experience"))
     postings = with_split(fill_cores(silver).withColumn("label", stated))
     targets = {level: F.col("label") == level for level in LEVELS}
-    fitted, summary = _regress(postings, ["title", "description"], targets)
+    fitted, means = _regress(postings, ["title", "description"], targets)
     ranked = (F.struct(F.col(level).alias("fit"), F.lit(level).alias("level")) for level in LEVELS)
     guesses = {
         "prediction": F.greatest(*ranked)["level"],
         "by_words": F.when(F.col("split") == "test", seniority_by_words("title", "description")),
     }
-    commonest = max(LEVELS, key=lambda level: summary[level].mean or 0)
+    commonest = max(LEVELS, key=lambda level: means[level] or 0)
     measures = {
-        name: F.avg((guess == F.col("label")).cast("int"))
-        for name, guess in (
-            ("accuracy", F.col("prediction")),
-            ("accuracy_of_commonest_level", F.lit(commonest)),
-            ("accuracy_of_word_rule", F.col("by_words")),
-        )
+        "accuracy": _accuracy(F.col("prediction")),
+        "accuracy_of_commonest_level": _accuracy(commonest),
+        "accuracy_of_word_rule": _accuracy(F.col("by_words")),
     }
     return _evaluate("Seniority", fitted.withColumns(guesses), measures, "by_words")
 
@@ -113,55 +101,54 @@ def with_split(postings: DataFrame) -> DataFrame:
     return postings.withColumn("split", split)
 
 
-def _regress(postings: DataFrame, fields: Sequence[str], targets: Mapping[str, Column]):
+def _regress(
+    postings: DataFrame, fields: Sequence[str], targets: Mapping[str, Column]
+) -> tuple[DataFrame, dict[str, float | None]]:
     """Fit each target on the training rows and add its prediction under the target's name.
 
     Predictions stay within the range seen in training, and are null if there was none. The second
-    result holds each target's ``mean`` there.
+    result is each target's mean there.
     """
+    spark = postings.sparkSession
     worded = postings.withColumn("words", field_words(fields))
-    train = materialize(
-        worded.where("split = 'train'").select(
-            "words", *(targets[name].cast("double").alias(f"true_{name}") for name in targets)
-        )
-    )
+    labels = (target.cast("double").alias(name) for name, target in targets.items())
+    train = materialize(worded.where("split = 'train'").select("words", *labels))
     described = (
-        f"""struct(count(*) AS rows, min(true_{name}) AS low, max(true_{name}) AS high,
-            avg(true_{name}) AS mean, stddev_pop(true_{name}) AS deviation) AS {name}"""
+        f"""struct(count(*) AS rows, min({name}) AS low, max({name}) AS high,
+            avg({name}) AS mean, stddev_pop({name}) AS deviation) AS {name}"""
         for name in targets
     )
-    spark = postings.sparkSession
-    summary, vectorizer = side_by_side(
+    seen, vectorizer = side_by_side(
         spark,
         train.selectExpr(*described).first,
         lambda: fit_vectorizer(train, "words", VOCABULARY_SIZE),
     )
 
-    def fit(name: str):
-        seen = summary[name]
-        if seen.low == seen.high:
-            return None
-        # Spark averages the loss and divides the penalty by the label's deviation.
-        return LinearRegression(
-            labelCol=f"true_{name}",
-            predictionCol=name,
-            solver="normal",
-            standardization=False,
-            regParam=SHRINKAGE * seen.deviation / seen.rows,
-        ).fit(vectors)
-
     vectors = vectorizer.transform(train).drop("words").persist()
     try:
-        models = side_by_side(spark, *(partial(fit, name) for name in targets))
+        fits = [partial(_fit_ridge, vectors, name, seen[name]) for name in targets]
+        models = side_by_side(spark, *fits)
     finally:
         vectors.unpersist()
 
     fitted = vectorizer.transform(worded)
     for name, model in zip(targets, models):
-        low, high = (F.lit(end).cast("double") for end in (summary[name].low, summary[name].high))
+        low, high = F.lit(seen[name].low).cast("double"), F.lit(seen[name].high).cast("double")
         fitted = model.transform(fitted) if model else fitted.withColumn(name, low)
         fitted = fitted.withColumn(name, F.least(F.greatest(name, low), high))
-    return fitted, summary
+    return fitted, {name: seen[name].mean for name in targets}
+
+
+def _fit_ridge(vectors: DataFrame, target: str, seen: Row) -> LinearRegressionModel | None:
+    """A model of the target; none if it never varies."""
+    if seen.low == seen.high:
+        return None
+    # Spark averages the loss and divides the penalty by the label's deviation.
+    penalty = SHRINKAGE * seen.deviation / seen.rows
+    learner = LinearRegression(
+        predictionCol=target, solver="normal", standardization=False, regParam=penalty
+    )
+    return learner.fit(vectors.select("features", F.col(target).alias("label")))
 
 
 def _evaluate(what: str, fitted: DataFrame, measures: Mapping[str, Column], *also: str) -> Fitted:
@@ -170,3 +157,15 @@ def _evaluate(what: str, fitted: DataFrame, measures: Mapping[str, Column], *als
     report = held_out.agg(*(measures[name].alias(name) for name in measures)).first().asDict()
     log.info("%s on the held-out postings: %s", what, report)
     return Fitted(predictions.drop(*also), report)
+
+
+def _rmse(guess: Column | float | None) -> Column:
+    return F.sqrt(F.avg((F.col("label") - guess) ** 2))
+
+
+def _mae(guess: Column | float | None) -> Column:
+    return F.avg(F.abs(F.col("label") - guess))
+
+
+def _accuracy(guess: Column | str) -> Column:
+    return F.avg((F.col("label") == guess).cast("int"))

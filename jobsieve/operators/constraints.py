@@ -43,6 +43,13 @@ CONSTRAINTS = (
 )
 
 
+def require_key(rows: DataFrame, key: Sequence[str]) -> None:
+    """Raise ``ValueError`` if a row's key is null or repeated."""
+    broken = " OR ".join(["count > 1", *(f"{name} IS NULL" for name in key)])
+    if example := rows.groupBy(*key).count().where(broken).first():
+        raise ValueError(f"a key is null or repeated: {example.asDict()}")
+
+
 def check_constraints(
     tables: Mapping[str, DataFrame], constraints: Sequence[Constraint] = CONSTRAINTS
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # By default Spark does not cut files into smaller parts than this.
@@ -43,10 +43,15 @@ def salted_join(
     Spark judges skew by the input and would miss it. Each key is spread over ``salts`` tasks by
     the left column ``spread_by``; ``right``, the smaller side, is copied to all of them.
     """
-    salted = left.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    keys = [on, "_salt"]
-    return spread(salted, *keys).join(copied.hint("merge"), keys).drop("_salt")
+
+    # Key and salt form one string, since a cast or any other rewrite would undo the spreading.
+    def lane(salt: Column) -> Column:
+        return F.concat(F.col(on).cast("string"), F.lit("#"), salt.cast("string"))
+
+    salted = left.withColumn("_lane", lane(F.pmod(F.hash(spread_by), F.lit(salts))))
+    every_lane = F.transform(F.sequence(F.lit(0), F.lit(salts - 1)), lane)
+    copied = right.withColumn("_lane", F.explode(every_lane)).drop(on)
+    return spread(salted, "_lane").join(copied.hint("merge"), "_lane").drop("_lane")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

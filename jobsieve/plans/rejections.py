@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobsieve.operators.applications import rejection_changes
 from jobsieve.schemas import APPLICATIONS, APPLIED_REQUESTS
@@ -17,6 +18,20 @@ def record_rejections(
         merge_requests(transaction, requests, only_newly_closed=only_newly_closed)
 
 
+def reject_posting(
+    store: Store, position_id: int, comment: str | None = None, *, only_newly_closed: bool = False
+) -> None:
+    """Record one rejection as of today. Its request gets a negative id, apart from those fed in."""
+    with store.transaction() as transaction:
+        request = transaction.read(APPLIED_REQUESTS).agg(
+            F.expr("least(min(request_id), 0) - 1 AS request_id"),
+            F.lit(position_id).alias("position_id"),
+            F.lit(comment).alias("comment"),
+            F.localtimestamp().alias("requested_at"),
+        )
+        merge_requests(transaction, request, only_newly_closed=only_newly_closed)
+
+
 def merge_requests(
     transaction: Transaction, requests: DataFrame, *, only_newly_closed: bool = False
 ) -> None:

@@ -133,9 +133,11 @@ COMPANIES = Table(
     },
     key=("company_id",),
 )
-TRANSLATION_RULES = Table("translation_rules", {"id_": "bigint", **_text("pkey", "pvalue")})
+TRANSLATION_RULES = Table(
+    "translation_rules", {"id_": "bigint", **_text("pkey", "pvalue")}, key=("id_",)
+)
 FILTER_RULES = Table(
-    "filter_rules", {"id_": "bigint", **_text("pkey", "pvalue", "plogic", "pcolumn")}
+    "filter_rules", {"id_": "bigint", **_text("pkey", "pvalue", "plogic", "pcolumn")}, key=("id_",)
 )
 ASSESSMENTS = Table(
     "assessments",

@@ -17,6 +17,12 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# On a local disk Hadoop keeps a checksum beside each file, and would refuse one scored in place.
+_NO_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 
 def sheet_name(run_date: date) -> str:
     """The name of a day's sheet, such as ``data24_07_21``."""
@@ -35,9 +41,19 @@ def read_sheet(spark: SparkSession, folder: str) -> DataFrame:
     return reader.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(folder)
 
 
-def read_returned_files(spark: SparkSession, path: str) -> DataFrame:
-    """One ``review_files`` row per CSV file at or below a path, dated by its last change."""
-    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
+def read_returned_files(
+    spark: SparkSession, path: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """One ``review_files`` row per CSV file at or below a path, dated by its last change.
+
+    With ``files_per_batch`` the files are streamed as they land.
+    """
+    if files_per_batch is None:
+        reader = spark.read
+    else:
+        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.options(**_NO_LOCAL_CHECKSUMS, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    files = reader.text(path, wholetext=True)
     return files.selectExpr(
         "_metadata.file_path AS file_name",
         "convert_timezone('UTC', _metadata.file_modification_time) AS returned_at",

@@ -55,7 +55,8 @@ def merge_pages(
 ) -> None:
     """Keep a batch's parsed cards and details, and rebuild the postings that they belong to.
 
-    Each page is parsed once. Only the addresses in the batch are joined and written again.
+    Each page is parsed once, and only the addresses in the batch are joined and written again.
+    All past cards of an address are completed only if some have to go to the quarantine.
     """
     spark = pages.sparkSession
     cards, details = side_by_side(
@@ -64,20 +65,19 @@ def merge_pages(
         lambda: _keep_new_details(transaction, pages, boards),
     )
     touched = cards.select("url").union(details.select("url"))
-    their_cards = rows_for(touched, transaction.read(LISTED_CARDS), "url")
-    their_details = rows_for(touched, transaction.read(DETAIL_FIELDS), "url")
-    offers = materialize(
-        extraction.attach_details(
-            their_cards.unionByName(cards.where("url IS NULL")),
-            extraction.latest_per_url(their_details),
-            boards,
-        )
-    )
+    all_cards, all_details = transaction.read(LISTED_CARDS), transaction.read(DETAIL_FIELDS)
+
+    def complete(chosen: DataFrame, addresses: DataFrame) -> DataFrame:
+        latest = extraction.latest_per_url(rows_for(addresses, all_details, "url"))
+        return extraction.attach_details(chosen, latest, boards)
+
+    offers = materialize(complete(_first_and_last(rows_for(touched, all_cards, "url")), touched))
     valid, invalid = split_invalid(offers)
+    suspects = rows_for(invalid, all_cards, "url").unionByName(cards.where("url IS NULL"))
     side_by_side(
         spark,
         lambda: _rebuild_postings(transaction, offers, valid),
-        lambda: quarantine(transaction, invalid),
+        lambda: quarantine(transaction, split_invalid(complete(suspects, invalid))[1]),
     )
 
 
@@ -131,8 +131,16 @@ def _keep_new_details(
     return transaction.append(DETAIL_FIELDS, unseen)
 
 
+def _first_and_last(cards: DataFrame) -> DataFrame:
+    """Of the cards that show the same, the only two that can matter to bronze."""
+    shown = [name for name in cards.columns if name not in SIGHTING]
+    sighting = F.struct(*SIGHTING)
+    ends = F.array_distinct(F.array(F.min(sighting), F.max(sighting)))
+    return cards.groupBy(*shown).agg(ends.alias("ends")).select(*shown, F.inline("ends"))
+
+
 def _rebuild_postings(transaction: Transaction, offers: DataFrame, valid: DataFrame) -> None:
-    """Write the bronze rows of the addresses in ``offers``, which holds all of their sightings.
+    """Write the bronze rows of the addresses in ``offers``, which stands for all their sightings.
 
     A later detail page changes what earlier cards stand for, and can even make them invalid. So a
     row remembers in ``before_listing`` whether it was stored, and with which date, before this

@@ -1,11 +1,22 @@
 """A week of work from the command line, on one store."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from jobsieve.cli import main
 from jobsieve.queries import all_queries
-from jobsieve.schemas import OFFERS, POSITIONS
-from tests.support import arrow_table, moment, offer, read_rows, sheet_text, values
+from jobsieve.schemas import APPLICATIONS, ASSESSMENTS, OFFERS, POSITIONS
+from jobsieve.sources.store import open_tables
+from tests.support import (
+    arrow_table,
+    moment,
+    offer,
+    posting,
+    read_rows,
+    sheet_text,
+    values,
+    write_tables,
+)
 
 
 def test_jobs_and_reports_share_a_store(spark, small_dir, tmp_path, capsys):
@@ -37,6 +48,35 @@ def test_jobs_and_reports_share_a_store(spark, small_dir, tmp_path, capsys):
     assert "Dev" in capsys.readouterr().out
 
 
+def test_applications_are_entered_and_rejected_by_hand(spark, tmp_path):
+    store, sent = str(tmp_path / "store"), str(tmp_path / "sent.parquet")
+    application = {"sendout_id": 1000, "position_id": 7, "status": "applied"}
+    pq.write_table(arrow_table(APPLICATIONS, [application] * 2), sent)
+    with pytest.raises(ValueError, match="repeated"):
+        main(["put", "applications", "--store", store, "--from", sent])
+
+    pq.write_table(arrow_table(APPLICATIONS, [application]), sent)
+    assert main(["put", "applications", "--store", store, "--from", sent]) == 0
+    assert main(["reject", "7", "No reply", "--store", store]) == 0
+    assert main(["reject", "7", "--store", store]) == 0
+    history = open_tables(spark, store).read(APPLICATIONS)
+    assert values(history, "sendout_id", "status", "comments") == [
+        (1000, "applied", None),
+        (1001, "rejected", "No reply"),
+        (1002, "rejected", None),
+    ]
+
+
+def test_returned_sheets_are_streamed_from_their_folder(spark, tmp_path):
+    store = write_tables(tmp_path / "store", positions=[posting(1), posting(2)])
+    (tmp_path / "back").mkdir()
+    for number in (1, 2):
+        (tmp_path / "back" / f"{number}.csv").write_text(sheet_text((5, number)))
+        assert main(["stream", "reviews", "--store", store, "--from", str(tmp_path / "back")]) == 0
+    scores = open_tables(spark, store).read(ASSESSMENTS)
+    assert values(scores, "position_id", "value") == [(1, 5), (2, 5)]
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list-queries"]) == 0
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())

@@ -49,20 +49,19 @@ def hand_in(store, returned_at=moment(1), **texts):
     return values(store.read(ASSESSMENTS), "position_id", "value")
 
 
-def test_a_sheet_is_exported_scored_by_hand_and_imported(spark, store, tmp_path):
+def test_a_sheet_is_exported_scored_in_place_and_imported(spark, store):
     refresh.refresh(store)
     folder = review.export_sheet(store, day(21))
     assert values(read_sheet(spark, folder), "position_id", "company_name", "salary") == [
         (n, text, None) for n, text in enumerate(TEXTS, start=1)
     ]
 
-    (tmp_path / "back").mkdir()
     for part in Path(folder.removeprefix("file:")).glob("*.csv"):
         with open(part, newline="", encoding="utf-8") as exported:
             header, *records = csv.reader(exported)
-        with open(tmp_path / "back" / part.name, "w", newline="", encoding="utf-8-sig") as scored:
+        with open(part, "w", newline="", encoding="utf-8-sig") as scored:
             csv.writer(scored).writerows([header, *(["2.0", *record[1:]] for record in records)])
-    review.import_files(store, read_returned_files(spark, str(tmp_path / "back")))
+    review.import_files(store, read_returned_files(spark, folder))
 
     again = review.export_sheet(store, day(21))
     assert review.sheet_folder(store.snapshot(), day(21)) == again

@@ -11,6 +11,9 @@ from pyspark.errors import StreamingQueryException
 from jobsieve import schemas
 from jobsieve.cli import STREAMS
 from jobsieve.operators.applications import with_origin
+from jobsieve.operators.boards import ACTIVE_BOARDS
+from jobsieve.operators.extraction import extract_offers
+from jobsieve.operators.validation import split_invalid
 from jobsieve.plans import ingest
 from jobsieve.queries import loading, statement, streams
 from jobsieve.schemas import BOARD_PAGES, LIVE_SHORTLIST, OFFERS, POSITIONS, QUARANTINE
@@ -134,6 +137,14 @@ def test_pages(spark, after_crashes, inputs):
     assert_same_rows(bronze.drop("position_id"), at_once.drop("position_id"))
 
 
+def test_pages_quarantine_every_invalid_offer_once(after_crashes):
+    result = after_crashes("pages")
+    _, invalid = split_invalid(extract_offers(result.read(BOARD_PAGES), ACTIVE_BOARDS))
+    quarantined = values(result.read(QUARANTINE), *schemas.SIGHTING)
+    assert len(set(quarantined)) == len(quarantined)
+    assert set(quarantined) >= set(values(invalid, *schemas.SIGHTING)) > set()
+
+
 def test_fetch_times(spark, after_crashes, inputs):
     result = after_crashes("fetches")
     assert_same_rows(result.read(schemas.CARD_DETAILS), streams.stream_card_details(spark, inputs))
@@ -207,8 +218,9 @@ def test_a_later_detail_page_completes_or_withdraws_what_its_cards_loaded(spark,
     cards = "".join(
         f'<div item="[object Object]"><a href=/{to}></a></div>' for to in ("new", "known")
     )
-    assert bronze_after("listing", 5, cards, ["l"]) == [(1, "Stored", day(5)), (2, "", day(5))]
+    listed = bronze_after("listing", 5, cards, ["l/1", "l/2", "l/3"])
+    assert listed == [(1, "Stored", day(5)), (2, "", day(5))]
     assert after_details(6, "Dev") == [(1, "Stored", day(5)), (2, "Dev", day(5))]
     assert after_details(7, "x" * 501) == [(1, "Stored", day(1))]
-    assert values(store.read(QUARANTINE), "url") == [known, new]
+    assert values(store.read(QUARANTINE), "url") == [known] * 3 + [new] * 3
     assert after_details(8, "Back") == [(1, "Stored", day(5)), (3, "Back", day(5))]
