@@ -2,7 +2,7 @@
 
 Pages never leave the JVM. A regular expression cuts a page at the tags of one name, stepping over
 comments, scripts and quoted attribute values, and a fold pairs the start and end tags. All
-quantifiers are possessive or lazy, so the time is linear in the page even when it is broken.
+quantifiers are possessive or lazy, so a large or broken page cannot make a pattern backtrack.
 """
 
 from __future__ import annotations
@@ -19,10 +19,12 @@ from jobsieve.functions.binding import ColumnOrName, bind, sql_let, sql_text
 
 _NAME_END = r"(?=[\s/>])"
 _QUOTED = r""""[^"]*+"|'[^']*+'"""
+# The attributes and the closing '>' of a tag. Quotes count only after '='.
 _TAG_REST = rf"[^>=]*+(?:=\s*+(?:{_QUOTED})?+[^>=]*+)*+>?+"
 
 
 def _raw_content(tag: str) -> str:
+    """A pattern for the inside of a script or style, where only its own end tag is markup."""
     return rf"[^<]*+(?:<(?!/{tag}{_NAME_END})[^<]*+)*+"
 
 
@@ -44,10 +46,12 @@ _MARKUP = "|".join(
 
 
 def _anything_before(pattern: str) -> str:
+    """A pattern for text and whole pieces of markup, up to the next tag that fits ``pattern``."""
     return rf"[^<]*+(?:(?!{pattern})<(?:{_MARKUP}|)[^<]*+)*+"
 
 
 def _up_to_attribute(name: str) -> str:
+    """A pattern for a tag's other attributes, followed by this attribute's name."""
     wanted = rf"{re.escape(name)}(?=[\s/>=])"
     other = rf"(?!{wanted})[^\s/>=]++(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?+"
     return rf"(?:[\s/]++|{other})*+{wanted}"
@@ -147,26 +151,28 @@ def _paired_elements(selector: Selector, outermost: bool) -> str:
     start = sql_text(rf"(?is)\A{selector.start}")
     wanted = f"pieces[at - 1] RLIKE {start}"
     if outermost:
-        wanted += " AND forall(seen.open, head -> head = 0)"
-    # `open` is the stack of unclosed tags: the number of the piece for a match, 0 for the others.
+        wanted += " AND size(seen.open) = 0"
+    # `open` stacks the unclosed matches as [piece, depth]; `spans` holds [first piece, end piece].
+    none = "CAST(array() AS array<array<int>>)"
+    closes, ends_match = "startswith(pieces[at - 1], '</')", "get(seen.open, 0)[1] = seen.depth"
     spans = f"""
         aggregate(
             sequence(1, size(pieces)),
-            named_struct(
-                'open', CAST(array() AS array<int>), 'spans', CAST(array() AS array<array<int>>)),
-            (seen, at) -> if(
-                startswith(pieces[at - 1], '</'),
-                named_struct(
-                    'open', slice(seen.open, 2, size(seen.open)),
-                    'spans', if(
-                        get(seen.open, 0) > 0,
-                        concat(seen.spans, array(array(seen.open[0], at))),
-                        seen.spans)),
-                named_struct(
-                    'open', concat(array(if({wanted}, at, 0)), seen.open), 'spans', seen.spans)),
+            struct(0 AS depth, {none} AS open, {none} AS spans),
+            (seen, at) -> CASE
+                WHEN {closes} AND {ends_match} THEN struct(
+                    seen.depth - 1 AS depth,
+                    slice(seen.open, 2, size(seen.open)) AS open,
+                    concat(seen.spans, array(array(seen.open[0][0], at))) AS spans)
+                WHEN {closes} THEN struct(
+                    seen.depth - 1 AS depth, seen.open AS open, seen.spans AS spans)
+                WHEN {wanted} THEN struct(
+                    seen.depth + 1 AS depth,
+                    concat(array(array(at, seen.depth + 1)), seen.open) AS open,
+                    seen.spans AS spans)
+                ELSE struct(seen.depth + 1 AS depth, seen.open AS open, seen.spans AS spans) END,
             seen -> sort_array(concat(
-                seen.spans,
-                transform(array_remove(seen.open, 0), head -> array(head, size(pieces) + 1)))))"""
+                seen.spans, transform(seen.open, head -> array(head[0], size(pieces) + 1)))))"""
     joined = f"transform({spans}, s -> array_join(slice(pieces, s[0], s[1] - s[0]), ''))"
     return sql_let("pieces", f"regexp_extract_all(html, {sql_text(piece)}, 0)", joined)
 

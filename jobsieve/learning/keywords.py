@@ -43,7 +43,7 @@ GLOSSARY = {
 
 _SENTENCE_END = r"[.!?;](?=\s|$|'|\p{Lu}\p{Ll})|[\n•]|\['|', '|'\]"
 _ITEM_SEPARATOR = r"\s*,\s*(?:(?:and|or)\s+)?|\s+(?:and|or|i|oraz|lub|und|oder|sowie)\s+"
-_VENDOR = r"^(?:apache|microsoft|ms|google|amazon) (?=\S)"
+_PREFIX = r"^(?:apache|microsoft|ms|google|amazon) (?=\S)|^py(?=\w{5})"
 _SUFFIX = r" v?\d+(?:\.\d+)*$|(?<=\w)\.?js$"
 
 
@@ -170,8 +170,8 @@ def _topic(phrase: Column) -> Column:
 
 
 def _spelling(phrase: Column) -> Column:
-    """A phrase without vendor, version, punctuation and, after four letters, doubled letters."""
-    core = F.regexp_replace(phrase, f"{_VENDOR}|{_SUFFIX}", "")
+    """A phrase without prefix, version, punctuation and, after four letters, doubled letters."""
+    core = F.regexp_replace(phrase, f"{_PREFIX}|{_SUFFIX}", "")
     bare = F.regexp_replace(core, r"(?U)[^\w+#]", "")
     return F.regexp_replace(bare, r"(?<=.{4})(\p{L})\1", "$1")
 

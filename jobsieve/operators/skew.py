@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # By default Spark does not cut files into smaller parts than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
+_BYTES_WORTH_A_TASK = 32 * 2**10
 
 
 def lookup_join(
@@ -68,4 +69,7 @@ def fill_cores(rows: DataFrame) -> DataFrame:
     """Spread an input that is too small to give every core a task; leave a larger one alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(cores) if estimated_bytes < cores * _SMALLEST_SPLIT_BYTES else rows
+    tasks = min(cores, estimated_bytes // _BYTES_WORTH_A_TASK)
+    if tasks < 2 or estimated_bytes >= cores * _SMALLEST_SPLIT_BYTES:
+        return rows
+    return rows.repartition(tasks)

@@ -5,6 +5,7 @@ A batch costs in proportion to its own size: only the groups that it changes are
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,7 +39,7 @@ def watch_board_health(store: Store, offers: DataFrame, every: str | None = None
         ),
     )
     counts = (
-        facts.where("subject IS NOT NULL")
+        _thin_repeats(facts.where("subject IS NOT NULL"))
         .dropDuplicates(["source_name", "hour_start", "is_sighting", "subject"])
         .groupBy("source_name", "hour_start")
         .agg(
@@ -86,3 +87,14 @@ def expiries(snapshot: Snapshot) -> DataFrame:
     )
     silent_until = F.coalesce("back_at", days.agg(F.max("last_at")).scalar())
     return gaps.where(silent_until > F.expr(f"last_seen_at + {EXPIRY}"))
+
+
+def _thin_repeats(rows: DataFrame) -> DataFrame:
+    """Drop repeats within each Arrow batch, since a stream's deduplication shuffles every row."""
+
+    def distinct(batches):
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).select(batch.schema.names).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

@@ -92,11 +92,12 @@ def test_every_entity_decodes_as_in_the_standard_library(spark):
 
 
 @pytest.mark.parametrize(
-    "noise", ["<a ", '<a b="', "<!--", "<script>", "<p>text</p>", "<div></div>"]
+    "noise", ["<a ", '<a b="', "<!--", "<script>", "<p>text</p>", "<div></div>", "<div>"]
 )
 def test_a_huge_page_neither_overflows_the_stack_nor_stalls(spark, noise):
     page = "<div class=card>found</div>" + noise * 200_000
-    assert evaluate(spark, markup.text(markup.first("x", CARD)), [page]) == ["found"]
+    for pick in (markup.first, markup.last):
+        assert evaluate(spark, markup.text(pick("x", CARD)), [page]) == ["found"]
 
 
 def test_only_valid_json_in_a_closed_script_is_read(spark):
