@@ -31,7 +31,7 @@ MARGIN = 4.0
 
 _LEGAL_FORM = r"[\s,]+(?:sp\. z o\.o\.|s\.a\.|gmbh|ag|ltd\.?|inc\.?|llc)\s*$"
 _GENDER_NOTE = r"(?i)\((?:[mfwdkx]/)+[mfwdkx]\)"
-_NAME_WITHIN_SENTENCE = r"""(?<=[\p{L}\p{N},] |[\p{L}\p{N},] ["„“])\p{Lu}[\p{L}\p{N}]++"""
+_NAME_WITHIN_SENTENCE = r"""\p{Lu}(?<=[\p{L}\p{N},] ["„“]?.)[\p{L}\p{N}]++"""
 
 
 def match_vacancies(positions: DataFrame, companies: DataFrame) -> DataFrame:
@@ -131,10 +131,15 @@ def _convincing_combinations(profiles: DataFrame, needed: float) -> DataFrame:
 
     Every matching pair shares such a block, and few that share one fail to match.
     """
+
+    def chosen(column: str, otherwise: str) -> list[str]:
+        places = range(len(DISAGREEMENT))
+        return [f"if(getbit(mask, {n}) = 1, {column}[{n}], {otherwise})" for n in places]
+
+    total, weakest = " + ".join(chosen("bits", "0")), f"least({', '.join(chosen('bits', 'NULL'))})"
     return (
-        profiles.selectExpr("*", "explode(sequence(1, shiftleft(1, size(traits)) - 1)) AS mask")
-        .selectExpr("id", "filter(map_values(traits), (t, n) -> getbit(mask, n) = 1) AS chosen")
-        .selectExpr("id", "chosen", "aggregate(chosen.bits, double(0), (x, y) -> x + y) AS bits")
-        .where(f"bits >= {needed} AND bits - array_min(chosen.bits) < {needed}")
-        .selectExpr("id", "xxhash64(chosen.value) AS block")
+        profiles.selectExpr("id", "map_values(traits).bits bits", "map_values(traits).value hashes")
+        .selectExpr("*", "explode(sequence(1, shiftleft(1, size(bits)) - 1)) AS mask")
+        .where(f"{total} >= {needed} AND {total} - {weakest} < {needed}")
+        .selectExpr("id", f"{' ^ '.join(chosen('hashes', '0'))} AS block")
     )

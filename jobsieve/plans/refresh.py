@@ -36,9 +36,9 @@ def refresh(store: Store, prefer: Sequence[str] = SMALLEST_URL) -> None:
         companies.require_unambiguous(bronze, assessed)
 
         def rebuild() -> None:
-            tagged, translations = layers.tag_keywords(bronze), transaction.read(TRANSLATION_RULES)
-            silver = layers.build_linked_silver(tagged, translations, assessed, prefer)
-            replace_silver(transaction, silver)
+            translations = transaction.read(TRANSLATION_RULES)
+            silver = layers.build_linked_silver(bronze, translations, assessed, prefer)
+            replace_silver(transaction, layers.tag_keywords(silver))
             rebuild_excluded(transaction)
 
         side_by_side(store.spark, rebuild, lambda: tag_pending(transaction))

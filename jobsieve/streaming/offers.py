@@ -75,7 +75,9 @@ def merge_into_shortlist(transaction: Transaction, offers: DataFrame) -> None:
     notes[_BASIS], notes[_DAY] = transaction.folders(POSITIONS), day
 
     def publish() -> None:
-        listed = _not_excluded(transaction, bronze.join(current, "position_id", "left_semi"))
+        # Spark applies the rules ahead of the join, so the date has to come first.
+        of_that_day = bronze.where(F.col("date_registered") == F.lit(day).try_cast("date"))
+        listed = _not_excluded(transaction, of_that_day.join(current, "position_id", "left_semi"))
         transaction.replace(LIVE_SHORTLIST, layers.tag_keywords(listed))
 
     side_by_side(transaction.spark, publish, lambda: transaction.replace(CURRENT_POSTINGS, current))
