@@ -1,3 +1,10 @@
 """Job-posting analytics on Spark: from captured board pages to a scored shortlist."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Code that runs in a task travels with the task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,39 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import batched
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsieve.operators.skew import lookup_join
 from jobsieve.sources.scratch import materialize
 
-# Two 8-byte ids each, so about 32 MB.
-LINKS_PER_TASK = 2_000_000
+# With Arrow's default of 10,000 rows a batch, a task holds half a million links at a time.
+_BATCHES_AT_A_TIME = 50
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Give every ``node`` of the links ``(a, b)`` a ``component``, named after one of its members.
 
-    Ids are 64-bit integers, and nodes linked only to themselves are left out. Each pass merges
-    every node into the neighbour that comes first in a new pseudo-random order, which shrinks any
-    graph by a constant share (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Once no more than ``links_per_task`` links remain, one task resolves them.
+    Ids are 64-bit integers, and nodes linked only to themselves are left out. Each pass deals the
+    nodes out to tasks together with their links. A task merges whatever those links connect into
+    the member that comes first in a pseudo-random order, and the next pass works on the links
+    that remain between merged nodes. The number of passes grows with the logarithm of the longest
+    chain, and the links of a hub are split over tasks like any other skewed partition.
     """
-    links = materialize(links.select("a", "b").where("a <> b").distinct())
-    merges = []
-    while links.count() > links_per_task:
-        merges.append(materialize(_first_neighbours(links, seed=len(merges))))
-        for end in ("a", "b"):
-            links = with_component(links, end, merges[-1], into=end)
-        links = links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        links = materialize(links.distinct())
+    passes = [_merge_within_tasks(links)]
+    while not (merged := _merge_within_tasks(_links_between_roots(passes[-1]))).isEmpty():
+        passes.append(merged)
 
-    components = materialize(_resolve_in_one_task(links))
-    for merge in reversed(merges):
-        components = materialize(with_component(merge, "component", components))
-    return components
+    components = _chosen_roots(passes.pop())
+    for merged in reversed(passes):
+        components = with_component(_chosen_roots(merged), "component", components)
+    return materialize(components)
 
 
 def with_component(
@@ -46,25 +45,49 @@ def with_component(
     return joined.withColumn(into, F.coalesce("_found", node)).drop("_found")
 
 
-def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("a", "b")]
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("first"))
-    return ends.groupBy("node").agg(F.min("first")["id"].alias("component"))
-
-
-def _resolve_in_one_task(links: DataFrame) -> DataFrame:
-    def resolve(batches):
-        ends = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-        if not ends:
-            return
-        nodes, numbered = np.unique(np.concatenate(ends), return_inverse=True)
-        roots, parent = numbered.reshape(-1, 2), np.arange(len(nodes))
-        while len(roots):
-            np.minimum.at(parent, roots.max(axis=1), roots.min(axis=1))
-            while not np.array_equal(parent, parent[parent]):
-                parent = parent[parent]
-            roots = parent[roots]
-            roots = roots[roots[:, 0] != roots[:, 1]]
-        yield pa.record_batch({"node": nodes, "component": nodes[parent]})
-
-    return links.coalesce(1).mapInArrow(resolve, "node bigint, component bigint")
+def unite(parent: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Join numbered items pair by pair. ``parent`` maps each item to the first of its set."""
+    while (apart := parent[left] != parent[right]).any():
+        left, right = parent[left[apart]], parent[right[apart]]
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(parent, grandparent := parent[parent]):
+            parent = grandparent
+    return parent
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Map 64-bit integers one to one onto pseudo-random ones, with the finaliser of SplitMix64."""
+    mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= mixed >> np.uint64(shift)
+        mixed *= np.uint64(factor)
+    return mixed ^ (mixed >> np.uint64(31))
+
+
+def _merge_within_tasks(links: DataFrame) -> DataFrame:
+    """One row per node and task that saw it: its ``root`` there, and whether it is ``at_home``."""
+    both_ways = links.where("a <> b").selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    merged = both_ways.hint("rebalance", "node").mapInArrow(
+        _local_roots, "node bigint, root bigint, at_home boolean"
+    )
+    return materialize(merged)
+
+
+def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for some in batched(batches, _BATCHES_AT_A_TIME):
+        links = pa.Table.from_batches(some)
+        ends = np.concatenate([links["node"].to_numpy(), links["neighbour"].to_numpy()])
+        _, first_seen, numbered = np.unique(scramble(ends), return_index=True, return_inverse=True)
+        nodes, (own, neighbours) = ends[first_seen], numbered.reshape(2, -1)
+        parent = unite(np.arange(len(nodes)), own, neighbours)
+        at_home = np.bincount(own, minlength=len(nodes)) > 0
+        yield pa.record_batch({"node": nodes, "root": nodes[parent], "at_home": at_home})
+
+
+def _chosen_roots(merged: DataFrame) -> DataFrame:
+    return merged.where("at_home").groupBy("node").agg(F.min("root").alias("component"))
+
+
+def _links_between_roots(merged: DataFrame) -> DataFrame:
+    chosen = F.min(F.when(F.col("at_home"), F.col("root"))).over(Window.partitionBy("node"))
+    return merged.select(F.col("root").alias("a"), chosen.alias("b"))

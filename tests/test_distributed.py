@@ -77,14 +77,15 @@ def test_ids_are_consecutive_whatever_the_partitioning(spark):
     assert values(first, "number") == [1000]
 
 
-@pytest.mark.parametrize("links_per_task", [10_000, 40, 0])
-def test_components_of_chains_stars_and_rings(spark, links_per_task):
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_components_of_chains_stars_and_rings(spark, many_tasks, settings, tasks):
+    settings({"spark.sql.shuffle.partitions": str(tasks)})
     ids = random.Random(0).sample(range(-1000, 1000), 500)
     chain, star, ring = ids[:300], ids[300:490], ids[490:]
     links = [
         *zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), *zip(ring, ring[1:] + ring)
     ]
-    found = connected_components(spark.createDataFrame(links, "a long, b long"), links_per_task)
+    found = connected_components(spark.createDataFrame(links, "a long, b long"))
     members = dict(found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect())
     assert sorted(members.values()) == sorted(map(sorted, (chain, star, ring)))
     assert all(name in nodes for name, nodes in members.items())
