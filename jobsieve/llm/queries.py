@@ -18,6 +18,7 @@ from jobsieve.llm.language_id import fit_languages, identify_languages
 from jobsieve.llm.line_dedup import drop_repeated_lines
 from jobsieve.llm.simhash import near_duplicate_classes
 from jobsieve.llm.substring_dedup import remove_repeats
+from jobsieve.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
@@ -76,6 +77,16 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, by a model that has not seen a fifth of the labels."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(0, of=5)
+    labels = read_table(spark, data_dir, "labels", "doc_id", "toxic").where(~held_out)
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return score_toxicity(docs, fit_toxicity(docs, labels)).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that has not seen a quarter of them."""
     docs = _documents(spark, data_dir, "lang").withColumn("held_out", _in_fold(2, of=4))
