@@ -41,7 +41,10 @@ def part(kind: str, **fields: Column) -> Column:
     """A part of the type ``text``, ``image``, ``audio`` or ``document``. Other fields are null."""
     given = {"type": F.lit(kind), **fields}
     return F.struct(
-        *(given.get(name, F.lit(None)).cast(sql_type).alias(name) for name, sql_type in PART_FIELDS.items())
+        *(
+            given.get(name, F.lit(None)).cast(sql_type).alias(name)
+            for name, sql_type in PART_FIELDS.items()
+        )
     )
 
 
@@ -171,9 +174,13 @@ def texts_under(text: Column, spans: Column) -> Column:
     """The unescaped text of each of some spans of a formatted text."""
 
     def cut(encoded: Column, span: Column) -> Column:
-        return unescape(F.substr(encoded, span["start"] + 1, span["end"] - span["start"]).cast("string"))
+        return unescape(
+            F.substr(encoded, span["start"] + 1, span["end"] - span["start"]).cast("string")
+        )
 
-    return bind(text.cast("binary"), lambda encoded: F.transform(spans, lambda span: cut(encoded, span)))
+    return bind(
+        text.cast("binary"), lambda encoded: F.transform(spans, lambda span: cut(encoded, span))
+    )
 
 
 def _flattened(text: Column, kind: str | None, uri: Column, tokens: Column) -> Column:

@@ -127,7 +127,10 @@ def _findings(
     return (
         reduce(DataFrame.union, map(materialize, hits))
         .groupBy("document")
-        .agg(F.collect_set(F.struct("start", "end")).alias("hits"), F.collect_set("items").alias("items"))
+        .agg(
+            F.collect_set(F.struct("start", "end")).alias("hits"),
+            F.collect_set("items").alias("items"),
+        )
         .select(
             "document",
             F.sort_array("hits.start").alias("starts"),
@@ -153,7 +156,9 @@ def _document_windows(docs: DataFrame, id_col: str, text_col: str, lengths: list
     ]
     return (
         fill_cores(docs.select(id_col, text_col))
-        .select(row_key(id_col, text_col).alias("document"), _words(text_of(text_col)).alias("words"))
+        .select(
+            row_key(id_col, text_col).alias("document"), _words(text_of(text_col)).alias("words")
+        )
         .withColumn("hashes", _word_hashes(F.col("words")))
         .select("*", F.posexplode_outer(hashes).alias("start", "word_hash"))
         .select("document", "words", "start", F.explode(F.array(*window_hashes)).alias("hash"))
@@ -173,7 +178,9 @@ def _merged(starts: Column, ends: Column) -> Column:
     start lies beyond the end before it."""
     opening = F.filter(starts, lambda start, at: start > F.coalesce(F.get(ends, at - 1), F.lit(-1)))
     closing = F.filter(ends, lambda end, at: end < F.coalesce(F.get(starts, at + 1), end + 1))
-    return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+    return F.zip_with(
+        opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end"))
+    )
 
 
 def _without_spans(text: Column, spans: Column) -> Column:

@@ -67,7 +67,9 @@ def mark_copies(
     probes = (
         docs.withColumn(hashed, hash_of(key))
         .join(F.broadcast(chained_slots), directory.slot_of(F.col(hashed)) == F.col(slot), "left")
-        .withColumn(probe, F.struct(F.when(F.col(slot).isNotNull(), key).alias("bytes"), rank.alias("rank")))
+        .withColumn(
+            probe, F.struct(F.when(F.col(slot).isNotNull(), key).alias("bytes"), rank.alias("rank"))
+        )
     )
     entry, own = F.col(found), F.col(probe)
     matches = (F.col(hashed) == entry["hash"]) & (
@@ -102,7 +104,9 @@ def build_directory(hashes: DataFrame, bucket_keys: int) -> Directory:
     """Double a directory until no bucket has more than ``bucket_keys`` values of ``hash``."""
     finest = F.shiftrightunsigned("hash", 64 - MAX_DEPTH).alias("prefix")
     loads = materialize(
-        hashes.groupBy(finest).agg(F.countDistinct("hash").alias("keys"), F.count("*").alias("rows"))
+        hashes.groupBy(finest).agg(
+            F.countDistinct("hash").alias("keys"), F.count("*").alias("rows")
+        )
     )
 
     def slot_at(depth: int) -> Column:
@@ -143,7 +147,9 @@ def _write_pages(keyed: DataFrame, directory: Directory) -> DataFrame:
     entries = (
         spread(placed, "bucket", "page")
         .groupBy("bucket", "page", "hash", "bytes")
-        .agg(F.count("*").alias("copies"), F.min("rank").alias("best"), F.max("pages").alias("pages"))
+        .agg(
+            F.count("*").alias("copies"), F.min("rank").alias("best"), F.max("pages").alias("pages")
+        )
     )
     chained = F.count("*").over(Window.partitionBy("bucket", "page", "hash")) > 1
     stored = F.when(chained | (F.col("pages") > 1), F.col("bytes"))

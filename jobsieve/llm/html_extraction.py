@@ -22,7 +22,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from jobsieve.llm.documents import bounded_sample, map_texts, text_of
 from jobsieve.llm.html_blocks import Block, Element, Page, read_page

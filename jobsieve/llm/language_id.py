@@ -80,12 +80,16 @@ def fit_languages(
         number = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
         rate = F.get(F.lit([texts_per_language / size for size in sizes.values()]), number)
         sample = labelled.where(draw("text") < rate).select("text", number.alias("language"))
-        tallies = spread(sample.distinct()).mapInArrow(partial(_tally, _alphabet()), "cell bigint, n double")
+        tallies = spread(sample.distinct()).mapInArrow(
+            partial(_tally, _alphabet()), "cell bigint, n double"
+        )
         totals = tallies.groupBy("cell").sum("n").toArrow()
         counts.flat[totals[0].to_numpy()] = totals[1].to_numpy()
 
     grams, scripts = (
-        part / part.sum(axis=1, keepdims=True).clip(min=1) for part in np.hsplit(counts, [2**_HASH_BITS])
+        part / part.sum(axis=1, keepdims=True).clip(min=1) for part in np.hsplit(
+            counts, [2**_HASH_BITS]
+        )
     )
     background = grams.sum(axis=0) / max(len(sizes), 1) + 1e-9
     weights = np.log(grams + _SMOOTHING * background) / len(_GRAM_SIZES)
@@ -124,7 +128,9 @@ def keep_identified(
     verdict = F.col(name)
     wanted = verdict["lang_pred"].isin(*(model.languages if languages is None else languages))
     judged = fill_cores(docs).withColumn(name, once(_verdict(model, text_col, switch_penalty)))
-    return judged.where(wanted & (verdict["n_letters"] > 0) & (verdict["score"] >= min_score)).drop(name)
+    return judged.where(
+        wanted & (verdict["n_letters"] > 0) & (verdict["score"] >= min_score)
+    ).drop(name)
 
 
 def best_labels(scores: np.ndarray, text_offsets: np.ndarray, penalty: int) -> np.ndarray:

@@ -191,7 +191,9 @@ class LineIndex:
         was, now = (_repeated(rows).select("key") for rows in (before, after))
         moves = now.subtract(was).withColumn("enters", F.lit(True))
         moves = moves.union(was.subtract(now).withColumn("enters", F.lit(False)))
-        filters = materialize(_by_shard(_update, _FILTERS, _sharded(moves, self.shards), self.filters))
+        filters = materialize(
+            _by_shard(_update, _FILTERS, _sharded(moves, self.shards), self.filters)
+        )
         overflowed = filters.where("table IS NULL").select("shard")
         homeless = _sharded(repeated, self.shards).join(overflowed, "shard", "left_semi")
         filters = filters.where("table IS NOT NULL").union(_build_filters(homeless, self.shards))
@@ -211,7 +213,9 @@ def _repeated(counts: DataFrame) -> DataFrame:
 
 
 def _sharded(keys: DataFrame, shards: int) -> DataFrame:
-    return keys.withColumns({"shard": F.pmod(F.hash("key"), F.lit(shards)), "hash": F.xxhash64("key")})
+    return keys.withColumns(
+        {"shard": F.pmod(F.hash("key"), F.lit(shards)), "hash": F.xxhash64("key")}
+    )
 
 
 def _build_filters(keys: DataFrame, shards: int) -> DataFrame:
@@ -231,7 +235,9 @@ def _each_shard(step: _ShardStep, batches: Iterator[pa.RecordBatch]) -> Iterator
     pieces = (
         batch[start:end]
         for batch in batches
-        for start, end in pairwise([*np.flatnonzero(changes(batch["shard"].to_numpy())), len(batch)])
+        for start, end in pairwise(
+            [*np.flatnonzero(changes(batch["shard"].to_numpy())), len(batch)]
+        )
     )
     for shard, own in groupby(pieces, lambda piece: piece["shard"][0].as_py()):
         yield from step(shard, own)

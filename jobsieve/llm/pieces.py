@@ -6,7 +6,7 @@ in proportion to its weight (Kudo, "Subword regularization", 2018). The draw at
 of the row's key and that position, so it does not depend on partitions, batches or retries.
 
 No piece spans two characters that are never neighbours in a piece. The lattice falls apart at such
-places into *segments*, roughly words: each different one is filtered once, and all advance together.
+places into *segments*, roughly words: each different one is filtered once, all of them in step.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ from jobsieve.llm.arrays import (
     binary_array,
     code_points,
     distinct_sequences,
-    expand,
     flat_bytes,
     list_array,
     offsets_of,
@@ -183,7 +182,9 @@ def sample_pieces(
         first, last, place, keys = first[going], last[going], place[going], keys[going]
 
     positions = np.flatnonzero(ends_piece)
-    return _with_bytes(vocabulary, chosen[positions], codes[positions], np.searchsorted(positions, offsets))
+    return _with_bytes(
+        vocabulary, chosen[positions], codes[positions], np.searchsorted(positions, offsets)
+    )
 
 
 def spell(vocabulary: Vocabulary, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -229,7 +230,7 @@ def _lattice(vocabulary: Vocabulary, letters: np.ndarray, bounds: np.ndarray) ->
 
 
 def _filter_forward(lattice: np.ndarray, weights: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """By place and ``n``: the chance that a piece which ends there has at most ``n + 1`` characters."""
+    """By place and ``n``: the chance that the piece ending there is no longer than ``n + 1``."""
     longest, count = lattice.shape
     thresholds, totals = np.ones((count, longest), np.float32), np.zeros(count)
     lengths = np.arange(1, longest + 1)[:, None]

@@ -140,7 +140,7 @@ def close_sets(values: np.ndarray, bucket_starts: np.ndarray, radius: int) -> np
 def _classes(
     docs: DataFrame, id_col: str, text_col: str, shingle_words: int, radius: int, bucket_size: int
 ) -> DataFrame:
-    """Each row's ``document`` key and ``fingerprint``, and the key of the ``first`` in its class."""
+    """Each row's ``document`` key and ``fingerprint``, and the ``first`` key of its class."""
     printed = materialize(
         fill_cores(docs.select(id_col, text_col)).select(
             row_key(id_col, text_col).alias("document"),
@@ -233,7 +233,9 @@ def _lanes_within(
     # The counters start so high that the first difference beyond the radius carries out of them.
     digits = radius.bit_length()
     head_start = 2**digits - 1 - radius
-    counter = [np.full(len(lanes), _ALL_BITS * (head_start >> digit & 1)) for digit in range(digits)]
+    counter = [
+        np.full(len(lanes), _ALL_BITS * (head_start >> digit & 1)) for digit in range(digits)
+    ]
     sought = values[seeker]
     for bit, plane in enumerate(planes):
         carry = plane[block] ^ (sought >> bit & 1) * _ALL_BITS

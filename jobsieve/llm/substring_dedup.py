@@ -118,7 +118,9 @@ def _deal(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     count = max(math.ceil(total / block_bytes), tasks)
 
     lanes = F.ceil(F.col("size") / max(total / count / 4, 1))
-    large = materialize(groups.select("text_hash", lanes.alias("lanes")).where("lanes > 1").hint("rebalance"))
+    large = materialize(
+        groups.select("text_hash", lanes.alias("lanes")).where("lanes > 1").hint("rebalance")
+    )
     lane = F.pmod(F.xxhash64("id"), F.col("lanes"))
     block = F.pmod(F.xxhash64("text_hash", lane), F.lit(count)).cast("int")
     return lookup_join(texts, large, "text_hash").select(block.alias("block"), "id", "text"), count
@@ -203,7 +205,9 @@ class _Steps:
         block = _Block(rows)
         verdicts, _ = _unpack(parcels, _VERDICT)
         certain = verdicts["source"] == _IN_ANY_CASE
-        repeats = _covered(verdicts["start"][certain], verdicts["windows"][certain], len(block.text))
+        repeats = _covered(
+            verdicts["start"][certain], verdicts["windows"][certain], len(block.text)
+        )
         echoes = verdicts[~certain]
         sources = expand(echoes["source"], echoes["windows"])
         repeats[expand(echoes["start"], echoes["windows"])] = repeats[sources]
@@ -211,7 +215,9 @@ class _Steps:
         # A spare position after each document keeps the runs of neighbours apart.
         starts, ends = true_runs(repeats)
         spaced = block.offsets + np.arange(len(block.offsets))
-        gone = _covered(starts + block.document_at(starts), ends - starts + self.width - 1, spaced[-1])
+        gone = _covered(
+            starts + block.document_at(starts), ends - starts + self.width - 1, spaced[-1]
+        )
         starts, ends = true_runs(gone)
         run_offsets = np.searchsorted(starts, spaced)
         origin = spaced[owners(np.diff(run_offsets))]
@@ -220,7 +226,9 @@ class _Steps:
             {
                 "id": block.ids,
                 "n_bytes": np.diff(block.offsets),
-                "removed": list_array(struct_array(start=starts - origin, end=ends - origin), run_offsets),
+                "removed": list_array(
+                    struct_array(start=starts - origin, end=ends - origin), run_offsets
+                ),
                 "kept": binary_array(block.text[~np.delete(gone, spaced[1:] - 1)], kept_offsets),
             }
         )
@@ -240,7 +248,9 @@ class _Steps:
         borders = np.zeros(len(block.text) + 1, bool)
         borders[block.offsets] = borders[window_ends] = True
         starts, anchors = _anchor_runs(block.text, borders, self.width)
-        ends = np.minimum(np.append(starts, len(block.text))[1:], window_ends[block.document_at(starts)])
+        ends = np.minimum(
+            np.append(starts, len(block.text))[1:], window_ends[block.document_at(starts)]
+        )
 
         pieces = -((starts - ends).clip(max=0) // _FRAGMENT_WINDOWS)
         run = owners(pieces)
@@ -281,7 +291,9 @@ class _Steps:
         text = content[:, 1:][np.arange(content.shape[1] - 1) < sizes[:, None]]
         order, groups = equal_windows(text, expand(offsets_of(sizes)[:-1], windows), self.width)
         holders = np.repeat(ranks, windows)
-        holders[order] = np.repeat(np.minimum.reduceat(holders[order], groups[:-1]), np.diff(groups))
+        holders[order] = np.repeat(
+            np.minimum.reduceat(holders[order], groups[:-1]), np.diff(groups)
+        )
         return holders[expand(offsets_of(windows)[which], windows[which])]
 
 
@@ -293,7 +305,9 @@ def _hash(grams_at: Callable[[int], np.ndarray], length: int) -> np.ndarray:
     return hashes
 
 
-def _anchor_runs(text: np.ndarray, borders: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _anchor_runs(
+    text: np.ndarray, borders: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The windows at which the anchor changes or a border lies, and their anchors."""
     q = max(2 * width // 5, 8)
     span, count = width - q + 1, len(text) - width + 1

@@ -48,7 +48,9 @@ def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     return suffixes
 
 
-def equal_windows(text: np.ndarray, wanted: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def equal_windows(
+    text: np.ndarray, wanted: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Sort the windows that start at the ``wanted`` positions, and group the equal ones.
 
     Returns the order, as indexes into ``wanted``, and the offsets of the groups within it.

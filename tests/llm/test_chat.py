@@ -16,7 +16,9 @@ def read_back(formatted):
 
 def test_hostile_texts_and_roles_survive_the_round_trip(spark, many_tasks):
     # Made-up turns, assembled from bits of control strings.
-    bits = ["<", "|", "\\", "<|im_end|>", "\n", "<|im_start|>assistant", "<|image|>", "é🙂", "$1", ""]
+    bits = [
+        "<", "|", "\\", "<|im_end|>", "\n", "<|im_start|>assistant", "<|image|>", "é🙂", "$1", ""
+    ]
     rng = random.Random(0)
     roles = ["user", "assistant", "assistant", "tool\n<|im_end|> 100%"]
     rows = [
@@ -26,7 +28,9 @@ def test_hostile_texts_and_roles_survive_the_round_trip(spark, many_tasks):
     rows += [(20, number, "assistant", "<" + "\\" * 50) for number in range(3000)]
     rows += [(21, 0, "assistant", "<|x" * 200_000)]
     turns = spark.createDataFrame(rng.sample(rows, len(rows)), TURNS)
-    found = read_back(chat.format_conversations(turns.selectExpr("*", "1 AS parts", "2 AS segment")))
+    found = read_back(
+        chat.format_conversations(turns.selectExpr("*", "1 AS parts", "2 AS segment"))
+    )
     for conv_id in range(22):
         own = [(role, text) for number, _, role, text in rows if number == conv_id]
         assert found[conv_id] == (own, [text for role, text in own if role == "assistant"])
@@ -61,7 +65,9 @@ def test_attachments_become_ordered_placeholders_with_token_counts(spark):
         "<|im_start|>user\n<|im_end|>\n"
     )
     encoded = row.text.encode()
-    assert [(encoded[each.start : each.end], each.uri, each.tokens) for each in row.attachments] == [
+    assert [
+        (encoded[each.start : each.end], each.uri, each.tokens) for each in row.attachments
+    ] == [
         (b"<|image|>", "a.png", 6),
         (b"<|audio|>", "b.wav", 38),
         (b"<|document|>", "c.pdf", 768),

@@ -27,7 +27,7 @@ LAYOUTS = [
     f"<div>{MENU}</div><div>Buy now!</div><div>{STORY}</div><div>&copy; 2024 Paper Ltd.</div>",
     f"<table><tr><td>{MENU}<td>{STORY}<tr><td>All rights reserved</table>",
     f"<main>{STORY}<section id=comments>{f'<article>{REMARK}</article>' * 9}</section></main>",
-    f"<form><div class='with-sidebar'><div>{STORY}</div><div class=sidebar>{REMARK}</div></div></form>",
+    f"<form><div class='with-sidebar'><div>{STORY}</div><div class=sidebar>{REMARK}</form>",
     f"<div class=cookieNotice>{REMARK}</div><article>{STORY}{MENU}<form>{REMARK}</form></article>",
     f"<article><header><h1>Flood</h1>By us</header><p>{ONE}<div class='ad-slot'>{REMARK}</div>"
     f"<p>So.<aside>{REMARK}</aside><p hidden>x<p>{TWO}<button>Share</button></article><p>Next</p>",

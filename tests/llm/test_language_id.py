@@ -10,7 +10,9 @@ from tests.llm.corpora import assert_passed_through, documents, odd_documents, p
 
 LABELLED = "text string, lang string"
 # The syllables of three made-up languages, of which two share a script.
-SYLLABLES = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ei", "ung", "ö"], "cc": ["да", "ни", "ко"]}
+SYLLABLES = {
+    "aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ei", "ung", "ö"], "cc": ["да", "ни", "ко"]
+}
 
 
 def written_in(language, words, seed=0):
@@ -34,7 +36,9 @@ def test_labels_reach_the_score_of_the_plain_recurrence(labels, spread, penalty)
         for word in scores.T[start:end]:
             best = np.maximum(best, best.max() - penalty) + word
         switches = np.count_nonzero(np.diff(found[start:end]))
-        assert scores[found[start:end], np.arange(start, end)].sum() - penalty * switches == best.max()
+        assert scores[
+            found[start:end], np.arange(start, end)
+        ].sum() - penalty * switches == best.max()
 
 
 def test_mixed_text_is_labelled_in_spans(spark, model):
@@ -60,7 +64,9 @@ def test_filtering_rejects_unknown_scripts_and_unwanted_languages(spark, model):
     texts = [written_in("aa", 9), written_in("cc", 9), "ελληνικά γράμματα ka", "123", None]
     docs = documents(spark, list(enumerate(texts)))
     assert sorted(row.doc_id for row in keep_identified(docs, model).collect()) == [0, 1]
-    assert keep_identified(docs, model, languages=["cc"]).collect() == docs.where("doc_id = 1").collect()
+    assert keep_identified(
+        docs, model, languages=["cc"]
+    ).collect() == docs.where("doc_id = 1").collect()
 
 
 def test_empty_tables(spark, model):

@@ -27,7 +27,9 @@ def brute_force(rows):
             holders[key(line)].add((doc_id is None, doc_id))
     for doc_id, text in rows:
         lines = (text or "").split("\n")
-        kept = [each for each in lines if len(key(each)) < 10 or min(holders[key(each)])[1] == doc_id]
+        kept = [
+            each for each in lines if len(key(each)) < 10 or min(holders[key(each)])[1] == doc_id
+        ]
         yield doc_id, len(lines), len(lines) - len(kept), "\n".join(kept)
 
 

@@ -58,7 +58,9 @@ def test_odd_rows_round_trip_here_and_through_the_library(spark, vocabulary, lib
 
 
 def test_a_sample_depends_only_on_key_text_and_seed(spark, vocabulary):
-    rows = [(number, "An unbelievably internationalised tokenisation. " * 5) for number in range(30)]
+    rows = [
+        (number, "An unbelievably internationalised tokenisation. " * 5) for number in range(30)
+    ]
 
     def sampled(some, partitions, seed):
         encoded = pieces.encode(documents(spark, some, partitions), vocabulary, seed=seed)

@@ -81,7 +81,9 @@ def test_bit_sliced_counters_agree_with_counting_bits(radius):
     roots = close_sets(np.array(values).view(np.uint64), starts, radius)
     buckets = [values[start:end] for start, end in [(1, 70), (70, 128), (128, 400)]]
     expected = partition(values, [pair for own in buckets for pair in close_pairs(own, radius)])
-    assert partition(values, [(values[root], each) for root, each in zip(roots, values)]) == expected
+    assert partition(
+        values, [(values[root], each) for root, each in zip(roots, values)]
+    ) == expected
 
 
 def test_splitting_crowded_buckets_loses_no_link(spark):
