@@ -6,16 +6,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from jobsieve.functions import markup
-from jobsieve.functions.binding import ColumnOrName, bind, sql_text
+from jobsieve.functions.binding import ColumnOrName, bind, sql_let, sql_text
 
 _NEXT_NUMBER = r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
+_ESCAPED_QUOTE = r'\\(?:[\\"]|u0022)'
 
 # Spark's parser stops after the first value and forgives faults in the members it converts. As an
-# unread member of a wrapper, the document is checked token by token to its very end.
-_IS_VALID = """from_json(
-    concat('{"document":', document, ',"reached_end":true}'),
-    'reached_end boolean',
-    map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')).reached_end"""
+# unread member of a wrapper, the document is checked token by token to its very end. Only a single
+# value is at home both in an object and in an array.
+_IS_VALID = " AND ".join(
+    f"""from_json(
+        concat('{{"document":{before}', document, '{after},"reached_end":true}}'),
+        'reached_end boolean',
+        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')).reached_end"""
+    for before, after in (("", ""), ("[", "]"))
+)
+
+
+def is_json_object(text: ColumnOrName) -> Column:
+    """Whether a text is exactly one JSON object."""
+    starts_object = f"document RLIKE {sql_text(r'\A\s*[{]')}"
+    return bind(text, f"document -> ({starts_object} AND {_IS_VALID}) IS TRUE")
 
 
 def embedded_json(html: ColumnOrName, script: markup.Selector) -> Column:
@@ -47,11 +58,13 @@ def last_member_with(document: ColumnOrName, child: str, key: str) -> Column:
 
     The result is a struct of the member's name (``key``) and its JSON text (``value``).
     """
-    # Spark writes the members' text without spaces, which allows a cheap test before parsing.
-    likely = f"""contains(member.value, {sql_text(f'"{child}":{{')})"""
+    # Spark hands over a string member like any other, as bare text. Once the document's escaped
+    # quotes are masked, no string holds a quote, and so none can look like an object with members.
+    masked = f"regexp_replace(document, {sql_text(_ESCAPED_QUOTE)}, '_')"
+    shapes = f"map_values(from_json({masked}, 'map<string,string>'))"
+    likely = f"""contains(get(shapes, at), {sql_text(f'"{child}":{{')})"""
     child_object = f"from_json(member.value, '`{child}` map<string,string>').`{child}`"
-    has_key = f"{likely} AND map_contains_key({child_object}, {sql_text(key)})"
-    return bind(
-        F.map_entries(F.from_json(document, "map<string,string>")),
-        f"members -> try_element_at(filter(members, member -> {has_key}), -1)",
-    )
+    fitting = f"""filter(
+        map_entries(from_json(document, 'map<string,string>')),
+        (member, at) -> {likely} AND map_contains_key({child_object}, {sql_text(key)}))"""
+    return bind(document, f"document -> try_element_at({sql_let('shapes', shapes, fitting)}, -1)")

@@ -94,8 +94,8 @@ class Selector:
 def elements(html: ColumnOrName, selector: Selector, *, outermost: bool = False) -> Column:
     """The matching elements in document order, each as its start tag followed by its content.
 
-    An element that is never closed runs to the end. With ``outermost``, matches that lie inside
-    another match are left out.
+    An element without an end tag ends with its parent, a list item also at its next sibling, and
+    otherwise with the page. With ``outermost``, matches that lie inside another are left out.
     """
     return bind(html, f"html -> if(html IS NULL, NULL, {_paired_elements(selector, outermost)})")
 
@@ -103,8 +103,9 @@ def elements(html: ColumnOrName, selector: Selector, *, outermost: bool = False)
 def first(html: ColumnOrName, *path: Selector) -> Column:
     """The first match of each selector within the first match of the one before; else null."""
     for selector in path:
-        # Tags need pairing only if the element holds another of its name; the group is then empty.
-        plain = rf"{selector.start}{_TAG_REST}{_anything_before(selector.boundary)}(?!<[a-z])"
+        # Tags need pairing unless the element is plainly closed; the group is then empty.
+        content = rf"(?![^<]*+(?!{selector.boundary})</){_anything_before(selector.boundary)}"
+        plain = rf"{selector.start}{_TAG_REST}{content}(?=</)"
         pattern = sql_text(rf"(?is)\A{_anything_before(selector.start)}(?=<)({plain}|)")
         found = f"get(regexp_extract_all(html, {pattern}), 0)"
         paired = f"get({_paired_elements(selector, outermost=False)}, 0)"
@@ -155,7 +156,9 @@ def _paired_elements(selector: Selector, outermost: bool) -> str:
     # `open` stacks the unclosed matches as [piece, depth]; `spans` holds [first piece, end piece].
     none = "CAST(array() AS array<array<int>>)"
     closes, ends_match = "startswith(pieces[at - 1], '</')", "get(seen.open, 0)[1] = seen.depth"
-    spans = f"""
+    element = "array_join(slice(pieces, s[0], s[1] - s[0]), '')"
+    cut = _up_to_implied_end(selector.tag, element, "array_join(slice(pieces, 1, s[0] - 1), '')")
+    found = f"""
         aggregate(
             sequence(1, size(pieces)),
             struct(0 AS depth, {none} AS open, {none} AS spans),
@@ -171,10 +174,50 @@ def _paired_elements(selector: Selector, outermost: bool) -> str:
                     concat(array(array(at, seen.depth + 1)), seen.open) AS open,
                     seen.spans AS spans)
                 ELSE struct(seen.depth + 1 AS depth, seen.open AS open, seen.spans AS spans) END,
-            seen -> sort_array(concat(
-                seen.spans, transform(seen.open, head -> array(head[0], size(pieces) + 1)))))"""
-    joined = f"transform({spans}, s -> array_join(slice(pieces, s[0], s[1] - s[0]), ''))"
-    return sql_let("pieces", f"regexp_extract_all(html, {sql_text(piece)}, 0)", joined)
+            seen -> transform(
+                sort_array(concat(
+                    seen.spans, transform(seen.open, head -> array(head[0], size(pieces) + 1)))),
+                s -> if(seen.depth = 0 AND size(seen.open) = 0, {element}, {cut})))"""
+    return sql_let("pieces", f"regexp_extract_all(html, {sql_text(piece)}, 0)", found)
+
+
+def _up_to_implied_end(tag: str, element: str, before: str) -> str:
+    """SQL that cuts an ``element`` short at the end tag of one that is open ``before`` it."""
+    part = rf"(?is)</?(?!(?:script|style){_NAME_END})[a-z]"
+    parts = sql_text(f"{part}{_TAG_REST}{_anything_before(part)}")
+    name = sql_text(r"\A<(/?[^\s/>]++)")
+
+    def first_outside(opens: str, closes: str, stops: str) -> str:
+        """The number of parts before the first that ``stops`` outside all nested elements."""
+        return f"""aggregate(
+            slice(names, 2, size(names)),
+            array(1, 0),
+            (walk, name) -> CASE
+                WHEN walk[1] < 0 THEN walk
+                WHEN walk[1] = 0 AND name IN ({stops}) THEN array(walk[0], -1)
+                ELSE array(walk[0] + 1, walk[1] + int(name IN ({opens})) - int(name IN ({closes})))
+            END)[0]"""
+
+    def tags_before(slash: str) -> str:
+        pattern = f"concat({sql_text(rf'(?i)<{slash}\Q')}, opening, {sql_text(rf'\E{_NAME_END}')})"
+        return f"regexp_count({before}, {pattern})"
+
+    # A paragraph cannot hold a block, so within one its end tag is a stray one.
+    stray = "''" if tag in ("a", "span") else "'/p'"
+    closed = f"filter(array_distinct(names), name -> startswith(name, '/') AND name <> {stray})"
+    closing = "concat('/', opening)"
+    parent_end = sql_let(
+        "kept",
+        first_outside("opening", closing, closing),
+        f"if(kept < size(names) AND {tags_before('')} > {tags_before('/')}, kept, NULL)",
+    )
+    parents = f"transform(transform({closed}, name -> substr(name, 2)), opening -> {parent_end})"
+    ends = ["size(names)", f"array_min({parents})"]
+    if tag == "li":
+        ends.append(first_outside("'ul', 'ol'", "'/ul', '/ol'", "'li', '/li', '/ul', '/ol'"))
+    names = f"transform(parts, part -> lower(regexp_extract(part, {name})))"
+    kept = sql_let("names", names, f"array_join(slice(parts, 1, least({', '.join(ends)})), '')")
+    return sql_let("parts", f"regexp_extract_all({element}, {parts}, 0)", kept)
 
 
 def _up_to_script(selector: Selector) -> str:

@@ -50,6 +50,27 @@ def test_unclosed_elements_run_to_the_end_and_stray_end_tags_are_ignored(spark):
     assert evaluate(spark, markup.text(markup.first("x", CARD)), pages) == ["abc", "a", None, None]
 
 
+def test_an_element_without_an_end_tag_ends_with_its_parent(spark):
+    cases = {
+        "<div><span class=x>Acme</div>Other text<span>WFH</span>": "Acme",
+        "<div><span class=x>A<b>c</b><div>m</div>e</DIV>Other text": "Acme",
+        "<span><p><span class=x>Acme</p>Other text</span>": "Acme",
+        "<div><span class=x>Ac</i><!-- </div> --><script>'</div>'</script>me</div>Other": "Acme",
+    }
+    found = markup.text(markup.first("x", Selector("span", "class", "x")))
+    assert evaluate(spark, found, list(cases)) == list(cases.values())
+
+
+def test_a_list_item_without_an_end_tag_ends_at_its_next_sibling(spark):
+    cases = {
+        "<ul><li class=x>Contract<li><span>Berlin</span></ul>": "Contract",
+        "<ul><li class=x>a<ul><li>b<li>c</ul>d</li> <li>e</li></ul>": "abcd",
+        "<ol><li>a<li class=x>b</ol>c": "b",
+    }
+    found = markup.text(markup.last("x", Selector("li", "class", "x")))
+    assert evaluate(spark, found, list(cases)) == list(cases.values())
+
+
 def test_outermost_leaves_out_nested_matches(spark):
     page = "<div class=card>a<div class=card>b</div></div><div class=card>c</div>"
     outermost = F.transform(markup.elements("x", CARD, outermost=True), markup.text)
@@ -102,6 +123,7 @@ def test_a_huge_page_neither_overflows_the_stack_nor_stalls(spark, noise):
 
 def test_only_valid_json_in_a_closed_script_is_read(spark):
     broken = ['{"a": 1} x', '{"a": 1', "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', ""]
+    broken += ['{"a": 1},"page":"x"', '{"a": 1},{}', '{},"reached_end":true}']
     pages = [f"<script id=data>{text}</script>" for text in broken] + ['<script id=data>{"a": 1}']
     assert evaluate(spark, embedded_json("x", DATA), pages) == [None] * len(pages)
     assert all(evaluate(spark, markup.has_script("x", DATA), pages))
@@ -121,3 +143,11 @@ def test_the_last_written_member_wins_even_with_a_null_title(spark):
     assert evaluate(
         spark, last_member_with("x", "b", "title")["key"], [document, "[]"]
     ) == ["a", None]
+
+
+def test_a_string_that_holds_json_is_no_object(spark):
+    real = {"b": {"title": 'The "real" one\\'}}
+    document = json.dumps({"real": real, "decoy": '{"b":{"title":"Decoy"}}'})
+    documents = [document, document.replace('\\"D', "\\u0022D")]
+    found = evaluate(spark, last_member_with("x", "b", "title"), documents)
+    assert [(key, json.loads(value)) for key, value in found] == [("real", real)] * 2
