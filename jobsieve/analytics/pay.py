@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.binding import once
-from jobsieve.functions.postings import pay_ranges, skill_set, starting_pay
+from jobsieve.functions.postings import has_other_reading, pay_ranges, skill_set, starting_pay
 from jobsieve.functions.text import or_blank
 from jobsieve.operators import extraction
 from jobsieve.operators.boards import ALDER, CEDAR, AlderBoard, CedarBoard
@@ -42,15 +42,19 @@ def contract_salaries(
 
 
 def salary_ranges(positions: DataFrame) -> DataFrame:
-    """The numeric ranges in each stored salary text, for postings whose pages were not kept."""
+    """The numeric ranges in each stored salary text, for postings whose pages were not kept.
+
+    The ranges of a text that can be read in two ways are marked ``ambiguous``.
+    """
     return (
-        positions.select(
-            "position_id",
-            F.col("salary").rlike(_PER_HOUR).alias("hourly"),
-            F.posexplode(pay_ranges("salary")).alias("range_pos", "ends"),
-        )
+        positions.withColumn("ranges", once(pay_ranges("salary")))
+        .withColumn("hourly", F.col("salary").rlike(_PER_HOUR))
+        .withColumn("ambiguous", has_other_reading("salary", F.col("ranges")))
+        .select("*", F.posexplode("ranges").alias("range_pos", "ends"))
         .where("coalesce(ends[0], ends[1]) IS NOT NULL")
-        .selectExpr("position_id", "range_pos", "ends[0] pay_from", "ends[1] pay_to", "hourly")
+        .selectExpr(
+            "position_id", "range_pos", "ends[0] pay_from", "ends[1] pay_to", "hourly", "ambiguous"
+        )
     )
 
 

@@ -29,6 +29,11 @@ NO_TAGS = "none"
 # Amounts outside this range are hourly rates or typing errors, not monthly pay.
 LOWEST_PAY, HIGHEST_PAY = 1_000, 999_999
 
+# Forms of a salary text without its spaces: ranges run together, and an upper bound alone.
+_SPACES = r"[\s\xA0\u202F]"
+_RUN_TOGETHER = sql_text("^[0-9.]*-[0-9.]*-[0-9.-]*$")
+_ONLY_UP_TO = sql_text(r"(?i)^(?:-|do|bis|upto|ma(?:x|ks))[^0-9]*[0-9.]+[^0-9]*$")
+
 
 def keyword_tags(description: ColumnOrName, rules: TagRules = TAG_RULES) -> Column:
     """The comma-separated tags whose texts occur in a description, even inside a word."""
@@ -81,26 +86,76 @@ def salary_text(lows: Column, highs: Column, separator: str = "") -> Column:
 def pay_ranges(salary: ColumnOrName) -> Column:
     """The ``[low, high]`` amounts in a salary text of any board, null where one is not stated.
 
-    Where ranges run together, as in '9000 - 1200011000 - 14000', the upper amount is taken to be
-    the shortest run of digits that reaches the lower one and leaves a number, or nothing, behind.
+    Decimal commas, points or commas between thousands, and 'up to' in English, Polish and German
+    are understood. Bounds that are the wrong way round are swapped.
+
+    Where ranges run together, as in '9000 - 1200011000 - 14000', the digits between two dashes are
+    cut where both amounts come closest to the one before them, or are taken as one amount.
+    """
+    number = sql_text(r"(?<![0-9]\.|[0-9])[0-9]++(?:\.[0-9]++)?+(?!\.[0-9])")
+    separator = sql_text(r"(?<=[0-9])(?<![0-9]{4})[.,](?=[0-9]{3}(?![0-9]))")
+    written_out = sql_let(
+        "amounts",
+        f"regexp_extract_all(plain, {number}, 0)",
+        f"array(if(plain RLIKE {_ONLY_UP_TO}, array_prepend(amounts, NULL), amounts))",
+    )
+    plain = f"replace(regexp_replace(text, {separator}, ''), ',', '.')"
+    texts = f"""CASE
+        WHEN text RLIKE {_RUN_TOGETHER} THEN {_ranges_run_together()}
+        WHEN startswith(text, '{{')
+            THEN transform(split(text, '[}}],'), part -> regexp_extract_all(part, {number}, 0))
+        ELSE {sql_let("plain", plain, written_out)} END"""
+    ranges = f"""transform(
+        transform({texts}, ends -> array({_amount("get(ends, 0)")}, {_amount("get(ends, 1)")})),
+        ends -> if(ends[0] > ends[1], reverse(ends), ends))"""
+    return bind(F.regexp_replace(salary, _SPACES, ""), f"text -> if(text IS NULL, NULL, {ranges})")
+
+
+def has_other_reading(salary: ColumnOrName, ranges: Column) -> Column:
+    """Whether an amount could end one of the ``pay_ranges`` as well as start the next one.
+
+    An example is '9000 - 11000 - 14000'.
     """
-    high_digits = """if(run.low = '', 0, coalesce(get(filter(sequence(1, length(piece) + 1), n ->
-        try_cast(concat('0', left(piece, n)) AS double) >= try_cast(run.low AS double)
-        AND substr(piece, n, 2) NOT RLIKE '[.]|.0'), 0), length(piece)))"""
+    lone = "coalesce(own[1], next[0])"
+    either_way = f"""(own[1] IS NULL) <> (next[0] IS NULL)
+        AND ({lone} < own[0]) IS NOT TRUE AND ({lone} > next[1]) IS NOT TRUE"""
+    return bind(
+        F.struct(F.regexp_replace(salary, _SPACES, "").alias("text"), ranges.alias("all")),
+        f"""pay -> pay.text RLIKE {_RUN_TOGETHER} AND array_contains(zip_with(
+            slice(pay.all, 1, size(pay.all) - 1), slice(pay.all, 2, size(pay.all)),
+            (own, next) -> {either_way}), true)""",
+    )
+
+
+def _ranges_run_together() -> str:
+    """SQL for the ranges of a ``text`` of digits and dashes, as pairs of texts."""
+    low, high, next_low = _amount("run.low"), _amount("left(piece, n)"), _amount(
+        "substr(piece, n + 1)"
+    )
+    last_high = f"if(at = size(pieces) - 2, {_amount('pieces[at + 1]')}, NULL)"
+    # A missing upper bound is as unlikely as a sevenfold pay, and a missing lower bound more so.
+    unlikeliness = f"""CASE
+        WHEN {high} < {low} OR {next_low} > {last_high} THEN double('inf')
+        WHEN n BETWEEN 1 AND length(piece) - 1 AND substr(piece, n, 2) RLIKE '[.]|.0' THEN 1e6
+        ELSE coalesce(abs(ln({high}) - ln({low})), 2) + coalesce(abs(ln({next_low}) - ln({low})), 2)
+            + if(run.low = '' AND n > 0, 1, 0)
+            + if(n = length(piece) AND pieces[at + 1] <> '', 1, 0)
+        END"""
+    readings = f"transform(sequence(0, length(piece)), n -> struct({unlikeliness}, -n AS cut))"
     step = """named_struct(
         'low', substr(piece, cut + 1),
         'found', concat(run.found, array(array(run.low, left(piece, cut)))))"""
-    run_together = f"""aggregate(
-        slice(split(text, '-'), 2, length(text)),
-        named_struct('low', split(text, '-')[0], 'found', CAST(array() AS array<array<string>>)),
-        (run, piece) -> {sql_let("cut", high_digits, step)},
-        run -> run.found)"""
-    apart = """transform(
-        split(text, '[}],'), part -> regexp_extract_all(part, '[0-9]+(?:[.][0-9]+)?', 0))"""
-    return bind(
-        F.regexp_replace(salary, r"[ \xA0]", ""),
-        f"""text -> transform(
-            if(text RLIKE '^[0-9.]*-[0-9.-]*$', {run_together}, {apart}),
-            ends -> transform(array(0, 1), n ->
-                if(get(ends, n) <> '', try_cast(get(ends, n) AS double), NULL)))""",
+    step = sql_let("piece", "pieces[at]", sql_let("cut", f"-array_min({readings}).cut", step))
+    return sql_let(
+        "pieces",
+        "split(text, '-')",
+        f"""aggregate(
+            sequence(1, size(pieces) - 2),
+            named_struct('low', pieces[0], 'found', CAST(array() AS array<array<string>>)),
+            (run, at) -> {step},
+            run -> concat(run.found, array(array(run.low, element_at(pieces, -1)))))""",
     )
+
+
+def _amount(digits: str) -> str:
+    return f"if({digits} <> '', try_cast({digits} AS double), NULL)"

@@ -130,6 +130,16 @@ def test_pay_ranges_of_every_form(spark):
         " - 5000 - 6000 - ": [[None, None], [5000, 6000], [None, None]],
         "{{9000,12000},{5300}}": [[9000, 12000], [5300, None]],
         "9\u00a0000–12 000 zł / mies.": [[9000, 12000]],
+        "21600 - 18000 - 19300": [[21600, None], [18000, 19300]],
+        "24000 - 3020019800 - ": [[24000, 30200], [19800, None]],
+        "31,50–45,00 zł / godz.": [[31.5, 45]],
+        "45.000 - 60.000 €": [[45000, 60000]],
+        "$1,200,000.50": [[1200000.5, None]],
+        "do 12 000 zł": [[None, 12000]],
+        "od 9 000 do 12 000 zł": [[9000, 12000]],
+        "bis zu 60.000 €": [[None, 60000]],
+        "9000 - 8000": [[8000, 9000]],
+        " - 8000": [[None, 8000]],
         "1.2.3 - ...": [[None, None]],
         "": [[None, None]],
         None: None,
@@ -137,6 +147,19 @@ def test_pay_ranges_of_every_form(spark):
     assert evaluate(spark, postings.pay_ranges("x"), list(cases)) == list(cases.values())
 
 
+def test_only_texts_with_two_readings_are_ambiguous(spark):
+    cases = {
+        "9000 - 11000 - 14000": True,
+        "9000 - 11000 - ": True,
+        "21600 - 18000 - 19300": False,
+        "9000 - 1200011000 - 14000": False,
+        "{{9000},{11000,14000}}": False,
+        " -  - ": False,
+    }
+    ambiguous = postings.has_other_reading("x", postings.pay_ranges("x"))
+    assert evaluate(spark, ambiguous, list(cases)) == list(cases.values())
+
+
 def test_name_keys_lose_spaces_but_no_other_padding(spark):
     names = ["  ŁOŚ ", "\tAcme\u00a0", None]
     assert evaluate(spark, text.name_key("x"), names) == ["łoś", "\tacme\u00a0", None]
