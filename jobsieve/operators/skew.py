@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobsieve.sources.scratch import materialize
+
 # By default Spark does not cut files into smaller parts than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _BYTES_WORTH_A_TASK = 32 * 2**10
@@ -37,22 +39,30 @@ def rows_for(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, on: str, spread_by: str, salts: int = 32
+    left: DataFrame, right: DataFrame, on: str, spread_by: str, lane_pairs: int = 1_000_000
 ) -> DataFrame:
     """An inner join for keys that repeat on both sides, so that the output is what is large.
 
-    Spark judges skew by the input and would miss it. Each key is spread over ``salts`` tasks by
-    the left column ``spread_by``; ``right``, the smaller side, is copied to all of them.
+    Spark judges skew by the input and would miss it. Each key's pairs are counted first, and it
+    gets one lane for every ``lane_pairs`` of them. Its left rows are dealt over the lanes by the
+    column ``spread_by``, and its right rows are copied to each. Both sides are read twice.
     """
-
-    # Key and salt form one string, since a cast or any other rewrite would undo the spreading.
-    def lane(salt: Column) -> Column:
-        return F.concat(F.col(on).cast("string"), F.lit("#"), salt.cast("string"))
-
-    salted = left.withColumn("_lane", lane(F.pmod(F.hash(spread_by), F.lit(salts))))
-    every_lane = F.transform(F.sequence(F.lit(0), F.lit(salts - 1)), lane)
-    copied = right.withColumn("_lane", F.explode(every_lane)).drop(on)
-    return spread(salted, "_lane").join(copied.hint("merge"), "_lane").drop("_lane")
+    sides = left.select(on, F.lit(True).alias("_left")).union(right.select(on, F.lit(False)))
+    lanes = F.expr(f"int(ceil(double(count_if(_left)) * count_if(NOT _left) / {lane_pairs}))")
+    crowded = materialize(sides.groupBy(on).agg(lanes.alias("_lanes")).where("_lanes > 1"))
+    if crowded.isEmpty():
+        return lookup_join(left, right, on, "inner")
+
+    # Key and lane form one string, since a cast or any other rewrite would undo the spreading.
+    def in_lanes(rows: DataFrame, lane: str) -> DataFrame:
+        numbered = lookup_join(rows, crowded, on).fillna(1, "_lanes").withColumn(
+            "_lane", F.expr(lane)
+        )
+        return numbered.withColumn("_lane", F.expr(f"concat(`{on}`, '#', _lane)")).drop("_lanes")
+
+    dealt = in_lanes(left, f"pmod(hash(`{spread_by}`), _lanes)")
+    copied = in_lanes(right, "explode(sequence(0, _lanes - 1))").drop(on)
+    return spread(dealt, "_lane").join(copied.hint("merge"), "_lane").drop("_lane")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

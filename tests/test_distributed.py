@@ -43,7 +43,7 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(lopsided, settings)
 def test_a_salted_join_spreads_the_output_of_one_key(spark):
     left = spark.range(200).selectExpr("id", "0 AS key")
     right = spark.range(20).selectExpr("id AS other", "id % 2 AS key")
-    joined = salted_join(left, right, "key", spread_by="id")
+    joined = salted_join(left, right, "key", spread_by="id", lane_pairs=64)
     assert_same_rows(joined, left.join(right, "key"))
     assert largest_share(joined, F.spark_partition_id()) < 0.5
 
