@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+DIMENSIONS = 2**18
+_ROWS_PER_TASK = 100_000
+
 
 def field_words(fields: Sequence[str]) -> Column:
     """The distinct words of the fields, each marked with the field that it stands in."""
@@ -20,11 +24,17 @@ def field_words(fields: Sequence[str]) -> Column:
     return F.expr(f"concat({', '.join(per_field)})")
 
 
-def fit_vectorizer(rows: DataFrame, column: str, size: int) -> CountVectorizerModel:
-    """A transformer that adds ``features``: 1 for each of the ``size`` commonest tokens present.
+def hashing_vectorizer(rows: DataFrame, column: str) -> HashingTF:
+    """A transformer that adds ``features``: 1 at the hash of every token, however rare.
 
-    Unlike with ``CountVectorizer.fit``, ties are broken by the token, so every run picks the same.
+    It has enough dimensions, up to ``DIMENSIONS``, that few of the tokens in ``rows`` share one.
     """
-    counted = rows.select(F.explode(column).alias("token")).groupBy("token").count()
-    commonest = [row.token for row in counted.orderBy(F.desc("count"), "token").take(size)]
-    return CountVectorizerModel.from_vocabulary(commonest or [""], column, "features", binary=True)
+    tokens = rows.select(F.explode(column).alias("token")).agg(F.approx_count_distinct("token"))
+    dimensions = min(2 ** (8 * tokens.first()[0]).bit_length(), DIMENSIONS)
+    return HashingTF(numFeatures=dimensions, binary=True, inputCol=column, outputCol="features")
+
+
+def dealt_by_content(rows: DataFrame, count: int, *columns: str) -> DataFrame:
+    """Arrange ``count`` rows alike however they lie, so that an iterative fit can be repeated."""
+    tasks = math.ceil(count / _ROWS_PER_TASK) or 1
+    return rows.repartition(tasks, *columns).sortWithinPartitions(*columns)

@@ -1,8 +1,8 @@
 """Learn a score, a seniority or a pay from the postings that have one, and fill in the rest.
 
-All three are ridge regressions on the words of a posting, solved by the normal equations: one
-pass over the training rows, with no iterations and no random start. A fifth of the labelled
-postings is held out, and each job reports its error there beside that of a baseline.
+All three are ridge regressions on the hashes of all of a posting's words, solved by L-BFGS. A fifth
+of the labelled postings is held out. Each job reports its error there beside that of a baseline, in
+the log and in the metadata of the column ``prediction``.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from jobsieve.functions.postings import seniority_by_words, starting_pay
-from jobsieve.learning.features import field_words, fit_vectorizer
+from jobsieve.learning.features import dealt_by_content, field_words, hashing_vectorizer
 from jobsieve.operators.skew import fill_cores
 from jobsieve.schemas import CONTENT_FIELDS
 from jobsieve.session import side_by_side
@@ -28,7 +28,6 @@ log = logging.getLogger(__name__)
 
 LEVELS = ("junior", "middle", "senior")
 TEST_SHARE = 0.2
-VOCABULARY_SIZE = 1_024
 # A word has to occur in about this many postings before it gets half of its apparent effect.
 SHRINKAGE = 20.0
 
@@ -112,7 +111,7 @@ def _regress(
     spark = postings.sparkSession
     worded = postings.withColumn("words", field_words(fields))
     labels = (target.cast("double").alias(name) for name, target in targets.items())
-    train = materialize(worded.where("split = 'train'").select("words", *labels))
+    train = materialize(worded.where("split = 'train'").select("position_id", "words", *labels))
     described = (
         f"""struct(count(*) AS rows, min({name}) AS low, max({name}) AS high,
             avg({name}) AS mean, stddev_pop({name}) AS deviation) AS {name}"""
@@ -121,10 +120,11 @@ def _regress(
     seen, vectorizer = side_by_side(
         spark,
         train.selectExpr(*described).first,
-        lambda: fit_vectorizer(train, "words", VOCABULARY_SIZE),
+        lambda: hashing_vectorizer(train, "words"),
     )
 
-    vectors = vectorizer.transform(train).drop("words").persist()
+    arranged = dealt_by_content(train, seen[0].rows, "position_id")
+    vectors = vectorizer.transform(arranged).drop("words").persist()
     try:
         fits = [partial(_fit_ridge, vectors, name, seen[name]) for name in targets]
         models = side_by_side(spark, *fits)
@@ -144,9 +144,9 @@ def _fit_ridge(vectors: DataFrame, target: str, seen: Row) -> LinearRegressionMo
     if seen.low == seen.high:
         return None
     # Spark averages the loss and divides the penalty by the label's deviation.
-    penalty = SHRINKAGE * seen.deviation / seen.rows
+    penalty = SHRINKAGE * round(seen.deviation, 6) / seen.rows
     learner = LinearRegression(
-        predictionCol=target, solver="normal", standardization=False, regParam=penalty
+        predictionCol=target, solver="l-bfgs", standardization=False, regParam=penalty
     )
     return learner.fit(vectors.select("features", F.col(target).alias("label")))
 
@@ -155,8 +155,8 @@ def _evaluate(what: str, fitted: DataFrame, measures: Mapping[str, Column], *als
     predictions = materialize(fitted.select("position_id", "label", "split", "prediction", *also))
     held_out = predictions.where("split = 'test'")
     report = held_out.agg(*(measures[name].alias(name) for name in measures)).first().asDict()
-    log.info("%s on the held-out postings: %s", what, report)
-    return Fitted(predictions.drop(*also), report)
+    log.warning("%s on the held-out postings: %s", what, report)
+    return Fitted(predictions.drop(*also).withMetadata("prediction", report), report)
 
 
 def _rmse(guess: Column | float | None) -> Column:

@@ -2,34 +2,28 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.analytics.skills import with_skills
-from jobsieve.learning.features import fit_vectorizer
+from jobsieve.learning.features import dealt_by_content, hashing_vectorizer
 from jobsieve.sources.scratch import materialize
 
 SEGMENTS = 10
-# Skills rarer than these weigh next to nothing in any segment's mean.
-DIMENSIONS = 4_096
-_SETS_PER_TASK = 100_000
 
 
 def posting_segments(positions: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Cluster the postings that list skills by k-means.
+    """Cluster the postings that list skills by k-means, on the hashes of all their skills.
 
     Training sees each distinct skill set once, weighted by its postings. The sets are dealt to
     tasks by their content, because Spark's seeding depends on where rows lie.
     """
     postings = materialize(with_skills(positions).select("position_id", "skills"))
     skill_sets = materialize(postings.groupBy("skills").count())
-    tasks = math.ceil(skill_sets.count() / _SETS_PER_TASK)
-    if tasks:
-        vectorizer = fit_vectorizer(postings, "skills", DIMENSIONS)
-        arranged = skill_sets.repartition(tasks, "skills").sortWithinPartitions("skills")
+    if count := skill_sets.count():
+        vectorizer = hashing_vectorizer(skill_sets, "skills")
+        arranged = dealt_by_content(skill_sets, count, "skills")
         # The block solver fails when there are fewer distinct sets than segments.
         learner = KMeans(
             k=segments, weightCol="count", predictionCol="segment", solver="row", seed=0

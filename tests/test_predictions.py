@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobsieve.learning import predictions, segments
+from jobsieve.operators.layers import build_silver
 from jobsieve.queries import learned, statement
-from jobsieve.schemas import ASSESSMENTS, POSITIONS
+from jobsieve.schemas import ASSESSMENTS, POSITIONS, TRANSLATION_RULES
+from jobsieve.session import side_by_side
 from jobsieve.sources.store import read_tables
 from tests.support import assert_same_rows, checks, frame, posting, run_in_duckdb, values
 
@@ -68,6 +70,21 @@ def test_seniority_beats_the_commonest_level_and_the_word_rule(spark, sample_dir
     assert accuracy >= 0.1 + fmean(by_words[row.position_id] == row.label for row in test)
 
 
+def test_a_long_footer_on_every_posting_crowds_out_no_word(spark, sample_dir):
+    tables = read_tables(spark, sample_dir, POSITIONS, ASSESSMENTS, TRANSLATION_RULES)
+    footer = F.lit(" ".join(f"aa{number}" for number in range(1100)))
+    positions = tables[0].withColumn("description", F.concat_ws(" ", "description", footer))
+    scores, pay, levels = side_by_side(
+        spark,
+        lambda: predictions.predict_scores(positions, tables[1]).report,
+        lambda: predictions.estimate_pay(positions).report,
+        lambda: predictions.classify_seniority(build_silver(positions, tables[2])).report,
+    )
+    assert scores["rmse"] <= 0.9 * scores["rmse_of_train_mean"]
+    assert pay["mae"] <= 0.75 * pay["mae_of_train_median"]
+    assert levels["accuracy"] >= 0.1 + levels["accuracy_of_commonest_level"]
+
+
 def test_postings_without_any_text_get_the_mean_score(spark):
     positions = frame(spark, POSITIONS, map(posting, range(20)))
     scores = frame(spark, ASSESSMENTS, [{"position_id": n, "value": n % 5} for n in range(15)])
@@ -103,3 +120,11 @@ def test_segments_are_tight_and_the_same_however_the_input_lies(spark, sample_di
     settings({"spark.sql.shuffle.partitions": "3"})
     again = segments.posting_segments(positions.repartition(5))
     assert dict(values(again, "position_id", "segment")) == segment
+
+
+def test_the_rarest_of_thousands_of_skills_still_tell_segments_apart(spark):
+    common = ",".join(f"a{number}" for number in range(4200))
+    lists = [common] * 3 + ["x1,x2,x3"] * 2 + ["y1,y2,y3"] * 2
+    positions = [posting(number, key_words=f"{{{each}}}") for number, each in enumerate(lists)]
+    found = segments.posting_segments(frame(spark, POSITIONS, positions))
+    assert len(set(values(found, "segment"))) == 3
