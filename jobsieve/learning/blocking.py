@@ -1,65 +1,94 @@
-"""Finding a similar item without comparing all pairs, not even within one block.
+"""Finding similar items without comparing all pairs.
 
-Items that may be similar are put in common blocks. An item needs only one match, so it meets the
-members of its blocks in growing waves and drops out once it has one. A block of a million near
-copies is settled in the first wave, and whoever is left still meets every member in the end.
+Items that may be similar are put in common blocks. Every member first meets only its block's
+smallest id, which settles a block of a million near copies in a million comparisons. Only the
+members that this leaves open meet the others. No block is ever cut short.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsieve.operators.skew import lookup_join
+from jobsieve.operators.skew import lookup_join, salted_join
 from jobsieve.sources.scratch import materialize
 
-WAVE_GROWTH = 16
-# When no more comparisons than this are left, they are all made in one wave.
-FEW_COMPARISONS = 1_000_000
-# Blocks count as crowded when this many comparisons are left for each member that they have.
-CROWDED = 64
+# A block is crowded if more of its members than this are still looking for a match.
+CROWDED = 16
+# The chance that MinHash bands miss a pair whose similarity is just at the threshold.
+MISS_CHANCE = 0.005
 
 # Takes pairs (id, match_id) and adds their `similarity`.
 Compare = Callable[[DataFrame], DataFrame]
+# Takes the members of some blocks, and puts them in finer ones that keep similar items together.
+Split = Callable[[DataFrame], DataFrame]
 
 
 def earlier_matches(
     blocks: DataFrame,
     compare: Compare,
     threshold: float,
-    reblock: Callable[[DataFrame], DataFrame] | None = None,
+    splits: Sequence[Split] = (),
+    worth_comparing: str = "true",
 ) -> DataFrame:
     """A ``match_id`` for each ``id`` that shares a ``block`` with a smaller id similar enough.
 
-    Crowded blocks whose members mostly do not match would still cost their square. If that shows
-    after a wave, ``reblock`` is handed the ids in those blocks to make finer ones.
+    At any size, the match is the best of the first meeting that has one. Crowded blocks are made
+    finer by each of the ``splits`` in turn before their members meet. ``worth_comparing`` is a
+    cheap test on a member's columns and those of the ``other``.
     """
-    members, met, matches = _members(blocks), 0, None
-    while True:
-        waiting = members.where(f"size > {met} AND id > first")
-        if matches is not None:
-            waiting = waiting.join(matches, "id", "left_anti")
-        left, largest = waiting.selectExpr(
-            f"coalesce(sum(double(size - {met})), 0)", "coalesce(max(size), 0)"
-        ).first()
-        is_much = left > FEW_COMPARISONS
-        if is_much and met and reblock and left > CROWDED * members.count():
-            crowd = members.where(f"size > {met}").select("id").distinct()
-            members, met, reblock = _members(materialize(reblock(crowd))), 0, None
-            continue
-
-        reach = max(met * WAVE_GROWTH, 1) if is_much else largest
-        wave = members.where(f"turn >= {met} AND turn < {reach}")
-        partners = wave.selectExpr("block", "id AS match_id")
-        pairs = lookup_join(waiting.select("block", "id"), partners, "block", "inner")
-        compared = compare(pairs.where("match_id < id").drop("block").distinct())
+    matches = None
+
+    def meet(pairs: DataFrame) -> DataFrame:
+        compared = compare(pairs.where("match_id < id").select("id", "match_id").distinct())
         found = materialize(best_matches(compared).where(F.col("similarity") >= threshold))
-        matches = found if matches is None else matches.union(found)
-        if reach >= largest:
-            return matches
-        met = reach
+        return found if matches is None else matches.union(found)
+
+    def unmatched(rows: DataFrame) -> DataFrame:
+        return rows if matches is None else rows.join(matches, "id", "left_anti")
+
+    for split in (*splits, None):
+        members = _members(blocks)
+        matches = meet(unmatched(members).withColumn("match_id", F.col("first")))
+        waiting = materialize(unmatched(members).where("id > first"))
+        is_crowded = (F.col("count") > CROWDED) & F.lit(split is not None)
+        crowded = materialize(waiting.groupBy("block").count().where(is_crowded))
+
+        others = members.select(
+            "block", F.col("id").alias("match_id"), F.struct("*").alias("other")
+        )
+        calm = lookup_join(waiting, crowded, "block", "left_anti")
+        matches = meet(salted_join(calm, others, "block", spread_by="id").where(worth_comparing))
+        if crowded.isEmpty():
+            break
+        blocks = materialize(
+            split(lookup_join(members, crowded, "block", "left_semi").drop("first"))
+        )
+    return matches
+
+
+def connecting_matches(blocks: DataFrame, compare: Compare, threshold: float) -> DataFrame:
+    """Enough matching pairs to connect whatever all matching pairs within blocks would.
+
+    Two members that both match their block's first are connected already, and need not meet.
+    """
+
+    def meet(pairs: DataFrame) -> DataFrame:
+        ordered = pairs.selectExpr("greatest(id, other) AS id", "least(id, other) AS match_id")
+        compared = compare(ordered.where("match_id < id").distinct())
+        found = compared.select("id", "match_id", "similarity")
+        return materialize(found).where(F.col("similarity") >= threshold)
+
+    members = _members(blocks).where("id > first")
+    with_first = meet(members.selectExpr("id", "first AS other"))
+    settled = with_first.selectExpr("id", "match_id AS first")
+    apart = members.join(settled, ["id", "first"], "left_anti").selectExpr("block", "id AS other")
+    return with_first.union(meet(salted_join(members, apart, "block", spread_by="id")))
 
 
 def best_matches(pairs: DataFrame) -> DataFrame:
@@ -70,35 +99,37 @@ def best_matches(pairs: DataFrame) -> DataFrame:
 
 def with_both_sides(pairs: DataFrame, items: DataFrame, column: str) -> DataFrame:
     """Add ``column`` of each pair's two items as ``own`` and ``other``."""
-    own = items.selectExpr("id", f"{column} AS own")
-    other = items.selectExpr("id AS match_id", f"{column} AS other")
+    # Such columns compress so well that Spark would broadcast far more than it estimates.
+    own = items.selectExpr("id", f"{column} AS own").hint("merge")
+    other = items.selectExpr("id AS match_id", f"{column} AS other").hint("merge")
     return lookup_join(lookup_join(pairs, own, "id", "inner"), other, "match_id", "inner")
 
 
-def rarest_tokens(sets: DataFrame, threshold: float, shared: int = 1) -> DataFrame:
-    """Cut each ``id``'s ``tokens`` down to its rarest ones, in one order for all.
+def minhash_bands(tokens: str, threshold: float, hashes_per_band: int) -> Column:
+    """The keys of a non-empty set's MinHash bands, as many as ``MISS_CHANCE`` calls for."""
+    band_misses = max(1 - threshold**hashes_per_band, MISS_CHANCE)
+    count = math.ceil(math.log(MISS_CHANCE, band_misses))
+    # Multiplying by an odd number permutes the 64-bit hashes.
+    shape = (count, hashes_per_band)
+    factors = np.random.default_rng(0).integers(2**64, size=shape, dtype="u8") | 1
 
-    Two sets with a Jaccard similarity of ``threshold`` still have ``shared`` of these in common,
-    if they have that many at all (Chaudhuri, Ganti and Kaushik, "A primitive operator for
-    similarity joins in data cleaning", 2006).
-    """
-    held = sets.select("id", F.explode("tokens").alias("token"))
-    counted = lookup_join(held, held.groupBy("token").count(), "token")
-    kept = f"size(tokens) - ceil({threshold}BD * size(tokens)) + {shared}"
-    return (
-        counted.groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"))
-        .selectExpr("id", f"slice(tokens, 1, int({kept})) AS tokens")
-    )
+    @F.arrow_udf("array<bigint>")
+    def band_keys(sets: pa.Array) -> pa.Array:
+        hashes = sets.flatten().to_numpy().view("u8")
+        offsets = sets.offsets.to_numpy()
+        starts = offsets[:-1] - offsets[0]
+        keys = np.zeros((count, len(sets)), "u8")
+        for key, band in zip(keys, factors):
+            for factor in band:
+                key[:] = key * factor + np.minimum.reduceat(hashes * factor, starts)
+        ends = np.arange(0, keys.size + 1, count, dtype="i4")
+        return pa.ListArray.from_arrays(ends, keys.T.ravel().view("i8"))
 
+    return band_keys(tokens)
 
-def _members(blocks: DataFrame) -> DataFrame:
-    """The members of shared blocks, each with its ``turn`` to be met.
 
-    The smallest id goes first. The others follow in an order that is the same in every block, so
-    an item's blocks mostly propose the same partners in a wave.
-    """
-    sizes = blocks.groupBy("block").agg(F.count("*").alias("size"), F.min("id").alias("first"))
-    shared = lookup_join(blocks, sizes.where("size > 1"), "block", "inner")
-    turn = F.expr("if(id = first, 0, 1 + floor(pmod(hash(id), 1e9) / 1e9 * (size - 1)))")
-    return materialize(shared.withColumn("turn", turn))
+def _members(blocks: DataFrame) -> DataFrame:
+    """The members of shared blocks, each with its block's ``first`` id."""
+    sizes = blocks.groupBy("block").agg(F.count("*").alias("members"), F.min("id").alias("first"))
+    shared = sizes.where("members > 1").drop("members").hint("merge")
+    return materialize(lookup_join(blocks, shared, "block", "inner"))

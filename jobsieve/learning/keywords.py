@@ -2,7 +2,8 @@
 
 Skills need no word list. Where a board also lists a posting's skills, they show which words lead
 into an enumeration in that language; whatever follows such a cue on any board is a skill, listed
-anywhere or not. Requirements are the stock sentences on the topics of a small glossary.
+anywhere or not, and so is a bullet that names one. Requirements are the sentences that recur across
+employers and demand something, whatever their topic. Support, never length, decides what counts.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from jobsieve.sources.scratch import materialize
 MIN_EMPLOYERS = 3
 MIN_CUE_HITS = 3
 MIN_CUE_PRECISION = 0.5
-MAX_SKILL_WORDS = 3
 
 FUNCTION_WORDS = {
     "en": "the and with for you we our of as is are on at",
@@ -28,20 +28,32 @@ FUNCTION_WORDS = {
     "de": "und der die das mit für du wir bei als",
 }
 
-# Topics, each with patterns for the English, Polish and German words that name it.
+# The wording in which each language demands something of an applicant.
+DEMANDS = {
+    "en": r"requir\w+|expect\w*|must|should|need(?:s|ed)?|essential|mandatory|preferred|desirable"
+    r"|a plus|an? (?:advantage|asset)|experience|knowledge|abilit\w+|able to|willing\w*"
+    r"|you (?:have|hold|bring|possess)",
+    "pl": r"wymag\w+|oczekuj\w+|musisz|konieczn\w+|niezbędn\w+|potrzeb\w+|mile widzian\w+|atut\w*"
+    r"|doświadczeni\w+|znajomoś\w+|umiejętnoś\w+|gotowoś\w+|masz|posiadasz",
+    "de": r"erforder\w+|erwart\w+|voraus\w*|musst?|müssen|brauch\w+|benötig\w+|notwendig|pflicht"
+    r"|wünsch\w+|von vorteil|\w*erfahrung\w*|\w*kenntnis\w*|\w*bereitschaft"
+    r"|hast|besitz\w+|verfüg(?:st|en)|bringst",
+}
+
+# Topics under which requirements are gathered, with their names in the three languages.
 GLOSSARY = {
     "higher education": r"education|degree|wykształceni\w*|studi(?:a|ów)|\w*studium|\w*abschluss",
     "years of experience": r"#\+? (?:years?|lata?|roku?|jahren?)",
     "english": r"english|angielsk\w*|englisch\w*",
     "german": r"german|niemieck\w*|deutsch(?:kenntnisse)?",
     "polish": r"polish|polski(?:ego)?|polnisch\w*",
-    "independent work": r"on your own|without close guidance|independently|prowadzisz samodzielnie"
-    r"|samodzielność|eigenständig\w*|selbstständig\w*",
+    "independent work": r"independen\w+|samodzielnoś\w+|(?:eigen|selbst)ständig\w*",
     "student status": r"students?|student(?:ów|a|en)|studierende",
     "driving licence": r"driving licen[cs]e|prawo jazdy|führerschein",
 }
 
 _SENTENCE_END = r"[.!?;](?=\s|$|'|\p{Lu}\p{Ll})|[\n•]|\['|', '|'\]"
+_PADDING = " \t\r-–*"
 _ITEM_SEPARATOR = r"\s*,\s*(?:(?:and|or)\s+)?|\s+(?:and|or|i|oraz|lub|und|oder|sowie)\s+"
 _PREFIX = r"^(?:apache|microsoft|ms|google|amazon) (?=\S)|^py(?=\w{5})"
 _SUFFIX = r" v?\d+(?:\.\d+)*$|(?<=\w)\.?js$"
@@ -50,10 +62,17 @@ _SUFFIX = r" v?\d+(?:\.\d+)*$|(?<=\w)\.?js$"
 def discover_keywords(positions: DataFrame) -> DataFrame:
     """One row per phrase, with the ``keyword`` under which its synonyms are gathered.
 
+    ``kind`` is 'skill', 'requirement', or 'other' for a recurring sentence that demands nothing.
     ``tagged_as`` is the tag that the present rules give the phrase, and null if they miss it.
     """
     sentences = materialize(_sentences(positions))
-    mentions = _skill_mentions(sentences).unionByName(_requirement_mentions(sentences))
+    skills = materialize(_skills_by_sentence(sentences))
+    other = lookup_join(sentences, skills.select("sentence_id").distinct(), "sentence_id", "anti")
+    mentions = _as_mentions(lookup_join(sentences, skills, "sentence_id", "inner"), "skill").union(
+        _as_mentions(
+            other.withColumn("phrase", F.regexp_replace("sentence", "[0-9]+", "#")), "other"
+        )
+    )
     usage = materialize(
         mentions.distinct().groupBy("phrase", "kind", "employer", "language", "category").count()
     )
@@ -70,7 +89,9 @@ def discover_keywords(positions: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("postings", "category"))["category"].alias("home"))
     )
     common = phrases.where(F.col("employers") >= MIN_EMPLOYERS).join(home, "phrase", "left")
-    return _group_synonyms(materialize(common)).select(
+    demands = F.col("phrase").rlike(_whole_words("|".join([*DEMANDS.values(), *GLOSSARY.values()])))
+    kind = F.when((F.col("kind") == "other") & demands, "requirement").otherwise(F.col("kind"))
+    return _group_synonyms(materialize(common.withColumn("kind", kind))).select(
         "keyword",
         "phrase",
         "kind",
@@ -93,8 +114,9 @@ def _sentences(positions: DataFrame) -> DataFrame:
     )
     return (
         postings.withColumn("sentence", F.explode(F.split("description", _SENTENCE_END)))
-        .where("length(sentence) > 3")
-        .withColumn("sentence", name_key("sentence"))
+        .where(F.col("sentence").rlike(r"\p{L}"))
+        .withColumn("sentence", F.lower(F.btrim("sentence", F.lit(_PADDING))))
+        .withColumn("sentence_id", F.xxhash64("sentence"))
         .drop("description")
     )
 
@@ -109,34 +131,38 @@ def _language(text: str) -> Column:
     return bind(padded, f"padded -> greatest({', '.join(votes)}).code")
 
 
-def _skill_mentions(sentences: DataFrame) -> DataFrame:
-    """The items of the enumerations that follow a learned cue of two words."""
-    readings = (
-        sentences.withColumn("items", F.split("sentence", _ITEM_SEPARATOR))
-        .withColumn("head", F.split(F.col("items")[0], ":? "))
-        .withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(MAX_SKILL_WORDS))))
-        .where("size(head) >= n + 2")
-        .withColumn("cue", F.expr("array_join(slice(head, -n - 2, 2), ' ')"))
-        .withColumn("first", F.expr("array_join(slice(head, -n, n), ' ')"))
-    )
+def _skills_by_sentence(sentences: DataFrame) -> DataFrame:
+    """The ``phrase`` of each skill that a sentence enumerates after a cue, or consists of."""
+    parsed = sentences.withColumn("items", F.split("sentence", _ITEM_SEPARATOR))
+    parsed = parsed.withColumn("head", F.split(F.col("items")[0], ":? "))
+    distinct = materialize(parsed.select("sentence_id", "sentence", "items", "head").distinct())
+
+    pairs = "transform(slice(head, 3, size(head)), (word, at) -> xxhash64(head[at], head[at + 1]))"
+    cue = F.posexplode(F.expr(pairs)).alias("at", "cue")
+    before_listed = """transform(
+        filter(listed, skill -> endswith(items[0], concat(' ', skill))),
+        skill -> size(head) - size(split(skill, ' ')) - 2) AS before_listed"""
     cues = (
-        readings.where("size(listed) > 0")
+        parsed.where("size(listed) > 0")
+        .selectExpr("head", before_listed)
+        .select("before_listed", cue)
         .groupBy("cue")
-        .agg(F.expr("count_if(array_contains(listed, first)) AS hits"), F.count("*").alias("uses"))
+        .agg(F.expr("count_if(array_contains(before_listed, at)) hits"), F.count("*").alias("uses"))
         .where(f"hits >= {MIN_CUE_HITS} AND hits >= {MIN_CUE_PRECISION} * uses")
     )
-    enumerated = F.expr("explode(concat(array(first), slice(items, 2, size(items))))")
-    mentions = lookup_join(readings, materialize(cues), "cue", "left_semi")
-    mentions = mentions.withColumn("phrase", enumerated)
-    short = mentions.where(f"phrase <> '' AND size(split(phrase, ' ')) <= {MAX_SKILL_WORDS}")
-    return _as_mentions(short, "skill")
-
-
-def _requirement_mentions(sentences: DataFrame) -> DataFrame:
-    """The sentences on a glossary topic, with '#' for their numbers. Enumerations are not."""
-    general = sentences.withColumn("phrase", F.regexp_replace("sentence", "[0-9]+", "#"))
-    on_topic = F.col("phrase").rlike(_whole_words("|".join(GLOSSARY.values())))
-    return _as_mentions(general.where(~F.col("sentence").contains(",") & on_topic), "requirement")
+    cued = lookup_join(distinct.select("sentence_id", cue), materialize(cues), "cue", "left_semi")
+    first = "array_join(slice(head, at + 3, size(head)), ' ')"
+    enumerated = materialize(
+        distinct.join(cued, "sentence_id")
+        .selectExpr(
+            "sentence_id", f"explode(array_prepend(slice(items, 2, size(items)), {first})) phrase"
+        )
+        .where("phrase <> ''")
+    )
+
+    known = enumerated.select("phrase").union(sentences.select(F.explode("listed"))).distinct()
+    whole = distinct.selectExpr("sentence_id", "sentence AS phrase")
+    return enumerated.unionByName(whole.join(known, "phrase", "left_semi"))
 
 
 def _as_mentions(rows: DataFrame, kind: str) -> DataFrame:

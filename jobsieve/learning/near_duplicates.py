@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.text import jaccard, phrase_hashes, words
-from jobsieve.learning.blocking import earlier_matches, rarest_tokens, with_both_sides
+from jobsieve.learning.blocking import earlier_matches, minhash_bands, with_both_sides
 from jobsieve.operators.skew import fill_cores, lookup_join
 from jobsieve.sources.scratch import materialize
 
 PHRASE_LENGTH = 3
 THRESHOLD = 0.8
 HASHES_PER_BAND = 7
-# The chance of missing a pair whose similarity is just at the threshold.
-MISS_CHANCE = 0.005
+# Crowds are told apart by up to this many of their rarest phrases.
+RAREST_PHRASES = 4
 
 
 def near_duplicates(positions: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -26,6 +25,7 @@ def near_duplicates(positions: DataFrame, threshold: float = THRESHOLD) -> DataF
 
     Postings with the same phrases are matched to the first of them, which alone goes on. MinHash
     bands then propose partners, and every reported similarity is computed on the whole texts.
+    Texts written from one template crowd the bands, and are split by their rarest phrases.
     """
     tokens = F.sort_array(phrase_hashes(words("description"), PHRASE_LENGTH))
     phrased = fill_cores(positions).select(F.col("position_id").alias("id"), tokens.alias("tokens"))
@@ -41,34 +41,54 @@ def near_duplicates(positions: DataFrame, threshold: float = THRESHOLD) -> DataF
         paired = with_both_sides(pairs, texts, "tokens")
         return paired.withColumn("similarity", jaccard("own", "other"))
 
-    # Texts written from one template crowd the bands, but differ in their rarest phrases.
-    def by_rarest_phrases(crowd: DataFrame) -> DataFrame:
-        rarest = rarest_tokens(texts.join(crowd, "id", "left_semi"), threshold)
-        return rarest.select("id", F.explode("tokens").alias("block"))
-
-    bands = originals.select("id", F.explode(_bands("tokens", threshold)).alias("block"))
-    edited = earlier_matches(materialize(bands), compare, threshold, by_rarest_phrases)
+    band = F.explode(minhash_bands("tokens", threshold, HASHES_PER_BAND)).alias("block")
+    bands = originals.select("id", band, F.size("tokens").alias("size"), F.lit(0).alias("skipped"))
+    # Two different sets that are similar enough have at least this many phrases in common.
+    depth = min(math.ceil(threshold / max(1 - threshold, 1e-9) - 1e-9), RAREST_PHRASES)
+    splits = [_PhraseSplit(texts, threshold)] * depth
+    shared_at_most = "least(size - skipped, other.size - other.skipped)"
+    possible = f"(1 + {threshold}BD) * {shared_at_most} >= {threshold}BD * (size + other.size)"
+    edited = earlier_matches(materialize(bands), compare, threshold, splits, possible)
     return copies.unionByName(edited).withColumnRenamed("id", "position_id")
 
 
-def _bands(tokens: str, threshold: float) -> Column:
-    """The keys of a non-empty set's MinHash bands, as many as ``MISS_CHANCE`` calls for."""
-    band_misses = max(1 - threshold**HASHES_PER_BAND, MISS_CHANCE)
-    count = math.ceil(math.log(MISS_CHANCE, band_misses))
-    # Multiplying by an odd number permutes the 64-bit hashes.
-    shape = (count, HASHES_PER_BAND)
-    factors = np.random.default_rng(0).integers(2**64, size=shape, dtype="u8") | 1
-
-    @F.arrow_udf("array<bigint>")
-    def band_keys(sets: pa.Array) -> pa.Array:
-        hashes = sets.flatten().to_numpy().view("u8")
-        offsets = sets.offsets.to_numpy()
-        starts = offsets[:-1] - offsets[0]
-        keys = np.zeros((count, len(sets)), "u8")
-        for key, band in zip(keys, factors):
-            for factor in band:
-                key[:] = key * factor + np.minimum.reduceat(hashes * factor, starts)
-        ends = np.arange(0, keys.size + 1, count, dtype="i4")
-        return pa.ListArray.from_arrays(ends, keys.T.ravel().view("i8"))
-
-    return band_keys(tokens)
+@dataclass
+class _PhraseSplit:
+    """Puts each member in a block for every phrase that may be the next it shares with a match.
+
+    Phrases are taken rarest first. Those ``skipped`` on the way are not shared, and a text can
+    spare only so many: the prefix and position filters of Xiao, Wang, Lin and Yu, "Efficient
+    similarity joins for near duplicate detection", 2008. The smaller text of a pair can spare even
+    fewer, so a block in which every member has skipped more than that holds no match.
+    """
+
+    texts: DataFrame
+    threshold: float
+    _ordered: DataFrame | None = None
+    _taken: int = 0
+
+    def __call__(self, members: DataFrame) -> DataFrame:
+        if self._ordered is None:
+            self._ordered = materialize(_rarest_first(self.texts.join(members, "id", "left_semi")))
+            members = self._ordered.selectExpr("id", "0L block", "size(tokens) size", "0 skipped")
+        self._taken += 1
+        least = f"{self.threshold}BD"
+        spare = f"int(size - ceil({least} * size)) - skipped"
+        choices = F.expr(f"slice(tokens, {self._taken} + skipped, {spare} + 1)")
+        finer = (
+            members.join(self._ordered.hint("merge"), "id")
+            .select("*", F.posexplode(choices).alias("step", "token"))
+            .selectExpr(
+                "id", "xxhash64(block, token) AS block", "size", "skipped + step AS skipped"
+            )
+        )
+        may_be_smaller = f"(1 + {least}) * skipped <= (1 - {least}) * size"
+        hopeful = finer.where(may_be_smaller).select("block").distinct().hint("merge")
+        return lookup_join(finer, hopeful, "block", "left_semi")
+
+
+def _rarest_first(texts: DataFrame) -> DataFrame:
+    held = texts.select("id", F.explode("tokens").alias("token"))
+    counted = lookup_join(held, held.groupBy("token").count().hint("merge"), "token")
+    ordered = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
+    return counted.groupBy("id").agg(ordered.alias("tokens"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.analytics.skills import with_skills
 from jobsieve.functions.text import jaccard
-from jobsieve.learning.blocking import best_matches, rarest_tokens, with_both_sides
+from jobsieve.learning.blocking import best_matches, minhash_bands, with_both_sides
 from jobsieve.operators.layers import flag_current
 from jobsieve.operators.skew import lookup_join, salted_join
 from jobsieve.sources.scratch import materialize
@@ -16,13 +18,16 @@ LIKED_SCORE = 4
 THRESHOLD = 0.5
 # Sets up to this size are matched through their subsets, of which at most 638 count.
 SHORT_LIST = 10
+# Each further hash in a band doubles the number of bands, which this keeps below 700.
+MOST_HASHES_PER_BAND = 7
 
 
 def similar_to_liked(positions: DataFrame, assessments: DataFrame) -> DataFrame:
     """For each current, unscored posting with skills, the most similar liked posting.
 
-    The search is exact and runs on distinct skill sets. ``liked_id`` and ``similarity`` are null
-    where no liked posting shares at least half of the two postings' skills.
+    ``liked_id`` and ``similarity`` are null where no liked posting shares at least half of the two
+    postings' skills. The search runs on distinct skill sets. It is exact between lists of up to ten
+    skills; a pair with a longer list is missed at most once in 200 times.
     """
     scored = flag_current(positions).join(assessments, "position_id", "left")
     taking_part = scored.where(f"value >= {LIKED_SCORE} OR (value IS NULL AND is_current)")
@@ -37,7 +42,7 @@ def similar_to_liked(positions: DataFrame, assessments: DataFrame) -> DataFrame:
 
     matches = _through_subsets(sets.where(f"size(tokens) <= {SHORT_LIST}"))
     if not sets.where(f"size(tokens) > {SHORT_LIST}").isEmpty():
-        matches = matches.unionByName(_through_rarest_skills(sets))
+        matches = matches.unionByName(_through_bands(sets))
     best = best_matches(matches).where(F.col("similarity") >= THRESHOLD)
     answers = sets.join(best, "id").select("tokens", "match_id", "similarity")
     answered = lookup_join(postings.where("NOT liked"), answers, "tokens")
@@ -63,16 +68,17 @@ def _through_subsets(sets: DataFrame) -> DataFrame:
     return met.selectExpr("id", "other.id AS match_id", similarity)
 
 
-def _through_rarest_skills(sets: DataFrame) -> DataFrame:
-    """The pairs with a long list on either side. They have to share two of their rarest skills."""
+def _through_bands(sets: DataFrame) -> DataFrame:
+    """The pairs with a long list on either side that share a MinHash band.
+
+    A further hash makes a chance meeting about five times rarer, so bands widen as liked sets grow.
+    """
     sizable = sets.where(f"size(tokens) > {THRESHOLD * SHORT_LIST}")
-    duos = """flatten(transform(tokens, (one, at) ->
-        transform(slice(tokens, at + 2, size(tokens)), two -> xxhash64(one, two))))"""
-    blocks = materialize(
-        rarest_tokens(sizable, THRESHOLD, shared=2)
-        .join(sizable.selectExpr("id", "liked", "size(tokens) AS size"), "id")
-        .selectExpr("id", "liked", "size", f"explode({duos}) AS block")
+    width = min(
+        1 + math.ceil(math.log(sizable.where("liked").count() + 2, 5)), MOST_HASHES_PER_BAND
     )
+    band = F.explode(minhash_bands("tokens", THRESHOLD, width)).alias("block")
+    blocks = materialize(sizable.select("id", "liked", F.size("tokens").alias("size"), band))
     liked = blocks.where("liked").selectExpr("block", "id AS match_id", "size AS other_size")
     pairs = (
         salted_join(blocks.where("NOT liked"), liked, "block", spread_by="id")

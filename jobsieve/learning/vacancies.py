@@ -4,7 +4,8 @@ No single field can be trusted: a repost may be retitled, translated or placed b
 an agency may use one title or one text for many vacancies. So evidence is weighed, after Fellegi
 and Sunter ("A theory for record linkage", 1969). Agreeing on a trait is worth as many bits as
 its value is rare, and two postings match when the total is more than chance would give any two
-among all postings.
+among all postings. Postings with equal traits form one profile, and rarity is counted over
+profiles, so a vacancy does not weaken its own evidence by being reposted.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.analytics.employers import match_suggestions
+from jobsieve.functions.binding import bind, sql_let
 from jobsieve.functions.postings import skill_set, starting_pay
 from jobsieve.functions.text import or_null, words
-from jobsieve.learning.blocking import earlier_matches, with_both_sides
+from jobsieve.learning.blocking import best_matches, connecting_matches, with_both_sides
 from jobsieve.operators.companies import with_name_key
 from jobsieve.operators.graph import connected_components, with_component
 from jobsieve.operators.skew import fill_cores, lookup_join
@@ -25,9 +27,12 @@ from jobsieve.session import side_by_side
 from jobsieve.sources.scratch import materialize
 
 # The bits that it costs when both postings state a trait and it differs.
-DISAGREEMENT = {"employer": 2.0, "title": 1.0, "skills": 10.0, "pay": 6.0, "landmarks": 8.0}
+DISAGREEMENT = {"employer": 2.0, "title": 1.0, "skills": 10.0, "pay": 6.0, "names": 8.0}
 # The bits asked for beyond those that single out one posting among all.
 MARGIN = 4.0
+# The names in two descriptions disagree up to the first share of their weight in common, and agree
+# from the second. They are worth at most this many times the bits of the rarest common one.
+NAMES_DISAGREE, NAMES_AGREE, NAME_FACTOR = 0.5, 0.75, 1.5
 
 _LEGAL_FORM = r"[\s,]+(?:sp\. z o\.o\.|s\.a\.|gmbh|ag|ltd\.?|inc\.?|llc)\s*$"
 _GENDER_NOTE = r"(?i)\((?:[mfwdkx]/)+[mfwdkx]\)"
@@ -37,30 +42,31 @@ _NAME_WITHIN_SENTENCE = r"""\p{Lu}(?<=[\p{L}\p{N},] ["„“]?.)[\p{L}\p{N}]++""
 def match_vacancies(positions: DataFrame, companies: DataFrame) -> DataFrame:
     """One row per posting, with its ``vacancy_id``: the smallest id among the vacancy's postings.
 
-    ``matched_id`` and ``evidence_bits`` tell which earlier posting it was matched with and how
+    ``matched_id`` and ``evidence_bits`` tell which other posting it was matched with and how
     firmly; they are null for a vacancy's first posting.
     """
-    traits = materialize(_traits(positions, companies))
-    total = max(positions.count(), 1)
+    postings = materialize(_traits(positions, companies))
+    first = F.min("position_id").alias("id")
+    distinct = materialize(postings.groupBy("profile", "traits", "names").agg(first))
+    total = max(distinct.count(), 1)
     needed = math.log2(total) + MARGIN
-
-    counted = lookup_join(traits, traits.groupBy("value").count(), "value")
-    weighed = F.expr(f"struct(cost, value, log2({total} / count) AS bits)")
-    by_trait = F.map_from_entries(F.sort_array(F.collect_list(F.struct("trait", weighed))))
-    profiles = materialize(counted.groupBy("id").agg(by_trait.alias("traits")))
+    profiles = materialize(_weighed(distinct, total))
 
     def compare(pairs: DataFrame) -> DataFrame:
-        evidence = """aggregate(
-            map_values(map_zip_with(own, other, (trait, a, b) ->
-                CASE WHEN a.value = b.value THEN a.bits WHEN a.value <> b.value THEN -a.cost END)),
-            double(0), (total, bits) -> total + coalesce(bits, 0))"""
-        return with_both_sides(pairs, profiles, "traits").withColumn("similarity", F.expr(evidence))
+        return with_both_sides(pairs, profiles, "weighed").withColumn("similarity", _evidence())
 
-    blocks = materialize(_convincing_combinations(profiles, needed))
-    matches = earlier_matches(blocks, compare, needed).selectExpr(
-        "id AS position_id", "match_id AS matched_id", "round(similarity, 1) AS evidence_bits"
+    # Even equal traits may be too common to convince.
+    with_itself = profiles.selectExpr("profile", "id AS match_id", "weighed own", "weighed other")
+    with_itself = with_itself.select("profile", "match_id", _evidence().alias("similarity"))
+    copies = lookup_join(
+        postings.selectExpr("position_id AS id", "profile"), with_itself, "profile"
     )
-    components = connected_components(matches.selectExpr("position_id AS a", "matched_id AS b"))
+    copies = copies.where(f"match_id < id AND similarity >= {needed}").drop("profile")
+    blocks = materialize(_convincing_combinations(profiles, needed))
+    links = connecting_matches(blocks, compare, needed).unionByName(materialize(copies))
+
+    components = connected_components(links.selectExpr("id AS a", "match_id AS b"))
+    matches = best_matches(links.union(links.select("match_id", "id", "similarity")))
     shown = positions.select("position_id", "source_name", "title", "company_name")
     grouped = with_component(shown, "position_id", components)
     vacancies = grouped.groupBy("component").agg(
@@ -69,46 +75,92 @@ def match_vacancies(positions: DataFrame, companies: DataFrame) -> DataFrame:
         F.count_distinct(or_null("source_name")).alias("vacancy_boards"),
     )
     described = lookup_join(grouped, vacancies, "component", "inner").drop("component")
-    return described.join(matches, "position_id", "left")
+    partner = F.expr("position_id = id AND position_id <> vacancy_id")
+    return described.join(matches, partner, "left").selectExpr(
+        *described.columns, "match_id AS matched_id", "round(similarity, 1) AS evidence_bits"
+    )
 
 
 def _traits(positions: DataFrame, companies: DataFrame) -> DataFrame:
-    """One row per posting and trait that it states, with the trait's value hashed."""
-    corrections, landmarks = side_by_side(
+    """Each posting's ``names``, its ``traits`` as hashes or null, and a ``profile`` of both."""
+    corrections, names = side_by_side(
         positions.sparkSession,
         lambda: materialize(_corrected_names(positions, companies)),
-        lambda: materialize(_landmarks(positions, companies)),
+        lambda: materialize(_names(positions, companies)),
     )
     postings = with_name_key(fill_cores(positions))
-    postings = lookup_join(postings, corrections, "name_key").join(landmarks, "position_id", "left")
+    postings = lookup_join(postings, corrections, "name_key").join(names, "position_id", "left")
     values = {
         "employer": words(F.regexp_replace(F.coalesce("corrected", "name_key"), _LEGAL_FORM, "")),
         "title": F.sort_array(words(F.regexp_replace("title", _GENDER_NOTE, ""))),
         "skills": skill_set("key_words"),
         "pay": starting_pay("salary"),
-        "landmarks": F.col("landmarks"),
+        "names": F.col("names"),
     }
 
     def stated(trait: str) -> Column:
-        text = F.concat_ws("|", values[trait])
-        return F.struct(F.lit(trait), F.lit(DISAGREEMENT[trait]), text)
+        hashed = f"text -> if(text <> '', xxhash64('{trait}', text), NULL)"
+        return bind(F.concat_ws("|", values[trait]), hashed)
+
+    traits = postings.select(
+        "position_id", "names", F.array(*map(stated, DISAGREEMENT)).alias("traits")
+    )
+    return traits.withColumn("profile", F.xxhash64("traits"))
+
 
-    listed = F.inline(F.array(*map(stated, values))).alias("trait", "cost", "text")
+def _weighed(profiles: DataFrame, total: int) -> DataFrame:
+    """Each profile's traits and names, ``weighed`` with the bits that their rarity is worth."""
+    traits = profiles.select("id", "profile", F.posexplode("traits").alias("trait", "value"))
+    names = profiles.select("id", "profile", F.explode("names").alias("name"))
+    held = traits.dropna().union(names.selectExpr("id", "profile", "NULL", "xxhash64(name)"))
+    rarity = held.groupBy("value").agg(F.log2(total / F.count("*")).alias("bits"))
     return (
-        postings.select(F.col("position_id").alias("id"), listed)
-        .where("text <> ''")
-        .select("id", "trait", "cost", F.xxhash64("trait", "text").alias("value"))
+        lookup_join(held, rarity.hint("merge"), "value")
+        .groupBy("id", "profile")
+        .agg(
+            F.expr(
+                """struct(
+                    map_from_entries(collect_list(struct(trait, struct(value, bits)))
+                        FILTER (WHERE trait IS NOT NULL)) AS traits,
+                    sort_array(collect_list(struct(bits, value))
+                        FILTER (WHERE trait IS NULL), false) AS names) AS weighed"""
+            )
+        )
     )
 
 
+def _evidence() -> Column:
+    """The bits for and against the profiles ``own`` and ``other`` being one vacancy."""
+    *exact, (place, cost) = enumerate(DISAGREEMENT.values())
+    terms = [
+        f"""CASE own.traits[{at}].value = other.traits[{at}].value
+            WHEN true THEN own.traits[{at}].bits WHEN false THEN -{penalty} END"""
+        for at, penalty in exact
+    ]
+    heavier = f"greatest({_weight('own.names')}, {_weight('other.names')})"
+    surplus = f"try_divide({_weight('common')}, {heavier}) - {NAMES_DISAGREE}"
+    agreement = f"least(greatest(({surplus}) / {NAMES_AGREE - NAMES_DISAGREE}, 0), 1)"
+    both = f"own.traits[{place}].bits, other.traits[{place}].bits"
+    worth = f"least({both}, {NAME_FACTOR} * array_max(common.bits))"
+    common = "array_intersect(own.names, other.names)"
+    by_names = sql_let("common", common, f"{agreement} * ({worth} + {cost}) - {cost}")
+    terms.append(f"if(size(own.names) > 0 AND size(other.names) > 0, {by_names}, NULL)")
+    return F.expr(" + ".join(f"coalesce({term}, 0)" for term in terms))
+
+
+def _weight(names: str) -> str:
+    """SQL for the weight of some names. Squaring lets a project's name outweigh common tools."""
+    return f"aggregate({names}.bits, 0D, (total, bits) -> total + bits * bits)"
+
+
 def _corrected_names(positions: DataFrame, companies: DataFrame) -> DataFrame:
     proper = with_name_key(companies).selectExpr("company_id", "name_key AS corrected")
     suggested = lookup_join(match_suggestions(positions, companies), proper, "company_id")
     return suggested.where("length(name_key) > 4 * distance").select("name_key", "corrected")
 
 
-def _landmarks(positions: DataFrame, companies: DataFrame) -> DataFrame:
-    """The two rarest names in each description, such as a project, a town or a tool.
+def _names(positions: DataFrame, companies: DataFrame) -> DataFrame:
+    """All the names in each description, such as a project, a town or a tool.
 
     Names survive translation and rewording. Employers' names are left out: agencies hide them.
     """
@@ -120,26 +172,38 @@ def _landmarks(positions: DataFrame, companies: DataFrame) -> DataFrame:
     )
     employers = positions.select("company_name").union(companies.select("company_name")).distinct()
     in_employers = employers.select(F.explode(words("company_name")).alias("word")).distinct()
-    counts = mentions.groupBy("word").count().join(in_employers, "word", "left_anti")
-    rarest = F.slice(F.sort_array(F.collect_list(F.struct("count", "word"))), 1, 2)["word"]
-    counted = lookup_join(mentions, counts, "word", "inner")
-    return counted.groupBy("position_id").agg(rarest.alias("landmarks"))
+    others = lookup_join(mentions, in_employers, "word", "left_anti")
+    return others.groupBy("position_id").agg(F.sort_array(F.collect_list("word")).alias("names"))
 
 
 def _convincing_combinations(profiles: DataFrame, needed: float) -> DataFrame:
-    """Block on each smallest set of a posting's traits that would be evidence enough.
+    """Block on each smallest set of traits that, alone or with one name, could be evidence enough.
 
-    Every matching pair shares such a block, and few that share one fail to match.
+    Every matching pair shares such a block: if its names count for it, the rarest common one lies
+    in the heavier half of each side's names.
     """
-
-    def chosen(column: str, otherwise: str) -> list[str]:
-        places = range(len(DISAGREEMENT))
-        return [f"if(getbit(mask, {n}) = 1, {column}[{n}], {otherwise})" for n in places]
-
-    total, weakest = " + ".join(chosen("bits", "0")), f"least({', '.join(chosen('bits', 'NULL'))})"
+    *exact, names = range(len(DISAGREEMENT))
+
+    def chosen(field: str, otherwise: str) -> list[str]:
+        return [f"if(getbit(mask, {n}) = 1, traits[{n}].{field}, {otherwise})" for n in exact]
+
+    heavier_half = f"""aggregate(
+        names,
+        struct(0 AS taken, {1 - NAMES_DISAGREE}D * {_weight("names")} AS room),
+        (half, name) -> struct(
+            half.taken + int(half.room >= 0) AS taken, half.room - name.bits * name.bits AS room),
+        half -> slice(names, 1, half.taken))"""
+    by_name = f"if(name IS NULL, NULL, least(traits[{names}].bits, {NAME_FACTOR} * name.bits))"
+    total = " + ".join([*chosen("bits", "0"), "coalesce(by_name, 0)"])
+    weakest = f"least({', '.join(chosen('bits', 'NULL'))})"
+    # The worth of a name depends on the partner, so beside one, larger sets of traits count too.
+    is_needed = f"{total} - coalesce(by_name, {weakest}) < {needed}"
     return (
-        profiles.selectExpr("id", "map_values(traits).bits bits", "map_values(traits).value hashes")
-        .selectExpr("*", "explode(sequence(1, shiftleft(1, size(bits)) - 1)) AS mask")
-        .where(f"{total} >= {needed} AND {total} - {weakest} < {needed}")
-        .selectExpr("id", f"{' ^ '.join(chosen('hashes', '0'))} AS block")
+        profiles.select("id", "weighed.*")
+        .selectExpr("id", "traits", f"explode(array_append({heavier_half}, NULL)) AS name")
+        .selectExpr(
+            "*", f"{by_name} AS by_name", f"explode(sequence(0, {2 ** len(exact) - 1})) mask"
+        )
+        .where(f"{total} >= {needed} AND {is_needed}")
+        .selectExpr("id", f"xxhash64({', '.join(chosen('value', 'NULL'))}, name.value) AS block")
     )

@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from jobsieve.learning import blocking
+from jobsieve.learning import blocking, near_duplicates, recommend
 from jobsieve.learning.keywords import discover_keywords
 from jobsieve.learning.vacancies import match_vacancies
 from jobsieve.queries import learned, statement
@@ -20,6 +20,20 @@ def jaccard(one, other):
     return len(one & other) / len(one | other)
 
 
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs in each exact comparison that a search makes."""
+    counts = []
+
+    def counting(pairs, *others):
+        counts.append(pairs.count())
+        return blocking.with_both_sides(pairs, *others)
+
+    for module in (near_duplicates, recommend):
+        monkeypatch.setattr(module, "with_both_sides", counting)
+    return counts
+
+
 def check_near_duplicates(rows, folder):
     phrases = {}
     for row in read_rows(folder, POSITIONS):
@@ -44,8 +58,7 @@ def test_near_duplicates(result, data_dir):
     check_near_duplicates(result.rows, data_dir)
 
 
-def test_near_duplicates_among_a_crowd_written_from_one_template(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(blocking, "FEW_COMPARISONS", 0)
+def test_near_duplicates_among_a_crowd_written_from_one_template(spark, tmp_path, compared):
     template = " ".join(f"w{n}" for n in range(60))
     texts = [f"{template} " + " ".join(f"own{n}x{k}" for k in range(9)) for n in range(300)]
     texts += [f"{text.upper()}, edited" for text in texts[100:140]]
@@ -54,10 +67,40 @@ def test_near_duplicates_among_a_crowd_written_from_one_template(spark, tmp_path
     )
     rows = learned.near_duplicate_postings(spark, folder).collect()
     assert check_near_duplicates(rows, folder) == set(range(300, 340))
+    assert sum(compared) < 15 * len(texts)
 
 
-def test_a_block_of_matches_costs_one_wave_and_a_needle_is_still_found(spark, monkeypatch):
-    monkeypatch.setattr(blocking, "FEW_COMPARISONS", 0)
+def test_a_crowd_that_shares_even_its_rarest_phrases_is_split_without_loss(
+    spark, tmp_path, compared
+):
+    rng = random.Random(0)
+    texts = [
+        " ".join(
+            f"a{slot} b{slot} c{slot} v{rng.randrange(6)} d{slot} e{slot}" for slot in range(7)
+        )
+        for _ in range(900)
+    ]
+    folder = write_tables(
+        tmp_path, positions=[posting(n, description=t) for n, t in enumerate(texts)]
+    )
+    assert check_near_duplicates(learned.near_duplicate_postings(spark, folder).collect(), folder)
+    assert sum(compared) < 40 * len(texts)
+
+
+def test_splitting_every_block_loses_no_match(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(blocking, "CROWDED", 0)
+    rng, texts = random.Random(0), [[f"w{n}" for n in range(80)]]
+    for number in range(60):
+        edited = list(texts[-1])
+        for place in rng.sample(range(80), 2):
+            edited[place] = f"edit{number}"
+        texts.append(edited)
+    positions = [posting(n, description=" ".join(words)) for n, words in enumerate(texts)]
+    rows = learned.near_duplicate_postings(spark, write_tables(tmp_path, positions=positions))
+    assert check_near_duplicates(rows.collect(), tmp_path) == set(range(1, 61))
+
+
+def test_a_block_of_matches_costs_one_wave_and_a_needle_is_still_found(spark):
     compared = []
 
     def compare(pairs):
@@ -105,6 +148,17 @@ def test_recommendations_with_long_skill_lists(spark, tmp_path):
     check_recommendations(learned.similar_to_liked(spark, folder).collect(), folder)
 
 
+def test_long_lists_meet_only_a_few_liked_ones_each(spark, compared):
+    rng, skills = random.Random(0), [f"s{n}" for n in range(100)]
+    lists = ["{" + ",".join(rng.sample(skills, 12)) + "}" for _ in range(4000)]
+    positions = frame(
+        spark, POSITIONS, [posting(n, key_words=each) for n, each in enumerate(lists)]
+    )
+    scores = frame(spark, ASSESSMENTS, [{"position_id": n, "value": 5} for n in range(2000)])
+    assert recommend.similar_to_liked(positions, scores).count() == 2000
+    assert 0 < sum(compared) < 3 * len(lists)
+
+
 @checks("match_vacancies_across_boards")
 def test_every_posting_belongs_to_one_vacancy(result, data_dir):
     rows = result.rows
@@ -159,6 +213,47 @@ def test_vacancies_are_matched_across_languages_and_agencies_but_not_by_boilerpl
     assert len(found & reposts) >= 0.95 * max(len(found), len(reposts))
 
 
+def test_many_copies_are_one_vacancy_and_a_posting_that_matches_two_groups_joins_them(spark):
+    postings = [
+        posting(
+            n, title=f"Role {n}", company_name=f"Firm {n}", key_words=f"{{s{n}}}", salary=f"{n}000"
+        )
+        for n in range(1, 1601)
+    ]
+    postings += [postings[0] | {"position_id": n, "url": f"u/{n}"} for n in range(2001, 2400)]
+    half, other_half = {
+        "title": "Rare", "company_name": "Odd"
+    }, {"key_words": "{z}", "salary": "1234"}
+    postings += [
+        posting(3001, **half), posting(3002, **other_half), posting(3003, **half, **other_half)
+    ]
+    postings += [posting(4001), posting(4002)]
+    matched = match_vacancies(frame(spark, POSITIONS, postings), frame(spark, COMPANIES, []))
+    shared = matched.where("vacancy_postings > 1").select(
+        "vacancy_id", "vacancy_postings"
+    ).distinct()
+    assert sorted(shared.collect()) == [(1, 400), (3001, 3)]
+
+
+def test_requirements_on_any_topic_and_skills_of_any_length_are_found(spark):
+    demands = {
+        "a forklift permit is required, also for night shifts": "en",
+        "wymagamy uprawnień na wózki, także w nocy": "pl",
+        "ein staplerschein ist erforderlich, auch für die nacht": "de",
+    }
+    texts = [(f"{sentence}.", None) for sentence in demands] + [("• R\n- SQL", None)]
+    texts += [("We rely on R.", "{R,SQL}"), ("We rely on SQL Server Integration Services.", None)]
+    postings = [
+        posting(10 * n + firm, description=text, key_words=skills, company_name=f"F{firm}")
+        for n, (text, skills) in enumerate(texts)
+        for firm in range(3)
+    ]
+    rows = discover_keywords(frame(spark, POSITIONS, postings)).collect()
+    assert {row.phrase: row.languages for row in rows if row.kind == "requirement"} == demands
+    skills = {row.phrase: row.postings for row in rows if row.kind == "skill"}
+    assert skills == {"r": 6, "sql": 3, "sql server integration services": 3}
+
+
 def test_keywords_are_learned_from_listed_skills_and_grouped(spark):
     listed = [
         ("You are fluent in Apache Spark, SQL. We have a gym, a bar.", '{"Apache Spark",SQL}'),
@@ -196,8 +291,10 @@ def test_keywords_are_learned_from_listed_skills_and_grouped(spark):
         ["quuxdb"],
         ["sql"],
         ["we ask for # years of work", "wymagamy # lat pracy"],
+        ["we have a gym, a bar"],
     ]
     by_phrase = {row.phrase: row for row in rows}
+    assert by_phrase["we have a gym, a bar"].kind == "other"
     assert (by_phrase["sql"].languages, by_phrase["sql"].postings) == ("de,en,pl", 9)
     assert (by_phrase["spark"].tagged_as, by_phrase["quuxdb"].tagged_as) == ("spark", None)
 
