@@ -15,10 +15,11 @@ _NAMES_IN_MESSAGE = 20
 
 
 class AmbiguousCompany(ValueError):
-    """A posting's employer stands more than once in the company table."""
+    """A posting's employer stands more than once in the company table. ``names`` has them all."""
 
-    def __init__(self, names: list[str]):
-        super().__init__(f"postings match several companies, for example under the names {names}")
+    def __init__(self, names: DataFrame):
+        examples = [row.name_key for row in names.orderBy("name_key").take(_NAMES_IN_MESSAGE)]
+        super().__init__(f"{names.count()} names match several companies, for example {examples}")
         self.names = names
 
 
@@ -33,13 +34,18 @@ def employer_counts(postings: DataFrame) -> DataFrame:
     return counted.where("name_key <> ''")
 
 
+def ambiguous_names(postings: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each ``name_key`` under which a posting matches two companies."""
+    namesakes = with_name_key(companies).groupBy("name_key").count().where("count > 1")
+    used = with_name_key(postings).select("name_key").distinct()
+    return lookup_join(used, namesakes, "name_key", "left_semi")
+
+
 def require_unambiguous(postings: DataFrame, companies: DataFrame) -> None:
     """Raise ``AmbiguousCompany`` if a posting matches two companies. Unused namesakes may stay."""
-    namesakes = with_name_key(companies).groupBy("name_key").count().where("count > 1")
-    named = lookup_join(with_name_key(postings), namesakes, "name_key", "left_semi")
-    names = named.select("name_key").distinct().orderBy("name_key").take(_NAMES_IN_MESSAGE)
-    if names:
-        raise AmbiguousCompany([row.name_key for row in names])
+    names = ambiguous_names(postings, companies)
+    if not names.isEmpty():
+        raise AmbiguousCompany(names)
 
 
 def link_companies(postings: DataFrame, companies: DataFrame) -> DataFrame:

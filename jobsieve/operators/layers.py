@@ -36,9 +36,9 @@ def build_layers(
     """
     require_unambiguous(positions, companies)
     bronze = tag_keywords(positions)
-    unlinked = build_silver(bronze, translations)
-    excluded = excluded_ids(unlinked, filters)
-    shortlist = link_companies(gold(unlinked, excluded), companies).drop("linked")
+    current = flag_excluded(latest_snapshot(build_silver(bronze, translations)), filters)
+    excluded = current.where("excluded").select("position_id")
+    shortlist = link_companies(current.where("NOT excluded"), companies).drop("excluded", "linked")
     return Layers(bronze, build_linked_silver(bronze, translations, companies), excluded, shortlist)
 
 
