@@ -10,12 +10,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from jobsieve import schemas
+from jobsieve.analytics.search import search_postings
 from jobsieve.operators import dedupe
+from jobsieve.operators.boards import ACTIVE_BOARDS, ALL_BOARDS, choose_board
 from jobsieve.operators.constraints import require_key
 from jobsieve.plans import catalog, daily, ingest, refresh, rejections, review
 from jobsieve.queries import all_queries
 from jobsieve.session import build_session
-from jobsieve.sources.pages import read_captures
 from jobsieve.sources.sheets import read_returned_files
 from jobsieve.sources.store import Store, open_tables
 from jobsieve.streaming import feedback, monitors, offers, pages, runner
@@ -49,13 +50,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _daily_run(args: argparse.Namespace) -> None:
     """Load the captured pages, refresh the shortlist and export the day's sheet."""
-    print(daily.daily_run(build_session(), args.inputs or args.store, args.store, args.date))
+    inputs, boards = args.inputs or args.store, args.boards or ACTIVE_BOARDS
+    print(daily.daily_run(build_session(), inputs, args.store, args.date, boards))
 
 
 def _load_pages(args: argparse.Namespace) -> None:
     """Load a landing folder of JSON-lines page captures into bronze."""
-    store = _store(args)
-    ingest.ingest_pages(store, read_captures(store.spark, args.path))
+    ingest.ingest_landing(_store(args), args.path, args.boards or ACTIVE_BOARDS)
+
+
+def _import_dump(args: argparse.Namespace) -> None:
+    """Replace the tables that a plain-text PostgreSQL dump holds."""
+    ingest.import_dump(_store(args), args.path)
 
 
 def _load_offers(args: argparse.Namespace) -> None:
@@ -107,8 +113,13 @@ def _put(args: argparse.Namespace) -> None:
     """Insert or change rows of a hand-kept table from Parquet files, by their id."""
     table = HAND_KEPT[args.table]
     with _store(args).transaction() as transaction:
-        write = transaction.replace if args.replace else transaction.upsert
-        require_key(write(table, _parquet(args.path, table)), table.key)
+        rows = _parquet(args.path, table)
+        require_key(rows, table.key)
+        if not args.replace:
+            others = transaction.read(table, bookkeeping=True).join(rows, [*table.key], "left_anti")
+            rows = others.unionByName(rows, allowMissingColumns=True)
+        # An edit may move a row to another partition, so the table is written whole.
+        transaction.replace(table, rows)
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -119,7 +130,14 @@ def _stream(args: argparse.Namespace) -> None:
         rows = read_returned_files(store.spark, args.path, batch_size)
     else:
         rows = runner.read_deliveries(store.spark, args.path, table, batch_size, args.format)
-    job(store, rows, args.every).awaitTermination()
+    chosen = {"boards": args.boards} if args.boards and table is schemas.BOARD_PAGES else {}
+    job(store, rows, args.every, **chosen).awaitTermination()
+
+
+def _search(args: argparse.Namespace) -> None:
+    """Find the current postings that are most relevant to each of some searches."""
+    positions = open_tables(build_session(), args.store).read(schemas.POSITIONS)
+    _deliver(search_postings(positions, args.searches).orderBy("place", "search"), args)
 
 
 def _sql(args: argparse.Namespace) -> None:
@@ -158,6 +176,15 @@ def _parser() -> argparse.ArgumentParser:
     dated.add_argument("--date", type=date.fromisoformat, help="the day that names the sheet")
     fed = argparse.ArgumentParser(add_help=False, parents=[job])
     fed.add_argument("--from", dest="path", required=True, help="where the incoming files lie")
+    crawled = argparse.ArgumentParser(add_help=False)
+    crawled.add_argument(
+        "--board",
+        dest="boards",
+        action="append",
+        type=choose_board,
+        metavar="NAME[=BASE_URL]",
+        help=f"a board whose pages count, of {', '.join(board.name for board in ALL_BOARDS)}",
+    )
     rejecting = argparse.ArgumentParser(add_help=False)
     rejecting.add_argument(
         "--only-newly-closed", action="store_true", help="reject only the statuses still open"
@@ -172,9 +199,10 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    for run in (_daily_run, _export_sheet):
-        command(run, dated)
-    for run in (_load_pages, _load_offers, _import_sheets):
+    command(_daily_run, dated, crawled)
+    command(_export_sheet, dated)
+    command(_load_pages, fed, crawled)
+    for run in (_load_offers, _import_sheets, _import_dump):
         command(run, fed)
     for run in (_retag, _register_companies):
         command(run, job)
@@ -188,13 +216,14 @@ def _parser() -> argparse.ArgumentParser:
     put = command(_put, fed)
     put.add_argument("table", choices=HAND_KEPT)
     put.add_argument("--replace", action="store_true", help="drop the rows that are not given")
-    stream = command(_stream, fed)
+    stream = command(_stream, fed, crawled)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument(
         "--format", choices=("parquet", "json"), default="parquet", help="reviews are always CSV"
     )
     stream.add_argument("--files-per-batch", type=int, default=1000)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    command(_search, report).add_argument("searches", nargs="+", metavar="SEARCH")
     sql = command(_sql, report)
     sql.add_argument("statement")
     sql.add_argument("--columns", nargs="+", default=(), help="new names, by position")

@@ -61,7 +61,11 @@ def reject_applications(
 
 
 def rejection_changes(
-    applications: DataFrame, requests: DataFrame, *, only_newly_closed: bool = False
+    applications: DataFrame,
+    requests: DataFrame,
+    *,
+    only_newly_closed: bool = False,
+    highest_id: int | None = None,
 ) -> DataFrame:
     """The rows that rejection requests change or add.
 
@@ -70,7 +74,8 @@ def rejection_changes(
     only the first request adds any, and only for the statuses that it ended itself.
 
     Rows remember that a request dated them, so that an earlier request that is handed in later
-    moves those dates back.
+    moves those dates back. Given the history's ``highest_id``, ``applications`` may be any part
+    of it that holds the requested postings.
     """
     absent = {n: t for n, t in APPLICATIONS.bookkeeping.items() if n not in applications.columns}
     history = applications.selectExpr("*", *(f"CAST(NULL AS {absent[n]}) AS {n}" for n in absent))
@@ -101,8 +106,9 @@ def rejection_changes(
         "request.request_id",
         "dated_by_request",
     )
+    existing = history if highest_id is None else highest_id
     added = assign_ids(
-        rejections, history, "sendout_id", ["origin_id", "request_id"], FIRST_SENDOUT_ID
+        rejections, existing, "sendout_id", ["origin_id", "request_id"], FIRST_SENDOUT_ID
     )
     changed = closed.where("just_closed OR backdated").select(*history.columns)
     return changed.unionByName(added, allowMissingColumns=True)

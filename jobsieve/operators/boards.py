@@ -8,7 +8,7 @@ subclass ``Board``.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 from pyspark.sql import Column
@@ -37,6 +37,10 @@ class Board(ABC):
     # The script that must hold JSON, by kind of page.
     scripts: ClassVar[dict[str, Selector]] = {}
 
+    def at(self, base_url: str) -> Board:
+        """The same board with its links starting from another address."""
+        return replace(self, base_url=base_url)
+
     @abstractmethod
     def cards(self, html: Column) -> Column:
         """A listing page's cards, as an array in page order."""
@@ -249,6 +253,9 @@ class DogwoodBoard(Board):
                 typesOfContracts array<struct<name string>>,
                 positionLevels array<struct<name string>>>>>"""
 
+    def at(self, base_url: str) -> Board:
+        return self
+
     def cards(self, html: Column) -> Column:
         groups = at_path(embedded_json(html, PAGE_DATA), self.GROUPS, "array<string>")
         return F.transform(groups, lambda group: F.from_json(group, self.GROUP))
@@ -331,3 +338,12 @@ ELM = ElmBoard("elm", "https://elm.example")
 
 ALL_BOARDS = (ALDER, BIRCH, CEDAR, DOGWOOD, ELM)
 ACTIVE_BOARDS = (ALDER, CEDAR, DOGWOOD)
+
+
+def choose_board(choice: str) -> Board:
+    """The board that ``name`` or ``name=base address`` stands for."""
+    name, _, base_url = choice.partition("=")
+    for board in ALL_BOARDS:
+        if board.name == name:
+            return board.at(base_url or board.base_url)
+    raise ValueError(f"There is no board {name!r}.")

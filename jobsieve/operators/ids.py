@@ -8,23 +8,16 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsieve.session import side_by_side
-
 _PREFIX_DIGITS = 3
 _BUCKETS = 16**_PREFIX_DIGITS
 
 
 def assign_ids(
-    new: DataFrame,
-    existing: DataFrame,
-    id_column: str,
-    key: Sequence[str],
-    start: int,
-    above: int | None = None,
+    new: DataFrame, existing: DataFrame | int | None, id_column: str, key: Sequence[str], start: int
 ) -> DataFrame:
-    """Number ``new`` on from the highest id in ``existing``, or from ``start`` if it has none.
+    """Number ``new`` on from the highest existing id, or from ``start`` if there is none.
 
-    Ids also stay ``above`` a given one, such as that of a row that has been taken out.
+    ``existing`` is that id, where it is known, or else the table in which to look for it.
 
     Rows are numbered in the order of the MD5 digest of their unique ``key``. The digest's first
     digits spread them evenly over 4,096 buckets that are numbered in parallel, and only the bucket
@@ -34,15 +27,10 @@ def assign_ids(
     bucket = F.conv(F.substring("_digest", 1, _PREFIX_DIGITS), 16, 10).cast("int")
     bucketed = new.withColumn("_digest", digest).withColumn("_bucket", bucket)
 
-    (highest,), counted = side_by_side(
-        new.sparkSession,
-        existing.agg(F.max(id_column)).first,
-        bucketed.groupBy("_bucket").count().collect,
-    )
-    sizes = dict(counted)
-    last_taken = start - 1 if highest is None else highest
-    if above is not None:
-        last_taken = max(last_taken, above)
+    if isinstance(existing, DataFrame):
+        (existing,) = existing.agg(F.max(id_column)).first()
+    sizes = dict(bucketed.groupBy("_bucket").count().collect())
+    last_taken = start - 1 if existing is None else max(existing, 0)
     offsets = accumulate((sizes.get(number, 0) for number in range(_BUCKETS)), initial=last_taken)
     offset = F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<bigint>")
 

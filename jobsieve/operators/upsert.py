@@ -47,9 +47,9 @@ def redate(positions: DataFrame, seen: DataFrame) -> DataFrame:
     return moved.select(*positions.columns)
 
 
-def with_new_ids(unknown: DataFrame, positions: DataFrame, ids_above: int = 0) -> DataFrame:
-    """Give the addresses that bronze lacks a ``position_id`` each."""
-    return assign_ids(unknown, positions, "position_id", ["url"], FIRST_POSITION_ID, ids_above)
+def with_new_ids(unknown: DataFrame, existing: DataFrame | int | None) -> DataFrame:
+    """Give the addresses that bronze lacks a ``position_id`` each, above the existing ones."""
+    return assign_ids(unknown, existing, "position_id", ["url"], FIRST_POSITION_ID)
 
 
 def stored_postings(positions: DataFrame, seen: DataFrame) -> DataFrame:
@@ -59,16 +59,18 @@ def stored_postings(positions: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def changed_postings(
-    positions: DataFrame, seen: DataFrame, *, revise: bool = False, ids_above: int = 0
+    positions: DataFrame, seen: DataFrame, highest_id: int | None, *, revise: bool = False
 ) -> DataFrame:
     """Only the bronze rows that the summarized sightings add or change.
 
+    ``positions`` may be any part of bronze that holds the addresses seen.
+
     With ``revise``, rows remember their ``first_sighting``, and one that turns out not to have
     been the first gives way to the earlier offer and loses its tags. That makes the outcome
     independent of the order of delivery. Rows that remember none keep their content.
     """
     known = stored_postings(positions, seen)
-    added = with_new_ids(seen.join(known, "url", "left_anti"), positions, ids_above)
+    added = with_new_ids(seen.join(known, "url", "left_anti"), highest_id)
 
     revised = ["first_sighting", *CONTENT_FIELDS] if revise else []
     earlier = "seen.first_sighting < first_sighting" if revise else "false"

@@ -13,6 +13,7 @@ from jobsieve.plans.ingest import ingest_pages
 from jobsieve.plans.refresh import try_refresh
 from jobsieve.plans.review import export_sheet
 from jobsieve.schemas import BOARD_PAGES
+from jobsieve.sources.scratch import scratch_scope
 from jobsieve.sources.store import Store
 
 
@@ -32,10 +33,20 @@ def daily_run(
     started again. If the refresh is refused, the sheet shows the last good shortlist.
     """
     store = Store(spark, output_dir, input_dir)
-    pages = store.read(BOARD_PAGES)
-    ingest_pages(store, pages, boards)
-    try_refresh(store)
-    return export_sheet(store, run_date or last_day(pages, "fetched_at"))
+    return run_day(store, store.read(BOARD_PAGES), run_date, boards)
+
+
+def run_day(
+    store: Store,
+    pages: DataFrame,
+    run_date: date | None = None,
+    boards: Sequence[Board] = ACTIVE_BOARDS,
+) -> str:
+    """The stages of ``daily_run`` for the given pages. Their scratch space is freed at the end."""
+    with scratch_scope(store.spark):
+        ingest_pages(store, pages, boards)
+        try_refresh(store)
+        return export_sheet(store, run_date or last_day(pages, "fetched_at"))
 
 
 def last_day(rows: DataFrame, column: str) -> date:

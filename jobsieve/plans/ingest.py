@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,22 +14,38 @@ from jobsieve.operators.boards import ACTIVE_BOARDS, Board
 from jobsieve.operators.skew import fill_cores, lookup_join
 from jobsieve.operators.upsert import changed_postings, summarize_sightings
 from jobsieve.operators.validation import split_invalid
-from jobsieve.schemas import POSITIONS, QUARANTINE, SIGHTING
+from jobsieve.plans.landing import accept_lines
+from jobsieve.schemas import BOARD_PAGES, POSITIONS, QUARANTINE, SIGHTING
 from jobsieve.session import side_by_side
+from jobsieve.sources.dump import read_dump
+from jobsieve.sources.landing import read_lines
 from jobsieve.sources.scratch import materialize
 from jobsieve.sources.store import Store, Transaction
 
 log = logging.getLogger(__name__)
 
-# The note that keeps the id of a posting that was taken out of bronze from being given again.
-HIGHEST_RETIRED_ID = "highest_retired_position_id"
-
 
 def ingest_pages(store: Store, pages: DataFrame, boards: Sequence[Board] = ACTIVE_BOARDS) -> None:
     """Extract the boards' offers from captured pages and load them."""
     load_offers(store, materialize(offers_of(pages, boards)))
 
 
+def ingest_landing(store: Store, folder: str, boards: Sequence[Board] = ACTIVE_BOARDS) -> None:
+    """Load a landing folder of captures. Lines that cannot be read go to ``refused_lines``."""
+    with store.transaction() as transaction:
+        pages = accept_lines(transaction, read_lines(store.spark, folder, BOARD_PAGES))
+        merge_offers(transaction, materialize(offers_of(pages, boards)))
+
+
+def import_dump(store: Store, path: str) -> None:
+    """Replace the tables that a database dump holds, all or none, keeping every id."""
+    with store.transaction() as transaction:
+        dumped = read_dump(store.spark, path)
+        if not dumped:
+            raise ValueError(f"{path} holds none of the known tables.")
+        side_by_side(store.spark, *(partial(transaction.replace, *each) for each in dumped.items()))
+
+
 def offers_of(pages: DataFrame, boards: Sequence[Board]) -> DataFrame:
     """Extract offers, warning of the listings that have no cards."""
     pages = fill_cores(pages)
@@ -59,10 +76,13 @@ def merge_offers(transaction: Transaction, offers: DataFrame, *, revise: bool =
     valid, invalid = split_invalid(offers)
 
     def upsert() -> DataFrame:
-        seen = materialize(summarize_sightings(valid))
-        bronze = transaction.read(POSITIONS, bookkeeping=True)
-        retired = transaction.notes.get(HIGHEST_RETIRED_ID, 0)
-        changes = changed_postings(bronze, seen, revise=revise, ids_above=retired)
+        seen, highest_id = side_by_side(
+            offers.sparkSession,
+            lambda: materialize(summarize_sightings(valid)),
+            lambda: transaction.highest_id(POSITIONS),
+        )
+        bronze = transaction.read(POSITIONS, bookkeeping=True, near=seen)
+        changes = changed_postings(bronze, seen, highest_id, revise=revise)
         return transaction.upsert(POSITIONS, changes)
 
     return side_by_side(offers.sparkSession, upsert, lambda: quarantine(transaction, invalid))[0]
@@ -71,7 +91,7 @@ def merge_offers(transaction: Transaction, offers: DataFrame, *, revise: bool =
 def quarantine(transaction: Transaction, invalid: DataFrame) -> None:
     """Append invalid offers to a folder per board, but for sightings that are already there."""
     if transaction.holds(QUARANTINE):
-        known = transaction.read(QUARANTINE).select(*SIGHTING).distinct()
+        known = transaction.read(QUARANTINE, near=invalid).select(*SIGHTING).distinct()
         invalid = lookup_join(invalid, known, SIGHTING, "left_anti")
     # The board's name may be the very field that is too long, or otherwise unfit for a path.
     folder_name = F.expr(r"if(source_name RLIKE '\\A[\\w.-]{1,64}\\z', source_name, 'unknown')")

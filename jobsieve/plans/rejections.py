@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.operators.applications import rejection_changes
 from jobsieve.schemas import APPLICATIONS, APPLIED_REQUESTS
+from jobsieve.session import side_by_side
 from jobsieve.sources.store import Store, Transaction
 
 
@@ -36,9 +37,15 @@ def merge_requests(
     transaction: Transaction, requests: DataFrame, *, only_newly_closed: bool = False
 ) -> None:
     """Apply the requests that ``applied_requests`` does not list yet, and list them."""
-    applied = transaction.read(APPLIED_REQUESTS)
-    pending = requests.dropDuplicates(["request_id"]).join(applied, "request_id", "left_anti")
-    pending = transaction.append(APPLIED_REQUESTS, pending)
-    history = transaction.read(APPLICATIONS, bookkeeping=True)
-    changes = rejection_changes(history, pending, only_newly_closed=only_newly_closed)
+    applied = transaction.read(APPLIED_REQUESTS, near=requests)
+    unseen = requests.dropDuplicates(["request_id"]).join(applied, "request_id", "left_anti")
+    pending, highest_id = side_by_side(
+        requests.sparkSession,
+        lambda: transaction.append(APPLIED_REQUESTS, unseen),
+        lambda: transaction.highest_id(APPLICATIONS),
+    )
+    history = transaction.read(APPLICATIONS, bookkeeping=True, near=pending)
+    changes = rejection_changes(
+        history, pending, only_newly_closed=only_newly_closed, highest_id=highest_id
+    )
     transaction.upsert(APPLICATIONS, changes)

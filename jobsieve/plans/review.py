@@ -6,9 +6,10 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobsieve.operators import reviews
-from jobsieve.operators.skew import fill_cores
+from jobsieve.operators.skew import fill_cores, spread
 from jobsieve.plans.refresh import published_gold
 from jobsieve.schemas import ASSESSMENTS, POSITIONS, REFUSED_SHEETS
 from jobsieve.session import side_by_side
@@ -18,8 +19,6 @@ from jobsieve.sources.store import Snapshot, Store, Transaction
 
 log = logging.getLogger(__name__)
 
-_REFUSALS_LOGGED = 100
-
 
 def export_sheet(store: Store, run_date: date, shortlist: DataFrame | None = None) -> str:
     """Write a shortlist, by default the published one, as the day's sheet; return its folder.
@@ -43,10 +42,25 @@ def sheet_folder(snapshot: Snapshot, run_date: date) -> str | None:
     return folder and snapshot.locate(folder)
 
 
+def stage_files(store: Store, files: DataFrame) -> DataFrame:
+    """The typed records of the readable CSV files. All others are listed in ``refused_sheets``."""
+    records = materialize(reviews.parse_sheets(fill_cores(files)))
+    unreadable = reviews.verdicts(records)
+    with store.transaction() as transaction:
+        report_sheets(transaction, unreadable)
+    return reviews.without_sheets(records, unreadable)
+
+
 def import_files(store: Store, files: DataFrame) -> None:
     """Import returned CSV files into the stored scores, each file all or nothing."""
     with store.transaction() as transaction:
-        merge_sheets(transaction, reviews.parse_sheets(fill_cores(files)))
+        merge_files(transaction, files)
+
+
+def merge_files(transaction: Transaction, files: DataFrame) -> None:
+    """Merge returned CSV files. A file that is delivered more than once counts once."""
+    distinct = spread(files, "file_name").dropDuplicates(["file_name", "returned_at"])
+    merge_sheets(transaction, reviews.parse_sheets(distinct))
 
 
 def merge_sheets(transaction: Transaction, records: DataFrame) -> None:
@@ -57,22 +71,25 @@ def merge_sheets(transaction: Transaction, records: DataFrame) -> None:
     scores = materialize(reviews.sheet_scores(records))
     refused = materialize(reviews.refused_sheets(scores, transaction.read(POSITIONS)))
     accepted = reviews.without_sheets(scores, refused)
-    winners = reviews.not_superseded(
-        reviews.winning_scores(accepted), transaction.read(ASSESSMENTS, bookkeeping=True)
-    )
-    corrected = accepted.select("sheet_name").distinct()
-    side_by_side(
-        records.sparkSession,
-        lambda: transaction.upsert(ASSESSMENTS, winners),
-        lambda: transaction.upsert(REFUSED_SHEETS, refused, removed=corrected),
-        lambda: log_refusals(refused),
-    )
-
-
-def log_refusals(refused: DataFrame) -> None:
-    """Log the first refused sheets with their reasons."""
-    first = refused.orderBy("sheet_name").take(_REFUSALS_LOGGED + 1)
-    for name, verdict, record in first[:_REFUSALS_LOGGED]:
-        log.warning("Sheet %s is refused for %s (record %s)", name, verdict, record)
-    if len(first) > _REFUSALS_LOGGED:
-        log.warning("%d sheets are refused in all", refused.count())
+
+    def upsert_scores() -> None:
+        stored = transaction.read(ASSESSMENTS, bookkeeping=True, near=scores)
+        winners = reviews.not_superseded(reviews.winning_scores(accepted), stored)
+        transaction.upsert(ASSESSMENTS, winners)
+
+    sound = accepted.select("sheet_name").distinct()
+    corrected = transaction.read(REFUSED_SHEETS).join(sound, "sheet_name", "left_semi")
+    verdicts = refused.union(corrected.selectExpr("sheet_name", "'ok'", "NULL"))
+    side_by_side(records.sparkSession, upsert_scores, lambda: report_sheets(transaction, verdicts))
+
+
+def report_sheets(transaction: Transaction, verdicts: DataFrame) -> None:
+    """List every refused sheet in ``refused_sheets``, and log their number for each reason."""
+    refused = transaction.upsert(REFUSED_SHEETS, verdicts).where(REFUSED_SHEETS.shown)
+    table = transaction.locate(REFUSED_SHEETS.name)
+    for verdict, count, name in refused.groupBy("verdict").agg(
+        F.count("*"), F.min("sheet_name")
+    ).collect():
+        log.warning(
+            "%d sheets, such as %s, are refused for %s; see %s", count, name, verdict, table
+        )

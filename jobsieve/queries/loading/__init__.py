@@ -2,23 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobsieve.analytics import crawl
+from jobsieve.operators.boards import choose_board
 from jobsieve.operators.constraints import CONSTRAINTS, check_constraints
 from jobsieve.operators.validation import split_invalid
-from jobsieve.plans import daily, ingest
-from jobsieve.schemas import BOARD_PAGES, OFFERS, POSITIONS, QUARANTINE, TABLES
+from jobsieve.plans import daily, ingest, review
+from jobsieve.schemas import (
+    ASSESSMENTS,
+    BOARD_PAGES,
+    OFFERS,
+    POSITIONS,
+    QUARANTINE,
+    REVIEW_FILES,
+    TABLES,
+)
 from jobsieve.sources.scratch import scratch_path
 from jobsieve.sources.sheets import read_sheet
 from jobsieve.sources.store import Store, open_tables, read_tables
 
+CHOSEN_BOARDS = ("birch=https://jobs.birch.example", "cedar", "dogwood", "elm")
+
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole day, from pages to review sheet, and return the sheet as written."""
     return read_sheet(spark, daily.daily_run(spark, data_dir, scratch_path(spark, "store")))
 
 
+def daily_run_twice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze, scores and sheet after each of two daily runs with a review import between them."""
+    store = Store.scratch(spark, data_dir)
+    pages = store.read(BOARD_PAGES)
+    last_day, day = daily.last_day(pages, "fetched_at"), F.to_date("fetched_at")
+    first = _after_run(1, store, pages.where(day < last_day), last_day - timedelta(days=1))
+    review.import_files(store, store.read(REVIEW_FILES))
+    return first.union(_after_run(2, store, pages.where(day == last_day), last_day))
+
+
 def board_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after loading the captured pages of the active boards."""
     store = Store.scratch(spark, data_dir)
@@ -26,6 +51,15 @@ def board_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(POSITIONS)
 
 
+def ingest_chosen_boards(
+    spark: SparkSession, data_dir: str, choices: Sequence[str] = CHOSEN_BOARDS
+) -> DataFrame:
+    """Bronze after loading the pages of chosen boards, each at the base address given for it."""
+    store = Store.scratch(spark, data_dir)
+    ingest.ingest_pages(store, store.read(BOARD_PAGES), list(map(choose_board, choices)))
+    return store.read(POSITIONS)
+
+
 def offers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after loading the extracted offers."""
     store = Store.scratch(spark, data_dir)
@@ -54,3 +88,22 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = open_tables(spark, data_dir)
     audited = {constraint.table for constraint in CONSTRAINTS}
     return check_constraints({name: snapshot.read(TABLES[name]) for name in audited})
+
+
+def _after_run(run_no: int, store: Store, pages: DataFrame, run_date: date) -> DataFrame:
+    sheet = read_sheet(store.spark, daily.run_day(store, pages, run_date))
+    return (
+        store.read(POSITIONS)
+        .join(store.read(ASSESSMENTS), "position_id", "left")
+        .join(sheet.selectExpr("position_id", "true AS on_sheet"), "position_id", "left")
+        .selectExpr(
+            f"{run_no} AS run_no",
+            "url",
+            "position_id",
+            "title",
+            "k_words_desc",
+            "date_registered",
+            "value",
+            "on_sheet IS NOT NULL AS on_sheet",
+        )
+    )

@@ -8,10 +8,11 @@ from jobsieve.analytics import crawl, pay
 from jobsieve.operators import boards, extraction
 from jobsieve.operators.skew import fill_cores
 from jobsieve.plans.ingest import offers_of
+from jobsieve.plans.landing import accept_lines
 from jobsieve.schemas import BOARD_PAGES, OFFERS
-from jobsieve.sources.pages import read_captures, write_captures
+from jobsieve.sources.landing import read_lines, write_lines
 from jobsieve.sources.scratch import scratch_path
-from jobsieve.sources.store import read_tables
+from jobsieve.sources.store import Store, read_tables
 
 
 def extract_alder_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +43,10 @@ def extract_elm_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the pages as JSON lines, read the landing folder and report what arrived."""
     landing = scratch_path(spark, "landing")
-    write_captures(_pages(spark, data_dir), landing)
-    return crawl.capture_summary(read_captures(spark, landing))
+    write_lines(_pages(spark, data_dir), landing)
+    with Store.scratch(spark).transaction() as transaction:
+        captures = accept_lines(transaction, read_lines(spark, landing, BOARD_PAGES))
+    return crawl.capture_summary(captures.drop("file"))
 
 
 def listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:

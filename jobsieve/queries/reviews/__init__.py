@@ -30,11 +30,8 @@ def review_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the readable returned files as typed staging rows."""
-    (files,) = read_tables(spark, data_dir, REVIEW_FILES)
-    records = materialize(reviews.parse_sheets(fill_cores(files)))
-    unreadable = reviews.verdicts(records)
-    review.log_refusals(unreadable)
-    staged = reviews.without_sheets(records, unreadable)
+    store = Store.scratch(spark, data_dir)
+    staged = review.stage_files(store, store.read(REVIEW_FILES))
     return staged.selectExpr("sheet_name AS file_name", "record_no", *SHEET_RECORD)
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsieve.analytics import rule_upkeep, shortlist
+from jobsieve.analytics import rule_upkeep, search, shortlist
 from jobsieve.operators.layers import build_silver
 from jobsieve.plans import catalog
 from jobsieve.schemas import (
@@ -31,6 +33,8 @@ EMPLOYER_ACTIVITY = """
     WHERE listed.company_name IS NOT NULL
 """
 
+SEARCHES = ("Python SQL Spark", "Azure Data Factory", "inżynier danych")
+
 
 def gold_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current postings that are worth a look."""
@@ -45,6 +49,13 @@ def adhoc_sql_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.run_sql(spark, EMPLOYER_ACTIVITY, names)
 
 
+def search_postings(
+    spark: SparkSession, data_dir: str, searches: Sequence[str] = SEARCHES
+) -> DataFrame:
+    """The hundred current postings that are most relevant to each of some free-text searches."""
+    return search.search_postings(*read_tables(spark, data_dir, POSITIONS), searches)
+
+
 def shortlist_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per board, how many postings survive each stage from bronze to gold."""
     return shortlist.funnel(*read_tables(spark, data_dir, POSITIONS, *_RULES))

@@ -11,13 +11,19 @@ class Table:
     """A table's name, its columns with their SQL types, and the key that upserts go by.
 
     ``bookkeeping`` columns are stored with the rows for the jobs that maintain the table and are
-    hidden from other readers. A ``derived`` table is filled by a job and starts out empty.
+    hidden from other readers, as are the rows for which ``shown`` does not hold. ``partition``
+    numbers the folder in which a row is stored, and must not change while its key stays. A landed
+    row is refused without its ``required`` columns. A ``derived`` table is filled by a job and
+    starts out empty.
     """
 
     name: str
     types: Mapping[str, str]
     key: tuple[str, ...] = ()
     bookkeeping: Mapping[str, str] = field(default_factory=dict)
+    shown: str = "true"
+    partition: str | None = None
+    required: tuple[str, ...] = ()
     derived: bool = False
 
     @property
@@ -46,6 +52,14 @@ def _text(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, "string")
 
 
+def _hash_of(column: str) -> str:
+    return f"pmod(xxhash64({column}), {{buckets}})"
+
+
+def _day_of(column: str) -> str:
+    return f"date_format({column}, 'yyyyMMdd')"
+
+
 NUMBER = "decimal(38,10)"
 
 OFFER_FIELDS = (
@@ -110,9 +124,11 @@ SHEET_RECORD = {
 }
 
 BOARD_PAGES = Table(
-    "board_pages", {**_text("url", "source_name", "kind", "html"), "fetched_at": "timestamp_ntz"}
+    "board_pages",
+    {**_text("url", "source_name", "kind", "html"), "fetched_at": "timestamp_ntz"},
+    required=("url", "source_name", "kind", "fetched_at"),
 )
-OFFERS = Table("offers", {**_text(*OFFER_FIELDS), **_SIGHTING_TYPES})
+OFFERS = Table("offers", {**_text(*OFFER_FIELDS), **_SIGHTING_TYPES}, required=SIGHTING)
 POSITIONS = Table(
     "positions",
     _POSTING,
@@ -121,6 +137,9 @@ POSITIONS = Table(
         "first_sighting": f"struct<{to_ddl(_SIGHTING_TYPES)}>",
         "before_listing": "struct<stored boolean, day date>",
     },
+    # A streamed posting whose offers have all turned out invalid keeps its id until it returns.
+    shown="date_registered IS NOT NULL OR before_listing.stored IS NOT FALSE",
+    partition=_hash_of("url"),
 )
 CANDIDATES = Table("candidates", _POSTING)
 COMPANIES = Table(
@@ -144,6 +163,7 @@ ASSESSMENTS = Table(
     {"position_id": "bigint", "value": "int"},
     key=("position_id",),
     bookkeeping={"returned_at": "timestamp_ntz", "sheet_name": "string"},
+    partition=_hash_of("position_id"),
 )
 APPLICATIONS = Table(
     "applications",
@@ -158,6 +178,7 @@ APPLICATIONS = Table(
     },
     key=("sendout_id",),
     bookkeeping={"origin_id": "bigint", "request_id": "bigint", "dated_by_request": "boolean"},
+    partition=_hash_of("position_id"),
 )
 REJECTION_REQUESTS = Table(
     "rejection_requests",
@@ -167,6 +188,7 @@ REJECTION_REQUESTS = Table(
         "comment": "string",
         "requested_at": "timestamp_ntz",
     },
+    required=("request_id", "requested_at"),
 )
 REVIEW_FILES = Table(
     "review_files", {"file_name": "string", "returned_at": "timestamp_ntz", "csv_text": "string"}
@@ -184,15 +206,32 @@ REVIEW_ROWS = Table(
 
 SILVER = Table("silver", _POSTING, derived=True)
 EXCLUDED = Table("excluded", {"position_id": "bigint"}, derived=True)
-QUARANTINE = Table("quarantine", {**OFFERS.types, "reasons": "string"}, derived=True)
+QUARANTINE = Table(
+    "quarantine",
+    {**OFFERS.types, "reasons": "string"},
+    partition="date_format(fetched_at, 'yyyyMM')",
+    derived=True,
+)
+REFUSED_LINES = Table(
+    "refused_lines", _text("file", "outcome", "line"), partition=_hash_of("file"), derived=True
+)
+LANDED_PAGES = Table(
+    "landed_pages",
+    {**BOARD_PAGES.types, "file": "string"},
+    partition=_day_of("fetched_at"),
+    derived=True,
+)
 REVIEW_SHEET = Table("review_sheet", {"value": "int", **_POSTING}, derived=True)
 REFUSED_SHEETS = Table(
     "refused_sheets",
     {**_text("sheet_name", "verdict"), "first_bad_record": "int"},
     key=("sheet_name",),
+    shown="verdict <> 'ok'",
     derived=True,
 )
-APPLIED_REQUESTS = Table("applied_requests", REJECTION_REQUESTS.types, derived=True)
+APPLIED_REQUESTS = Table(
+    "applied_requests", REJECTION_REQUESTS.types, partition=_hash_of("request_id"), derived=True
+)
 DAILY_SHORTLISTS = Table(
     "daily_shortlists", {"run_day": "date", **_text("url", "title", "company_name")}, derived=True
 )
@@ -205,15 +244,21 @@ LISTED_CARDS = Table(
         "wants_details": "boolean",
         "card_fields": "map<string,string>",
     },
+    partition=_day_of("fetched_at"),
     derived=True,
 )
+CARD_ENDS = Table("card_ends", LISTED_CARDS.types, partition=_hash_of("url"), derived=True)
 DETAIL_FIELDS = Table(
     "detail_fields",
     {"url": "string", "captured_at": "timestamp_ntz", "by_board": "map<string,map<string,string>>"},
+    partition=_hash_of("url"),
     derived=True,
 )
 DETAIL_CAPTURES = Table(
-    "detail_captures", {"url": "string", "fetched_at": "timestamp_ntz"}, derived=True
+    "detail_captures",
+    {"url": "string", "fetched_at": "timestamp_ntz"},
+    partition=_day_of("fetched_at"),
+    derived=True,
 )
 CARD_DETAILS = Table(
     "card_details",
@@ -225,13 +270,24 @@ CARD_DETAILS = Table(
         "detail_fetched_at": "timestamp_ntz",
     },
     key=SIGHTING,
+    partition=_day_of("fetched_at"),
     derived=True,
 )
-CURRENT_POSTINGS = Table(
-    "current_postings",
-    {"position_id": "bigint", "job": "bigint", "date_registered": "date"},
+POSTINGS_BY_JOB = Table(
+    "postings_by_job",
+    {
+        "job": "bigint",
+        "position_id": "bigint",
+        **_text("url", "title", "company_name", "key_words", "k_words_desc", "experience"),
+        "date_registered": "date",
+    },
+    key=("job", "position_id"),
+    bookkeeping={"has_left": "boolean"},
+    shown="has_left IS NULL",
+    partition=_hash_of("job"),
     derived=True,
 )
+CURRENT_POSTINGS = Table("current_postings", POSTINGS_BY_JOB.types, derived=True)
 LIVE_SHORTLIST = Table(
     "live_shortlist",
     {
@@ -243,6 +299,17 @@ LIVE_SHORTLIST = Table(
 ALERTS = Table(
     "alerts",
     {"url": "string", "fetched_at": "timestamp_ntz", **_text("title", "k_words_desc")},
+    partition=_hash_of("url"),
+    derived=True,
+)
+HEALTH_FACTS = Table(
+    "health_facts",
+    {
+        **_text("source_name", "subject"),
+        "hour_start": "timestamp_ntz",
+        **dict.fromkeys(("is_sighting", "is_invalid", "is_blank"), "boolean"),
+    },
+    partition=_day_of("hour_start"),
     derived=True,
 )
 BOARD_HEALTH = Table(
@@ -257,8 +324,13 @@ BOARD_HEALTH = Table(
 )
 SIGHTING_DAYS = Table(
     "sighting_days",
-    {"url": "string", "day": "date", "first_at": "timestamp_ntz", "last_at": "timestamp_ntz"},
+    {
+        "url": "string",
+        "day": "date",
+        **dict.fromkeys(("first_at", "last_at", "back_at"), "timestamp_ntz"),
+    },
     key=("url", "day"),
+    partition=_hash_of("url"),
     derived=True,
 )
 

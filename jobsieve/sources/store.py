@@ -1,38 +1,39 @@
-"""Parquet tables that change together or not at all.
+"""Publishing Parquet tables together or not at all.
 
-Jobs write to new folders and then add one numbered commit file that says which folders make up
-each table. Readers follow the newest commit, so they never see a job that failed or is still
-running, and nothing is overwritten or removed. A plain folder of ``<table>.parquet`` files is a
-store without commits.
+A job writes new folders and then one small, numbered pointer file that names the folders of every
+table. Readers follow the newest pointer, so they never see a job that failed or is still running,
+and nothing is overwritten or removed. A plain folder of ``<table>.parquet`` files is a store that
+has published nothing yet.
 """
 
 from __future__ import annotations
 
-import copy
 import json
 import logging
+import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property, reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsieve.schemas import Table
 from jobsieve.sources.folders import Folder
-from jobsieve.sources.scratch import scratch_path
+from jobsieve.sources.scratch import materialize, scratch_path
 
 log = logging.getLogger(__name__)
 
-# An upsert writes only the changed rows, and readers lay them over the older ones. Past this many
-# folders the changes, or the appended rows, are merged with each other. The whole table is only
-# rewritten once they outweigh it, so small batches never pay for a large table.
-MAX_FOLDERS = 8
+# A job writes only the rows that it changes, until a table has this many folders.
+MAX_FOLDERS = 64
+# How many partitions a new store hashes its tables into; by default one for each core.
+BUCKETS_SETTING = "spark.jobsieve.buckets"
 
 
 class CommitConflict(RuntimeError):
-    """Another job changed the same table first. Nothing of this one is visible; run it again."""
+    """Another job published first. Nothing of this one is visible; run it again."""
 
 
 class Store:
@@ -52,16 +53,16 @@ class Store:
         self.overlay = overlay
 
     @classmethod
-    def scratch(cls, spark: SparkSession, inputs: str) -> Store:
+    def scratch(cls, spark: SparkSession, inputs: str | None = None) -> Store:
         """A short-lived store that starts out as ``inputs`` and leaves that folder untouched."""
         return cls(spark, scratch_path(spark, "store"), inputs, overlay=True)
 
     def snapshot(self) -> Snapshot:
-        """All tables as of the newest commit."""
+        """All tables as last published."""
         return Snapshot(self)
 
     def read(self, table: Table) -> DataFrame:
-        """One table as of the newest commit."""
+        """One table as last published."""
         return self.snapshot().read(table)
 
     @contextmanager
@@ -76,10 +77,10 @@ class Store:
         return f"{self.folder.path}/_checkpoints/{stream_name}"
 
     def newest_version(self) -> int:
-        """The number of the newest commit, or 0. Commits count up from 1 without gaps."""
+        """The number of the newest pointer, or 0. Pointers count up from 1 without gaps."""
         version, step = 0, 1
         while step:
-            if self.folder.exists(_commit_file(version + step)):
+            if self.folder.exists(_pointer_file(version + step)):
                 version, step = version + step, step * 2
             else:
                 step //= 2
@@ -87,32 +88,53 @@ class Store:
 
 
 class Snapshot:
-    """One consistent state of a store; later commits do not change what it reads."""
+    """One consistent state of a store; what is published later does not change what it reads."""
 
     def __init__(self, store: Store):
         self.spark = store.spark
         self.version = store.newest_version()
         self._store = store
-        self._state = {"inputs": None, "tables": {}, "notes": {}}
+        buckets = self.spark.conf.get(BUCKETS_SETTING, None)
+        buckets = int(buckets or self.spark.sparkContext.defaultParallelism)
+        self._state = {"inputs": None, "buckets": buckets, "tables": {}, "notes": {}}
         if self.version:
-            self._state = json.loads(store.folder.read_text(_commit_file(self.version)))
+            self._state |= json.loads(store.folder.read_text(_pointer_file(self.version)))
         if store.inputs not in (None, store.folder.path):
             self._state["inputs"] = store.inputs
 
     @property
     def notes(self) -> dict:
-        """Small facts that are committed with the tables, such as where a sheet lies."""
+        """Small facts that are published with the tables, such as where a sheet lies."""
         return self._state["notes"]
 
-    def read(self, table: Table, *, bookkeeping: bool = False) -> DataFrame:
-        """A table with its declared schema; empty if nothing was stored under its name."""
+    def read(
+        self, table: Table, *, bookkeeping: bool = False, near: DataFrame | None = None
+    ) -> DataFrame:
+        """A table with its declared schema; empty if nothing was stored under its name.
+
+        ``bookkeeping`` includes the columns and rows that are hidden from readers. With ``near``,
+        the partitions into which none of those rows would fall may be left out.
+        """
         folders = self.folders(table)
         if not (table.derived or folders["base"]):
             log.warning("%s has no table %s; it is read as empty", self.locate(""), table.name)
-        ddl = table.stored_ddl if bookkeeping else table.ddl
-        if not folders["changes"]:
-            return self._scan(folders["base"], ddl)
-        return self._newest_versions(table, ddl, **folders).where("NOT _removed").drop("_removed")
+        wanted = F.lit(True)
+        if near is not None and table.name in self._state["tables"]:
+            shared = [name for name in near.columns if name in table.types]
+            typed = near.selectExpr(*(f"CAST({n} AS {table.types[n]}) AS {n}" for n in shared))
+            parts = typed.select(self._partition(table)).distinct().collect()
+            wanted = F.col("part").isin([part for (part,) in parts])
+
+        shown = wanted if bookkeeping else wanted & F.expr(table.shown)
+        rows = self._scan(table, folders["base"] + folders["changes"], shown)
+        if folders["changes"]:
+            in_order = F.lit([folder.rpartition("=")[2] for folder in folders["changes"]])
+            age = F.array_position(in_order, F.col("version"))
+            later = self._scan(table, folders["changes"], wanted)
+            later = later.select(F.struct(*table.key, age.alias("age")).alias("later"))
+            same_key = [F.col(name) == F.col("later")[name] for name in table.key]
+            rows = rows.join(later, [*same_key, age < F.col("later.age")], "left_anti")
+        return rows.selectExpr(*(table.stored_types if bookkeeping else table.types))
 
     def holds(self, table: Table) -> bool:
         """Whether anything, even an empty file, was stored under a table's name."""
@@ -129,136 +151,124 @@ class Snapshot:
         return {part: [self.locate(folder) for folder in listed[part]] for part in listed}
 
     def locate(self, folder: str) -> str:
-        """The full path of a folder. Commits name the store's own ones relative to its root."""
+        """The full path of a folder. Pointers name the store's own ones relative to its root."""
         return folder if ":/" in folder else f"{self._store.folder.path}/{folder}"
 
     def unused_folders(self) -> list[str]:
         """The folders of earlier, failed or still running jobs that this state does not use."""
         state, root = json.dumps(self._state), self.locate("")
-        written = self._store.folder.glob("*/v[0-9]*-*")
+        written = self._store.folder.glob("*/version=*")
         return [folder for folder in written if folder.removeprefix(root) not in state]
 
     @cached_property
     def _inputs(self) -> Snapshot:
         return open_tables(self.spark, self._state["inputs"])
 
-    def _newest_versions(
-        self, table: Table, ddl: str, base: list[str], changes: list[str]
+    def _partition(self, table: Table) -> Column:
+        return F.expr(f"int(nvl({table.partition.format(buckets=self._state['buckets'])}, 0))")
+
+    def _scan(
+        self, table: Table, folders: list[str], condition: Column | str = "true"
     ) -> DataFrame:
-        """The rows, or marks of removal, whose key no later folder of changes has."""
-        layers = [
-            self._scan([folder], f"{ddl}, _removed boolean").withColumn("_layer", F.lit(number))
-            for number, folder in enumerate(changes, start=1)
-        ]
-        changed = reduce(DataFrame.union, layers)
-        versions = changed.union(self._scan(base, ddl).selectExpr("*", "false", "0"))
-        renamed_key = (f"{name} AS _{name}" for name in table.key)
-        later = changed.selectExpr(*renamed_key, "_layer AS _later")
-        same_key = " AND ".join(f"{name} = _{name}" for name in table.key)
-        superseded = F.expr(f"{same_key} AND _layer < _later")
-        return versions.join(later, superseded, "left_anti").drop("_layer")
-
-    def _scan(self, folders: list[str], ddl: str) -> DataFrame:
-        if not folders:
+        """The stored columns and ``version``. ``condition`` applies to what jobs have written."""
+        ddl, columns = f"{table.stored_ddl}, version string", list(table.stored_types)
+        scans = []
+        for parent, own in groupby(folders, lambda folder: folder.rpartition("/version=")[0]):
+            if parent:
+                reader = self.spark.read.schema(f"{ddl}, part int").option("basePath", parent)
+                scans.append(reader.parquet(*own).where(condition).selectExpr(*columns, "version"))
+            else:
+                reader = self.spark.read.schema(table.stored_ddl).option(
+                    "recursiveFileLookup", True
+                )
+                scans.append(reader.parquet(*own).selectExpr("*", "'' AS version"))
+        if not scans:
             return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{ddl}>>)) LIMIT 0")
-        return self.spark.read.schema(ddl).parquet(*folders, recursiveFileLookup=True)
+        return reduce(DataFrame.union, scans)
 
 
 class Transaction(Snapshot):
     """A snapshot that can be written to. It reads its own writes; nobody else does until commit."""
 
-    def __init__(self, store: Store):
-        super().__init__(store)
-        self._start = copy.deepcopy(self._state)
-
     def replace(self, table: Table, rows: DataFrame, **subfolders: Column) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written.
 
         Each of ``subfolders`` spreads the files over folders named after its values.
         """
-        folder = self._write(table, _conform(rows, table), subfolders)
-        self._list(table, base=[folder], changes=[])
-        return self._scan([folder], table.ddl)
+        folder = self._write(table, rows, subfolders)
+        self._list(table, {"base": [folder], "changes": []})
+        return self._scan(table, [folder]).selectExpr(*table.types)
 
     def append(self, table: Table, rows: DataFrame, **subfolders: Column) -> DataFrame:
         """Add rows that the table does not have yet, and return them as written."""
-        folder = self._write(table, _conform(rows, table), subfolders)
-        folders = self.folders(table)
-        self._list(table, base=[*folders["base"], folder], changes=folders["changes"])
-        self._compact(table, subfolders)
-        return self._scan([folder], table.ddl)
-
-    def upsert(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
-        """Insert or replace ``rows`` by the table's key, and return them as written.
-
-        The keys of ``removed`` are taken out of the table.
-        """
+        if self._takes_another_folder(table):
+            return self._add("base", table, rows, subfolders)
+        rows = materialize(_conform(rows, table))
+        self.replace(table, self.read(table, bookkeeping=True).union(rows), **subfolders)
+        return rows.selectExpr(*table.types)
+
+    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Insert or replace ``rows`` by the table's key, and return them as written."""
         if not self.holds(table):
             return self.replace(table, rows)
-        changes = _conform(rows, table).withColumn("_removed", F.lit(False))
-        if removed is not None:
-            gone = removed.select(*table.key, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        folder = self._write(table, changes, {})
-        folders = self.folders(table)
-        self._list(table, base=folders["base"], changes=[*folders["changes"], folder])
-        self._compact(table, {})
-        written = self._scan([folder], f"{table.ddl}, _removed boolean")
-        return written.where("NOT _removed").drop("_removed")
+        if self._takes_another_folder(table):
+            return self._add("changes", table, rows, {})
+        rows = _conform(rows, table)
+        others = self.read(table, bookkeeping=True).join(rows, list(table.key), "left_anti")
+        self.replace(table, others.unionByName(rows))
+        return rows.selectExpr(*table.types)
+
+    def highest_id(self, table: Table) -> int | None:
+        """The greatest key so far. It is kept in the notes, so each folder is read only once."""
+        folders = [folder for part in self.folders(table).values() for folder in part]
+        noted = self.notes.get(f"highest_id_of_{table.name}", {"id": None, "covers": []})
+        unread = [folder for folder in folders if posixpath.basename(folder) not in noted["covers"]]
+        found = self._scan(table, unread).agg(F.greatest(F.max(*table.key), F.lit(noted["id"])))
+        noted = {"id": found.first()[0], "covers": list(map(posixpath.basename, folders))}
+        self.notes[f"highest_id_of_{table.name}"] = noted
+        return noted["id"]
 
     def new_folder(self, name: str) -> str:
-        """A relative path below ``name`` that no other commit or attempt uses."""
-        return f"{name}/v{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        """A relative path below ``name`` that no other job or attempt uses."""
+        return f"{name}/version={self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
 
     def commit(self) -> None:
-        """Publish the writes, on top of whatever other jobs have done to other tables meanwhile."""
-        version, state = self.version, self._state
-        while not self._store.folder.create(_commit_file(version + 1), json.dumps(state, indent=1)):
-            newest = self._store.snapshot()
-            version, state = newest.version, newest._state
-            for part in ("tables", "notes"):
-                for name, value in self._state[part].items():
-                    at_start = self._start[part].get(name)
-                    if value == at_start:
-                        continue
-                    if state[part].get(name) != at_start:
-                        raise CommitConflict(f"another job has changed {name}")
-                    state[part][name] = value
+        """Publish the writes, unless another job has published since this one began."""
+        pointer = _pointer_file(self.version + 1)
+        if not self._store.folder.create(pointer, json.dumps(self._state, indent=1)):
+            raise CommitConflict(f"another job has published version {self.version + 1}")
+
+    def _takes_another_folder(self, table: Table) -> bool:
+        """False for a table that has too many, or that has yet to be copied from the inputs."""
+        folders = [folder for part in self.folders(table).values() for folder in part]
+        borrowed = [folder for folder in folders if not folder.startswith(self.locate(""))]
+        may_borrow = self._store.overlay and not any("/version=" in each for each in borrowed)
+        return len(folders) < MAX_FOLDERS and (may_borrow or not borrowed)
+
+    def _add(
+        self, part: str, table: Table, rows: DataFrame, subfolders: dict[str, Column]
+    ) -> DataFrame:
+        folders = self.folders(table)
+        folders[part].append(self._write(table, rows, subfolders))
+        self._list(table, folders)
+        return self._scan(table, folders[part][-1:]).selectExpr(*table.types)
 
     def _write(self, table: Table, rows: DataFrame, subfolders: dict[str, Column]) -> str:
-        folder = self.locate(self.new_folder(table.name))
+        folder, rows = self.locate(self.new_folder(table.name)), _conform(rows, table)
+        if table.partition:
+            subfolders = {**subfolders, "part": self._partition(table)}
         if subfolders:
             # Without this every task would leave a small file in every subfolder.
             rows = rows.withColumns(subfolders).hint("rebalance", *subfolders)
         rows.write.parquet(folder, partitionBy=list(subfolders))
         return folder
 
-    def _list(self, table: Table, **parts: list[str]) -> None:
+    def _list(self, table: Table, folders: dict[str, list[str]]) -> None:
         root = self.locate("")
         self._state["tables"][table.name] = {
-            part: [folder.removeprefix(root) for folder in parts[part]] for part in parts
+            part: [folder.removeprefix(root) for folder in folders[part]] for part in folders
         }
 
-    def _compact(self, table: Table, subfolders: dict[str, Column]) -> None:
-        """Copy a table that still lies in the inputs, and merge folders that have piled up."""
-
-        def size(*folders: str) -> int:
-            return sum(Folder(self.spark, folder).size() for folder in folders)
-
-        folders = self.folders(table)
-        (oldest, *appended), changes = folders["base"], folders["changes"]
-        borrowed = not (self._store.overlay or oldest.startswith(self.locate("")))
-        if not borrowed and max(len(appended), len(changes)) <= MAX_FOLDERS:
-            return
-        if borrowed or size(*appended, *changes) > size(oldest):
-            self.replace(table, self.read(table, bookkeeping=True), **subfolders)
-        elif len(changes) > MAX_FOLDERS:
-            merged = self._newest_versions(table, table.stored_ddl, [], changes)
-            self._list(table, base=folders["base"], changes=[self._write(table, merged, {})])
-        else:
-            folder = self._write(table, self._scan(appended, table.stored_ddl), subfolders)
-            self._list(table, base=[oldest, folder], changes=changes)
-
 
 def open_tables(spark: SparkSession, folder: str) -> Snapshot:
     """Open a store, or a plain folder of ``<table>.parquet`` files, for reading."""
@@ -269,7 +279,7 @@ def open_tables(spark: SparkSession, folder: str) -> Snapshot:
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
-    """Read several tables of one folder as of the same commit."""
+    """Read several tables of one folder as they were published together."""
     snapshot = open_tables(spark, folder)
     return [snapshot.read(table) for table in tables]
 
@@ -284,5 +294,5 @@ def _conform(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _commit_file(version: int) -> str:
+def _pointer_file(version: int) -> str:
     return f"_commits/{version:08d}.json"

@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from jobsieve.operators.reviews import parse_sheets
 from jobsieve.plans.rejections import merge_requests
-from jobsieve.plans.review import merge_sheets
+from jobsieve.plans.review import merge_files
 from jobsieve.sources.store import Store
 from jobsieve.streaming import runner
 
 
 def import_reviews(store: Store, files: DataFrame, every: str | None = None) -> StreamingQuery:
     """Merge returned CSV files into the scores; the refused ones go to ``refused_sheets``."""
-    return runner.start(store, "reviews", parse_sheets(files), merge_sheets, every)
+    return runner.start(store, "reviews", files, merge_files, every)
 
 
 def apply_rejections(store: Store, requests: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -1,76 +1,39 @@
-"""Running totals over a stream of offers, held in Spark's state store.
+"""Running totals over a stream of offers.
 
-A batch costs in proportion to its own size: only the groups that it changes are written.
+No offer is ever too late to count, so what has been seen is kept in partitioned tables rather than
+in Spark's state store. A batch reads only the partitions that it falls into, and writes only the
+rows that it changes.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobsieve.functions.text import or_blank
+from jobsieve.operators.skew import rows_for
 from jobsieve.operators.validation import is_invalid
-from jobsieve.schemas import BOARD_HEALTH, SIGHTING_DAYS
+from jobsieve.schemas import BOARD_HEALTH, HEALTH_FACTS, SIGHTING_DAYS
+from jobsieve.sources.scratch import materialize
 from jobsieve.sources.store import Snapshot, Store, Transaction
 from jobsieve.streaming import runner
 
 EXPIRY = "INTERVAL 72 HOURS"
+_PRESENT = "latest_sighting"
 
 
 def watch_board_health(store: Store, offers: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep in ``board_health`` the offers per board and hour, and how many are invalid or blank.
-
-    Streams cannot count distinct values. So an offer states two facts, that this sighting
-    happened and that this address was shown in this hour, and each fact is let through once.
-    """
-    blank = F.expr("coalesce(title, '') = '' OR coalesce(company_name, '') = ''")
-    facts = offers.select(
-        or_blank("source_name").alias("source_name"),
-        F.expr(
-            "timestampadd(HOUR, hour(fetched_at), CAST(date(fetched_at) AS timestamp_ntz))"
-        ).alias("hour_start"),
-        is_invalid().alias("is_invalid"),
-        blank.alias("is_blank"),
-        F.expr(
-            """stack(2, true, concat_ws('|', fetched_at, card_pos, listing_url), false, url)
-            AS (is_sighting, subject)"""
-        ),
-    )
-    counts = (
-        _thin_repeats(facts.where("subject IS NOT NULL"))
-        .dropDuplicates(["source_name", "hour_start", "is_sighting", "subject"])
-        .groupBy("source_name", "hour_start")
-        .agg(
-            F.expr("count_if(is_sighting) AS sightings"),
-            F.expr("count_if(is_sighting AND is_invalid) AS invalid"),
-            F.expr("count_if(is_sighting AND is_blank) AS blank"),
-            F.expr("count_if(NOT is_sighting) AS urls"),
-        )
-    )
-
-    def merge(transaction: Transaction, changed: DataFrame) -> None:
-        transaction.upsert(BOARD_HEALTH, changed)
-
-    return runner.start(store, "health", counts, merge, every)
+    """Keep in ``board_health`` the offers per board and hour, and how many are invalid or blank."""
+    return runner.start(store, "health", offers, merge_health, every)
 
 
 def track_sightings(store: Store, offers: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep in ``sighting_days`` each address's first and last sighting of each day.
+    """Keep in ``sighting_days`` each address's first and last sighting of each day, and its next.
 
     No gap within a day is long enough for an expiry, so this is all that ``expiries`` needs.
     """
-    days = (
-        offers.where("url <> ''")
-        .groupBy("url", F.to_date("fetched_at").alias("day"))
-        .agg(F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at"))
-    )
-
-    def merge(transaction: Transaction, changed: DataFrame) -> None:
-        transaction.upsert(SIGHTING_DAYS, changed)
-
-    return runner.start(store, "sightings", days, merge, every)
+    return runner.start(store, "sightings", offers, merge_sightings, every)
 
 
 def expiries(snapshot: Snapshot) -> DataFrame:
@@ -79,22 +42,61 @@ def expiries(snapshot: Snapshot) -> DataFrame:
     Time is that of the data: the present is the latest sighting of any posting. A late sighting
     that fills a gap makes its expiry disappear.
     """
-    days = snapshot.read(SIGHTING_DAYS)
-    gaps = days.select(
-        "url",
-        F.col("last_at").alias("last_seen_at"),
-        F.lead("first_at").over(Window.partitionBy("url").orderBy("day")).alias("back_at"),
+    silent_until = F.coalesce("back_at", F.lit(snapshot.notes.get(_PRESENT)).cast("timestamp_ntz"))
+    gaps = snapshot.read(SIGHTING_DAYS).where(silent_until > F.expr(f"last_at + {EXPIRY}"))
+    return gaps.selectExpr("url", "last_at AS last_seen_at", "back_at")
+
+
+def merge_health(transaction: Transaction, offers: DataFrame) -> None:
+    """Add to the totals the facts of a batch that no earlier batch has stated.
+
+    An offer states two: that this sighting happened, and that this address was shown in this hour.
+    """
+    hour = "timestampadd(HOUR, hour(fetched_at), CAST(date(fetched_at) AS timestamp_ntz))"
+    blank = "coalesce(title, '') = '' OR coalesce(company_name, '') = ''"
+    facts = offers.withColumn("invalid", is_invalid()).select(
+        or_blank("source_name").alias("source_name"),
+        F.expr(f"{hour} AS hour_start"),
+        F.expr(
+            f"""stack(2,
+                true, concat_ws('|', fetched_at, card_pos, listing_url), invalid, {blank},
+                false, url, false, false) AS (is_sighting, subject, is_invalid, is_blank)"""
+        ),
+    )
+    identity = [*BOARD_HEALTH.key, "is_sighting", "subject"]
+    known = transaction.read(HEALTH_FACTS, near=facts)
+    unseen = facts.where("subject IS NOT NULL").distinct().join(known, identity, "left_anti")
+    added = transaction.append(HEALTH_FACTS, unseen).selectExpr(
+        *BOARD_HEALTH.key,
+        "bigint(is_sighting) AS sightings",
+        "bigint(is_invalid IS TRUE) AS invalid",
+        "bigint(is_blank) AS blank",
+        "bigint(NOT is_sighting) AS urls",
     )
-    silent_until = F.coalesce("back_at", days.agg(F.max("last_at")).scalar())
-    return gaps.where(silent_until > F.expr(f"last_seen_at + {EXPIRY}"))
 
+    hours = added.select(*BOARD_HEALTH.key).distinct()
+    before = transaction.read(BOARD_HEALTH).join(hours, hours.columns, "left_semi")
+    totals = (F.sum(name).alias(name) for name in added.columns if name not in BOARD_HEALTH.key)
+    transaction.upsert(BOARD_HEALTH, added.unionByName(before).groupBy(*hours.columns).agg(*totals))
 
-def _thin_repeats(rows: DataFrame) -> DataFrame:
-    """Drop repeats within each Arrow batch, since a stream's deduplication shuffles every row."""
 
-    def distinct(batches):
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).select(batch.schema.names).to_batches()
+def merge_sightings(transaction: Transaction, offers: DataFrame) -> None:
+    """Work out again the gaps of the addresses in a batch. The calendar bounds each one's days."""
+    ends = F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+    sighted = offers.where("url <> ''").selectExpr(
+        "url", "date(fetched_at) AS day", "fetched_at AS first_at", "fetched_at AS last_at"
+    )
+    days = materialize(sighted.groupBy("url", "day").agg(*ends))
+    times = F.struct("first_at", "last_at", "back_at")
+    stored = rows_for(days, transaction.read(SIGHTING_DAYS, near=days), "url")
+    merged = (
+        days.unionByName(stored.withColumn("stored", times), allowMissingColumns=True)
+        .groupBy("url", "day")
+        .agg(*ends, F.max("stored").alias("stored"))
+        .withColumn("back_at", F.lead("first_at").over(Window.partitionBy("url").orderBy("day")))
+    )
+    transaction.upsert(SIGHTING_DAYS, merged.where(~times.eqNullSafe(F.col("stored"))))
 
-    return rows.mapInArrow(distinct, rows.schema)
+    before = F.lit(transaction.notes.get(_PRESENT)).cast("timestamp_ntz")
+    present = F.greatest(F.max("last_at"), before).cast("string")
+    transaction.notes[_PRESENT] = days.agg(present).first()[0]

@@ -12,7 +12,7 @@ from jobsieve.functions.binding import once
 from jobsieve.functions.postings import NO_TAGS, keyword_tags
 from jobsieve.operators import layers
 from jobsieve.operators.dedupe import HAS_JOB, keepers
-from jobsieve.operators.skew import lookup_join, rows_for
+from jobsieve.operators.skew import rows_for
 from jobsieve.operators.validation import valid_offers
 from jobsieve.plans.ingest import merge_offers
 from jobsieve.schemas import (
@@ -21,6 +21,7 @@ from jobsieve.schemas import (
     FILTER_RULES,
     LIVE_SHORTLIST,
     POSITIONS,
+    POSTINGS_BY_JOB,
     TRANSLATION_RULES,
 )
 from jobsieve.session import side_by_side
@@ -56,31 +57,35 @@ def alert_on_new_postings(
 def merge_into_shortlist(transaction: Transaction, offers: DataFrame) -> None:
     """Load a batch and deduplicate again only the jobs that it changes.
 
-    All of bronze is deduplicated only at the start, after another job has written to it, or when
+    A job's other postings are found in ``postings_by_job``, a narrow copy of bronze partitioned by
+    job. All of it is read only at the start, after another job has written to bronze, or when
     every current posting is displaced and an older date takes over.
     """
-    notes, before = transaction.notes, transaction.read(POSITIONS)
+    notes = transaction.notes
     in_step = notes.get(_BASIS) == transaction.folders(POSITIONS)
+    before = transaction.read(POSITIONS, near=offers) if in_step else None
     changed = merge_offers(transaction, offers, revise=True)
-    bronze = _with_job(transaction.read(POSITIONS))
 
     if in_step:
-        old_and_new = before.join(changed, "position_id", "left_semi").union(changed)
-        touched = materialize(_with_job(old_and_new).select("job").distinct())
+        new = _by_job(changed)
+        old = _by_job(before.join(changed, "position_id", "left_semi")).select(*POSTINGS_BY_JOB.key)
+        left = old.join(new, old.columns, "left_anti").withColumn("has_left", F.lit(True))
+        moves = transaction.upsert(POSTINGS_BY_JOB, new.unionByName(left, allowMissingColumns=True))
+        affected = rows_for(moves, transaction.read(POSTINGS_BY_JOB, near=moves), "job")
+        touched = moves.select("job").distinct()
         unaffected = transaction.read(CURRENT_POSTINGS).join(touched, "job", "left_anti")
-        affected = lookup_join(bronze, touched, "job", "left_semi")
         current, day = _latest(_survivors(affected).unionByName(unaffected))
+    else:
+        transaction.replace(POSTINGS_BY_JOB, _by_job(transaction.read(POSITIONS)))
     if not in_step or day < notes[_DAY]:
-        current, day = _latest(_survivors(bronze))
+        current, day = _latest(_survivors(transaction.read(POSTINGS_BY_JOB)))
     notes[_BASIS], notes[_DAY] = transaction.folders(POSITIONS), day
 
-    def publish() -> None:
-        # Spark applies the rules ahead of the join, so the date has to come first.
-        of_that_day = bronze.where(F.col("date_registered") == F.lit(day).try_cast("date"))
-        listed = _not_excluded(transaction, of_that_day.join(current, "position_id", "left_semi"))
-        transaction.replace(LIVE_SHORTLIST, layers.tag_keywords(listed))
-
-    side_by_side(transaction.spark, publish, lambda: transaction.replace(CURRENT_POSTINGS, current))
+    side_by_side(
+        transaction.spark,
+        lambda: transaction.replace(LIVE_SHORTLIST, _not_excluded(transaction, current)),
+        lambda: transaction.replace(CURRENT_POSTINGS, current),
+    )
 
 
 def merge_alerts(transaction: Transaction, offers: DataFrame) -> None:
@@ -89,8 +94,8 @@ def merge_alerts(transaction: Transaction, offers: DataFrame) -> None:
     tagged = allowed.withColumn("k_words_desc", once(keyword_tags("description")))
     wanted = tagged.where(F.col("k_words_desc") != NO_TAGS)
     earliest = F.min(F.struct("fetched_at", "title", "k_words_desc")).alias("offer")
-    stored, alerted = (transaction.read(table).select("url") for table in (POSITIONS, ALERTS))
-    known = rows_for(offers, stored.union(alerted), "url")
+    stored, alerted = (transaction.read(table, near=offers) for table in (POSITIONS, ALERTS))
+    known = rows_for(offers, stored.select("url").union(alerted.select("url")), "url")
     fresh = wanted.groupBy("url").agg(earliest).join(known, "url", "left_anti")
     transaction.append(ALERTS, fresh.select("url", "offer.*"))
 
@@ -111,7 +116,7 @@ def _latest(survivors: DataFrame) -> tuple[DataFrame, str]:
     return survivors.where(F.col("date_registered") == day), str(day or "")
 
 
-def _with_job(postings: DataFrame) -> DataFrame:
+def _by_job(postings: DataFrame) -> DataFrame:
     # Two jobs that share a hash are merely deduplicated again together.
     job = F.expr(f"xxhash64(title, company_name, if({HAS_JOB}, NULL, url))")
-    return postings.withColumn("job", job)
+    return layers.tag_keywords(postings).withColumn("job", job).select(*POSTINGS_BY_JOB.columns)

@@ -15,19 +15,22 @@ from jobsieve.operators.ordered import OrderedGroups
 from jobsieve.operators.skew import fill_cores, lookup_join, rows_for
 from jobsieve.operators.upsert import stored_postings, summarize_sightings, with_new_ids
 from jobsieve.operators.validation import split_invalid
-from jobsieve.plans.ingest import HIGHEST_RETIRED_ID, checked_cards, quarantine
+from jobsieve.plans.ingest import checked_cards, quarantine
+from jobsieve.plans.landing import archive_pages
 from jobsieve.schemas import (
     CARD_DETAILS,
+    CARD_ENDS,
     CONTENT_FIELDS,
     DETAIL_CAPTURES,
     DETAIL_FIELDS,
     LISTED_CARDS,
     POSITIONS,
     SIGHTING,
+    Table,
 )
 from jobsieve.session import side_by_side
 from jobsieve.sources.scratch import materialize
-from jobsieve.sources.store import Store, Transaction
+from jobsieve.sources.store import Snapshot, Store, Transaction
 from jobsieve.streaming import runner
 
 _HOUR = "(24 * unix_date(date(fetched_at)) + hour(fetched_at))"
@@ -50,13 +53,21 @@ def watch_detail_fetches(
     return runner.start(store, "fetches", pages, partial(merge_fetch_times, boards=boards), every)
 
 
+def archive_continuously(
+    store: Store, lines: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Sort landed lines into ``landed_pages`` and ``refused_lines``, each line exactly once."""
+    return runner.start(store, "archive", lines, archive_pages, every)
+
+
 def merge_pages(
     transaction: Transaction, pages: DataFrame, boards: Sequence[Board] = ACTIVE_BOARDS
 ) -> None:
     """Keep a batch's parsed cards and details, and rebuild the postings that they belong to.
 
     Each page is parsed once, and only the addresses in the batch are joined and written again.
-    All past cards of an address are completed only if some have to go to the quarantine.
+    Of past batches, ``card_ends`` has just the first and last card of each address, however often
+    it was listed. All cards are read again only if some have to go to the quarantine.
     """
     spark = pages.sparkSession
     cards, details = side_by_side(
@@ -65,20 +76,25 @@ def merge_pages(
         lambda: _keep_new_details(transaction, pages, boards),
     )
     touched = cards.select("url").union(details.select("url"))
-    all_cards, all_details = transaction.read(LISTED_CARDS), transaction.read(DETAIL_FIELDS)
+    ends, all_details = (
+        transaction.read(each, near=touched) for each in (CARD_ENDS, DETAIL_FIELDS)
+    )
 
     def complete(chosen: DataFrame, addresses: DataFrame) -> DataFrame:
         latest = extraction.latest_per_url(rows_for(addresses, all_details, "url"))
         return extraction.attach_details(chosen, latest, boards)
 
-    offers = materialize(complete(_first_and_last(rows_for(touched, all_cards, "url")), touched))
+    offers = materialize(complete(_first_and_last(rows_for(touched, ends, "url")), touched))
     valid, invalid = split_invalid(offers)
-    suspects = rows_for(invalid, all_cards, "url").unionByName(cards.where("url IS NULL"))
-    side_by_side(
-        spark,
-        lambda: _rebuild_postings(transaction, offers, valid),
-        lambda: quarantine(transaction, split_invalid(complete(suspects, invalid))[1]),
-    )
+
+    def set_aside() -> None:
+        days = F.explode(F.sequence(F.to_date(F.min("fetched_at")), F.to_date(F.max("fetched_at"))))
+        listed_on = invalid.groupBy("url").agg(days.alias("fetched_at"))
+        suspects = rows_for(invalid, transaction.read(LISTED_CARDS, near=listed_on), "url")
+        completed = complete(suspects.unionByName(cards.where("url IS NULL")), invalid)
+        quarantine(transaction, materialize(split_invalid(completed)[1]))
+
+    side_by_side(spark, lambda: _rebuild_postings(transaction, offers, valid), set_aside)
 
 
 def merge_fetch_times(
@@ -86,20 +102,18 @@ def merge_fetch_times(
 ) -> None:
     """Find the next detail capture for the batch's cards and for the cards its captures reach."""
     fetched = extraction.fetched_details(pages).select(*DETAIL_CAPTURES.columns)
-    known = rows_for(pages, transaction.read(DETAIL_CAPTURES), "fetched_at")
+    known = rows_for(pages, transaction.read(DETAIL_CAPTURES, near=pages), "fetched_at")
     unseen = fetched.distinct().join(known, DETAIL_CAPTURES.columns, "left_anti")
     captures = transaction.append(DETAIL_CAPTURES, unseen)
 
-    in_reach = captures.selectExpr("url", f"explode(array({_HOUR} - 1, {_HOUR})) AS hour")
-    stored = transaction.read(CARD_DETAILS).withColumn("hour", F.expr(_HOUR))
-    reached = lookup_join(stored, in_reach.distinct(), ["url", "hour"], "left_semi")
+    reached = _in_adjacent_hours(transaction, CARD_DETAILS, captures, -1)
     listed = extraction.listing_cards(fill_cores(pages), boards)
     card = ["url", *SIGHTING]
     cards = materialize(
         listed.where("url IS NOT NULL").select(*card).union(reached.select(*card)).distinct()
     )
 
-    their_captures = rows_for(cards, transaction.read(DETAIL_CAPTURES), "url")
+    their_captures = _in_adjacent_hours(transaction, DETAIL_CAPTURES, cards, +1)
     # At equal times a card, whose `captured_at` is null, sorts before the capture that serves it.
     timeline = OrderedGroups.of(
         cards.unionByName(
@@ -114,19 +128,30 @@ def merge_fetch_times(
     transaction.upsert(CARD_DETAILS, served.withColumn("detail_fetched_at", in_time))
 
 
+def _in_adjacent_hours(snapshot: Snapshot, table: Table, rows: DataFrame, step: int) -> DataFrame:
+    """A table's rows for the addresses of ``rows``, in their clock hour or ``step`` hours on."""
+    times = f"explode(array(fetched_at, timestampadd(HOUR, {step}, fetched_at))) AS fetched_at"
+    reach = rows.selectExpr("url", times)
+    stored = snapshot.read(table, near=reach).withColumn("hour", F.expr(_HOUR))
+    hours = reach.selectExpr("url", f"{_HOUR} AS hour").distinct()
+    return lookup_join(stored, hours, ["url", "hour"], "left_semi").drop("hour")
+
+
 def _keep_new_cards(
     transaction: Transaction, pages: DataFrame, boards: Sequence[Board]
 ) -> DataFrame:
     cards = checked_cards(fill_cores(pages), boards)
-    known = rows_for(pages, transaction.read(LISTED_CARDS), "fetched_at")
-    return transaction.append(LISTED_CARDS, cards.join(known, list(SIGHTING), "left_anti"))
+    known = rows_for(pages, transaction.read(LISTED_CARDS, near=pages), "fetched_at")
+    unseen = transaction.append(LISTED_CARDS, cards.join(known, list(SIGHTING), "left_anti"))
+    transaction.append(CARD_ENDS, _first_and_last(unseen.where("url IS NOT NULL")))
+    return unseen
 
 
 def _keep_new_details(
     transaction: Transaction, pages: DataFrame, boards: Sequence[Board]
 ) -> DataFrame:
     details = extraction.latest_per_url(extraction.parse_details(fill_cores(pages), boards))
-    known = rows_for(pages, transaction.read(DETAIL_FIELDS), "url")
+    known = rows_for(pages, transaction.read(DETAIL_FIELDS, near=pages), "url")
     unseen = details.join(known, ["url", "captured_at"], "left_anti")
     return transaction.append(DETAIL_FIELDS, unseen)
 
@@ -144,28 +169,26 @@ def _rebuild_postings(transaction: Transaction, offers: DataFrame, valid: DataFr
 
     A later detail page changes what earlier cards stand for, and can even make them invalid. So a
     row remembers in ``before_listing`` whether it was stored, and with which date, before this
-    stream first listed it, and is always rebuilt from there.
+    stream first listed it, and is always rebuilt from there. A row that nothing supports any more
+    is left without a date, which hides it from readers and keeps its id for its return.
     """
     listed = offers.groupBy("url").agg(F.max("fetched_at").cast("date").alias("last_listed"))
     summary = materialize(listed.join(summarize_sightings(valid), "url", "left"))
-    bronze = transaction.read(POSITIONS, bookkeeping=True)
-    known = stored_postings(bronze, summary)
-    updated, removed = _rebuild_known(known, summary)
-
-    retired = transaction.notes.get(HIGHEST_RETIRED_ID, 0)
-    loadable = summary.where("date_registered IS NOT NULL").drop("first_sighting", "last_listed")
-    added, (highest_removed,) = side_by_side(
+    bronze = transaction.read(POSITIONS, bookkeeping=True, near=summary)
+    known, highest_id = side_by_side(
         offers.sparkSession,
-        lambda: with_new_ids(loadable.join(known, "url", "left_anti"), bronze, retired),
-        removed.agg(F.max("position_id")).first,
+        lambda: stored_postings(bronze, summary),
+        lambda: transaction.highest_id(POSITIONS),
     )
+    loadable = summary.where("date_registered IS NOT NULL").drop("first_sighting", "last_listed")
+    added = with_new_ids(loadable.join(known, "url", "left_anti"), highest_id)
     added = added.withColumn("before_listing", F.expr("struct(false AS stored, date(NULL) AS day)"))
-    transaction.upsert(POSITIONS, updated.unionByName(added, allowMissingColumns=True), removed)
-    transaction.notes[HIGHEST_RETIRED_ID] = max(retired, highest_removed or 0)
+    updated = _rebuild_known(known, summary)
+    transaction.upsert(POSITIONS, updated.unionByName(added, allowMissingColumns=True))
 
 
-def _rebuild_known(bronze: DataFrame, summary: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored rows as their sightings now make them, and those that nothing supports."""
+def _rebuild_known(bronze: DataFrame, summary: DataFrame) -> DataFrame:
+    """The stored rows as their sightings now make them."""
     # A date beyond every listing was set by another job and has to survive.
     before = """named_struct(
         'stored', coalesce(before_listing.stored, true),
@@ -183,6 +206,4 @@ def _rebuild_known(bronze: DataFrame, summary: DataFrame) -> tuple[DataFrame, Da
         "k_words_desc": f"if({keeps_tags}, k_words_desc, NULL)",
         "date_registered": new_date,
     }
-    rebuilt = [f"{updates.get(name, name)} AS {name}" for name in bronze.columns]
-    stays = F.expr(f"before_listing.stored OR {new_date} IS NOT NULL")
-    return known.where(stays).selectExpr(*rebuilt), known.where(~stays)
+    return known.selectExpr(*(f"{updates.get(name, name)} AS {name}" for name in bronze.columns))

@@ -14,7 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from jobsieve.plans.landing import accept_lines
 from jobsieve.schemas import Table
+from jobsieve.sources.landing import read_lines
 from jobsieve.sources.scratch import scratch_path, scratch_scope
 from jobsieve.sources.store import CommitConflict, Snapshot, Store, Transaction
 
@@ -30,10 +32,14 @@ def read_deliveries(
     files_per_batch: int,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Stream the files that land in a folder, with a table's declared schema."""
+    """Stream the files that land in a folder, with a table's declared schema.
+
+    JSON is streamed as judged lines, of which ``start`` sets the unreadable ones aside.
+    """
+    if file_format == "json":
+        return read_lines(spark, folder, table, files_per_batch)
     reader = spark.readStream.schema(table.ddl).format(file_format)
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    return reader.option("mode", "FAILFAST").load(folder)
+    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).load(folder)
 
 
 def replay(snapshot: Snapshot, table: Table, batches: int = 3) -> DataFrame:
@@ -64,14 +70,15 @@ def start(
     """Run ``merge`` in a transaction for each micro-batch, resuming where ``name`` left off.
 
     The query ends once it has caught up, unless ``every`` gives an interval such as '5 minutes'.
-    An aggregating stream hands ``merge`` the groups that changed.
+    Of a stream of landed lines, ``merge`` gets the readable ones and ``refused_lines`` the rest.
     """
+    is_lines = "outcome" in stream.columns
 
     def commit_batch(batch: DataFrame, _batch_id: int) -> None:
         while True:
             try:
                 with scratch_scope(store.spark), store.transaction() as transaction:
-                    merge(transaction, batch)
+                    merge(transaction, accept_lines(transaction, batch) if is_lines else batch)
                 return
             except CommitConflict as conflict:
                 log.warning("Stream %s merges its batch again: %s", name, conflict)
@@ -79,7 +86,6 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(commit_batch)
-        .outputMode("update")
         .option("checkpointLocation", store.checkpoint_location(name))
         .trigger(**trigger)
         .start()

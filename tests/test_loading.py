@@ -1,15 +1,17 @@
 """Validation, the upsert and the daily run."""
 
+import json
 import logging
 
 import pytest
 
+from jobsieve.cli import main
 from jobsieve.operators import boards, extraction
 from jobsieve.operators.upsert import upsert_positions
 from jobsieve.operators.validation import split_invalid
 from jobsieve.plans import daily, ingest
-from jobsieve.schemas import BOARD_PAGES, OFFERS, POSITIONS, QUARANTINE
-from jobsieve.sources.pages import read_captures, write_captures
+from jobsieve.schemas import BOARD_PAGES, OFFERS, POSITIONS, QUARANTINE, REFUSED_LINES, TABLES
+from jobsieve.sources.landing import read_lines, write_lines
 from jobsieve.sources.sheets import read_sheet
 from jobsieve.sources.store import Store, Transaction, open_tables
 from tests.awkward import awkward_tables
@@ -101,9 +103,52 @@ def test_extracting_boards_together_equals_the_union_of_each(spark):
 def test_captures_survive_the_landing_folder(spark, tmp_path):
     texts = [None, "", 'a\r\n"b"\\ \u2028 \x00 🐕']
     fetched_at = moment(1).replace(microsecond=123456)
-    pages = frame(spark, BOARD_PAGES, [{"html": text, "fetched_at": fetched_at} for text in texts])
-    write_captures(pages, str(tmp_path))
-    assert_same_rows(read_captures(spark, str(tmp_path)), pages)
+    capture = {"url": "u", "source_name": "elm", "kind": "detail", "fetched_at": fetched_at}
+    pages = frame(spark, BOARD_PAGES, [capture | {"html": text} for text in texts])
+    write_lines(pages, str(tmp_path))
+    assert_same_rows(read_lines(spark, str(tmp_path), BOARD_PAGES).select("record.*"), pages)
+
+
+def test_a_load_of_chosen_boards_goes_on_past_damaged_lines_and_lists_them_once(spark, tmp_path):
+    # A made-up capture, and deliberately damaged copies of it.
+    card = "<div class=job_seen_beacon><h2><a href=/1>Dev</a></h2></div>"
+    fields = {"url": "l", "source_name": "elm", "kind": "listing", "html": card}
+    good = json.dumps(fields | {"fetched_at": "2024-07-01T10:00:00"})
+    malformed = [good[:40], f"[{good}]", good + good, f'{good},"more":1', "", "null"]
+    bad_fields = [json.dumps(fields), json.dumps(fields | {"fetched_at": "soon"})]
+    (tmp_path / "lines.json").write_text("\n".join([*malformed, good, *bad_fields]))
+    arguments = ["--store", f"{tmp_path}/store", "--from", f"{tmp_path}/lines.json"]
+    for _ in range(2):
+        assert main(["load-pages", *arguments, "--board", "elm=https://jobs.example"]) == 0
+    stored = open_tables(spark, f"{tmp_path}/store")
+    assert values(stored.read(POSITIONS), "url") == ["https://jobs.example/1"]
+    assert values(stored.read(REFUSED_LINES), "outcome", "line") == sorted(
+        [("malformed", line) for line in malformed] + [("bad_field", line) for line in bad_fields]
+    )
+
+
+def test_a_dump_is_imported_across_files_and_splits_or_not_at_all(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "300"})
+    # A made-up dump.
+    start = 'COPY public.param_translate (pvalue, "id_", pkey) FROM stdin;'
+    lines = ["-- notes", "COPY public.other (note) FROM stdin;", start, "\\.", "", start]
+    lines += [
+        "\\N\t0\t", "\\\\N\\\\\\n\\t\t1\t\\\\.", *(f"v\t{n}\tk" for n in range(2, 200)), "\\."
+    ]
+    (tmp_path / "dump").mkdir()
+    store = Store(spark, str(tmp_path / "store"))
+    (tmp_path / "dump" / "a").write_text("\n".join(lines[:100]))
+    with pytest.raises(ValueError, match="ends within"):
+        ingest.import_dump(store, str(tmp_path / "dump"))
+    assert store.newest_version() == 0
+
+    (tmp_path / "dump" / "b").write_text("\n".join(lines[100:] + ["x\t999\tx"]))
+    ingest.import_dump(store, str(tmp_path / "dump"))
+    assert values(store.read(TABLES["translation_rules"]), "id_", "pkey", "pvalue") == [
+        (0, "", None),
+        (1, "\\.", "\\N\\\n\t"),
+        *((number, "k", "v") for number in range(2, 200)),
+    ]
 
 
 def test_a_daily_run_stopped_at_every_stage_ends_like_an_unbroken_one(

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobsieve.analytics.pay import salary_ranges
 from jobsieve.operators.boards import ALDER, CEDAR
@@ -124,11 +125,16 @@ def test_contract_salaries(result, pages):
 def test_salary_ranges_recover_from_the_text_what_the_pages_state(spark, sample_dir):
     offers = extract_offers(*read_tables(spark, sample_dir, BOARD_PAGES), [ALDER, CEDAR])
     texts = offers.selectExpr("url AS position_id", "salary").distinct()
-    read = set(values(salary_ranges(texts), "position_id", "range_pos", "pay_from", "pay_to"))
+    ranges = salary_ranges(texts)
+    sure = ~F.col("url").isin(values(ranges.where("ambiguous"), "position_id"))
+    read = ranges.withColumnRenamed("position_id", "url").where(sure)
     contracts = contract_salaries(spark, sample_dir).join(offers, "url", "left_semi")
-    with_pay = contracts.dropna("all", subset=["pay_from", "pay_to"])
-    stated = set(values(with_pay, "url", "contract_pos", "pay_from", "pay_to"))
-    assert len(read & stated) >= 0.95 * max(len(read), len(stated)) > 0
+    stated = contracts.dropna("all", subset=["pay_from", "pay_to"]).where(sure)
+    bounds = ("pay_from", "pay_to")
+    assert values(read, "url", "range_pos", *bounds) == values(
+        stated, "url", "contract_pos", *bounds
+    )
+    assert not read.isEmpty()
 
 
 @checks("stream_card_details")
@@ -151,6 +157,44 @@ def test_board_ingest(result, loaded_bronze):
     assert_same_rows(result.rows, loaded_bronze)
 
 
+@checks("ingest_chosen_boards")
+def test_chosen_boards_are_loaded_under_their_given_addresses(result, data_dir, pages, tmp_path):
+    # No detail page was captured under birch's other address.
+    moved = plain.offers([page for page in pages if page["kind"] == "listing"], ["birch"])
+    for each in moved:
+        each["url"] = each["url"] and each["url"].replace("//birch", "//jobs.birch", 1)
+    offers = moved + plain.offers(pages, ["cedar", "dogwood", "elm"])
+    folder = write_tables(tmp_path, positions=read_rows(data_dir, POSITIONS), offers=offers)
+    assert_same_rows(result.rows, run_in_duckdb(folder, statement("offers_upsert"))[1])
+
+
+@checks("daily_run_twice")
+def test_two_days_carry_ids_tags_and_scores_over(result, data_dir, pages, tmp_path):
+    tables = {table.name: read_rows(data_dir, table) for table in INPUT_TABLES}
+    last_day = max((page["fetched_at"].date() for page in pages), default=None)
+
+    def stated(name):
+        return run_in_duckdb(write_tables(tmp_path, **tables), statement(name))[1]
+
+    expected = []
+    for run_no in (1, 2):
+        own = [page for page in pages if (page["fetched_at"].date() == last_day) == (run_no == 2)]
+        tables["offers"] = plain.offers(own, ["alder", "cedar", "dogwood"])
+        tables["positions"] = stated("offers_upsert")
+        tags = {row["position_id"]: row["k_words_desc"] for row in stated("tag_keywords")}
+        scores = {row["position_id"]: row["value"] for row in tables["assessments"]}
+        sheet = {row["position_id"] for row in stated("review_export")}
+        for row in tables["positions"]:
+            number = row["position_id"]
+            expected.append(
+                pick(row, "url", "position_id", "title", "date_registered")
+                | {"run_no": run_no, "k_words_desc": tags[number]}
+                | {"value": scores.get(number), "on_sheet": number in sheet}
+            )
+        tables["assessments"] = stated("review_import")
+    assert_same_rows(result.rows, expected)
+
+
 @checks("stream_board_ingest")
 def test_streamed_ingest_equals_one_load(result, data_dir, loaded_bronze):
     highest = max((row["position_id"] for row in read_rows(data_dir, POSITIONS)), default=0)

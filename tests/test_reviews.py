@@ -106,3 +106,14 @@ def test_a_faulty_sheet_is_refused_whole_until_it_is_corrected(store, caplog):
 def test_an_older_sheet_never_overwrites_a_newer_one(store):
     hand_in(store, moment(2), newer=sheet_text((2, 1)))
     assert hand_in(store, moment(1), older=sheet_text((1, 1), (1, 2)))[:2] == [(1, 2), (2, 1)]
+
+
+def test_every_unreadable_file_is_reported(spark, store):
+    texts = {f"{number:03d}": "header\nshort" for number in range(150)} | {"ok": sheet_text((1, 1))}
+    files = [
+        {"file_name": name, "returned_at": moment(1), "csv_text": texts[name]} for name in texts
+    ]
+    assert values(
+        review.stage_files(store, frame(spark, REVIEW_FILES, files)), "sheet_name"
+    ) == ["ok"]
+    assert values(store.read(REFUSED_SHEETS), "sheet_name") == list(texts)[:150]

@@ -1,5 +1,6 @@
 """Commits, snapshots and scratch space."""
 
+import re
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
@@ -60,11 +61,13 @@ def test_the_second_of_two_rival_writers_is_turned_away(spark, store):
     assert stored(store) == [(1, 0), (2, 2)]
 
 
-def test_writers_of_different_tables_both_succeed(spark, store):
-    with store.transaction() as slow:
+def test_a_job_that_lost_to_a_writer_of_another_table_succeeds_when_run_again(spark, store):
+    with pytest.raises(CommitConflict), store.transaction() as slow:
         slow.upsert(ASSESSMENTS, scores(spark, (1, 1)))
         with store.transaction() as fast:
             fast.replace(EXCLUDED, scores(spark, (2, 0)))
+    with store.transaction() as again:
+        again.upsert(ASSESSMENTS, scores(spark, (1, 1)))
     assert stored(store) == [(1, 1), (2, 0)]
     assert values(store.read(EXCLUDED), "position_id") == [2]
 
@@ -78,29 +81,42 @@ def test_a_written_table_needs_neither_the_inputs_nor_the_same_root(spark, store
     assert all("/moved/" in file for file in table.inputFiles())
 
 
-@pytest.mark.parametrize("other_rows", [0, 50_000])
-def test_changes_are_merged_and_a_large_table_is_not_rewritten_for_them(
-    spark, store, monkeypatch, other_rows
-):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
-    with store.transaction() as transaction:
-        ballast = spark.range(other_rows).selectExpr("NULL AS position_id", "id AS value")
-        transaction.replace(ASSESSMENTS, transaction.read(ASSESSMENTS).union(ballast).coalesce(1))
-        base = transaction.folders(ASSESSMENTS)["base"]
-
+def test_only_changed_rows_are_written_until_folders_pile_up(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
     expected = {1: 0, 2: 0}
-    for step in range(1, 8):
-        changed, gone = step + 1, step - 1
+    for step in range(5):
         with store.transaction() as transaction:
-            rows, removed = scores(spark, (changed, step), (0, step)), scores(spark, (gone or 9, 0))
-            transaction.upsert(ASSESSMENTS, rows, removed)
-        expected.pop(gone, None)
-        expected |= {changed: step, 0: step}
-        assert store.newest_version() == step + 1
+            transaction.upsert(ASSESSMENTS, scores(spark, (step + 2, step), (0, step)))
+        expected |= {step + 2: step, 0: step}
         assert stored(store) == sorted(expected.items())
-        assert len(store.snapshot().folders(ASSESSMENTS)["changes"]) <= 2
-    assert store.read(ASSESSMENTS).where("position_id IS NULL").count() == 2 + other_rows
-    assert (store.snapshot().folders(ASSESSMENTS)["base"] == base) == bool(other_rows)
+        changes = store.snapshot().folders(ASSESSMENTS)["changes"]
+        assert [spark.read.parquet(folder).count() for folder in changes] == [2] * (step % 3)
+    assert store.read(ASSESSMENTS).where("position_id IS NULL").count() == 2
+
+
+def test_a_lookup_reads_only_the_partitions_of_its_batch(spark, store, capsys):
+    for value in (1, 2):
+        with store.transaction() as transaction:
+            transaction.upsert(ASSESSMENTS, scores(spark, *((n, value) for n in range(400))))
+    nearby = store.snapshot().read(ASSESSMENTS, near=scores(spark, (7, None)))
+    found = values(nearby, "position_id", "value")
+    assert (7, 2) in found and (7, 1) not in found and len(found) < 400
+
+    nearby.explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"PartitionFilters: .*part#", plan)) == plan.count("ReadSchema") == 2
+
+
+def test_the_highest_id_is_not_looked_for_twice_in_the_same_files(spark, store):
+    with store.transaction() as transaction:
+        transaction.upsert(ASSESSMENTS, scores(spark, (50, 1)))
+        assert transaction.highest_id(ASSESSMENTS) == 50
+    for file in store.read(ASSESSMENTS).inputFiles():
+        Path(file.removeprefix("file://")).write_text("deliberately corrupted for the test")
+    with store.transaction() as transaction:
+        for added, highest in ((40, 50), (60, 60)):
+            transaction.upsert(ASSESSMENTS, scores(spark, (added, 1)))
+            assert transaction.highest_id(ASSESSMENTS) == highest
 
 
 @pytest.mark.parametrize("first_rows", [1, 50_000])

@@ -18,7 +18,7 @@ from jobsieve.plans import ingest
 from jobsieve.queries import loading, statement, streams
 from jobsieve.schemas import BOARD_PAGES, LIVE_SHORTLIST, OFFERS, POSITIONS, QUARANTINE
 from jobsieve.sources.store import Store
-from jobsieve.streaming import monitors, offers, pages, runner
+from jobsieve.streaming import feedback, monitors, offers, pages, runner
 from tests.awkward import awkward_tables
 from tests.support import (
     arrow_table,
@@ -30,6 +30,7 @@ from tests.support import (
     posting,
     read_rows,
     run_in_duckdb,
+    sheet_text,
     values,
     write_tables,
 )
@@ -58,7 +59,7 @@ def inputs(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def after_crashes(spark, inputs, tmp_path_factory):
-    """Each job's tables after overlapping deliveries and a crash on either side of a commit."""
+    """Each job's tables after doubled deliveries and a crash on either side of a commit."""
 
     def run(job, table, folder):
         rows = read_rows(inputs, table)
@@ -71,7 +72,7 @@ def after_crashes(spark, inputs, tmp_path_factory):
             job(store, runner.read_deliveries(spark, str(landing), table, 1)).awaitTermination()
 
         for number, crash in enumerate(["before", "after", None]):
-            delivery = arrow_table(table, rows[number::3] + rows[:5])
+            delivery = arrow_table(table, rows[number::3] * 2 + rows[:5])
             pq.write_table(delivery, landing / f"{number}.parquet")
             if crash:
                 store.crash = crash
@@ -223,4 +224,33 @@ def test_a_later_detail_page_completes_or_withdraws_what_its_cards_loaded(spark,
     assert after_details(6, "Dev") == [(1, "Stored", day(5)), (2, "Dev", day(5))]
     assert after_details(7, "x" * 501) == [(1, "Stored", day(1))]
     assert values(store.read(QUARANTINE), "url") == [known] * 3 + [new] * 3
-    assert after_details(8, "Back") == [(1, "Stored", day(5)), (3, "Back", day(5))]
+    assert after_details(8, "Back") == [(1, "Stored", day(5)), (2, "Back", day(5))]
+
+
+def test_a_sheet_that_arrives_only_as_two_copies_in_one_batch_is_accepted(spark, tmp_path):
+    # Made-up sheets.
+    texts = {"sound": sheet_text((5, 1)), "repeats_an_id": sheet_text((4, 2), (4, 2))}
+    files = [{"file_name": n, "returned_at": moment(1), "csv_text": texts[n]} for n in texts] * 2
+    store = Store(
+        spark, write_tables(tmp_path, positions=[posting(1), posting(2)], review_files=files)
+    )
+    backlog = runner.replay(store.snapshot(), schemas.REVIEW_FILES, batches=1)
+    feedback.import_reviews(store, backlog).awaitTermination()
+    assert values(store.read(schemas.ASSESSMENTS), "position_id", "value") == [(1, 5)]
+    assert values(store.read(schemas.REFUSED_SHEETS), "sheet_name") == ["repeats_an_id"]
+
+
+@pytest.mark.parametrize("job", [monitors.watch_board_health, monitors.track_sightings])
+def test_monitors_go_on_past_a_corrupt_line_and_keep_no_stream_state(spark, tmp_path, job):
+    # A made-up offer, and a copy of it that is deliberately cut off.
+    line = '{"url": "u", "fetched_at": "2024-07-01T10:00:00", "listing_url": "l", "card_pos": 0}'
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "1.json").write_text(f"{line[:30]}\n{line}\n")
+    store = Store(spark, str(tmp_path / "store"))
+    running = job(store, runner.read_deliveries(spark, f"{tmp_path}/landing", OFFERS, 1, "json"))
+    running.awaitTermination()
+    assert running.lastProgress["stateOperators"] == []
+    assert values(
+        store.read(schemas.REFUSED_LINES), "outcome", "line"
+    ) == [("malformed", line[:30])]
+    assert store.read(schemas.BOARD_HEALTH).count() + store.read(schemas.SIGHTING_DAYS).count() == 1
