@@ -7,11 +7,13 @@ of the row's key and that position, so it does not depend on partitions, batches
 
 No piece spans two characters that are never neighbours in a piece. The lattice falls apart at such
 places into *segments*, roughly words: each different one is filtered once, all of them in step.
+A run of thousands of characters without such a place gets a piece boundary at fixed intervals.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -25,12 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.llm.arrays import (
+    TEXT_BYTES_AT_A_TIME,
     binary_array,
     code_points,
     distinct_sequences,
     flat_bytes,
     list_array,
     offsets_of,
+    portions,
     struct_array,
 )
 from jobsieve.llm.documents import map_texts, text_of, with_fields
@@ -40,6 +44,7 @@ from jobsieve.operators.skew import fill_cores
 DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_MARK = "▁"
 _PAIR_BITS = 20
+_LONGEST_SEGMENT = 2048
 _ENCODED = "piece_ids array<int>, n_pieces bigint, lossless boolean"
 # Stands for the bytes of a character that has no piece.
 _SPELT_IN_BYTES = -1
@@ -160,26 +165,20 @@ def sample_pieces(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The piece ids of some texts, back to back, and their offsets by text."""
     codes, offsets = code_points([text and vocabulary.prefix + text for text in texts])
-    is_cut = np.ones(len(codes) + 1, bool)
-    is_cut[1:-1] = ~vocabulary.neighbours.take(_pair_hash(codes[:-1], codes[1:]))
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    letters, bounds, segment = distinct_sequences(codes, cuts)
-    lattice = _lattice(vocabulary, letters, bounds)
-    thresholds = _filter_forward(lattice, alpha * vocabulary.log_probabilities, bounds)
-
-    # Each segment is walked back from its last character, which has a place in the lattice too.
+    cuts = _segment_bounds(vocabulary, codes, offsets)
     text_keys = scramble(seeds).view(np.int64) - offsets[:-1]
     keys = np.repeat(text_keys, np.diff(np.searchsorted(cuts, offsets)))
-    first, last, place = cuts[:-1], cuts[1:] - 1, bounds[segment + 1] - 1
+    weights = alpha * vocabulary.log_probabilities
+
     chosen, ends_piece = np.zeros(len(codes), np.int32), np.zeros(len(codes), bool)
-    while len(last):
-        draws = (scramble(keys + last) >> 40).astype(np.float32) / np.float32(2**24)
-        extra = (thresholds.take(place, axis=0) > draws[:, None]).argmax(axis=1)
-        chosen[last], ends_piece[last] = lattice[extra, place], True
-        last, place = last - extra - 1, place - extra - 1
-        going = np.flatnonzero(last >= first)
-        first, last, place, keys = first[going], last[going], place[going], keys[going]
+    for some in portions(np.diff(cuts), 2 * TEXT_BYTES_AT_A_TIME):
+        own_cuts = cuts[some.start : some.stop + 1]
+        letters, bounds, segment = distinct_sequences(codes, own_cuts)
+        lattice = _lattice(vocabulary, letters, bounds)
+        thresholds = _filter_forward(lattice, weights, bounds)
+        places = bounds[segment + 1] - 1
+        for ends, ids in _sample_backward(lattice, thresholds, places, own_cuts, keys[some]):
+            chosen[ends], ends_piece[ends] = ids, True
 
     positions = np.flatnonzero(ends_piece)
     return _with_bytes(
@@ -215,6 +214,16 @@ def _pair_hash(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left * np.uint32(0x01000193) + right) * np.uint32(0x9E3779B1) >> (32 - _PAIR_BITS)
 
 
+def _segment_bounds(vocabulary: Vocabulary, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    is_cut = np.ones(len(codes) + 1, bool)
+    is_cut[1:-1] = ~vocabulary.neighbours.take(_pair_hash(codes[:-1], codes[1:]))
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    for run in np.flatnonzero(np.diff(cuts) > _LONGEST_SEGMENT):
+        is_cut[cuts[run] : cuts[run + 1] : _LONGEST_SEGMENT] = True
+    return np.flatnonzero(is_cut)
+
+
 def _lattice(vocabulary: Vocabulary, letters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Row ``n`` has the piece of ``n + 1`` characters that ends at each place, or else -1."""
     has_next = np.ones(len(letters), bool)
@@ -253,6 +262,24 @@ def _filter_forward(lattice: np.ndarray, weights: np.ndarray, bounds: np.ndarray
     return thresholds
 
 
+def _sample_backward(
+    lattice: np.ndarray,
+    thresholds: np.ndarray,
+    place: np.ndarray,
+    cuts: np.ndarray,
+    keys: np.ndarray,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Walk all segments back from their last ``place`` in the lattice, a drawn piece at a time."""
+    first, last = cuts[:-1], cuts[1:] - 1
+    while len(last):
+        draws = (scramble(keys + last) >> 40).astype(np.float32) / np.float32(2**24)
+        extra = (thresholds.take(place, axis=0) > draws[:, None]).argmax(axis=1)
+        yield last, lattice[extra, place]
+        last, place = last - extra - 1, place - extra - 1
+        going = np.flatnonzero(last >= first)
+        first, last, place, keys = first[going], last[going], place[going], keys[going]
+
+
 def _with_bytes(
     vocabulary: Vocabulary, ids: np.ndarray, codes: np.ndarray, offsets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

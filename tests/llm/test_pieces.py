@@ -57,6 +57,12 @@ def test_odd_rows_round_trip_here_and_through_the_library(spark, vocabulary, lib
     assert_passed_through(found)
 
 
+def test_a_text_of_several_portions_and_an_unbroken_run_round_trips(vocabulary):
+    text = "x" * 2_500_000 + " and so on." * 100_000
+    sampled = pieces.sample_pieces(vocabulary, ["before", text], np.arange(2), alpha=0.5)
+    assert pieces.spell(vocabulary, *sampled).to_pylist() == [b"before", text.encode()]
+
+
 def test_a_sample_depends_only_on_key_text_and_seed(spark, vocabulary):
     rows = [
         (number, "An unbelievably internationalised tokenisation. " * 5) for number in range(30)
