@@ -122,15 +122,16 @@ def keep_identified(
     """The rows, unchanged, that are in one of the ``languages`` (any learned one by default).
 
     Texts without a letter go, and so do those that score below ``min_score``: they are mostly in
-    an unknown script, or so mixed that no language holds that share of them.
+    an unknown script, or so mixed that no language holds that share of them. A model that has
+    learned no language has no ground to reject any text with a letter.
     """
+    if not model.languages:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     name = spare_name(docs, "_verdict")
     verdict = F.col(name)
     wanted = verdict["lang_pred"].isin(*(model.languages if languages is None else languages))
     judged = fill_cores(docs).withColumn(name, once(_verdict(model, text_col, switch_penalty)))
-    return judged.where(
-        wanted & (verdict["n_letters"] > 0) & (verdict["score"] >= min_score)
-    ).drop(name)
+    return judged.where(wanted & (verdict["score"] >= min_score)).drop(name)
 
 
 def best_labels(scores: np.ndarray, text_offsets: np.ndarray, penalty: int) -> np.ndarray:

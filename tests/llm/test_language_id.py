@@ -74,6 +74,7 @@ def test_empty_tables(spark, model):
     untaught = fit_languages(spark.createDataFrame([], LABELLED))
     (row,) = identify_languages(documents(spark, [(1, "words")]), untaught).collect()
     assert (row.lang_pred, row.score) == ("und", 0)
+    assert keep_identified(documents(spark, [(1, "words"), (2, "12")]), untaught).count() == 1
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
