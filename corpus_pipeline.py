@@ -32,7 +32,9 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Every row stays, even if nothing is left of its text. A null text becomes empty.
     """
     rewritten = rewrite_without_repeated_lines(docs, min_length=10)
-    return rewritten.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    if "n_chars" not in docs.columns:
+        return rewritten
+    return rewritten.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
