@@ -24,8 +24,9 @@ from jobsieve.llm.documents import (
 from jobsieve.operators.skew import fill_cores
 from jobsieve.sources.scratch import materialize
 
-# Every ASCII character that is neither a letter nor a digit separates words.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Every ASCII character that is neither a letter nor a digit separates words. They are listed one by
+# one, since Java looks those up in a table but tries ranges in turn, which takes thrice as long.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 BROADCAST_BYTES = 128 * 2**20
