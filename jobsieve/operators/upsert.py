@@ -63,13 +63,15 @@ def changed_postings(
 ) -> DataFrame:
     """Only the bronze rows that the summarized sightings add or change.
 
-    ``positions`` may be any part of bronze that holds the addresses seen.
+    ``positions`` may be any part of bronze that holds the addresses seen. What changes is decided
+    on a few narrow columns, and text is fetched only for the rows that do.
 
     With ``revise``, rows remember their ``first_sighting``, and one that turns out not to have
     been the first gives way to the earlier offer and loses its tags. That makes the outcome
     independent of the order of delivery. Rows that remember none keep their content.
     """
-    known = stored_postings(positions, seen)
+    narrow = ["url", "position_id", "date_registered", *(["first_sighting"] if revise else [])]
+    known = stored_postings(positions.select(*narrow), seen)
     added = with_new_ids(seen.join(known, "url", "left_anti"), highest_id)
 
     revised = ["first_sighting", *CONTENT_FIELDS] if revise else []
@@ -79,10 +81,13 @@ def changed_postings(
         "k_words_desc": f"if({earlier}, NULL, k_words_desc)",
         **{name: f"if({earlier}, seen.{name}, {name})" for name in revised},
     }
-    updated = (
+    changing = (
         known.join(seen.select("url", F.struct("date_registered", *revised).alias("seen")), "url")
         .where(f"date_registered IS NULL OR date_registered < seen.date_registered OR {earlier}")
-        .selectExpr(*(f"{updates.get(name, name)} AS {name}" for name in positions.columns))
+        .select("position_id", "seen")
+    )
+    updated = positions.join(changing, "position_id").selectExpr(
+        *(f"{updates.get(name, name)} AS {name}" for name in positions.columns)
     )
     remembered = added if revise else added.drop("first_sighting")
     return updated.unionByName(remembered, allowMissingColumns=True)
