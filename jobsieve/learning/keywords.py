@@ -68,11 +68,9 @@ def discover_keywords(positions: DataFrame) -> DataFrame:
     sentences = materialize(_sentences(positions))
     skills = materialize(_skills_by_sentence(sentences))
     other = lookup_join(sentences, skills.select("sentence_id").distinct(), "sentence_id", "anti")
-    mentions = _as_mentions(lookup_join(sentences, skills, "sentence_id", "inner"), "skill").union(
-        _as_mentions(
-            other.withColumn("phrase", F.regexp_replace("sentence", "[0-9]+", "#")), "other"
-        )
-    )
+    other = other.withColumn("phrase", F.regexp_replace("sentence", "[0-9]+", "#"))
+    named = lookup_join(sentences, skills, "sentence_id", "inner")
+    mentions = _as_mentions(named, "skill").union(_as_mentions(other, "other"))
     usage = materialize(
         mentions.distinct().groupBy("phrase", "kind", "employer", "language", "category").count()
     )
