@@ -86,11 +86,8 @@ def fit_languages(
         totals = tallies.groupBy("cell").sum("n").toArrow()
         counts.flat[totals[0].to_numpy()] = totals[1].to_numpy()
 
-    grams, scripts = (
-        part / part.sum(axis=1, keepdims=True).clip(min=1) for part in np.hsplit(
-            counts, [2**_HASH_BITS]
-        )
-    )
+    parts = np.hsplit(counts, [2**_HASH_BITS])
+    grams, scripts = (part / part.sum(axis=1, keepdims=True).clip(min=1) for part in parts)
     background = grams.sum(axis=0) / max(len(sizes), 1) + 1e-9
     weights = np.log(grams + _SMOOTHING * background) / len(_GRAM_SIZES)
     return LanguageModel(list(sizes), weights.astype(np.float32), scripts >= _LEAST_SCRIPT_SHARE)

@@ -232,14 +232,12 @@ def _by_shard(
 
 
 def _each_shard(step: _ShardStep, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = (
-        batch[start:end]
-        for batch in batches
-        for start, end in pairwise(
-            [*np.flatnonzero(changes(batch["shard"].to_numpy())), len(batch)]
-        )
-    )
-    for shard, own in groupby(pieces, lambda piece: piece["shard"][0].as_py()):
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = np.flatnonzero(changes(batch["shard"].to_numpy()))
+            yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+    for shard, own in groupby(pieces(), lambda piece: piece["shard"][0].as_py()):
         yield from step(shard, own)
 
 

@@ -170,9 +170,8 @@ def _train(examples: pa.Table, paces: np.ndarray, dimensions: int, epochs: int)
     rates = (12 / dimensions * paces[subwords, None], 0.45, 0.15)
     moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
     for epoch in range(1, epochs + 1):
-        logits = sums(
-            (embeddings @ weights).T.take(rows, axis=1) * shares, offsets
-        ) + biases[:, None]
+        votes = (embeddings @ weights).T.take(rows, axis=1) * shares
+        logits = sums(votes, offsets) + biases[:, None]
         errors = np.exp(logits - np.logaddexp(*logits)) - np.eye(2)[:, labels]
         errors /= class_sizes[labels]
         blame = [np.bincount(rows, np.repeat(row, sizes) * shares, len(subwords)) for row in errors]

@@ -21,9 +21,7 @@ _ODD_FACTOR = np.uint32(0x9E3779B1)
 @cache
 def character_table(character_class: str) -> np.ndarray:
     """For every code point, whether it is in a class such as ``\\p{L}``."""
-    every = np.arange(
-        sys.maxunicode + 1, dtype="<u4"
-    ).tobytes().decode("utf-32-le", "surrogatepass")
+    every = "".join(map(chr, range(sys.maxunicode + 1)))
     table = np.zeros(len(every), bool)
     for run in regex.finditer(f"[{character_class}]+", every):
         table[run.start() : run.end()] = True
