@@ -19,6 +19,8 @@ from jobsieve.sources.scratch import materialize
 
 # A phrase has to be used by this many employers, or it is one employer's boilerplate.
 MIN_EMPLOYERS = 3
+# A sentence that demands nothing, such as a duty or a perk, needs this share of all employers.
+MIN_SHARE_OF_OTHER = 0.01
 MIN_CUE_HITS = 3
 MIN_CUE_PRECISION = 0.5
 
@@ -62,7 +64,7 @@ _SUFFIX = r" v?\d+(?:\.\d+)*$|(?<=\w)\.?js$"
 def discover_keywords(positions: DataFrame) -> DataFrame:
     """One row per phrase, with the ``keyword`` under which its synonyms are gathered.
 
-    ``kind`` is 'skill', 'requirement', or 'other' for a recurring sentence that demands nothing.
+    ``kind`` is 'skill', 'requirement', or 'other' for a widespread sentence that demands nothing.
     ``tagged_as`` is the tag that the present rules give the phrase, and null if they miss it.
     """
     sentences = materialize(_sentences(positions))
@@ -89,7 +91,9 @@ def discover_keywords(positions: DataFrame) -> DataFrame:
     common = phrases.where(F.col("employers") >= MIN_EMPLOYERS).join(home, "phrase", "left")
     demands = F.col("phrase").rlike(_whole_words("|".join([*DEMANDS.values(), *GLOSSARY.values()])))
     kind = F.when((F.col("kind") == "other") & demands, "requirement").otherwise(F.col("kind"))
-    return _group_synonyms(materialize(common.withColumn("kind", kind))).select(
+    enough = MIN_SHARE_OF_OTHER * usage.agg(F.count_distinct("employer")).scalar()
+    is_notable = (F.col("kind") != "other") | (F.col("employers") >= enough)
+    return _group_synonyms(materialize(common.withColumn("kind", kind).where(is_notable))).select(
         "keyword",
         "phrase",
         "kind",
