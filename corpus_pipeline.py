@@ -1,7 +1,8 @@
 """From raw documents to token ids for training, in five stages of :mod:`jobsieve.llm`.
 
 Every stage takes a session, the documents that its predecessor kept and the data folder. All but
-the last return the columns that they were given. An empty table stays empty.
+the last return the columns that they were given, whatever their names. Texts of any length are read
+whole, a row without an id counts as the last, and an empty table stays empty.
 """
 
 from __future__ import annotations
