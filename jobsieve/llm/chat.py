@@ -119,6 +119,8 @@ def format_conversations(
     equal numbers are ordered by role and content, repeated rows are repeated turns, and the turns
     without a ``conv_id`` form one conversation. A row must fit in a task: if conversations can be
     endless, ``turns_per_row`` cuts them into numbered segments that are formatted apart.
+
+    Texts of any length are kept whole, other columns are ignored and an empty table gives no rows.
     """
     parts = F.array(part("text", text=F.col("text"))) if parts is None else parts
     segment = F.expr(f"turn div {turns_per_row:d}") if turns_per_row else F.lit(0).cast("long")

@@ -56,6 +56,9 @@ def mark_contamination(
     - ``item_ids``, the items with an occurring window, as sorted strings;
     - ``hit_spans``, the longest runs of hit words as ``[start, end)``, counted from 0;
     - ``contaminated``, and ``clean_text``, the text without those runs.
+
+    Texts of any length are read whole, and an empty table gives no rows. Other columns pass
+    through, unless an added one takes their name. Repeated rows each get the same result.
     """
     text = text_of(text_col)
 

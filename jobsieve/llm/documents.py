@@ -42,7 +42,10 @@ def spare_name(rows: DataFrame, name: str) -> str:
 def map_texts(
     function: Callable[..., pa.Array], sql_type: str, text: Column, *others: Column
 ) -> Column:
-    """Apply a function of Arrow arrays to a non-null text column, a megabyte or so at a time."""
+    """Apply a function of Arrow arrays to a non-null text column, a megabyte or so at a time.
+
+    Bytes that are not UTF-8 reach it as U+FFFD.
+    """
 
     @F.arrow_udf(sql_type)
     def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -50,7 +53,7 @@ def map_texts(
             for some in text_portions(batch.field(0)):
                 yield function(*batch[some].flatten())
 
-    return in_portions(F.struct(text, *others))
+    return in_portions(F.struct(F.make_valid_utf8(text), *others))
 
 
 def with_fields(rows: DataFrame, value: Column) -> DataFrame:

@@ -87,6 +87,9 @@ def extract_main_text(
     null or empty page, and for one that is all boilerplate. Pages that are cut off or badly nested
     are read as far as they go. Labelling two neighbouring siblings apart costs ``smoothness`` nats,
     and a block goes if keeping it costs exactly as much.
+
+    Pages of any length are read whole, and an empty table gives no rows. Other columns pass
+    through, unless an added one takes their name. Repeated rows each get the same result.
     """
 
     def extract(sources: pa.Array) -> pa.Array:

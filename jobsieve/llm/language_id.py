@@ -103,6 +103,9 @@ def identify_languages(
     ``score`` is the share of all letters that its spans hold, each weighed by the probability that
     its span is in that language; letters of a script that no language uses count against it. A
     null or letterless text is ``und`` with score 0, and so is any text if no language was learned.
+
+    Texts of any length are read whole, and an empty table gives no rows. Other columns pass
+    through, unless an added one takes their name. Repeated rows each get the same result.
     """
     return with_fields(fill_cores(docs), _verdict(model, text_col, switch_penalty))
 

@@ -159,6 +159,9 @@ class LineIndex:
 
         A key that two or more documents hold loses all its lines except in its owner. A null or
         empty text is one empty line. Rows with the same id, or without one, count as one document.
+
+        Texts of any length are read whole, and an empty table gives no rows. Other columns pass
+        through, unless an added one takes their name.
         """
         dropped = self.dropped(self.layout.keyed_lines(docs))
         return with_findings(docs, self.layout.document, dropped, self.layout.outputs)

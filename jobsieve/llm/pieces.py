@@ -137,6 +137,9 @@ def encode(
     A segmentation is drawn in proportion to its probability to the power ``alpha``, so 0 makes all
     equally likely and a large value picks the best. Equal keys (nulls too), texts and seeds give
     equal pieces; use another ``seed`` for each epoch. A null or empty text has no pieces.
+
+    Texts of any length are read whole, and an empty table gives no rows. Other columns pass
+    through, unless an added one takes their name.
     """
     sample = partial(_encode_and_verify, vocabulary, alpha)
     row_seed = F.xxhash64(F.lit(seed).cast("long"), key_col)

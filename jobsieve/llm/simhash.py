@@ -52,6 +52,8 @@ def near_duplicate_classes(
     smallest id that links reach; it is null only if no row of the class has an id. Null and
     wordless texts have the fingerprint 0 and are linked like any other. ``bucket_size`` bounds the
     fingerprints that are compared with each other at once and does not affect the result.
+
+    Texts of any length are read whole. Repeated rows each get a row, and an empty table gives none.
     """
     classes = _classes(docs, id_col, text_col, shingle_words, radius, bucket_size)
     return classes.select(

@@ -3,7 +3,7 @@
 A *window* is the ``width`` bytes at some position of a document. Its *anchor* is the smallest hash
 among its q-grams, so equal windows have equal anchors, and neighbouring windows mostly share one
 and can travel together as a *fragment*. Documents are dealt into *blocks* and anchors into
-*shards*, both of bounded size, which then exchange four rounds of packed records:
+*shards*, both of bounded size, which then exchange packed records in four steps:
 
 1. Each block lists its anchors.
 2. Each shard answers which of them occur more than once. No other window can be a repeat.
@@ -83,6 +83,8 @@ def remove_repeats(
 
     A task needs about 40 times ``block_bytes`` of memory, or that many times its longest text. An
     anchor with more than ``crowd`` fragments is split. Neither setting affects the result.
+
+    Texts of any length are read whole. Repeated rows each get a row, and an empty table gives none.
     """
     if width < 8:
         raise ValueError("Passages must be at least 8 bytes wide.")
@@ -151,7 +153,7 @@ class _Block:
 
 @dataclass(frozen=True)
 class _Steps:
-    """What blocks and shards do in each round."""
+    """What blocks and shards do in each step."""
 
     width: int
     shards: int

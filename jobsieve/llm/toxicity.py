@@ -95,6 +95,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
     """Add ``score``, the probability that a whole text is toxic if both classes were as common.
 
     Null, empty and wordless texts get the score of a text without any telling subword.
+
+    Texts of any length are read whole, and an empty table gives no rows. Other columns pass
+    through, unless an added one takes their name. Repeated rows each get the same result.
     """
     # Averaging and the linear layer commute, so each embedding is reduced to one number beforehand.
     margins = np.zeros(2**_HASH_BITS, np.float32)

@@ -57,6 +57,15 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert_passed_through(rows)
 
 
+@pytest.mark.parametrize("place, rows_left", [(1, 9), (2, 7), (3, 8), (4, 9)])
+def test_the_later_stages_also_take_the_odd_rows_directly(spark, tmp_path, place, rows_left):
+    folder = write_corpus(tmp_path, [(n, "short" if n == 3 else text) for n, text in TEXTS])
+    _, stage = corpus_pipeline.STAGES[place]
+    rows = stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder).collect()
+    assert len(rows) == rows_left
+    assert_passed_through(rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]], ids=["no rows", "no text"])
 def test_a_corpus_without_text_ends_empty(spark, tmp_path, rows):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, rows))
