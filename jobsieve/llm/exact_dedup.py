@@ -75,7 +75,8 @@ def mark_copies(
     matches = (F.col(hashed) == entry["hash"]) & (
         entry["bytes"].isNull() | (entry["bytes"] == own["bytes"])
     )
-    repeats = Window.partitionBy(hashed, own["bytes"], own["rank"]).orderBy(hashed)
+    # A window that borrowed the join's partitioning would keep Spark from splitting a hot hash.
+    repeats = Window.partitionBy(F.struct(hashed, probe)).orderBy(hashed)
     return (
         probes.join(entries.select(F.struct(*entries.columns).alias(found)), matches)
         .withColumns(
