@@ -30,6 +30,10 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def is_hashed(self) -> bool:
+        return "{buckets}" in (self.partition or "")
+
     @property
     def ddl(self) -> str:
         return to_ddl(self.types)

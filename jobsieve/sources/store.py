@@ -28,7 +28,8 @@ log = logging.getLogger(__name__)
 
 # A job writes only the rows that it changes, until a table has this many folders.
 MAX_FOLDERS = 64
-# How many partitions a new store hashes its tables into; by default one for each core.
+# A hashed table gets a partition for this many bytes, unless the setting fixes their number.
+BUCKET_BYTES = 128 * 2**20
 BUCKETS_SETTING = "spark.jobsieve.buckets"
 
 
@@ -94,9 +95,7 @@ class Snapshot:
         self.spark = store.spark
         self.version = store.newest_version()
         self._store = store
-        buckets = self.spark.conf.get(BUCKETS_SETTING, None)
-        buckets = int(buckets or self.spark.sparkContext.defaultParallelism)
-        self._state = {"inputs": None, "buckets": buckets, "tables": {}, "notes": {}}
+        self._state = {"inputs": None, "tables": {}, "layouts": {}, "notes": {}}
         if self.version:
             self._state |= json.loads(store.folder.read_text(_pointer_file(self.version)))
         if store.inputs not in (None, store.folder.path):
@@ -119,7 +118,7 @@ class Snapshot:
         if not (table.derived or folders["base"]):
             log.warning("%s has no table %s; it is read as empty", self.locate(""), table.name)
         wanted = F.lit(True)
-        if near is not None and table.name in self._state["tables"]:
+        if near is not None and self._is_divided(table):
             shared = [name for name in near.columns if name in table.types]
             typed = near.selectExpr(*(f"CAST({n} AS {table.types[n]}) AS {n}" for n in shared))
             parts = typed.select(self._partition(table)).distinct().collect()
@@ -164,8 +163,14 @@ class Snapshot:
     def _inputs(self) -> Snapshot:
         return open_tables(self.spark, self._state["inputs"])
 
+    def _is_divided(self, table: Table) -> bool:
+        """Whether this store writes the table's rows to more than one partition."""
+        layout = self._state["layouts"].get(table.name)
+        return bool(layout and table.partition and (layout["buckets"] > 1 or not table.is_hashed))
+
     def _partition(self, table: Table) -> Column:
-        return F.expr(f"int(nvl({table.partition.format(buckets=self._state['buckets'])}, 0))")
+        number = table.partition.format(**self._state["layouts"][table.name])
+        return F.expr(f"int(nvl({number}, 0))")
 
     def _scan(
         self, table: Table, folders: list[str], condition: Column | str = "true"
@@ -195,6 +200,8 @@ class Transaction(Snapshot):
 
         Each of ``subfolders`` spreads the files over folders named after its values.
         """
+        layout = self._layout(table)
+        layout.update(buckets=self._buckets_for(layout["bytes"]), bytes=0)
         folder = self._write(table, rows, subfolders)
         self._list(table, {"base": [folder], "changes": []})
         return self._scan(table, [folder]).selectExpr(*table.types)
@@ -220,7 +227,7 @@ class Transaction(Snapshot):
 
     def highest_id(self, table: Table) -> int | None:
         """The greatest key so far. It is kept in the notes, so each folder is read only once."""
-        folders = [folder for part in self.folders(table).values() for folder in part]
+        folders = self._all_folders(table)
         noted = self.notes.get(f"highest_id_of_{table.name}", {"id": None, "covers": []})
         unread = [folder for folder in folders if posixpath.basename(folder) not in noted["covers"]]
         found = self._scan(table, unread).agg(F.greatest(F.max(*table.key), F.lit(noted["id"])))
@@ -239,11 +246,27 @@ class Transaction(Snapshot):
             raise CommitConflict(f"another job has published version {self.version + 1}")
 
     def _takes_another_folder(self, table: Table) -> bool:
-        """False for a table that has too many, or that has yet to be copied from the inputs."""
-        folders = [folder for part in self.folders(table).values() for folder in part]
+        """False if a table has too many, has outgrown its partitions or lies in the inputs."""
+        folders = self._all_folders(table)
         borrowed = [folder for folder in folders if not folder.startswith(self.locate(""))]
         may_borrow = self._store.overlay and not any("/version=" in each for each in borrowed)
-        return len(folders) < MAX_FOLDERS and (may_borrow or not borrowed)
+        layout = self._layout(table)
+        outgrown = table.is_hashed and self._buckets_for(layout["bytes"]) > 4 * layout["buckets"]
+        return len(folders) < MAX_FOLDERS and not outgrown and (may_borrow or not borrowed)
+
+    def _layout(self, table: Table) -> dict[str, int]:
+        """The ``bytes`` that a table takes, and the number of ``buckets`` it is hashed into."""
+        layouts = self._state["layouts"]
+        if table.name not in layouts:
+            size = sum(Folder(self.spark, folder).size() for folder in self._all_folders(table))
+            layouts[table.name] = {"bytes": size, "buckets": self._buckets_for(size)}
+        return layouts[table.name]
+
+    def _buckets_for(self, size: int) -> int:
+        return int(self.spark.conf.get(BUCKETS_SETTING, None) or size // BUCKET_BYTES + 1)
+
+    def _all_folders(self, table: Table) -> list[str]:
+        return [folder for part in self.folders(table).values() for folder in part]
 
     def _add(
         self, part: str, table: Table, rows: DataFrame, subfolders: dict[str, Column]
@@ -255,12 +278,12 @@ class Transaction(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame, subfolders: dict[str, Column]) -> str:
         folder, rows = self.locate(self.new_folder(table.name)), _conform(rows, table)
-        if table.partition:
-            subfolders = {**subfolders, "part": self._partition(table)}
-        if subfolders:
+        if subfolders or self._is_divided(table):
+            subfolders = subfolders | ({"part": self._partition(table)} if table.partition else {})
             # Without this every task would leave a small file in every subfolder.
             rows = rows.withColumns(subfolders).hint("rebalance", *subfolders)
         rows.write.parquet(folder, partitionBy=list(subfolders))
+        self._layout(table)["bytes"] += Folder(self.spark, folder).size()
         return folder
 
     def _list(self, table: Table, folders: dict[str, list[str]]) -> None:

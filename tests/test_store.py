@@ -107,6 +107,20 @@ def test_a_lookup_reads_only_the_partitions_of_its_batch(spark, store, capsys):
     assert len(re.findall(r"PartitionFilters: .*part#", plan)) == plan.count("ReadSchema") == 2
 
 
+def test_a_table_that_outgrows_its_partitions_gets_more(spark, store, settings, monkeypatch):
+    settings({store_module.BUCKETS_SETTING: ""})
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", 20_000)
+    partitions = []
+    for count in (3, 30_000, 5):
+        with store.transaction() as transaction:
+            rows = spark.range(count).selectExpr("id AS position_id", f"{count} AS value")
+            transaction.upsert(ASSESSMENTS, rows)
+        (base,) = store.snapshot().folders(ASSESSMENTS)["base"]
+        partitions.append(len(store.folder.glob(f"{base}/part=*")))
+    assert partitions[:2] == [0, 0] and partitions[2] > 4
+    assert stored(store) == [(number, 5 if number < 5 else 30_000) for number in range(30_000)]
+
+
 def test_the_highest_id_is_not_looked_for_twice_in_the_same_files(spark, store):
     with store.transaction() as transaction:
         transaction.upsert(ASSESSMENTS, scores(spark, (50, 1)))
