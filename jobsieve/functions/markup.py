@@ -108,7 +108,9 @@ def first(html: ColumnOrName, *path: Selector) -> Column:
         plain = rf"{selector.start}{_TAG_REST}{content}(?=</)"
         pattern = sql_text(rf"(?is)\A{_anything_before(selector.start)}(?=<)({plain}|)")
         found = f"get(regexp_extract_all(html, {pattern}), 0)"
-        paired = f"get({_paired_elements(selector, outermost=False)}, 0)"
+        rest = sql_text(rf"(?is)\A{_anything_before(selector.start)}(.*+)")
+        cut = _up_to_end(selector.tag, "rest", "left(html, length(html) - length(rest))")
+        paired = sql_let("rest", f"regexp_extract(html, {rest})", cut)
         html = bind(html, "html -> " + sql_let("found", found, f"if(found = '', {paired}, found)"))
     return html
 
@@ -153,11 +155,12 @@ def _paired_elements(selector: Selector, outermost: bool) -> str:
     wanted = f"pieces[at - 1] RLIKE {start}"
     if outermost:
         wanted += " AND size(seen.open) = 0"
+    # Other tags need a look only where those of this name do not balance.
     # `open` stacks the unclosed matches as [piece, depth]; `spans` holds [first piece, end piece].
     none = "CAST(array() AS array<array<int>>)"
     closes, ends_match = "startswith(pieces[at - 1], '</')", "get(seen.open, 0)[1] = seen.depth"
     element = "array_join(slice(pieces, s[0], s[1] - s[0]), '')"
-    cut = _up_to_implied_end(selector.tag, element, "array_join(slice(pieces, 1, s[0] - 1), '')")
+    cut = _up_to_end(selector.tag, element, "array_join(slice(pieces, 1, s[0] - 1), '')")
     found = f"""
         aggregate(
             sequence(1, size(pieces)),
@@ -181,43 +184,37 @@ def _paired_elements(selector: Selector, outermost: bool) -> str:
     return sql_let("pieces", f"regexp_extract_all(html, {sql_text(piece)}, 0)", found)
 
 
-def _up_to_implied_end(tag: str, element: str, before: str) -> str:
-    """SQL that cuts an ``element`` short at the end tag of one that is open ``before`` it."""
-    part = rf"(?is)</?(?!(?:script|style){_NAME_END})[a-z]"
-    parts = sql_text(f"{part}{_TAG_REST}{_anything_before(part)}")
-    name = sql_text(r"\A<(/?[^\s/>]++)")
-
-    def first_outside(opens: str, closes: str, stops: str) -> str:
-        """The number of parts before the first that ``stops`` outside all nested elements."""
-        return f"""aggregate(
-            slice(names, 2, size(names)),
-            array(1, 0),
-            (walk, name) -> CASE
-                WHEN walk[1] < 0 THEN walk
-                WHEN walk[1] = 0 AND name IN ({stops}) THEN array(walk[0], -1)
-                ELSE array(walk[0] + 1, walk[1] + int(name IN ({opens})) - int(name IN ({closes})))
-            END)[0]"""
-
-    def tags_before(slash: str) -> str:
-        pattern = f"concat({sql_text(rf'(?i)<{slash}\Q')}, opening, {sql_text(rf'\E{_NAME_END}')})"
-        return f"regexp_count({before}, {pattern})"
-
-    # A paragraph cannot hold a block, so within one its end tag is a stray one.
-    stray = "''" if tag in ("a", "span") else "'/p'"
-    closed = f"filter(array_distinct(names), name -> startswith(name, '/') AND name <> {stray})"
-    closing = "concat('/', opening)"
-    parent_end = sql_let(
-        "kept",
-        first_outside("opening", closing, closing),
-        f"if(kept < size(names) AND {tags_before('')} > {tags_before('/')}, kept, NULL)",
-    )
-    parents = f"transform(transform({closed}, name -> substr(name, 2)), opening -> {parent_end})"
-    ends = ["size(names)", f"array_min({parents})"]
-    if tag == "li":
-        ends.append(first_outside("'ul', 'ol'", "'/ul', '/ol'", "'li', '/li', '/ul', '/ol'"))
-    names = f"transform(parts, part -> lower(regexp_extract(part, {name})))"
-    kept = sql_let("names", names, f"array_join(slice(parts, 1, least({', '.join(ends)})), '')")
-    return sql_let("parts", f"regexp_extract_all({element}, {parts}, 0)", kept)
+def _up_to_end(name: str, markup: str, before: str) -> str:
+    """SQL for the element that ``markup`` starts with, up to its own or an implied end tag.
+
+    An end tag is implied by that of any element which is left open ``before`` the markup.
+    """
+    paired = rf"(?is)</?(?!(?:script|style|br|hr|img|input){_NAME_END})[a-z]"
+    part = sql_text(f"{paired}{_TAG_REST}{_anything_before(paired)}")
+    # Tags are spelt as patterns for themselves, such as '</li(?=[\s/>])', and stacked in a string.
+    tag = f"concat(lower(regexp_extract(part, '^(</?[-:0-9A-Za-z]++)')), {sql_text(_NAME_END)})"
+    start = "replace(tag, '</', '<')"
+    beneath = f"instr(walk.open, {start}) + length({start})"
+    ends_parent = f"regexp_count(lower({before}), {start}) > regexp_count(lower({before}), tag)"
+    if name not in ("a", "span"):
+        # A paragraph cannot hold a block, so within one its end tag is a stray one.
+        ends_parent += " AND NOT startswith(tag, '</p(')"
+    starts_sibling = "false"
+    if name == "li":
+        in_own_list = "walk.seen > 0 AND walk.open NOT RLIKE '<[uo]l'"
+        starts_sibling = f"startswith(tag, '<li(') AND {in_own_list}"
+    kept = f"""aggregate(
+        transform(parts, part -> {tag}),
+        struct(0 AS seen, '' AS open),
+        (walk, tag) -> struct(walk.seen + int(walk.open IS NOT NULL) AS seen, CASE
+            WHEN walk.open IS NULL OR {starts_sibling} THEN NULL
+            WHEN NOT startswith(tag, '</') THEN concat(tag, walk.open)
+            WHEN contains(walk.open, {start})
+                THEN if({beneath} > length(walk.open), NULL, substr(walk.open, {beneath}))
+            WHEN NOT ({ends_parent}) THEN walk.open END AS open),
+        walk -> walk.seen - int(walk.open IS NULL))"""
+    joined = f"array_join(slice(parts, 1, {kept}), '')"
+    return sql_let("parts", f"regexp_extract_all({markup}, {part}, 0)", joined)
 
 
 def _up_to_script(selector: Selector) -> str:
