@@ -74,8 +74,9 @@ def drop_near_duplicates(
     classes = _classes(docs, id_col, text_col, shingle_words, radius, bucket_size)
     key, place = spare_name(docs, "_key"), spare_name(docs, "_place")
     firsts = classes.where("document = first").select(F.col("document").alias(key))
+    # With the same type on both sides, nullability included, the window reuses the join's shuffle.
     return (
-        docs.withColumn(key, row_key(id_col, text_col))
+        docs.withColumn(key, row_key(id_col, text_col).cast(firsts.schema[key].dataType))
         .join(firsts.hint("merge"), key, "left_semi")
         .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(key)))
         .where(F.col(place) == 1)
