@@ -20,9 +20,10 @@ from jobsieve.sources.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in none of the languages which the corpus's ``lang`` labels teach.
+    """Drop documents that cannot be given a language which the corpus's ``lang`` labels teach.
 
-    Null, empty and letterless texts go. A document without a label is judged like any other.
+    Null, empty and letterless texts go, as do those in other scripts or too mixed to tell. A
+    document without a label is judged like any other.
     """
     return keep_identified(docs, fit_languages(docs))
 

@@ -66,12 +66,13 @@ def fit_languages(
 ) -> LanguageModel:
     """Count n-grams and scripts in about ``texts_per_language`` whole texts of each language.
 
-    The sample is chosen by a hash of the text, and a repeated text counts once. Rows without a
-    language are ignored. Counting is distributed; only the model, of 2**17 weights for each of at
-    most 256 languages, is collected.
+    The sample is chosen by a hash of the text among the different texts of a language, so copies
+    neither fill it nor thin it out. Rows without a language are ignored. Counting is distributed;
+    only the model, of 2**17 weights for each of at most 256 languages, is collected.
     """
     labelled = docs.select(text_of(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    sizes = dict(sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
+    different = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
+    sizes = dict(sorted(different.take(MAX_LANGUAGES + 1)))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"Column {lang_col} names more than {MAX_LANGUAGES} languages.")
 
@@ -122,10 +123,11 @@ def keep_identified(
     """The rows, unchanged, that are in one of the ``languages`` (any learned one by default).
 
     Texts without a letter go, and so do those that score below ``min_score``: they are mostly in
-    an unknown script, or so mixed that no language holds that share of them. A model that has
-    learned no language has no ground to reject any text with a letter.
+    an unknown script, or so mixed that no language holds that share of them. An untaught language
+    in a known script passes for the nearest learned one; to reject it, teach it and leave it out of
+    ``languages``. A model that has seen no letter has no ground to reject any text with one.
     """
-    if not model.languages:
+    if not model.uses_script[:, 1:].any():
         return docs.where(F.col(text_col).rlike(r"\p{L}"))
     name = spare_name(docs, "_verdict")
     verdict = F.col(name)

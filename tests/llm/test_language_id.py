@@ -69,6 +69,20 @@ def test_filtering_rejects_unknown_scripts_and_unwanted_languages(spark, model):
     ).collect() == docs.where("doc_id = 1").collect()
 
 
+def test_copies_do_not_crowd_their_language_out_of_the_sample(spark):
+    rows = [(written_in(name, 80, seed), name) for name in SYLLABLES for seed in (1, 2, 3)]
+    labelled = spark.createDataFrame(rows + rows[-1:] * 5000, LABELLED)
+    learned = fit_languages(labelled, texts_per_language=5)
+    assert learned.uses_script.any(axis=1).all()
+    assert keep_identified(documents(spark, [(1, written_in("cc", 9))]), learned).count() == 1
+
+
+def test_labels_on_letterless_texts_alone_reject_no_text_with_a_letter(spark):
+    untaught = fit_languages(spark.createDataFrame([(None, "aa"), ("12", "bb")], LABELLED))
+    kept = keep_identified(documents(spark, [(1, "words"), (2, "12"), (3, None)]), untaught)
+    assert [row.doc_id for row in kept.collect()] == [1]
+
+
 def test_empty_tables(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
     untaught = fit_languages(spark.createDataFrame([], LABELLED))
