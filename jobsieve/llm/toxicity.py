@@ -59,11 +59,12 @@ def fit_toxicity(
     dimensions: int = 8,
     epochs: int = 80,
 ) -> ToxicityModel:
-    """Train on the whole texts of at most ``texts_per_class`` ids with label 1, and as many with 0.
+    """Train on at most ``texts_per_class`` whole texts with label 1, and as many with 0.
 
     Other labels and null ids are ignored. An id or a text that is repeated counts once, as toxic if
-    any of its labels says so. Texts stay on the executors; only their bags of subwords are
-    collected. Unless both classes occur, the model gives every text the same score.
+    any of its labels says so, and an id with several texts teaches by the last in sort order. Texts
+    stay on the executors; only their bags of subwords are collected. Unless both classes occur, the
+    model gives every text the same score.
     """
     labelled = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
     labelled = labelled.groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("label"))
@@ -74,6 +75,8 @@ def fit_toxicity(
     sample = materialize(
         docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
         .join(F.broadcast(clean.union(toxic)), "id")
+        .groupBy("id", "label")
+        .agg(F.max("text").alias("text"))
         .groupBy("text")
         .agg(F.max("label").cast("int").alias("label"))
     )

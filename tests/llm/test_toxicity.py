@@ -43,6 +43,17 @@ def test_without_a_toxic_example_all_texts_get_one_low_score(spark, labels):
     assert score < 0.5
 
 
+def test_an_id_on_many_rows_adds_one_text_to_the_sample(spark):
+    rng = random.Random(3)
+    crowd = [(1, f"{prose(rng, 20)} {rng.choice(INSULTS)}") for _ in range(300)]
+    labels = spark.createDataFrame([(1, 1), (2, 0)], LABELS)
+    crowded, plain = (
+        fit_toxicity(documents(spark, [*rows, (1, None), (2, "kalo miré")]), labels)
+        for rows in (crowd, [max(crowd)])
+    )
+    assert crowded.subwords.tolist() == plain.subwords.tolist() != []
+
+
 def test_an_empty_table(spark, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
