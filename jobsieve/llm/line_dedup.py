@@ -35,7 +35,7 @@ from jobsieve.llm.documents import (
     with_findings,
     without_ranges,
 )
-from jobsieve.operators.skew import fill_cores, lookup_join
+from jobsieve.operators.skew import fill_cores, lookup_join, rows_for
 from jobsieve.sources.scratch import materialize
 
 # A shard's filter takes at most 8 bytes a key. Shards are added when they hold twice this many.
@@ -143,16 +143,22 @@ class LineIndex:
         self.counts.sparkSession.createDataFrame(settings).write.parquet(f"{path}/settings")
 
     def insert(self, docs: DataFrame) -> LineIndex:
-        """Add documents. Adding one again changes nothing; to edit one, delete it first."""
-        added = _references(self.layout.keyed_lines(docs))
-        return self._with_references(self.references.union(added).distinct(), added)
+        """Add documents. Adding one again changes nothing; to edit one, delete it first.
+
+        Only the new references are written, and they are added to the counts, so a line costs the
+        same however many documents hold it already.
+        """
+        offered = _references(self.layout.keyed_lines(docs))
+        added = materialize(offered.subtract(self._references_by_id(docs, "left_semi")))
+        tallies = rows_for(added, self.counts, "key").unionByName(_count(added)).groupBy("key")
+        raised = tallies.agg(F.sum("holders").alias("holders"), F.min("owner").alias("owner"))
+        return self._changed(self.references.unionByName(added), added, raised)
 
     def delete(self, ids: DataFrame) -> LineIndex:
         """Forget the documents with these ids. Unknown ids are ignored."""
-        gone = ids.select(F.col(self.layout.id_col).alias("gone"))
-        leaves = F.col("id").eqNullSafe(F.col("gone"))
-        removed = self.references.join(gone, leaves, "left_semi")
-        return self._with_references(self.references.join(gone, leaves, "left_anti"), removed)
+        removed = materialize(self._references_by_id(ids, "left_semi"))
+        left = materialize(self._references_by_id(ids, "left_anti"))
+        return self._changed(left, removed, _count(rows_for(removed, left, "key")))
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """Add ``n_lines``, ``n_dropped`` and ``kept_text`` to any of the indexed documents.
@@ -178,12 +184,15 @@ class LineIndex:
             .agg(F.sort_array(F.collect_set("number")).alias("numbers"))
         )
 
-    def _with_references(self, references: DataFrame, changed: DataFrame) -> LineIndex:
-        """Recount the keys of the changed references, and update their filters in place."""
-        references = materialize(references)
-        touched = materialize(changed.select("key").distinct())
+    def _references_by_id(self, docs: DataFrame, how: str) -> DataFrame:
+        """The references that have (``left_semi``) or lack (``left_anti``) a document's id."""
+        ids = docs.select(F.col(self.layout.id_col).alias("given")).distinct()
+        return self.references.join(ids, F.col("id").eqNullSafe(F.col("given")), how)
+
+    def _changed(self, references: DataFrame, moved: DataFrame, recounted: DataFrame) -> LineIndex:
+        """Give the keys of the moved references their new counts, and update their filters."""
+        touched, after = moved.select("key").distinct(), materialize(recounted)
         before = self.counts.join(touched, "key", "left_semi")
-        after = materialize(_count(lookup_join(references, touched, "key", "left_semi")))
         counts = materialize(self.counts.join(touched, "key", "left_anti").unionByName(after))
         index = replace(self, references=references, counts=counts)
 

@@ -60,6 +60,19 @@ def test_insertions_and_deletions_equal_indexing_what_is_left(spark, tmp_path):
     assert np.count_nonzero(np.frombuffer(tables, np.uint16)) == repeated
 
 
+def test_an_insertion_writes_only_its_own_references_and_can_be_undone(spark, tmp_path):
+    banner = "All rights reserved"
+    old = [(5, f"{banner}\nThe fifth document"), (None, banner)]
+    new = [(2, f"The second document\n{banner}\n{banner}")]
+    LineIndex.of(documents(spark, old)).save(f"{tmp_path}/index")
+    stored = LineIndex.load(spark, f"{tmp_path}/index")
+    grown = stored.insert(documents(spark, new + old))
+    assert set(grown.references.inputFiles()) > set(stored.references.inputFiles())
+    assert sorted(grown.counts.select("holders", "owner").collect()) == [(1, 2), (1, 5), (3, 2)]
+    undone = grown.delete(documents(spark, new))
+    assert sorted(undone.counts.collect()) == sorted(stored.counts.collect())
+
+
 def test_an_index_that_outgrows_its_shards_gets_more(spark, settings, monkeypatch):
     settings({"spark.sql.shuffle.partitions": "1"})
     monkeypatch.setattr(line_dedup, "KEYS_PER_SHARD", 2)
