@@ -6,6 +6,8 @@ DuckDB's dialect, and the tests compare the two.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from jobsieve.llm.simhash import near_duplicate_classes
 from jobsieve.llm.substring_dedup import remove_repeats
 from jobsieve.llm.toxicity import fit_toxicity, score_toxicity
 
+_A_TO_Z_SQL = f"'{ascii_uppercase}', '{ascii_lowercase}'"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*columns)
@@ -56,6 +60,32 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_WORDS_SQL = rf"""regexp_extract_all(translate(coalesce(text, ''), {_A_TO_Z_SQL}),
+                                     '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+BENCHMARK_OVERLAP_SQL = f"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, {_WORDS_SQL} AS words FROM documents
+), passages AS (
+    SELECT CAST(item_id AS varchar) AS item_id, words[start : start + 9] AS passage
+    FROM (SELECT *, unnest(generate_series(1, greatest(len(words) - 9, 1))) AS start
+          FROM (SELECT item_id, {_WORDS_SQL} AS words FROM benchmark) WHERE len(words) > 0)
+), places AS (
+    SELECT row_no, place, list(word) OVER next_ten AS ahead
+    FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    WINDOW next_ten AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)
+), hits AS (
+    SELECT row_no, item_id, unnest(range(place, place + width)) AS hit
+    FROM (SELECT *, unnest((SELECT list(DISTINCT len(passage)) FROM passages)) AS width FROM places)
+    JOIN passages ON passage = ahead[:width] AND len(passage) = width
+)
+SELECT doc_id, n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item_id) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+       count(hit) > 0 AS contaminated
+FROM (SELECT row_no, doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (row_no)
+GROUP BY row_no, doc_id, n_words
+"""
+
+
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, without what surrounds it."""
     pages = read_table(spark, data_dir, "pages", "page_id", "url", "html")
@@ -77,6 +107,27 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_LINES_SQL = rf"""
+WITH lines AS (
+    SELECT row_no, doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+    FROM (SELECT row_number() OVER () AS row_no, doc_id,
+                 string_split(coalesce(text, ''), chr(10)) AS parts
+          FROM documents)
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        {_A_TO_Z_SQL}) AS bare
+    FROM lines
+), judged AS (
+    SELECT *, length(bare) >= 10 AND doc_id IS DISTINCT FROM min(doc_id) OVER holders AS dropped
+    FROM keyed WINDOW holders AS (PARTITION BY bare)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), ''))
+           AS kept_sha256
+FROM judged GROUP BY row_no, doc_id
+"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is toxic, by a model that has not seen a fifth of the labels."""
     docs, held_out = _documents(spark, data_dir), _in_fold(0, of=5)
