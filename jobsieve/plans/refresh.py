@@ -38,7 +38,7 @@ def refresh(store: Store, prefer: Sequence[str] = SMALLEST_URL) -> None:
         def rebuild() -> None:
             translations = transaction.read(TRANSLATION_RULES)
             silver = layers.build_linked_silver(bronze, translations, assessed, prefer)
-            replace_silver(transaction, layers.tag_keywords(silver))
+            transaction.replace(SILVER, layers.tag_keywords(silver))
             rebuild_excluded(transaction)
 
         side_by_side(store.spark, rebuild, lambda: tag_pending(transaction))
@@ -55,8 +55,8 @@ def try_refresh(store: Store, prefer: Sequence[str] = SMALLEST_URL) -> bool:
 
 
 def published_gold(snapshot: Snapshot) -> DataFrame:
-    """The shortlist over the stored silver and excluded ids."""
-    return layers.gold(snapshot.read(SILVER), snapshot.read(EXCLUDED))
+    """The shortlist over the stored layers. Of silver, only the latest month is opened."""
+    return layers.gold(snapshot.read(SILVER, latest=True), snapshot.read(EXCLUDED))
 
 
 def tag_pending(transaction: Transaction) -> None:
@@ -65,14 +65,9 @@ def tag_pending(transaction: Transaction) -> None:
     transaction.upsert(POSITIONS, layers.tag_keywords(untagged))
 
 
-def replace_silver(transaction: Transaction, silver: DataFrame) -> None:
-    """Store silver with each file in date order, so that reading gold skips the older pages."""
-    transaction.replace(SILVER, silver.sortWithinPartitions("date_registered"))
-
-
 def rebuild_excluded(transaction: Transaction) -> None:
     """Replace the excluded ids with those of the stored silver under the present rules."""
-    silver, filters = transaction.read(SILVER), transaction.read(FILTER_RULES)
+    silver, filters = transaction.read(SILVER, latest=True), transaction.read(FILTER_RULES)
     transaction.replace(EXCLUDED, layers.excluded_ids(silver, filters))
 
 

@@ -57,7 +57,7 @@ def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace silver with bronze deduplicated, trimmed and translated, and return it."""
     store = Store.scratch(spark, data_dir)
     with store.transaction() as transaction:
-        refresh.replace_silver(transaction, _silver(transaction))
+        transaction.replace(SILVER, _silver(transaction))
     return store.read(SILVER)
 
 
@@ -74,7 +74,7 @@ def link_companies(spark: SparkSession, data_dir: str) -> DataFrame:
             log.error("Nothing is linked: %s", reason)
         else:
             silver = layers.build_linked_silver(bronze, translations, assessed)
-            refresh.replace_silver(transaction, silver)
+            transaction.replace(SILVER, silver)
     # Silver does not keep which of its ids were found by name, so that is looked up again.
     stored = store.read(SILVER).select("position_id", "company_name", "company_id")
     return companies.link_companies(stored, assessed)

@@ -12,9 +12,10 @@ class Table:
 
     ``bookkeeping`` columns are stored with the rows for the jobs that maintain the table and are
     hidden from other readers, as are the rows for which ``shown`` does not hold. ``partition``
-    numbers the folder in which a row is stored, and must not change while its key stays. A landed
-    row is refused without its ``required`` columns. A ``derived`` table is filled by a job and
-    starts out empty.
+    numbers the folder in which a row is stored, and must not change while its key stays. With an
+    ``order``, each task sorts the rows that it has and writes them without a shuffle, which suits a
+    large table of few partitions. A landed row is refused without its ``required`` columns. A
+    ``derived`` table is filled by a job and starts out empty.
     """
 
     name: str
@@ -23,6 +24,7 @@ class Table:
     bookkeeping: Mapping[str, str] = field(default_factory=dict)
     shown: str = "true"
     partition: str | None = None
+    order: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     derived: bool = False
 
@@ -64,6 +66,10 @@ def _day_of(column: str) -> str:
     return f"date_format({column}, 'yyyyMMdd')"
 
 
+def _month_of(column: str) -> str:
+    return f"date_format({column}, 'yyyyMM')"
+
+
 NUMBER = "decimal(38,10)"
 
 OFFER_FIELDS = (
@@ -208,12 +214,18 @@ REVIEW_ROWS = Table(
     },
 )
 
-SILVER = Table("silver", _POSTING, derived=True)
+SILVER = Table(
+    "silver",
+    _POSTING,
+    partition=_month_of("date_registered"),
+    order=("date_registered",),
+    derived=True,
+)
 EXCLUDED = Table("excluded", {"position_id": "bigint"}, derived=True)
 QUARANTINE = Table(
     "quarantine",
     {**OFFERS.types, "reasons": "string"},
-    partition="date_format(fetched_at, 'yyyyMM')",
+    partition=_month_of("fetched_at"),
     derived=True,
 )
 REFUSED_LINES = Table(

@@ -107,12 +107,18 @@ class Snapshot:
         return self._state["notes"]
 
     def read(
-        self, table: Table, *, bookkeeping: bool = False, near: DataFrame | None = None
+        self,
+        table: Table,
+        *,
+        bookkeeping: bool = False,
+        near: DataFrame | None = None,
+        latest: bool = False,
     ) -> DataFrame:
         """A table with its declared schema; empty if nothing was stored under its name.
 
         ``bookkeeping`` includes the columns and rows that are hidden from readers. With ``near``,
-        the partitions into which none of those rows would fall may be left out.
+        the partitions into which none of those rows would fall may be left out, and with
+        ``latest`` all but the last partition may be.
         """
         folders = self.folders(table)
         if not (table.derived or folders["base"]):
@@ -123,6 +129,8 @@ class Snapshot:
             typed = near.selectExpr(*(f"CAST({n} AS {table.types[n]}) AS {n}" for n in shared))
             parts = typed.select(self._partition(table)).distinct().collect()
             wanted = F.col("part").isin([part for (part,) in parts])
+        if latest and (written := self._written_partitions(table)):
+            wanted &= F.col("part") == max(written)
 
         shown = wanted if bookkeeping else wanted & F.expr(table.shown)
         rows = self._scan(table, folders["base"] + folders["changes"], shown)
@@ -163,6 +171,13 @@ class Snapshot:
     def _inputs(self) -> Snapshot:
         return open_tables(self.spark, self._state["inputs"])
 
+    def _all_folders(self, table: Table) -> list[str]:
+        return [folder for part in self.folders(table).values() for folder in part]
+
+    def _written_partitions(self, table: Table) -> list[int]:
+        listings = (self._store.folder.glob(f"{each}/part=*") for each in self._all_folders(table))
+        return [int(path.rpartition("=")[2]) for listing in listings for path in listing]
+
     def _is_divided(self, table: Table) -> bool:
         """Whether this store writes the table's rows to more than one partition."""
         layout = self._state["layouts"].get(table.name)
@@ -265,9 +280,6 @@ class Transaction(Snapshot):
     def _buckets_for(self, size: int) -> int:
         return int(self.spark.conf.get(BUCKETS_SETTING, None) or size // BUCKET_BYTES + 1)
 
-    def _all_folders(self, table: Table) -> list[str]:
-        return [folder for part in self.folders(table).values() for folder in part]
-
     def _add(
         self, part: str, table: Table, rows: DataFrame, subfolders: dict[str, Column]
     ) -> DataFrame:
@@ -280,8 +292,12 @@ class Transaction(Snapshot):
         folder, rows = self.locate(self.new_folder(table.name)), _conform(rows, table)
         if subfolders or self._is_divided(table):
             subfolders = subfolders | ({"part": self._partition(table)} if table.partition else {})
-            # Without this every task would leave a small file in every subfolder.
-            rows = rows.withColumns(subfolders).hint("rebalance", *subfolders)
+            rows = rows.withColumns(subfolders)
+            if table.order:
+                rows = rows.sortWithinPartitions(*subfolders, *table.order)
+            else:
+                # Without this every task would leave a small file in every subfolder.
+                rows = rows.hint("rebalance", *subfolders)
         rows.write.parquet(folder, partitionBy=list(subfolders))
         self._layout(table)["bytes"] += Folder(self.spark, folder).size()
         return folder

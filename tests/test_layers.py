@@ -120,6 +120,21 @@ def test_a_refused_refresh_keeps_the_last_good_layers_until_the_cause_is_gone(sp
     assert values(refresh.published_gold(store.snapshot()), "url", "company_id") == [("new", 1002)]
 
 
+def test_gold_opens_only_the_latest_month_of_silver(spark, tmp_path):
+    dates = [None, day(-200), day(0), day(1), day(2)]
+    stored = [posting(number, date_registered=seen) for number, seen in enumerate(dates)]
+    store = Store(spark, str(tmp_path / "store"), write_tables(tmp_path / "in", positions=stored))
+    refresh.refresh(store)
+    assert values(store.read(SILVER), "date_registered") == dates
+
+    files = (tmp_path / "store").glob("silver/*/*/*.parquet")
+    older = [file for file in files if file.parent.name != "part=202407"]
+    assert len(older) == 3
+    for file in older:
+        file.write_text("deliberately corrupted for the test")
+    assert values(refresh.published_gold(store.snapshot()), "position_id") == [4]
+
+
 def test_a_refresh_stopped_halfway_shows_nothing(store, monkeypatch):
     def stop(_transaction):
         raise InterruptedError
