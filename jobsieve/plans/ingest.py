@@ -6,12 +6,12 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.operators import extraction
 from jobsieve.operators.boards import ACTIVE_BOARDS, Board
-from jobsieve.operators.skew import fill_cores, lookup_join
+from jobsieve.operators.skew import fill_cores, lookup_join, rows_for
 from jobsieve.operators.upsert import changed_postings, summarize_sightings
 from jobsieve.operators.validation import split_invalid
 from jobsieve.plans.landing import accept_lines
@@ -91,8 +91,21 @@ def merge_offers(transaction: Transaction, offers: DataFrame, *, revise: bool =
 def quarantine(transaction: Transaction, invalid: DataFrame) -> None:
     """Append invalid offers to a folder per board, but for sightings that are already there."""
     if transaction.holds(QUARANTINE):
-        known = transaction.read(QUARANTINE, near=invalid).select(*SIGHTING).distinct()
-        invalid = lookup_join(invalid, known, SIGHTING, "left_anti")
+        known = transaction.read(QUARANTINE, bookkeeping=True, near=invalid)
+        invalid = lookup_join(invalid, known.select(*SIGHTING).distinct(), SIGHTING, "left_anti")
+    transaction.append(QUARANTINE, invalid, board=_board_folder())
+
+
+def revise_quarantine(transaction: Transaction, offers: DataFrame) -> None:
+    """Judge distinct sightings anew: hold the invalid ones as they now read, and free the rest."""
+    valid, invalid = split_invalid(offers)
+    held = rows_for(offers, transaction.read(QUARANTINE, near=offers), "fetched_at")
+    changed = invalid.select(*held.columns).subtract(held)
+    freed = valid.select("source_name", *SIGHTING).join(held, list(SIGHTING), "left_semi")
+    revised = changed.unionByName(freed, allowMissingColumns=True)
+    transaction.upsert(QUARANTINE, revised, board=_board_folder())
+
+
+def _board_folder() -> Column:
     # The board's name may be the very field that is too long, or otherwise unfit for a path.
-    folder_name = F.expr(r"if(source_name RLIKE '\\A[\\w.-]{1,64}\\z', source_name, 'unknown')")
-    transaction.append(QUARANTINE, invalid, board=folder_name)
+    return F.expr(r"if(source_name RLIKE '\\A[\\w.-]{1,64}\\z', source_name, 'unknown')")

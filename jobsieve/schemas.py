@@ -225,6 +225,9 @@ EXCLUDED = Table("excluded", {"position_id": "bigint"}, derived=True)
 QUARANTINE = Table(
     "quarantine",
     {**OFFERS.types, "reasons": "string"},
+    key=SIGHTING,
+    # A streamed offer that a later detail page makes valid is left without reasons.
+    shown="reasons IS NOT NULL",
     partition=_month_of("fetched_at"),
     derived=True,
 )

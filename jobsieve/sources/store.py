@@ -229,15 +229,15 @@ class Transaction(Snapshot):
         self.replace(table, self.read(table, bookkeeping=True).union(rows), **subfolders)
         return rows.selectExpr(*table.types)
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+    def upsert(self, table: Table, rows: DataFrame, **subfolders: Column) -> DataFrame:
         """Insert or replace ``rows`` by the table's key, and return them as written."""
         if not self.holds(table):
-            return self.replace(table, rows)
+            return self.replace(table, rows, **subfolders)
         if self._takes_another_folder(table):
-            return self._add("changes", table, rows, {})
+            return self._add("changes", table, rows, subfolders)
         rows = _conform(rows, table)
         others = self.read(table, bookkeeping=True).join(rows, list(table.key), "left_anti")
-        self.replace(table, others.unionByName(rows))
+        self.replace(table, others.unionByName(rows), **subfolders)
         return rows.selectExpr(*table.types)
 
     def highest_id(self, table: Table) -> int | None:

@@ -15,7 +15,7 @@ from jobsieve.operators.ordered import OrderedGroups
 from jobsieve.operators.skew import fill_cores, lookup_join, rows_for
 from jobsieve.operators.upsert import stored_postings, summarize_sightings, with_new_ids
 from jobsieve.operators.validation import split_invalid
-from jobsieve.plans.ingest import checked_cards, quarantine
+from jobsieve.plans.ingest import checked_cards, revise_quarantine
 from jobsieve.plans.landing import archive_pages
 from jobsieve.schemas import (
     CARD_DETAILS,
@@ -25,6 +25,7 @@ from jobsieve.schemas import (
     DETAIL_FIELDS,
     LISTED_CARDS,
     POSITIONS,
+    QUARANTINE,
     SIGHTING,
     Table,
 )
@@ -67,7 +68,7 @@ def merge_pages(
 
     Each page is parsed once, and only the addresses in the batch are joined and written again.
     Of past batches, ``card_ends`` has just the first and last card of each address, however often
-    it was listed. All cards are read again only if some have to go to the quarantine.
+    it was listed. All cards are read again only if some may enter or leave the quarantine.
     """
     spark = pages.sparkSession
     cards, details = side_by_side(
@@ -88,11 +89,11 @@ def merge_pages(
     valid, invalid = split_invalid(offers)
 
     def set_aside() -> None:
-        days = F.explode(F.sequence(F.to_date(F.min("fetched_at")), F.to_date(F.max("fetched_at"))))
-        listed_on = invalid.groupBy("url").agg(days.alias("fetched_at"))
-        suspects = rows_for(invalid, transaction.read(LISTED_CARDS, near=listed_on), "url")
-        completed = complete(suspects.unionByName(cards.where("url IS NULL")), invalid)
-        quarantine(transaction, materialize(split_invalid(completed)[1]))
+        held = rows_for(details, transaction.read(QUARANTINE, near=_days_spanned(offers)), "url")
+        doubted = materialize(_days_spanned(invalid.unionByName(held)))
+        suspects = rows_for(doubted, transaction.read(LISTED_CARDS, near=doubted), "url")
+        completed = complete(suspects.unionByName(cards.where("url IS NULL")), doubted)
+        revise_quarantine(transaction, materialize(completed))
 
     side_by_side(spark, lambda: _rebuild_postings(transaction, offers, valid), set_aside)
 
@@ -137,6 +138,12 @@ def _in_adjacent_hours(snapshot: Snapshot, table: Table, rows: DataFrame, step:
     return lookup_join(stored, hours, ["url", "hour"], "left_semi").drop("hour")
 
 
+def _days_spanned(sightings: DataFrame) -> DataFrame:
+    """Each ``url`` with every day, as ``fetched_at``, from its first sighting to its last."""
+    days = F.sequence(F.to_date(F.min("fetched_at")), F.to_date(F.max("fetched_at")))
+    return sightings.groupBy("url").agg(F.explode(days).alias("fetched_at"))
+
+
 def _keep_new_cards(
     transaction: Transaction, pages: DataFrame, boards: Sequence[Board]
 ) -> DataFrame:

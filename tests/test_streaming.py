@@ -143,7 +143,8 @@ def test_pages_quarantine_every_invalid_offer_once(after_crashes):
     _, invalid = split_invalid(extract_offers(result.read(BOARD_PAGES), ACTIVE_BOARDS))
     quarantined = values(result.read(QUARANTINE), *schemas.SIGHTING)
     assert len(set(quarantined)) == len(quarantined)
-    assert set(quarantined) >= set(values(invalid, *schemas.SIGHTING)) > set()
+    assert quarantined
+    assert_same_rows(result.read(QUARANTINE), invalid)
 
 
 def test_fetch_times(spark, after_crashes, inputs):
@@ -225,6 +226,9 @@ def test_a_later_detail_page_completes_or_withdraws_what_its_cards_loaded(spark,
     assert after_details(7, "x" * 501) == [(1, "Stored", day(1))]
     assert values(store.read(QUARANTINE), "url") == [known] * 3 + [new] * 3
     assert after_details(8, "Back") == [(1, "Stored", day(5)), (2, "Back", day(5))]
+    assert store.read(QUARANTINE).isEmpty()
+    after_details(9, "y" * 501)
+    assert values(store.read(QUARANTINE), "title") == ["y" * 501] * 6
 
 
 def test_a_sheet_that_arrives_only_as_two_copies_in_one_batch_is_accepted(spark, tmp_path):
