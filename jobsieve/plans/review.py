@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from jobsieve.operators import reviews
 from jobsieve.operators.skew import fill_cores, spread
 from jobsieve.plans.refresh import published_gold
-from jobsieve.schemas import ASSESSMENTS, POSITIONS, REFUSED_SHEETS
+from jobsieve.schemas import ASSESSMENTS, POSITION_IDS, POSITIONS, REFUSED_SHEETS
 from jobsieve.session import side_by_side
 from jobsieve.sources.scratch import materialize
 from jobsieve.sources.sheets import sheet_name, write_sheet
@@ -57,19 +57,24 @@ def import_files(store: Store, files: DataFrame) -> None:
         merge_files(transaction, files)
 
 
-def merge_files(transaction: Transaction, files: DataFrame) -> None:
+def merge_files(transaction: Transaction, files: DataFrame, *, frequent: bool = False) -> None:
     """Merge returned CSV files. A file that is delivered more than once counts once."""
     distinct = spread(files, "file_name").dropDuplicates(["file_name", "returned_at"])
-    merge_sheets(transaction, reviews.parse_sheets(distinct))
+    merge_sheets(transaction, reviews.parse_sheets(distinct), frequent=frequent)
 
 
-def merge_sheets(transaction: Transaction, records: DataFrame) -> None:
+def merge_sheets(transaction: Transaction, records: DataFrame, *, frequent: bool = False) -> None:
     """Upsert the scores of the sound sheets, and list the others in ``refused_sheets``.
 
-    A score remembers the sheet it came from, so an older sheet never overwrites a newer one.
+    A score remembers the sheet it came from, so an older sheet never overwrites a newer one. Bronze
+    is partitioned by address, so checking ids takes a scan of them all; a ``frequent`` job keeps a
+    copy that is partitioned by id instead, and reads the ranges that its sheets name.
     """
     scores = materialize(reviews.sheet_scores(records))
-    refused = materialize(reviews.refused_sheets(scores, transaction.read(POSITIONS)))
+    if frequent:
+        transaction.mirror(POSITIONS, POSITION_IDS)
+    known = transaction.read(POSITION_IDS, near=scores) if frequent else transaction.read(POSITIONS)
+    refused = materialize(reviews.refused_sheets(scores, known))
     accepted = reviews.without_sheets(scores, refused)
 
     def upsert_scores() -> None:

@@ -240,6 +240,13 @@ LANDED_PAGES = Table(
     partition=_day_of("fetched_at"),
     derived=True,
 )
+# Ids are given in sequence, so those of one review sheet fall into few ranges.
+POSITION_IDS = Table(
+    "position_ids",
+    {"position_id": "bigint"},
+    partition="pmod(shiftright(position_id, 24), 1024)",
+    derived=True,
+)
 REVIEW_SHEET = Table("review_sheet", {"value": "int", **_POSTING}, derived=True)
 REFUSED_SHEETS = Table(
     "refused_sheets",

@@ -250,6 +250,21 @@ class Transaction(Snapshot):
         self.notes[f"highest_id_of_{table.name}"] = noted
         return noted["id"]
 
+    def mirror(self, source: Table, copy: Table) -> None:
+        """Bring up to date a copy of some columns of ``source`` that upserts never change.
+
+        Only the folders written since the last call are read, so an upserted row comes again. The
+        copy is made anew if the source was, or if it lies in inputs that may have been edited.
+        """
+        note, folders = f"{copy.name}_covers", self._all_folders(source)
+        covered = set(self.notes.get(note, []))
+        lasting = self._store.overlay or all(each.startswith(self.locate("")) for each in folders)
+        if not (covered and covered <= set(folders) and lasting):
+            self.replace(copy, self.read(source))
+        elif unread := [folder for folder in folders if folder not in covered]:
+            self.append(copy, self._scan(source, unread, source.shown))
+        self.notes[note] = folders
+
     def new_folder(self, name: str) -> str:
         """A relative path below ``name`` that no other job or attempt uses."""
         return f"{name}/version={self.version + 1:08d}-{uuid.uuid4().hex[:8]}"

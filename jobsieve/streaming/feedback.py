@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +15,7 @@ from jobsieve.streaming import runner
 
 def import_reviews(store: Store, files: DataFrame, every: str | None = None) -> StreamingQuery:
     """Merge returned CSV files into the scores; the refused ones go to ``refused_sheets``."""
-    return runner.start(store, "reviews", files, merge_files, every)
+    return runner.start(store, "reviews", files, partial(merge_files, frequent=True), every)
 
 
 def apply_rejections(store: Store, requests: DataFrame, every: str | None = None) -> StreamingQuery:

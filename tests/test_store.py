@@ -7,11 +7,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from jobsieve.schemas import ASSESSMENTS, EXCLUDED
+from jobsieve.schemas import ASSESSMENTS, EXCLUDED, POSITION_IDS
 from jobsieve.session import side_by_side
 from jobsieve.sources import scratch
 from jobsieve.sources import store as store_module
-from jobsieve.sources.store import CommitConflict, Store, open_tables
+from jobsieve.sources.store import CommitConflict, Store, Transaction, open_tables
 from tests.support import frame, values, write_tables
 
 
@@ -133,6 +133,23 @@ def test_the_highest_id_is_not_looked_for_twice_in_the_same_files(spark, store):
             assert transaction.highest_id(ASSESSMENTS) == highest
 
 
+def test_a_mirror_reads_each_folder_once_and_follows_a_replacement(spark, store):
+    def mirrored_after(write, number):
+        with store.transaction() as transaction:
+            write(transaction, ASSESSMENTS, scores(spark, (number, 1)))
+            transaction.mirror(ASSESSMENTS, POSITION_IDS)
+        return values(store.read(POSITION_IDS).dropna(), "position_id")
+
+    far = 10**9
+    assert mirrored_after(Transaction.upsert, 3) == [1, 2, 3]
+    for file in store.read(ASSESSMENTS).inputFiles():
+        Path(file.removeprefix("file://")).write_text("deliberately corrupted for the test")
+    assert mirrored_after(Transaction.upsert, far) == [1, 2, 3, far]
+    nearby = store.snapshot().read(POSITION_IDS, near=scores(spark, (far + 1, None)))
+    assert values(nearby, "position_id") == [far]
+    assert mirrored_after(Transaction.replace, 7) == [7]
+
+
 @pytest.mark.parametrize("first_rows", [1, 50_000])
 def test_appends_do_not_pile_up_folders(spark, store, monkeypatch, first_rows):
     monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
