@@ -7,6 +7,7 @@ total score, given a fixed penalty for each switch, and runs of one label become
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -43,17 +44,21 @@ _SMOOTHING = 0.01
 _UNITS_PER_NAT = 64
 _LANE_WORDS = 128
 _RESULT = (
-    "lang_pred string, score double, n_letters bigint,"
+    "lang_pred string, score double, surprise double, n_letters bigint,"
     " lang_spans array<struct<start: bigint, end: bigint, lang: string>>"
 )
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """By language: the log-probability of each n-gram hash, and the scripts that it uses."""
+    """By language: the log-probability of each n-gram hash, and the scripts that it uses.
+
+    ``usual_weight`` is the mean weight that the n-grams of a new text in that language would have.
+    """
 
     languages: list[str]
     weights: np.ndarray
+    usual_weight: np.ndarray
     uses_script: np.ndarray
 
 
@@ -89,15 +94,22 @@ def fit_languages(
 
     parts = np.hsplit(counts, [2**_HASH_BITS])
     grams, scripts = (part / part.sum(axis=1, keepdims=True).clip(min=1) for part in parts)
-    background = grams.sum(axis=0) / max(len(sizes), 1) + 1e-9
-    weights = np.log(grams + _SMOOTHING * background) / len(_GRAM_SIZES)
-    return LanguageModel(list(sizes), weights.astype(np.float32), scripts >= _LEAST_SCRIPT_SHARE)
+    elsewhere = grams.sum(axis=0) - grams
+
+    def weigh(own: np.ndarray) -> np.ndarray:
+        background = (own + elsewhere) / max(len(sizes), 1) + 1e-9
+        return (np.log(own + _SMOOTHING * background) / len(_GRAM_SIZES)).astype(np.float32)
+
+    # Each occurrence is weighed as if it had not been counted, as those of a new text have not.
+    one_occurrence = 1 / parts[0].sum(axis=1, keepdims=True).clip(min=1)
+    usual_weight = (grams * weigh((grams - one_occurrence).clip(min=0))).sum(axis=1)
+    return LanguageModel(list(sizes), weigh(grams), usual_weight, scripts >= _LEAST_SCRIPT_SHARE)
 
 
 def identify_languages(
     docs: DataFrame, model: LanguageModel, *, text_col: str = "text", switch_penalty: float = 12.0
 ) -> DataFrame:
-    """Add ``lang_pred``, ``score``, ``n_letters`` and ``lang_spans`` to every document.
+    """Add ``lang_pred``, ``score``, ``surprise``, ``n_letters`` and ``lang_spans`` to every row.
 
     Spans are ``[start, end)`` in code points, and a switch costs ``switch_penalty`` nats.
     ``lang_pred`` is the language whose spans hold the most letters, the first by name in a tie.
@@ -105,6 +117,10 @@ def identify_languages(
     its span is in that language; letters of a script that no language uses count against it. A
     null or letterless text is ``und`` with score 0, and so is any text if no language was learned.
 
+    ``surprise`` is by how many nats an n-gram of the text is less likely than is usual, with each
+    word read in the language that suits it best. It is near 0 for learned languages, higher for
+    others in the same script and for gibberish, and 0 without a word in a learned script.
+
     Texts of any length are read whole, and an empty table gives no rows. Other columns pass
     through, unless an added one takes their name. Repeated rows each get the same result.
     """
@@ -118,14 +134,15 @@ def keep_identified(
     text_col: str = "text",
     switch_penalty: float = 12.0,
     min_score: float = 0.3,
+    max_surprise: float = math.inf,
     languages: Sequence[str] | None = None,
 ) -> DataFrame:
     """The rows, unchanged, that are in one of the ``languages`` (any learned one by default).
 
     Texts without a letter go, and so do those that score below ``min_score``: they are mostly in
     an unknown script, or so mixed that no language holds that share of them. An untaught language
-    in a known script passes for the nearest learned one; to reject it, teach it and leave it out of
-    ``languages``. A model that has seen no letter has no ground to reject any text with one.
+    in a known script passes for the nearest learned one unless it exceeds ``max_surprise``. A model
+    that has seen no letter has no ground to reject any text with one.
     """
     if not model.uses_script[:, 1:].any():
         return docs.where(F.col(text_col).rlike(r"\p{L}"))
@@ -133,7 +150,8 @@ def keep_identified(
     verdict = F.col(name)
     wanted = verdict["lang_pred"].isin(*(model.languages if languages is None else languages))
     judged = fill_cores(docs).withColumn(name, once(_verdict(model, text_col, switch_penalty)))
-    return judged.where(wanted & (verdict["score"] >= min_score)).drop(name)
+    convincing = (verdict["score"] >= min_score) & (verdict["surprise"] <= max_surprise)
+    return judged.where(wanted & convincing).drop(name)
 
 
 def best_labels(scores: np.ndarray, text_offsets: np.ndarray, penalty: int) -> np.ndarray:
@@ -226,8 +244,9 @@ def _tally(alphabet: _Alphabet, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 def _verdict(model: LanguageModel, text_col: str, switch_penalty: float) -> Column:
     if not model.languages:
+        no_weights = np.zeros((1, 2**_HASH_BITS), np.float32)
         no_scripts = np.zeros((1, _SCRIPT_CODES), bool)
-        model = LanguageModel([UNDETERMINED], np.zeros((1, 2**_HASH_BITS), np.float32), no_scripts)
+        model = LanguageModel([UNDETERMINED], no_weights, np.zeros(1), no_scripts)
     label = partial(_label, model, _alphabet(), max(round(switch_penalty * _UNITS_PER_NAT), 1))
     return map_texts(label, _RESULT, text_of(text_col))
 
@@ -235,8 +254,8 @@ def _verdict(model: LanguageModel, text_col: str, switch_penalty: float) -> Colu
 def _label(model: LanguageModel, alphabet: _Alphabet, penalty: int, texts: pa.Array) -> pa.Array:
     words, scripts, letters = alphabet.read(texts)
     known = model.uses_script.any(axis=0)[scripts]
-    scores = _word_scores(model, words, model.uses_script[:, scripts], penalty) * known
-    scores = scores.take(words.occurrences, axis=1)
+    fits, n_grams = _word_fits(model, words, model.uses_script[:, scripts])
+    scores = (_behind_the_best(fits, penalty) * known).take(words.occurrences, axis=1)
     labels = best_labels(scores, words.text_offsets, penalty)
 
     text_of_word = owners(np.diff(words.text_offsets))
@@ -261,22 +280,37 @@ def _label(model: LanguageModel, alphabet: _Alphabet, penalty: int, texts: pa.Ar
     return struct_array(
         lang_pred=names.take(np.where(n_letters > 0, winners, len(model.languages))),
         score=trusted[np.arange(len(texts)), winners] / n_letters.clip(min=1),
+        surprise=_surprise(model, words, np.where(known, fits, 0), n_grams * known),
         n_letters=n_letters,
         lang_spans=list_array(spans, np.searchsorted(text, np.arange(len(texts) + 1))),
     )
 
 
-def _word_scores(
-    model: LanguageModel, words: Words, candidates: np.ndarray, penalty: int
-) -> np.ndarray:
+def _word_fits(
+    model: LanguageModel, words: Words, candidates: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weight of each different word by candidate language, and the number of its n-grams."""
+    grams, offsets = words.subwords(_GRAM_SIZES, _HASH_BITS)
+    fits = np.full(candidates.shape, np.finfo(np.float32).min, np.float64)
+    for language in np.flatnonzero(candidates.any(axis=1)):
+        totals = sums(model.weights[language].take(grams), offsets)
+        np.copyto(fits[language], totals, where=candidates[language])
+    return fits, np.diff(offsets)
+
+
+def _behind_the_best(fits: np.ndarray, penalty: int) -> np.ndarray:
     """By language and different word, how far it trails the word's best candidate.
 
     Trailing by more than two penalties rules a language out: leaving it for one word is cheaper.
     """
-    grams, offsets = words.subwords(_GRAM_SIZES, _HASH_BITS)
-    scores = np.full(candidates.shape, np.finfo(np.float32).min, np.float64)
-    for language in np.flatnonzero(candidates.any(axis=1)):
-        fits = sums(model.weights[language].take(grams), offsets)
-        np.copyto(scores[language], fits, where=candidates[language])
-    behind = (scores - scores.max(axis=0)) * _UNITS_PER_NAT
+    behind = (fits - fits.max(axis=0)) * _UNITS_PER_NAT
     return np.rint(behind.clip(min=-2 * penalty - 1)).astype(np.int32)
+
+
+def _surprise(
+    model: LanguageModel, words: Words, fits: np.ndarray, n_grams: np.ndarray
+) -> np.ndarray:
+    shortfalls = (np.outer(model.usual_weight, n_grams) - fits).min(axis=0) * len(_GRAM_SIZES)
+    by_word = np.stack([shortfalls, n_grams]).take(words.occurrences, axis=1)
+    total, count = sums(by_word, words.text_offsets)
+    return total / count.clip(min=1)

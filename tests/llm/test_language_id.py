@@ -69,6 +69,16 @@ def test_filtering_rejects_unknown_scripts_and_unwanted_languages(spark, model):
     ).collect() == docs.where("doc_id = 1").collect()
 
 
+def test_surprise_tells_an_untaught_language_in_a_known_script(spark, model):
+    untaught = prose(random.Random(0), 40, ["sz", "czy", "prze", "wa", "ka"])
+    mixed = f"{written_in('aa', 40)} {written_in('bb', 40)}"
+    docs = documents(spark, list(enumerate([mixed, written_in("cc", 9), untaught, None, "ελλάς"])))
+    found = [row.surprise for row in identify_languages(docs, model).orderBy("doc_id").collect()]
+    assert max(map(abs, found[:2])) < 0.5 and found[2] > 3 and found[3:] == [0, 0]
+    assert keep_identified(docs, model).count() == 3
+    assert {row.doc_id for row in keep_identified(docs, model, max_surprise=3).collect()} == {0, 1}
+
+
 def test_copies_do_not_crowd_their_language_out_of_the_sample(spark):
     rows = [(written_in(name, 80, seed), name) for name in SYLLABLES for seed in (1, 2, 3)]
     labelled = spark.createDataFrame(rows + rows[-1:] * 5000, LABELLED)
