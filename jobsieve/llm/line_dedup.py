@@ -35,7 +35,7 @@ from jobsieve.llm.documents import (
     with_findings,
     without_ranges,
 )
-from jobsieve.operators.skew import fill_cores, lookup_join, rows_for
+from jobsieve.operators.skew import fill_cores, lookup_join, rows_for, spread
 from jobsieve.sources.scratch import materialize
 
 # A shard's filter takes at most 8 bytes a key. Shards are added when they hold twice this many.
@@ -174,16 +174,39 @@ class LineIndex:
 
     def dropped(self, lines: DataFrame) -> DataFrame:
         """For each ``document`` that loses some of these keyed lines, their ``numbers``."""
-        keys = _sharded(lines.select("key").distinct(), self.shards)
-        suspects = _by_shard(_probe, "key binary", keys, self.filters)
-        owners = _repeated(self.counts).join(suspects, "key", "left_semi").select("key", "owner")
+        owners = _repeated(self.counts).select("key", "owner")
         return (
-            lookup_join(lines, owners, "key", "inner")
+            lookup_join(self.suspects(lines), owners, "key", "inner")
             .where(~F.col("document.id").eqNullSafe(F.col("owner")))
             .groupBy("document")
             .agg(F.sort_array(F.collect_set("number")).alias("numbers"))
         )
 
+    def suspects(self, lines: DataFrame) -> DataFrame:
+        """The keyed lines that pass their shard's filter: all repeated ones, and very few others.
+
+        A shard with over twice its share of the lines, such as that of a banner in every document,
+        is probed in several lanes, each with a copy of its filter.
+        """
+        sharded = _sharded(lines, self.shards).drop("hash")
+        lanes = F.ceil(F.count("*") / max(2 * lines.count() / self.shards, 1)).cast("int")
+        crowded = materialize(sharded.groupBy("shard").agg(lanes.alias("lanes")).where("lanes > 1"))
+
+        def in_lanes(rows: DataFrame, lane: str) -> DataFrame:
+            counted = lookup_join(rows, crowded, "shard").fillna(1, "lanes")
+            return counted.withColumn("lane", F.expr(lane)).drop("lanes")
+
+        dealt = in_lanes(sharded, "pmod(hash(document, number), lanes)")
+        copies = in_lanes(self.filters, "explode(sequence(0, lanes - 1))")
+        # One number, which Spark sorts by radix, puts each shard's filter ahead of its lines.
+        filter_first = 2 * F.col("shard") + F.isnull("table").cast("int")
+        return (
+            spread(dealt.unionByName(copies, allowMissingColumns=True), "shard", "lane")
+            .sortWithinPartitions(filter_first)
+            .withColumn("hash", F.xxhash64("key"))
+            .mapInArrow(partial(_each_shard, partial(_probe, lines.columns)), lines.schema)
+        )
+
     def _references_by_id(self, docs: DataFrame, how: str) -> DataFrame:
         """The references that have (``left_semi``) or lack (``left_anti``) a document's id."""
         ids = docs.select(F.col(self.layout.id_col).alias("given")).distinct()
@@ -270,12 +293,15 @@ def _update(shard: int, pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     yield _filter_row(shard, table)
 
 
-def _probe(shard: int, pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _probe(
+    columns: list[str], shard: int, pieces: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     first = next(pieces)
     if first["table"][0].is_valid:
         cuckoo = CuckooFilter(first["table"][0].as_py())
-        for keys in chain([first[1:]], pieces):
-            yield keys.select(["key"]).filter(cuckoo.contains(keys["hash"].to_numpy()))
+        for rows in chain([first], pieces):
+            is_line = rows["table"].is_null().to_numpy(zero_copy_only=False)
+            yield rows.select(columns).filter(is_line & cuckoo.contains(rows["hash"].to_numpy()))
 
 
 def _filter_row(shard: int, table: bytes | None) -> pa.RecordBatch:

@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from jobsieve.llm import line_dedup, queries
 from jobsieve.llm.cuckoo import CuckooFilter
@@ -83,6 +84,16 @@ def test_an_index_that_outgrows_its_shards_gets_more(spark, settings, monkeypatc
     assert_matches(grown.apply(documents(spark, rows)).collect(), rows)
 
 
+def test_the_filters_hold_back_unique_lines_and_a_banner_is_probed_by_many_tasks(spark):
+    docs = documents(spark, [(n, f"All rights reserved\nDocument number {n}") for n in range(3000)])
+    index = LineIndex.of(docs)
+    suspects = index.suspects(index.layout.keyed_lines(docs))
+    found = suspects.select("number", F.spark_partition_id().alias("task")).collect()
+    banners = Counter(row.task for row in found if row.number == 0)
+    assert banners.total() == 3000 and max(banners.values()) < 1500
+    assert len(found) < 3005
+
+
 def test_a_cuckoo_filter_forgets_only_what_is_deleted():
     kept, deleted, absent = np.random.default_rng(0).integers(-(2**63), 2**63, (3, 28_000))
     cuckoo = CuckooFilter.of(kept)
