@@ -39,7 +39,8 @@ def build_layers(
     current = flag_excluded(latest_snapshot(build_silver(bronze, translations)), filters)
     excluded = current.where("excluded").select("position_id")
     shortlist = link_companies(current.where("NOT excluded"), companies).drop("excluded", "linked")
-    return Layers(bronze, build_linked_silver(bronze, translations, companies), excluded, shortlist)
+    silver = build_linked_silver(bronze, translations, silver_members(bronze, companies))
+    return Layers(bronze, silver, excluded, shortlist)
 
 
 def pending_tags(positions: DataFrame) -> DataFrame:
@@ -78,15 +79,19 @@ def build_silver(
     return normalize_attributes(drop_duplicates(positions, prefer), translations)
 
 
+def silver_members(
+    positions: DataFrame, companies: DataFrame, prefer: Sequence[str] = SMALLEST_URL
+) -> DataFrame:
+    """The id, employer and linked company of each posting that stays; no employer is left out."""
+    columns = ["position_id", "company_name", "company_id"]
+    return link_companies(keepers(positions, columns, prefer), companies).select(*columns)
+
+
 def build_linked_silver(
-    positions: DataFrame,
-    translations: DataFrame,
-    companies: DataFrame,
-    prefer: Sequence[str] = SMALLEST_URL,
+    positions: DataFrame, translations: DataFrame, members: DataFrame
 ) -> DataFrame:
-    """Silver with its company ids. Both are decided on narrow rows, so the text moves only once."""
-    kept = keepers(positions, ["position_id", "company_name", "company_id"], prefer)
-    links = link_companies(kept, companies).select("position_id", "company_id")
+    """Silver with its company ids. ``silver_members`` decide both, so the text moves only once."""
+    links = members.select("position_id", "company_id")
     linked = positions.drop("company_id").join(links, "position_id").select(*positions.columns)
     return normalize_attributes(linked, translations)
 

@@ -29,15 +29,12 @@ def refresh(store: Store, prefer: Sequence[str] = SMALLEST_URL) -> None:
     """Tag bronze, rebuild silver with its company links and rebuild the excluded ids.
 
     The three tables are published in one commit. If a posting matches two companies,
-    ``AmbiguousCompany`` is raised before anything is written. ``prefer`` picks among duplicates.
+    ``AmbiguousCompany`` is raised before one is written. ``prefer`` picks among duplicates.
     """
     with store.transaction() as transaction:
-        bronze, assessed = transaction.read(POSITIONS), transaction.read(COMPANIES)
-        companies.require_unambiguous(bronze, assessed)
+        silver = linked_silver(transaction, prefer)
 
         def rebuild() -> None:
-            translations = transaction.read(TRANSLATION_RULES)
-            silver = layers.build_linked_silver(bronze, translations, assessed, prefer)
             transaction.replace(SILVER, layers.tag_keywords(silver))
             rebuild_excluded(transaction)
 
@@ -54,6 +51,22 @@ def try_refresh(store: Store, prefer: Sequence[str] = SMALLEST_URL) -> bool:
     return True
 
 
+def linked_silver(snapshot: Snapshot, prefer: Sequence[str] = SMALLEST_URL) -> DataFrame:
+    """Silver as the stored bronze gives it; raises ``AmbiguousCompany`` rather than guess a link.
+
+    One narrow pass over bronze serves deduplication, the links and that check. Its result is
+    written, so that Spark knows its size and does not broadcast bronze's text to it instead.
+    """
+    bronze, assessed = snapshot.read(POSITIONS), snapshot.read(COMPANIES)
+    members = materialize(layers.silver_members(bronze, assessed, prefer))
+    _, silver = side_by_side(
+        snapshot.spark,
+        lambda: companies.require_unambiguous(members, assessed),
+        lambda: layers.build_linked_silver(bronze, snapshot.read(TRANSLATION_RULES), members),
+    )
+    return silver
+
+
 def published_gold(snapshot: Snapshot) -> DataFrame:
     """The shortlist over the stored layers. Of silver, only the latest month is opened."""
     return layers.gold(snapshot.read(SILVER, latest=True), snapshot.read(EXCLUDED))

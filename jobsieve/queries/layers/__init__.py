@@ -64,20 +64,14 @@ def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver with its company ids and list the links; no rows if a name is ambiguous."""
     store = Store.scratch(spark, data_dir)
-    with store.transaction() as transaction:
-        bronze, translations, assessed = map(
-            transaction.read, (POSITIONS, TRANSLATION_RULES, COMPANIES)
-        )
-        try:
-            companies.require_unambiguous(bronze, assessed)
-        except companies.AmbiguousCompany as reason:
-            log.error("Nothing is linked: %s", reason)
-        else:
-            silver = layers.build_linked_silver(bronze, translations, assessed)
-            transaction.replace(SILVER, silver)
+    try:
+        with store.transaction() as transaction:
+            transaction.replace(SILVER, refresh.linked_silver(transaction))
+    except companies.AmbiguousCompany as reason:
+        log.error("Nothing is linked: %s", reason)
     # Silver does not keep which of its ids were found by name, so that is looked up again.
     stored = store.read(SILVER).select("position_id", "company_name", "company_id")
-    return companies.link_companies(stored, assessed)
+    return companies.link_companies(stored, store.read(COMPANIES))
 
 
 def excluded_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
