@@ -81,12 +81,14 @@ def changed_postings(
         "k_words_desc": f"if({earlier}, NULL, k_words_desc)",
         **{name: f"if({earlier}, seen.{name}, {name})" for name in revised},
     }
-    changing = (
-        known.join(seen.select("url", F.struct("date_registered", *revised).alias("seen")), "url")
-        .where(f"date_registered IS NULL OR date_registered < seen.date_registered OR {earlier}")
-        .select("position_id", "seen")
+    outdated = F.expr(
+        f"date_registered IS NULL OR date_registered < seen.date_registered OR {earlier}"
     )
-    updated = positions.join(changing, "position_id").selectExpr(
+    changes_row = (F.col("url") == F.col("seen.url")) & outdated
+    offered = seen.select(F.struct("url", "date_registered", *revised).alias("seen"))
+    # Spark would take an inner join's result to be larger than bronze, and broadcast bronze's text.
+    changing = offered.join(known, changes_row, "left_semi")
+    updated = positions.join(changing, changes_row).selectExpr(
         *(f"{updates.get(name, name)} AS {name}" for name in positions.columns)
     )
     remembered = added if revise else added.drop("first_sighting")

@@ -6,9 +6,12 @@ import pytest
 
 from jobsieve.operators.boards import ALL_BOARDS
 from jobsieve.operators.extraction import extract_offers
+from jobsieve.operators.upsert import changed_postings, summarize_sightings
+from jobsieve.plans.refresh import linked_silver
 from jobsieve.queries import all_queries
-from jobsieve.schemas import BOARD_PAGES
-from jobsieve.sources.store import read_tables
+from jobsieve.schemas import BOARD_PAGES, OFFERS, POSITIONS
+from jobsieve.sources.scratch import materialize
+from jobsieve.sources.store import open_tables, read_tables
 
 
 @pytest.fixture
@@ -41,6 +44,14 @@ def test_the_shortlist_reads_descriptions_once_and_only_for_its_date(spark, smal
     assert "date_registered" in wide.partition("PushedFilters")[2].partition("\n")[0]
 
 
+def test_descriptions_are_not_broadcast_however_small_their_files_are(spark, small_dir, steps):
+    positions, offers = read_tables(spark, small_dir, POSITIONS, OFFERS)
+    load = changed_postings(positions, materialize(summarize_sightings(offers)), highest_id=None)
+    for rows in (load, linked_silver(open_tables(spark, small_dir))):
+        broadcasts = steps(rows, "BroadcastExchange")
+        assert broadcasts and not any("description#" in broadcast for broadcast in broadcasts)
+
+
 @pytest.mark.parametrize(
     "name",
     [
