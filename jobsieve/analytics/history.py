@@ -91,8 +91,9 @@ def content_drift(positions: DataFrame, offers: DataFrame) -> DataFrame:
     """The stored fields that differ from the posting's last valid offer."""
     last = F.max(F.struct(*SIGHTING, *CONTENT_FIELDS)).alias("seen")
     compared = ", ".join(f"'{name}', {name}, seen.{name}" for name in CONTENT_FIELDS)
+    # Descriptions compress so well that Spark would broadcast far more than it estimates.
     return (
-        positions.join(valid_offers(offers).groupBy("url").agg(last), "url")
+        positions.join(valid_offers(offers).groupBy("url").agg(last).hint("merge"), "url")
         .selectExpr(
             "position_id",
             f"stack({len(CONTENT_FIELDS)}, {compared}) AS (field, stored_value, seen_value)",

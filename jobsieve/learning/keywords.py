@@ -155,7 +155,7 @@ def _skills_by_sentence(sentences: DataFrame) -> DataFrame:
     cued = lookup_join(distinct.select("sentence_id", cue), materialize(cues), "cue", "left_semi")
     first = "array_join(slice(head, at + 3, size(head)), ' ')"
     enumerated = materialize(
-        distinct.join(cued, "sentence_id")
+        distinct.join(cued.hint("merge"), "sentence_id")
         .selectExpr(
             "sentence_id", f"explode(array_prepend(slice(items, 2, size(items)), {first})) phrase"
         )

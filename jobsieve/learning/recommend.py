@@ -44,7 +44,7 @@ def similar_to_liked(positions: DataFrame, assessments: DataFrame) -> DataFrame:
     if not sets.where(f"size(tokens) > {SHORT_LIST}").isEmpty():
         matches = matches.unionByName(_through_bands(sets))
     best = best_matches(matches).where(F.col("similarity") >= THRESHOLD)
-    answers = sets.join(best, "id").select("tokens", "match_id", "similarity")
+    answers = sets.hint("merge").join(best, "id").select("tokens", "match_id", "similarity")
     answered = lookup_join(postings.where("NOT liked"), answers, "tokens")
     return answered.selectExpr("position_id", "match_id AS liked_id", "similarity")
 

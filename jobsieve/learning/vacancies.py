@@ -86,7 +86,7 @@ def _traits(positions: DataFrame, companies: DataFrame) -> DataFrame:
     corrections, names = side_by_side(
         positions.sparkSession,
         lambda: materialize(_corrected_names(positions, companies)),
-        lambda: materialize(_names(positions, companies)),
+        lambda: materialize(_names(positions, companies)).hint("merge"),
     )
     postings = with_name_key(fill_cores(positions))
     postings = lookup_join(postings, corrections, "name_key").join(names, "position_id", "left")
