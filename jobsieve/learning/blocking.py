@@ -35,12 +35,16 @@ def earlier_matches(
     threshold: float,
     splits: Sequence[Split] = (),
     worth_comparing: str = "true",
+    traits: DataFrame | None = None,
+    split_cost: str = "1",
 ) -> DataFrame:
     """A ``match_id`` for each ``id`` that shares a ``block`` with a smaller id similar enough.
 
     At any size, the match is the best of the first meeting that has one. Crowded blocks are made
     finer by each of the ``splits`` in turn before their members meet. ``worth_comparing`` is a
-    cheap test on a member's columns and those of the ``other``.
+    cheap test on a member's columns and those of the ``other``; pairs that fail it are never
+    shuffled. ``traits`` has further columns for it by ``id``, which only shared blocks carry.
+    ``split_cost`` says of a member how many times larger a crowd must be before splitting pays.
     """
     matches = None
 
@@ -53,15 +57,19 @@ def earlier_matches(
         return rows if matches is None else rows.join(matches, "id", "left_anti")
 
     for split in (*splits, None):
-        members = _members(blocks)
-        matches = meet(unmatched(members).withColumn("match_id", F.col("first")))
-        waiting = materialize(unmatched(members).where("id > first"))
-        is_crowded = (F.col("count") > CROWDED) & F.lit(split is not None)
-        crowded = materialize(waiting.groupBy("block").count().where(is_crowded))
-
+        members = _members(blocks, traits)
+        later = members.where("id > first")
         others = members.select(
             "block", F.col("id").alias("match_id"), F.struct("*").alias("other")
         )
+        firsts = others.where("match_id = other.first").hint("merge")
+        with_first = lookup_join(unmatched(later), firsts, "block", "inner")
+        matches = meet(with_first.where(worth_comparing))
+
+        waiting = materialize(unmatched(later))
+        is_crowded = F.expr(f"count(*) > {CROWDED} * avg({split_cost})") & F.lit(split is not None)
+        judged = waiting.groupBy("block").agg(is_crowded.alias("crowded"))
+        crowded = materialize(judged.where("crowded"))
         calm = lookup_join(waiting, crowded, "block", "left_anti")
         matches = meet(salted_join(calm, others, "block", spread_by="id").where(worth_comparing))
         if crowded.isEmpty():
@@ -128,8 +136,9 @@ def minhash_bands(tokens: str, threshold: float, hashes_per_band: int) -> Column
     return band_keys(tokens)
 
 
-def _members(blocks: DataFrame) -> DataFrame:
-    """The members of shared blocks, each with its block's ``first`` id."""
+def _members(blocks: DataFrame, traits: DataFrame | None = None) -> DataFrame:
+    """The members of shared blocks, each with its block's ``first`` id and its own ``traits``."""
     sizes = blocks.groupBy("block").agg(F.count("*").alias("members"), F.min("id").alias("first"))
     shared = sizes.where("members > 1").drop("members").hint("merge")
-    return materialize(lookup_join(blocks, shared, "block", "inner"))
+    members = lookup_join(blocks, shared, "block", "inner")
+    return materialize(members if traits is None else members.join(traits.hint("merge"), "id"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions.text import jaccard, phrase_hashes, words
 from jobsieve.learning.blocking import earlier_matches, minhash_bands, with_both_sides
+from jobsieve.learning.sketches import may_be_similar, with_sketch
 from jobsieve.operators.skew import fill_cores, lookup_join
 from jobsieve.sources.scratch import materialize
 
@@ -18,6 +19,9 @@ THRESHOLD = 0.8
 HASHES_PER_BAND = 7
 # Crowds are told apart by up to this many of their rarest phrases.
 RAREST_PHRASES = 4
+# Sketches are compared in place, while every row of a split is written and shuffled several times.
+# So for each row that a split makes of a member, a crowd may be this many times larger.
+SPLIT_ROW_COST = 20
 
 
 def near_duplicates(positions: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -25,7 +29,9 @@ def near_duplicates(positions: DataFrame, threshold: float = THRESHOLD) -> DataF
 
     Postings with the same phrases are matched to the first of them, which alone goes on. MinHash
     bands then propose partners, and every reported similarity is computed on the whole texts.
-    Texts written from one template crowd the bands, and are split by their rarest phrases.
+    Stock sentences put unrelated texts in one band, in pairs whose number grows with the square of
+    the table, so sketches rule those out before any text moves. Crowds that are too large even for
+    that are split by their rarest phrases. Neither step loses a match.
     """
     tokens = F.sort_array(phrase_hashes(words("description"), PHRASE_LENGTH))
     phrased = fill_cores(positions).select(F.col("position_id").alias("id"), tokens.alias("tokens"))
@@ -41,14 +47,24 @@ def near_duplicates(positions: DataFrame, threshold: float = THRESHOLD) -> DataF
         paired = with_both_sides(pairs, texts, "tokens")
         return paired.withColumn("similarity", jaccard("own", "other"))
 
-    band = F.explode(minhash_bands("tokens", threshold, HASHES_PER_BAND)).alias("block")
-    bands = originals.select("id", band, F.size("tokens").alias("size"), F.lit(0).alias("skipped"))
+    keys = minhash_bands("tokens", threshold, HASHES_PER_BAND)
+    signed = with_sketch(originals.withColumns({"keys": keys, "size": F.size("tokens")}), "tokens")
+    signed = materialize(signed.drop("tokens", "digest"))
+    bands = signed.selectExpr("id", "explode(keys) AS block", "size", "0 AS skipped")
     # Two different sets that are similar enough have at least this many phrases in common.
     depth = min(math.ceil(threshold / max(1 - threshold, 1e-9) - 1e-9), RAREST_PHRASES)
     splits = [_PhraseSplit(texts, threshold)] * depth
     shared_at_most = "least(size - skipped, other.size - other.skipped)"
     possible = f"(1 + {threshold}BD) * {shared_at_most} >= {threshold}BD * (size + other.size)"
-    edited = earlier_matches(materialize(bands), compare, threshold, splits, possible)
+    edited = earlier_matches(
+        bands,
+        compare,
+        threshold,
+        splits,
+        worth_comparing=f"match_id < id AND {may_be_similar(threshold)} AND {possible}",
+        traits=signed.select("id", "outline", "sketch"),
+        split_cost=f"{SPLIT_ROW_COST}L * ({_spare_phrases(threshold)} + 1)",
+    )
     return copies.unionByName(edited).withColumnRenamed("id", "position_id")
 
 
@@ -73,7 +89,7 @@ class _PhraseSplit:
             members = self._ordered.selectExpr("id", "0L block", "size(tokens) size", "0 skipped")
         self._taken += 1
         least = f"{self.threshold}BD"
-        spare = f"int(size - ceil({least} * size)) - skipped"
+        spare = _spare_phrases(self.threshold)
         choices = F.expr(f"slice(tokens, {self._taken} + skipped, {spare} + 1)")
         finer = (
             members.join(self._ordered.hint("merge"), "id")
@@ -87,6 +103,11 @@ class _PhraseSplit:
         return lookup_join(finer, hopeful, "block", "left_semi")
 
 
+def _spare_phrases(threshold: float) -> str:
+    """SQL for the number of further phrases that a member can do without in a match."""
+    return f"int(size - ceil({threshold}BD * size)) - skipped"
+
+
 def _rarest_first(texts: DataFrame) -> DataFrame:
     held = texts.select("id", F.explode("tokens").alias("token"))
     counted = lookup_join(held, held.groupBy("token").count().hint("merge"), "token")

@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from jobsieve.learning import blocking, near_duplicates, recommend
+from jobsieve.learning import blocking, near_duplicates, recommend, sketches
 from jobsieve.learning.keywords import discover_keywords
 from jobsieve.learning.vacancies import match_vacancies
 from jobsieve.queries import learned, statement
@@ -100,6 +100,33 @@ def test_splitting_every_block_loses_no_match(spark, tmp_path, monkeypatch):
     assert check_near_duplicates(rows.collect(), tmp_path) == set(range(1, 61))
 
 
+@pytest.mark.parametrize("sentence_words", [8, 80])
+def test_texts_that_only_share_stock_sentences_are_not_compared(
+    spark, tmp_path, compared, sentence_words
+):
+    stock = " ".join(f"w{n}" for n in range(5 * sentence_words))
+    texts = [
+        f"{stock} " + " ".join(f"own{n}x{k}" for k in range(2 * sentence_words)) for n in range(200)
+    ]
+    texts += [f"{text} edited" for text in texts[100:120]]
+    positions = [posting(n, description=text) for n, text in enumerate(texts)]
+    rows = learned.near_duplicate_postings(spark, write_tables(tmp_path, positions=positions))
+    assert check_near_duplicates(rows.collect(), tmp_path) == set(range(200, 220))
+    assert sum(compared) < 2 * 20
+
+
+@pytest.mark.parametrize("fifths", [1, 4, 5])
+def test_sketches_pass_every_pair_that_is_just_at_the_threshold(spark, fifths):
+    def sketched(size):
+        tokens = f"transform(sequence(1, {size}), n -> xxhash64(id, n)) AS tokens"
+        sets = spark.range(1, 300).selectExpr("id", f"{size} AS size", tokens)
+        return sketches.with_sketch(sets, "tokens")
+
+    others = sketched(f"{fifths} * id").select("id", F.struct("*").alias("other"))
+    pairs = sketched("5 * id").join(others, "id")
+    assert pairs.where(sketches.may_be_similar(fifths / 5)).count() == 299
+
+
 def test_a_block_of_matches_costs_one_wave_and_a_needle_is_still_found(spark):
     compared = []
 
