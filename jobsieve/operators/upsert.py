@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -59,12 +59,18 @@ def stored_postings(positions: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def changed_postings(
-    positions: DataFrame, seen: DataFrame, highest_id: int | None, *, revise: bool = False
+    positions: DataFrame,
+    seen: DataFrame,
+    highest_id: int | None,
+    *,
+    revise: bool = False,
+    fetch: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Only the bronze rows that the summarized sightings add or change.
 
     ``positions`` may be any part of bronze that holds the addresses seen. What changes is decided
-    on a few narrow columns, and text is fetched only for the rows that do.
+    on a few narrow columns, and text is fetched only for the rows that do. ``fetch`` takes their
+    ``position_id`` and returns them whole; without it, all of ``positions`` goes into the join.
 
     With ``revise``, rows remember their ``first_sighting``, and one that turns out not to have
     been the first gives way to the earlier offer and loses its tags. That makes the outcome
@@ -88,7 +94,9 @@ def changed_postings(
     offered = seen.select(F.struct("url", "date_registered", *revised).alias("seen"))
     # Spark would take an inner join's result to be larger than bronze, and broadcast bronze's text.
     changing = offered.join(known, changes_row, "left_semi")
-    updated = positions.join(changing, changes_row).selectExpr(
+    changing_ids = known.join(offered, changes_row, "left_semi").select("position_id")
+    whole = positions if fetch is None else fetch(changing_ids)
+    updated = whole.join(changing, changes_row).selectExpr(
         *(f"{updates.get(name, name)} AS {name}" for name in positions.columns)
     )
     remembered = added if revise else added.drop("first_sighting")

@@ -81,8 +81,13 @@ def merge_offers(transaction: Transaction, offers: DataFrame, *, revise: bool =
             lambda: materialize(summarize_sightings(valid)),
             lambda: transaction.highest_id(POSITIONS),
         )
+
+        def fetch(ids: DataFrame) -> DataFrame:
+            choose = partial(rows_for, ids, key="position_id")
+            return transaction.fetch(POSITIONS, choose, bookkeeping=True, near=seen)
+
         bronze = transaction.read(POSITIONS, bookkeeping=True, near=seen)
-        changes = changed_postings(bronze, seen, highest_id, revise=revise)
+        changes = changed_postings(bronze, seen, highest_id, revise=revise, fetch=fetch)
         return transaction.upsert(POSITIONS, changes)
 
     return side_by_side(offers.sparkSession, upsert, lambda: quarantine(transaction, invalid))[0]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.operators import companies, layers
-from jobsieve.operators.dedupe import SMALLEST_URL
+from jobsieve.operators.dedupe import SMALLEST_URL, keepers
 from jobsieve.schemas import (
     COMPANIES,
     EXCLUDED,
@@ -54,15 +54,19 @@ def try_refresh(store: Store, prefer: Sequence[str] = SMALLEST_URL) -> bool:
 def linked_silver(snapshot: Snapshot, prefer: Sequence[str] = SMALLEST_URL) -> DataFrame:
     """Silver as the stored bronze gives it; raises ``AmbiguousCompany`` rather than guess a link.
 
-    One narrow pass over bronze serves deduplication, the links and that check. Its result is
-    written, so that Spark knows its size and does not broadcast bronze's text to it instead.
+    One narrow pass over bronze serves deduplication and that check. The postings that stay are
+    then fetched, so that their text is not shuffled to meet their ids.
     """
     bronze, assessed = snapshot.read(POSITIONS), snapshot.read(COMPANIES)
-    members = materialize(layers.silver_members(bronze, assessed, prefer))
+    members = materialize(keepers(bronze, ["position_id", "company_name"], prefer).drop("copies"))
+
+    def build() -> DataFrame:
+        kept = snapshot.fetch(POSITIONS, lambda rows: rows.join(members, "position_id", "semi"))
+        linked = companies.link_companies(kept, assessed).drop("linked")
+        return layers.normalize_attributes(linked, snapshot.read(TRANSLATION_RULES))
+
     _, silver = side_by_side(
-        snapshot.spark,
-        lambda: companies.require_unambiguous(members, assessed),
-        lambda: layers.build_linked_silver(bronze, snapshot.read(TRANSLATION_RULES), members),
+        snapshot.spark, lambda: companies.require_unambiguous(members, assessed), build
     )
     return silver
 

@@ -7,11 +7,13 @@ import pytest
 from jobsieve.operators.boards import ALL_BOARDS
 from jobsieve.operators.extraction import extract_offers
 from jobsieve.operators.upsert import changed_postings, summarize_sightings
+from jobsieve.plans.ingest import load_offers
 from jobsieve.plans.refresh import linked_silver
 from jobsieve.queries import all_queries
 from jobsieve.schemas import BOARD_PAGES, OFFERS, POSITIONS
 from jobsieve.sources.scratch import materialize
-from jobsieve.sources.store import open_tables, read_tables
+from jobsieve.sources.store import Store, open_tables, read_tables
+from tests.support import day, frame, moment, offer, posting, values, write_tables
 
 
 @pytest.fixture
@@ -27,6 +29,14 @@ def steps(capsys, settings):
     return listed
 
 
+@pytest.fixture
+def large_store(spark, tmp_path, settings):
+    """A store of made-up, untagged postings whose ids alone are too many to broadcast."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    positions = [posting(number, description=f"text {number}") for number in range(6000)]
+    return Store.scratch(spark, write_tables(tmp_path, positions=positions))
+
+
 def test_extraction_scans_twice_stays_in_the_jvm_and_shuffles_no_html(spark, small_dir, steps):
     offers = extract_offers(*read_tables(spark, small_dir, BOARD_PAGES), ALL_BOARDS)
     scans = steps(offers, "Scan parquet")
@@ -52,6 +62,16 @@ def test_descriptions_are_not_broadcast_however_small_their_files_are(spark, sma
         assert broadcasts and not any("description#" in broadcast for broadcast in broadcasts)
 
 
+def test_silver_is_built_from_changed_bronze_without_shuffling_text(spark, large_store, steps):
+    seen_again = [offer(f"u/{number}", moment(2)) for number in range(3000)]
+    load_offers(large_store, frame(spark, OFFERS, seen_again))
+    silver = linked_silver(large_store.snapshot())
+    assert not any("description#" in move for move in steps(silver, r"\w*Exchange"))
+    assert values(silver, "position_id", "description", "date_registered") == [
+        (number, f"text {number}", day(2 if number < 3000 else 1)) for number in range(6000)
+    ]
+
+
 @pytest.mark.parametrize(
     "name",
     [

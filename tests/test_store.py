@@ -107,6 +107,19 @@ def test_a_lookup_reads_only_the_partitions_of_its_batch(spark, store, capsys):
     assert len(re.findall(r"PartitionFilters: .*part#", plan)) == plan.count("ReadSchema") == 2
 
 
+def test_fetching_gives_the_current_rows_that_are_chosen(spark, store):
+    overlay = Store.scratch(spark, store.inputs)
+    for value, numbers in ((1, range(2, 400)), (2, range(100, 200))):
+        with overlay.transaction() as transaction:
+            transaction.upsert(ASSESSMENTS, scores(spark, *((n, value) for n in numbers)))
+    snapshot = overlay.snapshot()
+    fetched = snapshot.fetch(ASSESSMENTS, lambda rows: rows.where("nvl(position_id, 1) % 3 > 0"))
+    assert values(fetched, "position_id", "value") == [(None, 0), (None, 0), (1, 0)] + [
+        (n, 2 if 100 <= n < 200 else 1) for n in range(2, 400) if n % 3
+    ]
+    assert snapshot.fetch(EXCLUDED).isEmpty()
+
+
 def test_a_table_that_outgrows_its_partitions_gets_more(spark, store, settings, monkeypatch):
     settings({store_module.BUCKETS_SETTING: ""})
     monkeypatch.setattr(store_module, "BUCKET_BYTES", 20_000)
