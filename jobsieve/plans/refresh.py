@@ -77,9 +77,18 @@ def published_gold(snapshot: Snapshot) -> DataFrame:
 
 
 def tag_pending(transaction: Transaction) -> None:
-    """Write tags to the bronze rows that have none."""
-    untagged = layers.pending_tags(transaction.read(POSITIONS, bookkeeping=True))
-    transaction.upsert(POSITIONS, layers.tag_keywords(untagged))
+    """Write tags to the bronze rows that have none.
+
+    If that is most of them, bronze is written anew, so that readers need not merge two copies.
+    """
+    bronze = transaction.read(POSITIONS, bookkeeping=True)
+    (mostly_untagged,) = bronze.selectExpr("2 * count(k_words_desc) < count(*)").first()
+    if mostly_untagged:
+        postings = transaction.fetch(POSITIONS, bookkeeping=True)
+        transaction.replace(POSITIONS, layers.tag_keywords(postings))
+    else:
+        untagged = transaction.fetch(POSITIONS, layers.pending_tags, bookkeeping=True)
+        transaction.upsert(POSITIONS, layers.tag_keywords(untagged))
 
 
 def rebuild_excluded(transaction: Transaction) -> None:

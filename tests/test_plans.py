@@ -3,12 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from jobsieve.operators.boards import ALL_BOARDS
 from jobsieve.operators.extraction import extract_offers
 from jobsieve.operators.upsert import changed_postings, summarize_sightings
 from jobsieve.plans.ingest import load_offers
-from jobsieve.plans.refresh import linked_silver
+from jobsieve.plans.refresh import linked_silver, refresh
 from jobsieve.queries import all_queries
 from jobsieve.schemas import BOARD_PAGES, OFFERS, POSITIONS
 from jobsieve.sources.scratch import materialize
@@ -72,6 +73,24 @@ def test_silver_is_built_from_changed_bronze_without_shuffling_text(spark, large
     ]
 
 
+def test_a_first_refresh_shuffles_no_text_and_leaves_bronze_in_one_piece(
+    large_store, steps, monkeypatch
+):
+    written, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        written.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    refresh(large_store)
+    moves = [move for rows in written for move in steps(rows, r"\w*Exchange")]
+    assert moves and not any("description#" in move for move in moves)
+    bronze = large_store.read(POSITIONS)
+    assert not steps(bronze, r"\w*Join")
+    assert values(bronze.where("k_words_desc IS NOT NULL"), "position_id") == list(range(6000))
+
+
 @pytest.mark.parametrize(
     "name",
     [
